@@ -27,7 +27,8 @@ def out_degrees(edges: DataFrame) -> DataFrame:
 
 def both_degrees(edges: DataFrame) -> DataFrame:
     """``dataset, node_id, in_degree, out_degree`` for every node, from one scan and one shuffle."""
-    ends = edges.select("dataset", F.posexplode(F.array("source", "target")).alias("end", "node_id"))
+    both_ends = F.posexplode(F.array("source", "target")).alias("end", "node_id")
+    ends = edges.select("dataset", both_ends)
     return ends.groupBy("dataset", "node_id").agg(
         F.count_if(F.col("end") == 1).alias("in_degree"),
         F.count_if(F.col("end") == 0).alias("out_degree"),

@@ -54,7 +54,7 @@ def choose_delimiters(lines: DataFrame) -> DataFrame:
         fitting.unionByName(lines.select("dataset"), allowMissingColumns=True)
         .groupBy("dataset")
         .agg(F.min("choice").alias("choice"))
-        .withColumn("delimiter", F.element_at(F.lit(list(DELIMITERS)), F.col("choice")))
+        .withColumn("delimiter", F.get(F.lit(list(DELIMITERS)), F.col("choice") - 1))
     )
 
 

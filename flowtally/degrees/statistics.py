@@ -113,15 +113,16 @@ def power_law_fit(distribution: DataFrame) -> DataFrame:
 
 
 def estimated_size(edges: DataFrame) -> DataFrame:
-    """Distinct sources, targets, nodes and edges per graph, from one pass that shuffles sketches."""
+    """Distinct sources, targets, nodes and edges per graph. Only sketches are shuffled."""
     sources, targets, pairs = (
         F.theta_sketch_agg(value, _SKETCH_BITS)
         for value in ("source", "target", F.xxhash64("source", "target"))
     )
+    nodes = F.theta_union(sources, targets, _SKETCH_BITS)
     return edges.groupBy("dataset").agg(
         F.count("*").alias("total_edges"),
         F.theta_sketch_estimate(sources).alias("approx_sources"),
         F.theta_sketch_estimate(targets).alias("approx_targets"),
-        F.theta_sketch_estimate(F.theta_union(sources, targets, _SKETCH_BITS)).alias("approx_nodes"),
+        F.theta_sketch_estimate(nodes).alias("approx_nodes"),
         F.theta_sketch_estimate(pairs).alias("approx_distinct_edges"),
     )

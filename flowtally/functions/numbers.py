@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_TEXT = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
-
 
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities."""
@@ -16,17 +14,19 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
-def parse_double(text: Column) -> Column:
-    """The finite number in ASCII decimal text, else null.
+def _decimal(text: Column) -> Column:
+    # On its own, the cast would also accept forms such as NaN, 1d and 0x1p3.
+    return F.when(~text.rlike("[^0-9eE.+ -]"), text.try_cast("double"))
 
-    A plain cast would also accept forms such as ``NaN``, ``1d`` and ``0x1p3``.
-    """
-    return F.when(text.rlike(_DECIMAL_TEXT), finite(text.try_cast("double")))
+
+def parse_double(text: Column) -> Column:
+    """The finite number in ASCII decimal text with optional outer spaces, else null."""
+    return finite(_decimal(text))
 
 
 def parse_int(text: Column) -> Column:
-    """The number in ASCII decimal text cut toward zero, or null if none fits 32 bits."""
-    return parse_double(text).try_cast("int")
+    """The number in such text cut toward zero, or null if there is none that fits 32 bits."""
+    return _decimal(text).try_cast("int")
 
 
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:

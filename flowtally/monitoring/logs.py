@@ -28,9 +28,10 @@ def read_logs(spark: SparkSession, folder: str, prefixed: bool = False) -> DataF
 
     ``prefixed`` says that every line starts with its number and a tab.
     """
-    schema = "value string, dataset string, variant string, run_id bigint, tool string"
+    schema = ", ".join(f"{name} string" for name in ("value", *LABELS))
     lines = with_line_ids(spark.read.schema(schema).text(folder), prefixed)
-    return lines.withColumns({name: or_empty(name) for name in ("dataset", "variant")})
+    names = {name: or_empty(name) for name in ("dataset", "variant")}
+    return lines.withColumns({**names, "run_id": F.col("run_id").cast("long")})
 
 
 def _tokens() -> Column:
@@ -78,9 +79,9 @@ def disk_readings(lines: DataFrame) -> DataFrame:
 
     sample = F.struct(F.col("tokens")[0].alias("device"), *map(measure, DISK_HEADINGS))
     fits = F.size("tokens") == F.col("layout.width")
-    blocks = order_blocks(iostat, ["line_id"])
+    blocks, last_header = order_blocks(iostat, ["line_id"]), {"layout": F.col("header")}
     return (
-        running(relevant, ["line_id"], ["run_id"], maxima={"layout": F.col("header")}, blocks=blocks)
+        running(relevant, ["line_id"], ["run_id"], maxima=last_header, blocks=blocks)
         .where(F.col("line").isNotNull())
         .withColumn("tokens", _tokens())
         .select("line_id", *LABELS, F.inline(F.array(F.when(fits, sample))))

@@ -93,7 +93,8 @@ SELECT run_id, dataset, config,
        CASE WHEN isfinite(total_time_seconds) AND edges_processed > 0
             THEN total_time_seconds * 1000000 / edges_processed END AS seconds_per_million_edges
 FROM (
-    SELECT *, CASE config WHEN 'sample' THEN analysis_time_seconds ELSE total_time_seconds END AS took
+    SELECT *,
+           CASE config WHEN 'sample' THEN analysis_time_seconds ELSE total_time_seconds END AS took
     FROM job_runs
 )
 """

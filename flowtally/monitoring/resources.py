@@ -1,6 +1,5 @@
 """Resource use across runs, from the lines of their monitor logs."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,9 +9,12 @@ from flowtally.monitoring import logs
 from flowtally.operators.describe import describe
 
 
-def _stacked(readings: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
+def _stacked(readings: DataFrame, **metrics: str) -> DataFrame:
     """One ``metric, value`` row per measure; ``metrics`` maps their names to the columns."""
-    pairs = [F.struct(F.lit(m).alias("metric"), F.col(c).alias("value")) for m, c in metrics.items()]
+    pairs = [
+        F.struct(F.lit(metric).alias("metric"), F.col(column).alias("value"))
+        for metric, column in metrics.items()
+    ]
     return readings.select(*logs.LABELS, F.inline(F.array(*pairs))).dropna(subset="value")
 
 
@@ -28,9 +30,9 @@ def dataset_summary(lines: DataFrame) -> DataFrame:
     """Mean and peak of every network, disk, CPU and memory metric per dataset."""
     disk = {"disk_read": "read_kb_s", "disk_write": "write_kb_s", "disk_util": "util_pct"}
     measurements = _pooled(
-        _stacked(logs.network_readings(lines), {"net_in": "kb_in", "net_out": "kb_out"}),
-        _stacked(logs.disk_readings(lines), disk),
-        _stacked(logs.top_readings(lines), {"cpu_percent": "cpu_percent", "memory_mb": "memory_mb"}),
+        _stacked(logs.network_readings(lines), net_in="kb_in", net_out="kb_out"),
+        _stacked(logs.disk_readings(lines), **disk),
+        _stacked(logs.top_readings(lines), cpu_percent="cpu_percent", memory_mb="memory_mb"),
     )
     return measurements.groupBy("dataset", "metric").agg(
         F.count("*").alias("samples"),
@@ -42,9 +44,9 @@ def dataset_summary(lines: DataFrame) -> DataFrame:
 def before_and_after(lines: DataFrame) -> DataFrame:
     """Mean network, disk, CPU and memory use per dataset, before and after tuning."""
     measurements = _pooled(
-        _stacked(logs.network_readings(lines), {"net_in": "kb_in"}),
-        _stacked(logs.disk_readings(lines), {"disk_read": "read_kb_s"}),
-        _stacked(logs.top_readings(lines), {"cpu_user": "cpu_user", "memory_mb": "memory_mb"}),
+        _stacked(logs.network_readings(lines), net_in="kb_in"),
+        _stacked(logs.disk_readings(lines), disk_read="read_kb_s"),
+        _stacked(logs.top_readings(lines), cpu_user="cpu_user", memory_mb="memory_mb"),
     )
     variants = ("before", "after")
     return (
@@ -56,7 +58,7 @@ def before_and_after(lines: DataFrame) -> DataFrame:
 
 def disk_spread(lines: DataFrame) -> DataFrame:
     """The spread of disk read and write rates per dataset and variant."""
-    rates = _stacked(logs.disk_readings(lines), {name: name for name in ("read_kb_s", "write_kb_s")})
+    rates = _stacked(logs.disk_readings(lines), read_kb_s="read_kb_s", write_kb_s="write_kb_s")
     return describe(rates, ["dataset", "variant", "metric"])
 
 

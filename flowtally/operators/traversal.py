@@ -47,7 +47,7 @@ def breadth_first(
         yield level.rows
         # In an undirected graph, a step can only lead back into the last two levels.
         recent = [*recent[-1:], level.rows]
-        reached = by_node.join(steps, level.rows).withColumns({**onward, "node": F.col("neighbour")})
+        reached = by_node.join(steps, level.rows).withColumns(onward | {"node": steps.neighbour})
         level = save(
             reduce(DataFrame.unionByName, recent, reached.select(*level.rows.columns))
             .groupBy(*by, "node")

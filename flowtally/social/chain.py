@@ -9,7 +9,9 @@ from flowtally.sources.topics import Broker
 from flowtally.streaming.sinks import Outputs
 
 
-def load_and_count(posts_csv: str, comments_csv: str, broker: Broker, outputs: Outputs) -> DataFrame:
+def load_and_count(
+    posts_csv: str, comments_csv: str, broker: Broker, outputs: Outputs
+) -> DataFrame:
     """Publish both exports, let both counters catch up, and return one row per ``source``.
 
     ``sent`` is the number of messages that this run published. ``consumed`` and ``hits`` are the

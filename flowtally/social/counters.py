@@ -75,7 +75,7 @@ def comment_counter(
     source: MessageSource,
     outputs: Outputs,
     counts: Sequence[WindowCount] = (),
-    preview_length: int = 100,
+    preview_length: int = rules.COMMENT_PREVIEW,
     topic: str = rules.COMMENTS,
 ) -> Counter:
     """Counts all comments and the liked ones, and gives a notice or an error line for each."""

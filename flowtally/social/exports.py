@@ -29,7 +29,7 @@ def matching_posts(posts: DataFrame, tracked: Sequence[str] = rules.TRACKED_HASH
         F.coalesce("user_posted", F.lit("unknown")).alias("user_posted"),
         rules.date_text(F.col("date_posted")).alias("date_text"),
         "matched_tags",
-        preview(F.col("description"), 80).alias("preview"),
+        preview(F.col("description"), rules.POST_PREVIEW).alias("preview"),
     )
 
 
@@ -39,7 +39,7 @@ def comment_lines(comments: DataFrame) -> DataFrame:
     return without_empty_rows(comments).select(
         "row_no",
         (F.col("num_likes") > 0).eqNullSafe(True).alias("liked"),
-        rules.comment_line(*parts, length=100).alias("summary"),
+        rules.comment_line(*parts, length=rules.COMMENT_PREVIEW).alias("summary"),
     )
 
 
@@ -76,11 +76,11 @@ def frequent_hashtags(posts: DataFrame, support: float = 0.005) -> DataFrame:
     tags = posts.select(F.explode(rules.hashtags(F.col("hashtags"))).alias("hashtag"))
     tags = tags.where(F.col("hashtag") != "")
     candidates = tags.freqItems(["hashtag"], support).first()[0]
-    occurrences = F.col("approx_occurrences")
+    share = F.col("approx_occurrences") / F.sum("approx_occurrences").over(Window.partitionBy())
     return (
         tags.groupBy(F.when(F.col("hashtag").isin(candidates), F.col("hashtag")).alias("hashtag"))
         .agg(F.count("*").alias("approx_occurrences"))
-        .withColumn("frequent", occurrences > support * F.sum(occurrences).over(Window.partitionBy()))
+        .withColumn("frequent", share > support)
         .where(F.col("frequent") & F.col("hashtag").isNotNull())
         .drop("frequent")
     )

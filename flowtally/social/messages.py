@@ -10,8 +10,6 @@ from flowtally.functions.text import preview
 from flowtally.functions.times import parse_instant
 from flowtally.social import rules
 
-_POST_PREVIEW = 80
-
 
 def _event_time() -> Column:
     """The message's own ``date`` if it is valid, else the time the broker received it."""
@@ -28,7 +26,7 @@ def parse_posts(messages: DataFrame, tracked: Sequence[str] = rules.TRACKED_HASH
         F.coalesce(as_string(field("user_posted")), F.lit("unknown")),
         rules.date_text(F.col("date")),
         all_tags,
-        preview(as_string(field("description")), _POST_PREVIEW),
+        preview(as_string(field("description")), rules.POST_PREVIEW),
     )
     return (
         with_body(messages, ["hashtags", "date_posted", "user_posted", "description"])
@@ -44,7 +42,7 @@ def parse_posts(messages: DataFrame, tracked: Sequence[str] = rules.TRACKED_HASH
     )
 
 
-def parse_comments(messages: DataFrame, preview_length: int = 100) -> DataFrame:
+def parse_comments(messages: DataFrame, preview_length: int = rules.COMMENT_PREVIEW) -> DataFrame:
     """``message_no, event_time, engagement, hit, notice``; a hit is a comment with likes.
 
     The engagement is ``error`` if the message is no JSON object or a count is set to a non-number.
@@ -57,9 +55,11 @@ def parse_comments(messages: DataFrame, preview_length: int = 100) -> DataFrame:
     engagement = rules.engagement(F.col("likes"), F.col("replies"))
     user, text = as_string(field("user_name")), as_string(field("comment_text"))
     line = rules.comment_line(user, F.col("date"), likes, replies, text, preview_length)
-    error = F.concat(F.lit("ERROR: no JSON object: "), preview(F.col("message_value"), preview_length))
+    raw = preview(F.col("message_value"), preview_length)
+    error = F.concat(F.lit("ERROR: no JSON object: "), raw)
+    fields = ["date_created", "num_likes", "num_replies", "user_name", "comment_text"]
     return (
-        with_body(messages, ["date_created", "num_likes", "num_replies", "user_name", "comment_text"])
+        with_body(messages, fields)
         .withColumn("date", as_string(field("date_created")))
         .withColumns({"likes": as_double(likes), "replies": as_double(replies)})
         .select(
@@ -74,7 +74,8 @@ def parse_comments(messages: DataFrame, preview_length: int = 100) -> DataFrame:
 
 def event_times(messages: DataFrame) -> DataFrame:
     """The event time of every post and comment in milliseconds, and if it is the broker's."""
-    date = F.when(F.col("topic") == rules.POSTS, field("date_posted")).otherwise(field("date_created"))
+    is_post = F.col("topic") == rules.POSTS
+    date = F.when(is_post, field("date_posted")).otherwise(field("date_created"))
     return (
         with_body(
             messages.where(F.col("topic").isin(rules.POSTS, rules.COMMENTS)),

@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.social import exports, history, messages, windows
+from flowtally.social import exports, history, messages, rules, windows
 from flowtally.social.counters import Counter, WindowCount, comment_counter, post_counter
 from flowtally.sources.tables import read_table, table_path
 from flowtally.sources.topics import SavedLog
@@ -29,7 +29,10 @@ def _count_posts(spark: SparkSession, data_dir: str, *counts: WindowCount) -> Co
 
 
 def _count_comments(
-    spark: SparkSession, data_dir: str, *counts: WindowCount, preview_length: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    *counts: WindowCount,
+    preview_length: int = rules.COMMENT_PREVIEW,
 ) -> Counter:
     outputs = scratch_outputs(spark, "comments")
     counter = comment_counter(_log(spark, data_dir), outputs, counts, preview_length)
@@ -113,15 +116,17 @@ def stream_comment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_comment_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comments per minute and liked comments per 30 seconds, in closed windows."""
-    counter = _count_comments(spark, data_dir, windows.comments_per_minute, windows.popular_comments)
-    every, liked = (
-        counter.closed(count).withColumn("metric", F.lit(count.__name__)) for count in counter.counts
+    counts = windows.comments_per_minute, windows.popular_comments
+    every, liked = map(_count_comments(spark, data_dir, *counts).closed, counts)
+    return (
+        every.withColumn("metric", F.lit("comments_per_minute"))
+        .unionByName(liked.withColumn("metric", F.lit("popular_comments")))
+        .select("metric", *_WINDOW, F.col("total").alias("comment_count"))
     )
-    return every.unionByName(liked).select("metric", *_WINDOW, F.col("total").alias("comment_count"))
 
 
 def stream_comment_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comments of each engagement class in closed 30-second windows."""
     counts = windows.engagement_classes, windows.comments_per_minute
-    counter = _count_comments(spark, data_dir, *counts, preview_length=60)
+    counter = _count_comments(spark, data_dir, *counts, preview_length=rules.ENGAGEMENT_PREVIEW)
     return counter.closed(windows.engagement_classes).withColumnRenamed("total", "comment_count")

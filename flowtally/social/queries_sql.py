@@ -69,7 +69,8 @@ FROM (
 """
 
 COMMENT_WINDOW_BACKFILL = f"""
-SELECT {_window(30)}, count(*) AS comment_count, count(*) FILTER (num_likes > 0) AS popular_comments,
+SELECT {_window(30)}, count(*) AS comment_count,
+       count(*) FILTER (num_likes > 0) AS popular_comments,
        count(*) FILTER (reactions >= 10) AS high_engagement,
        count(*) FILTER (reactions BETWEEN 5 AND 9) AS medium_engagement,
        count(*) FILTER (reactions BETWEEN 1 AND 4) AS low_engagement,

@@ -21,6 +21,11 @@ ENGAGEMENT_WINDOW = timedelta(seconds=30)
 COMMENT_WINDOW = timedelta(minutes=1)
 ALLOWED_DISORDER = timedelta(seconds=5)
 
+# The number of characters of a text that a notice shows.
+POST_PREVIEW = 80
+COMMENT_PREVIEW = 100
+ENGAGEMENT_PREVIEW = 60
+
 # The engagement classes, each with the least sum of likes and replies that reaches it.
 ENGAGEMENT_CLASSES = {
     "high_engagement": 10,

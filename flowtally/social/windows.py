@@ -49,3 +49,7 @@ def popular_comments(comments: DataFrame) -> DataFrame:
 def engagement_classes(comments: DataFrame) -> DataFrame:
     """Comments of each ``engagement`` class per 30 seconds."""
     return _count(comments, rules.ENGAGEMENT_WINDOW, F.lit(True), "engagement")
+
+
+POST_COUNTS = (matching_posts, hashtag_occurrences, throughput)
+COMMENT_COUNTS = (comments_per_minute, popular_comments, engagement_classes)

@@ -18,6 +18,7 @@ from flowtally.sources.tables import MESSAGES, stream_parquet
 log = logging.getLogger(__name__)
 
 _FOLDER_PARTITIONS = 3
+_KAFKA_SCHEME = "kafka://"
 _MAX_KAFKA_PARTITIONS = 2**16
 
 
@@ -146,3 +147,16 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
         .sortWithinPartitions("position")
         .select("topic", F.col("message_key").alias("key"), F.col("message_value").alias("value"))
     )
+
+
+def open_broker(spark: SparkSession, address: str) -> Broker:
+    """The broker at ``kafka://<servers>[?<starting offsets>]``, or else in that folder."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderBroker(spark, address)
+    return KafkaBroker(spark, *address.removeprefix(_KAFKA_SCHEME).split("?", 1))
+
+
+def open_source(spark: SparkSession, address: str) -> MessageSource:
+    """The saved log at an address that ends in ``.parquet``, or else as :func:`open_broker`."""
+    is_log = address.rstrip("/").endswith(".parquet")
+    return SavedLog(spark, address) if is_log else open_broker(spark, address)

@@ -1,27 +1,15 @@
 """A job made of several streaming queries, and the two ways to run it."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 from itertools import chain, cycle, zip_longest
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-Stage = Sequence[DataStreamWriter]
-
+from flowtally.plans.settings import COMPILABLE_CODE, PROMPT_WATERMARK, settings
 
-@contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query copies from the session as it starts."""
-    # Spark otherwise drops late rows by the watermark of the batch before, to allow chained
-    # stateful operators. No query here chains them.
-    name = "spark.sql.streaming.statefulOperator.allowMultiple"
-    previous = spark.conf.get(name)
-    spark.conf.set(name, "false")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, previous)
+Stage = Sequence[DataStreamWriter]
 
 
 class StreamJob:
@@ -48,7 +36,8 @@ class StreamJob:
     def _running(self, writers: Stage, **trigger) -> Iterator[list[StreamingQuery]]:
         queries = []
         try:
-            with _stream_settings(self._spark):
+            # A query copies the session's settings as it starts.
+            with settings(self._spark, PROMPT_WATERMARK | COMPILABLE_CODE):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             yield queries
@@ -67,9 +56,16 @@ class StreamJob:
         """Keep all queries running inside a ``with`` block, triggered every ``interval``."""
         return self._running(list(chain(*self._stages)), processingTime=interval)
 
-    def follow(self, interval: str) -> None:
-        """Run until interrupted or until one query ends, then stop them all."""
-        with self.live(interval) as queries:
+    def run(self, interval: str | None = None) -> None:
+        """Drain; or, given an interval, keep running until a query ends.
+
+        On an interrupt, what has arrived by then is still processed.
+        """
+        if interval is None:
+            self.drain()
+            return
+        with suppress(KeyboardInterrupt), self.live(interval) as queries:
             for query in cycle(queries):
                 if query.awaitTermination(timeout=1):
                     return
+        self.drain()

@@ -61,7 +61,9 @@ def archive_rows(messages: DataFrame) -> DataFrame:
     )
 
 
-def keep_archive(source: MessageSource, outputs: Outputs, topic: str = TOPICS.readings) -> StreamJob:
+def keep_archive(
+    source: MessageSource, outputs: Outputs, topic: str = TOPICS.readings
+) -> StreamJob:
     """Append the readings to CSV files as they arrive, and quarantine malformed messages."""
     messages = source.subscribe(topic)
     malformed = (

@@ -14,7 +14,7 @@ from flowtally.traffic import export, metrics, store
 from flowtally.traffic.messages import TOPICS, Topics
 from flowtally.traffic.processor import process_readings
 from flowtally.traffic.readings import usable
-from flowtally.traffic.replay import replay
+from flowtally.traffic.replay import replay_readings
 
 
 def run_streaming(
@@ -26,7 +26,8 @@ def run_streaming(
     """
     spark, tables = outputs.spark, outputs.within("tables")
     cleaned = export.clean_export(export.read_download(spark, download), outputs.path("export"))
-    replay(spark, cleaned.json_lines, broker, topics.readings, fingerprint(spark, download))
+    delivery = fingerprint(spark, download)
+    replay_readings(spark, cleaned.json_lines, broker, topics.readings, delivery)
     processor = process_readings(broker, broker, outputs.within("processor"), topics)
     processor.then(store.store_metrics(broker, tables, topics)).drain()
     return tables

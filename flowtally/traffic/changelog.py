@@ -163,10 +163,10 @@ def availability_updates(progress: DataFrame) -> DataFrame:
 
 def alerts(progress: DataFrame) -> DataFrame:
     """One row per reading and alert that it raised."""
-    raised = F.array(F.when(is_high_volume(), "HIGH_VOLUME"), F.when(is_volume_drop(), "VOLUME_DROP"))
+    raised = F.when(is_high_volume(), "HIGH_VOLUME"), F.when(is_volume_drop(), "VOLUME_DROP")
     is_high = F.col("alert_type") == "HIGH_VOLUME"
     return (
-        progress.withColumn("alert_type", F.explode(raised))
+        progress.withColumn("alert_type", F.explode(F.array(*raised)))
         .where(F.col("alert_type").isNotNull())
         .select(
             "sequence_id",

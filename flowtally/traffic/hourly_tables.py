@@ -109,7 +109,9 @@ def _fullest(updates: DataFrame) -> DataFrame:
     return winners.select("sensor_id", "hour_key", "winner.*")
 
 
-def upsert_updates(source: MessageSource, outputs: Outputs, topic: str = TOPICS.metrics) -> StreamJob:
+def upsert_updates(
+    source: MessageSource, outputs: Outputs, topic: str = TOPICS.metrics
+) -> StreamJob:
     """Keep in :func:`latest_hours` the update that covers the most readings of each sensor-hour.
 
     An older update that arrives late, or a second time, therefore never replaces a fuller one.
@@ -123,7 +125,9 @@ def upsert_updates(source: MessageSource, outputs: Outputs, topic: str = TOPICS.
     return StreamJob(outputs.spark, [outputs.batches("latest_hours", updates, upsert)])
 
 
-def expire_hours(readings: DataFrame, outputs: Outputs, retention: timedelta = RETENTION) -> StreamJob:
+def expire_hours(
+    readings: DataFrame, outputs: Outputs, retention: timedelta = RETENTION
+) -> StreamJob:
     """Aggregate a stream of typed readings by the UTC hour of ``read_date``, with bounded state.
 
     An hour is emitted and forgotten once event time is ``retention`` past its end.

@@ -4,12 +4,13 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.json_values import as_int, as_string, field, is_unset, with_body
 from flowtally.functions.numbers import or_zero
 from flowtally.functions.text import or_empty
+from flowtally.plans.scratch import materialize
 from flowtally.sources.tables import MESSAGES, column_names
 from flowtally.streaming.sinks import Outputs, write_batch
 from flowtally.traffic.readings import CLOCK, date_key, hour_key
@@ -32,6 +33,11 @@ class Topics:
 TOPICS = Topics()
 
 
+def value_if_rejected() -> Column:
+    """The raw value only where the quarantine needs it, so that parsed batches are small."""
+    return F.when(F.col("status") != "ok", F.col("message_value"))
+
+
 def triage(messages: DataFrame) -> DataFrame:
     """Add the fields that the metrics need to each reading message, and its ``status``.
 
@@ -50,6 +56,7 @@ def triage(messages: DataFrame) -> DataFrame:
         .withColumns({name: as_string(field(name)) for name in _TEXTS})
         .withColumns({name: as_int(field(name)) for name in _NUMBERS})
         .withColumn("status", status)
+        .withColumn("message_value", value_if_rejected())
         .drop("body")
     )
 
@@ -68,7 +75,7 @@ def read_quarantine(outputs: Outputs) -> DataFrame:
 
 def triage_report(messages: DataFrame, outputs: Outputs) -> DataFrame:
     """Quarantine the unusable ones among saved messages, and list every message's outcome."""
-    triaged = triage(messages)
+    triaged = materialize(triage(messages))
     quarantine(triaged, outputs, batch_id=0)
     values = {
         "sensor_id": F.col("atd_device_id"),

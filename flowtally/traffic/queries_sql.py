@@ -58,7 +58,8 @@ def _progress(readings: str) -> str:
     recent AS (
         SELECT l.sequence_id, avg(c.total_volume / c.record_count) AS recent_average
         FROM last_three l ASOF JOIN counted c
-          ON c.sensor_id = l.sensor_id AND c.hour_key = l.hour_key AND c.sequence_id <= l.sequence_id
+          ON c.sensor_id = l.sensor_id AND c.hour_key = l.hour_key
+         AND c.sequence_id <= l.sequence_id
         GROUP BY ALL
     )
     SELECT *, recent_average <> 0 AND volume < 0.3 * recent_average - 1e-9 AS is_drop
@@ -165,7 +166,8 @@ FROM ({_HOURS}) GROUP BY ALL
 
 TOP_INTERSECTIONS_BY_VOLUME = f"""
 SELECT date,
-       (row_number() OVER (PARTITION BY date ORDER BY peak DESC, intersection_name))::INT AS position,
+       (row_number() OVER (PARTITION BY date ORDER BY peak DESC, intersection_name))::INT
+           AS position,
        intersection_name, peak AS max_hourly_volume
 FROM (
     SELECT date, intersection_name, max(hourly_avg_volume) AS peak
@@ -415,7 +417,8 @@ SELECT {_archived_texts("record_id", "atd_device_id", "intersection_name", "dire
            AS heavy_vehicle,
        {_archived_texts("read_date")},
        {_archived_numbers("INT", "year", "month", "day", "hour", "minute", "day_of_week")},
-       {_archived_numbers("INT", "bin_duration")}, {_archived_texts("data_type", "kafka_timestamp")},
+       {_archived_numbers("INT", "bin_duration")},
+       {_archived_texts("data_type", "kafka_timestamp")},
        topic AS kafka_topic, kafka_partition, kafka_offset,
        {_archived_numbers("DOUBLE", "seconds_in_zone_stddev")},
        {_archived_numbers("BIGINT", "sequence_id")}

@@ -19,6 +19,8 @@ from flowtally.traffic.messages import TOPICS
 
 log = logging.getLogger(__name__)
 
+_KEY_FIELDS = ("intersection_name", "direction")
+
 
 def _worth_sending(column: StructField) -> Column:
     value = F.col(column.name)
@@ -46,7 +48,7 @@ def replay_messages(saved: DataFrame, topic: str = TOPICS.readings) -> DataFrame
 
     fields = {column.name: _worth_sending(column) for column in saved.schema}
     fields |= {"sequence_id": F.col("replay_id"), "kafka_timestamp": fixed_now()}
-    key = [F.coalesce(fields[name], F.lit("unknown")) for name in ("intersection_name", "direction")]
+    key = [F.coalesce(fields[name], F.lit("unknown")) for name in _KEY_FIELDS]
     body = F.struct(*[value.alias(name) for name, value in fields.items()])
     return ordered.select(
         "sequence_id",
@@ -57,7 +59,7 @@ def replay_messages(saved: DataFrame, topic: str = TOPICS.readings) -> DataFrame
     )
 
 
-def replay(
+def replay_readings(
     spark: SparkSession,
     json_lines: str,
     broker: Broker,
@@ -71,7 +73,8 @@ def replay(
     if not exists(spark, json_lines):
         log.warning("readings %s are missing; nothing was sent", json_lines)
         return None
-    messages = replay_messages(read_json_lines(spark, json_lines, SCHEMAS["traffic_readings"]), topic)
+    saved = read_json_lines(spark, json_lines, SCHEMAS["traffic_readings"])
+    messages = replay_messages(saved, topic)
     sent = broker.publish(
         messages.withColumnRenamed("replay_id", "position"),
         f"{topic}-{delivery or fingerprint(spark, json_lines)}",

@@ -11,12 +11,13 @@ from pyspark.sql.types import StructType
 
 from flowtally.functions.json_values import as_string, as_type, field, with_body
 from flowtally.plans.actions import cached, run_together
+from flowtally.plans.settings import COMPILABLE_CODE, settings
 from flowtally.sources.filesystem import make_folder
 from flowtally.sources.tables import column_names
 from flowtally.sources.topics import MessageSource
 from flowtally.streaming.jobs import StreamJob
 from flowtally.streaming.sinks import Outputs, write_batch
-from flowtally.traffic.messages import TOPICS, Topics, quarantine
+from flowtally.traffic.messages import TOPICS, Topics, quarantine, value_if_rejected
 
 _FIELD_OF_COLUMN = {"alert_type": "type"}
 
@@ -33,7 +34,7 @@ class AnalyticsTable:
 
     def read(self, outputs: Outputs, day: date | None = None) -> DataFrame:
         """The stored rows of one day, read from that day's files alone, or of all days."""
-        schema = f"message_no bigint, {self.columns}, created_at timestamp, day string, batch bigint"
+        schema = f"message_no bigint, {self.columns}, created_at timestamp, day string"
         rows = outputs.read(self.name, schema)
         if day is not None:
             rows = rows.where(F.col("day") == day.isoformat())
@@ -109,6 +110,7 @@ def route(messages: DataFrame, topics: Topics = TOPICS) -> DataFrame:
         .withColumn("metric_type", as_string(field("metric_type")))
         .withColumn("table_name", table_name)
         .withColumns({**typed, "status": status})
+        .withColumn("message_value", value_if_rejected())
         .drop("body", "metric_type")
     )
 
@@ -127,10 +129,11 @@ def store_batch(
     outputs: Outputs, messages: DataFrame, batch_id: int, topics: Topics = TOPICS
 ) -> None:
     """Parse a batch of messages once, and append each to its table or to the quarantine."""
-    with cached(route(messages, topics)) as routed:
+    spark = messages.sparkSession
+    with settings(spark, COMPILABLE_CODE), cached(route(messages, topics)) as routed:
         writes = [partial(_append, routed, table, outputs, batch_id) for table in TABLES]
         writes.append(partial(quarantine, routed, outputs, batch_id))
-        run_together(messages.sparkSession, writes)
+        run_together(spark, writes)
 
 
 def store_metrics(source: MessageSource, outputs: Outputs, topics: Topics = TOPICS) -> StreamJob:

@@ -1,17 +1,27 @@
 """Helpers that the tests share."""
 
+import itertools
+import json
 import math
 import os
 import tempfile
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import UTC, datetime
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from flowtally.sources.tables import SCHEMAS, table_path
+from flowtally.sources.tables import MESSAGES, SCHEMAS, table_path
+from flowtally.sources.topics import SavedLog
+from flowtally.streaming.sinks import Outputs
+from tests.odd_rows import odd_rows
+
+BROKER_TIME = datetime(2024, 1, 15, tzinfo=UTC)
 
 
 def local_session() -> SparkSession:
@@ -35,17 +45,6 @@ def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a session setting inside the block."""
-    previous = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, previous)
-
-
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
@@ -97,3 +96,57 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert frame.columns == expected.column_names, f"{frame.columns} != {expected.column_names}"
     assert_rows(frame, _tuples(expected))
+
+
+def write_odd_tables(folder: Path) -> str:
+    """Fill a data folder with the smallest given tables and, in a second file each, odd rows."""
+    for name, extra in odd_rows().items():
+        given = pq.read_table(table_path(data_folder("sf0.001"), name))
+        target = Path(table_path(str(folder), name))
+        target.mkdir()
+        pq.write_table(given, target / "given.parquet")
+        pq.write_table(pa.Table.from_pylist(extra, given.schema), target / "odd.parquet")
+    return str(folder)
+
+
+def _arrow(records: Iterable[tuple | dict], schema: str) -> pa.Table:
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    named = [r if isinstance(r, dict) else dict(zip(columns.names, r)) for r in records]
+    return pa.Table.from_pylist(named, columns)
+
+
+def frame_of(spark: SparkSession, records: Iterable[tuple | dict], schema: str) -> DataFrame:
+    """A DataFrame of the records. Columns that a dict does not mention are null."""
+    return spark.createDataFrame(_arrow(records, schema))
+
+
+def add_file(folder: Path, records: Iterable[tuple | dict], schema: str) -> None:
+    """Let one more Parquet file arrive in a folder."""
+    folder.mkdir(exist_ok=True)
+    name = f"{len(os.listdir(folder))}.parquet"
+    pq.write_table(_arrow(records, schema), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
+
+
+class GrowingLog:
+    """A broker log to which a test adds messages, numbered from 1."""
+
+    def __init__(self, spark: SparkSession, folder: Path):
+        folder.mkdir()
+        self._folder = folder
+        self._numbers = itertools.count(1)
+        self.source = SavedLog(spark, str(folder))
+
+    def deliver(self, topic: str, values: Iterable, at: datetime = BROKER_TIME) -> None:
+        """Add one file of messages; a dict is sent as JSON and anything else as it is."""
+        texts = [json.dumps(value) if isinstance(value, dict) else value for value in values]
+        messages = [(n, topic, 0, n, None, text, at) for text, n in zip(texts, self._numbers)]
+        add_file(self._folder, messages, MESSAGES)
+
+
+def forget_last_commit(outputs: Outputs, name: str) -> None:
+    """Leave a query's checkpoint as if it had died just after writing its last batch."""
+    commits = Path(outputs.path("_checkpoints"), name, "commits")
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
