@@ -27,18 +27,22 @@ def candidate_edges(lines: DataFrame) -> DataFrame:
     """
     characters = "".join(DELIMITERS.values())
     shape = rf"\A[+-]?[0-9]+([{characters}])[+-]?[0-9]+(?:\1|\z)"
-    delimiter = F.regexp_extract_all("line", F.lit(shape), 1)
-    matched = lines.withColumn("delimiter", F.explode(delimiter))
+    line, delimiter = F.col("line"), F.col("delimiter")
 
-    def number(position: int) -> Column:
-        return F.split_part(F.col("line"), F.col("delimiter"), F.lit(position)).try_cast("long")
+    def fields(text: Column, count: int) -> Column:
+        return F.call_function("substring_index", text, delimiter, F.lit(count))
 
-    parsed = F.struct(
-        number(1).alias("source"),
-        number(2).alias("target"),
-        F.instr(F.lit(characters), F.col("delimiter")).alias("choice"),
+    edge = F.struct(
+        fields(line, 1).try_cast("long").alias("source"),
+        fields(fields(line, 2), -1).try_cast("long").alias("target"),
+        F.instr(F.lit(characters), delimiter).alias("choice"),
+    )
+    # Both steps are generators, so that no filter is pushed below them to parse the line again.
+    return complete_edges(
+        lines.withColumn("delimiter", F.explode(F.regexp_extract_all(line, F.lit(shape), 1)))
+        .select("*", F.inline(F.array(edge)))
+        .drop("line", "delimiter")
     )
-    return complete_edges(matched.select("*", F.inline(F.array(parsed))).drop("line", "delimiter"))
 
 
 def tab_edges(lines: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from flowtally.degrees.counts import in_degrees, out_degrees
 from flowtally.degrees.edge_files import open_edge_files
 from flowtally.degrees.edge_lines import tab_edges
 from flowtally.degrees.statistics import run_totals
+from flowtally.functions.literals import constant
 from flowtally.monitoring.runs import rates
 from flowtally.operators.skew import SkewJoin
 from flowtally.plans.actions import cached
@@ -79,8 +81,9 @@ def run_experiment(
                 "dataset": "+".join(files.datasets),
                 "config": config,
                 "sample_size": 1.0,
-                "started_at": started_at,
+                "started_at": started_at.isoformat(),
                 "total_time_seconds": time.perf_counter() - start,
             }
         )
-    return spark.createDataFrame(runs, SCHEMAS["job_runs"]).select("*", *rates())
+    recorded = constant(runs, ArrayType(StructType.fromDDL(SCHEMAS["job_runs"])))
+    return spark.range(1, numPartitions=1).select(F.inline(recorded)).select("*", *rates())

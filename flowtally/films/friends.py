@@ -8,7 +8,7 @@ from flowtally.operators.components import connected_components
 from flowtally.operators.reach import two_step_reach
 from flowtally.operators.skew import lookup
 from flowtally.operators.traversal import both_ways, trails
-from flowtally.plans.scratch import materialize
+from flowtally.plans.scratch import materialize, measured
 
 
 def friendship_steps(graph: FilmGraph) -> DataFrame:
@@ -68,7 +68,7 @@ def circles(graph: FilmGraph) -> DataFrame:
     sizes = users.groupBy("component").agg(
         F.min("user_id").alias("circle_id"), F.count("*").alias("circle_size")
     )
-    return lookup(users, sizes, ["component"], "left").select(
+    return lookup(users, measured(sizes), ["component"], "left").select(
         "user_id",
         F.coalesce("circle_id", "user_id").alias("circle_id"),
         F.coalesce("circle_size", F.lit(1)).alias("circle_size"),

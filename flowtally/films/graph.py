@@ -61,7 +61,8 @@ def load_graph(graph: FilmGraph, folder: str) -> DataFrame:
     checked = join_ends(graph.links, graph.nodes.select("node_id", "label"), "left").withColumn(
         "status", F.when(complete, "loaded").otherwise("rejected")
     )
-    writers = {"nodes": graph.nodes.write, "links": checked.write.partitionBy("status")}
+    by_status = checked.write.partitionBy("status").option("partitionOverwriteMode", "static")
+    writers = {"nodes": graph.nodes.write, "links": by_status}
     run_together(
         spark,
         [

@@ -63,19 +63,23 @@ def shortest_paths(
 ) -> DataFrame:
     """One shortest path for every connected pair of users with the two names.
 
-    Of equally short paths, the one with the smallest sequence of node ids is returned. The search
-    ends as soon as every pair is connected.
+    The search starts at the rarer name and ends as soon as every pair is connected. Of equally
+    short paths it takes the one with the smallest sequence of node ids, seen from there.
     """
-    starts = _user_ids(graph, start_name).withColumn("start_id", F.col("node"))
-    ends = save(_user_ids(graph, end_name))
-    missing = starts.count() * ends.count
-    found = starts.select(F.array("node").alias("path")).limit(0)
-    for level in breadth_first(_steps(graph, rel_types), starts, by=["start_id"], trace=True):
-        arrived = level.join(ends.rows, "node", "semi").select("path")
+    starts, ends = save(_user_ids(graph, start_name)), save(_user_ids(graph, end_name))
+    backward = ends.count < starts.count
+    origins, goals = (ends.rows, starts.rows) if backward else (starts.rows, ends.rows)
+    searches = origins.withColumn("origin", F.col("node"))
+    found = origins.select(F.array("node").alias("path")).limit(0)
+    missing = starts.count * ends.count
+    for level in breadth_first(_steps(graph, rel_types), searches, by=["origin"], trace=True):
+        arrived = lookup(level, goals, ["node"], "semi").select("path")
         found = found.unionByName(arrived)
         missing -= arrived.count()
         if missing == 0:
             break
+    if backward:
+        found = found.withColumn("path", F.reverse("path"))
     return _describe_paths(materialize(found), graph.nodes)
 
 
@@ -84,7 +88,7 @@ def _describe_paths(paths: DataFrame, nodes: DataFrame) -> DataFrame:
     text = F.when(label.isin(USER, MOVIE, ACTOR), F.concat(label, F.lit(": "), "name"))
     stops = paths.select("path", F.posexplode("path").alias("step", "node_id"))
     described = (
-        stops.join(nodes, "node_id")
+        lookup(stops, nodes.select("node_id", "label", "name"), ["node_id"])
         .groupBy("path")
         .agg(F.collect_list(F.struct("step", text.otherwise(label).alias("text"))).alias("stops"))
     )

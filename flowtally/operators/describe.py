@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flowtally.operators.ordered import running
 from flowtally.operators.skew import SkewJoin
-from flowtally.plans.scratch import materialize
+from flowtally.plans.scratch import materialize, measured
 
 _QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -37,7 +37,7 @@ def describe(values: DataFrame, by: Sequence[str]) -> DataFrame:
     squares = F.sum(times * F.pow(value - F.col("mean"), 2))
     return (
         SkewJoin(histogram, by)
-        .join(ranked, groups)
+        .join(ranked, measured(groups))
         .groupBy(*by)
         .agg(
             F.sum(times).alias("samples"),

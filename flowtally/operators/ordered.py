@@ -5,13 +5,13 @@ about equal size. The window runs inside each block, and what the group had accu
 block is added from a summary with one row per group and block.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from flowtally.functions.literals import constant
 from flowtally.functions.numbers import or_zero
 from flowtally.plans.sizing import parallelism, planning_sample
 
@@ -43,7 +43,7 @@ def order_blocks(frame: DataFrame, order: Sequence[str]) -> Column:
     sample = sorted(planning_sample(keys, rows, min(wanted, _MAX_BLOCKS) * _SAMPLES_PER_BLOCK))
     starts = [row.asDict() for row in sample[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]]
 
-    bounds, key = F.from_json(F.lit(json.dumps(starts)), ArrayType(keys.schema)), F.struct(*order)
+    bounds, key = constant(starts, ArrayType(keys.schema)), F.struct(*order)
     if len(order) == 1:
         bounds, key = bounds[order[0]], F.col(order[0])
 

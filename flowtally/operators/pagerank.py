@@ -5,10 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.operators.skew import SkewJoin
-from flowtally.plans.actions import cached
-from flowtally.plans.scratch import materialize, save
-from flowtally.plans.sizing import parallelism
+from flowtally.operators.skew import RepeatedJoin, SkewJoin
+from flowtally.plans.scratch import measured, save
 
 
 def pagerank(
@@ -17,41 +15,31 @@ def pagerank(
     """Add ``score`` to ``nodes``, which has the ``by`` columns, ``node_id`` and ``out_degree``.
 
     Scores start equal and sum to 1 in each graph. The score of nodes without outgoing edges is
-    shared among all nodes. The edges are partitioned once; an iteration shuffles only scores.
+    shared among all nodes. The edges are shuffled at most once; an iteration moves only scores.
     """
-    spark = edges.sparkSession
-    attributes = [column for column in nodes.columns if column not in (*by, "node_id")]
-    ranks = save(nodes.withColumn("score", F.lit(1.0)))
-    by_source = SkewJoin(edges, [*by, "source"])
-    by_graph = SkewJoin(ranks.rows, by)
-    sizes = materialize(ranks.rows.groupBy(*by).agg(F.count("*").alias("nodes")))
-    links = (
-        by_source.salted(edges.select(*by, "source", "target"))
-        .repartition(parallelism(spark), *by_source.salted_key)
-        .sortWithinPartitions(*by_source.salted_key)
-    )
-    stranded = F.when(F.col("out_degree") == 0, F.col("score")).otherwise(0)
-    with cached(links):
+    score, out_degree = F.col("score"), F.col("out_degree")
+    kept = [F.max(name).alias(name) for name in nodes.columns if name not in (*by, "node_id")]
+    share = damping * score / out_degree
+    base = 1 - damping + damping * F.avg(F.when(out_degree == 0, score).otherwise(0))
+
+    # Until the end, scores are scaled to a mean of 1, so that no iteration needs the graph's size.
+    first = ranks = save(nodes.withColumn("score", F.lit(1.0)))
+    by_graph = SkewJoin(first.rows, by)
+    with RepeatedJoin(edges.select(*by, "source", "target"), [*by, "source"]) as links:
         for _ in range(iterations):
-            shares = ranks.rows.where(F.col("out_degree") > 0).select(
-                *by,
-                F.col("node_id").alias("source"),
-                (damping * F.col("score") / F.col("out_degree")).alias("score"),
-            )
-            passed_on = links.join(by_source.replicated(shares), by_source.salted_key).select(
+            senders = ranks.rows.where(out_degree > 0).withColumnRenamed("node_id", "source")
+            received = links.join(senders.select(*by, "source", share.alias("score"))).select(
                 *by, F.col("target").alias("node_id"), "score"
             )
-            base = ranks.rows.groupBy(*by).agg(
-                (1 - damping + damping * F.avg(stranded)).alias("score")
-            )
-            ranks = save(
-                by_graph.join(ranks.rows.drop("score"), base)
-                .unionByName(passed_on, allowMissingColumns=True)
+            bases = measured(ranks.rows.groupBy(*by).agg(base.alias("score")))
+            updated = save(
+                by_graph.join(ranks.rows.drop("score"), bases)
+                .unionByName(received, allowMissingColumns=True)
                 .groupBy(*by, "node_id")
-                .agg(*[F.max(a).alias(a) for a in attributes], F.sum("score").alias("score"))
+                .agg(*kept, F.sum(score).alias("score"))
             )
-    return (
-        by_graph.join(ranks.rows, sizes)
-        .withColumn("score", F.col("score") / F.col("nodes"))
-        .drop("nodes")
-    )
+            if ranks is not first:
+                ranks.drop()
+            ranks = updated
+    sizes = measured(first.rows.groupBy(*by).agg(F.count("*").alias("size")))
+    return by_graph.join(ranks.rows, sizes).withColumn("score", score / F.col("size")).drop("size")

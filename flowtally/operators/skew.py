@@ -1,14 +1,15 @@
 """Joins of many rows to a table with few rows per key, whatever share one key holds."""
 
-import json
 import math
 from collections import Counter
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.functions.literals import constant
 from flowtally.plans.sizing import fits_broadcast, parallelism, planning_sample
 
 _SALT = "_salt"
@@ -40,7 +41,7 @@ class SkewJoin:
             for row, seen in Counter(sample).items()
             if seen > _SAMPLES_PER_SHARE
         }
-        salts = F.from_json(F.lit(json.dumps(hot)), "map<string, int>")
+        salts = constant(hot, "map<string, int>")
         return F.when(key.isin(list(hot)), salts[key.cast("string")]).otherwise(1)
 
     def salted(self, rows: DataFrame) -> DataFrame:
@@ -61,6 +62,35 @@ class SkewJoin:
         return self.salted(rows).join(self.replicated(table), self.salted_key, how).drop(_SALT)
 
 
+class RepeatedJoin(AbstractContextManager):
+    """Inner joins of the same rows to one table after another, as in an iteration.
+
+    When a table is first too large to broadcast, the rows are salted, partitioned, sorted and
+    cached. They then stay in place until the ``with`` block ends.
+    """
+
+    def __init__(self, rows: DataFrame, on: Sequence[str]):
+        self._rows = rows
+        self._on = list(on)
+        self._skew = SkewJoin(rows, on)
+        self._placed: DataFrame | None = None
+
+    def join(self, table: DataFrame) -> DataFrame:
+        """The rows joined to ``table``."""
+        if fits_broadcast(table):
+            return self._rows.join(F.broadcast(table), self._on)
+        key = self._skew.salted_key
+        if self._placed is None:
+            tasks = parallelism(table.sparkSession)
+            spread = self._skew.salted(self._rows).repartition(tasks, *key)
+            self._placed = spread.sortWithinPartitions(*key).persist()
+        return self._placed.join(self._skew.replicated(table), key).drop(_SALT)
+
+    def __exit__(self, *failure) -> None:
+        if self._placed is not None:
+            self._placed.unpersist()
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table`` once; see :class:`SkewJoin`."""
     return SkewJoin(rows, on).join(rows, table, how)

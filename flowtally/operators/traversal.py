@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.operators.skew import SkewJoin
+from flowtally.operators.skew import RepeatedJoin, SkewJoin
 from flowtally.plans.scratch import materialize, save
 
 
@@ -32,28 +32,27 @@ def breadth_first(
     smallest of the shortest node sequences that lead to the node. A level is only computed when
     it is asked for, and ``steps`` must hold every step in both directions.
     """
-    by_node = SkewJoin(steps, ["node"])
     first = {"hops": F.lit(0)}
-    onward = {"hops": F.col("hops") + 1}
+    onward = {"hops": F.col("hops") + 1, "node": F.col("neighbour")}
     if trace:
         first["path"] = F.array("node")
         onward["path"] = F.array_append("path", F.col("neighbour"))
 
-    level = save(starts.select(*by, "node").withColumns(first))
-    recent = []
-    for hops in count(1):
-        if level.count == 0:
-            return
-        yield level.rows
-        # In an undirected graph, a step can only lead back into the last two levels.
-        recent = [*recent[-1:], level.rows]
-        reached = by_node.join(steps, level.rows).withColumns(onward | {"node": steps.neighbour})
-        level = save(
-            reduce(DataFrame.unionByName, recent, reached.select(*level.rows.columns))
-            .groupBy(*by, "node")
-            .agg(*[F.min(name).alias(name) for name in onward])
-            .where(F.col("hops") == hops)
-        )
+    level, recent = save(starts.select(*by, "node").withColumns(first)), []
+    with RepeatedJoin(steps, ["node"]) as steps_from:
+        for hops in count(1):
+            if level.count == 0:
+                return
+            yield level.rows
+            # In an undirected graph, a step can only lead back into the last two levels.
+            recent = [*recent[-1:], level.rows]
+            reached = steps_from.join(level.rows).withColumns(onward).select(*level.rows.columns)
+            level = save(
+                reduce(DataFrame.unionByName, recent, reached)
+                .groupBy(*by, "node")
+                .agg(*[F.min(name).alias(name) for name in first])
+                .where(F.col("hops") == hops)
+            )
 
 
 def trails(steps: DataFrame, starts: DataFrame, max_length: int) -> DataFrame:

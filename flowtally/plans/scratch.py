@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.plans.sizing import fits_broadcast
 from flowtally.sources.filesystem import OwnFolder
 
 
@@ -44,16 +45,29 @@ class ScratchTable:
         self.folder.remove()
 
 
-def save(frame: DataFrame) -> ScratchTable:
-    """Compute ``frame`` now and keep it as a scratch table."""
+def _write(frame: DataFrame) -> tuple[DataFrame, OwnFolder]:
     spark = frame.sparkSession
     folder = scratch_folder(spark, "table")
+    frame.write.mode("append").parquet(folder.path)
+    return spark.read.schema(frame.schema).parquet(folder.path), folder
+
+
+def save(frame: DataFrame) -> ScratchTable:
+    """Compute ``frame`` now, counting its rows on the way, as one step of an iteration."""
     written = Observation()
-    frame.observe(written, F.count("*").alias("rows")).write.mode("append").parquet(folder.path)
-    rows = spark.read.schema(frame.schema).parquet(folder.path)
+    rows, folder = _write(frame.observe(written, F.count("*").alias("rows")))
     return ScratchTable(rows, written.get["rows"], folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """The rows of ``frame``, computed once however often they are used."""
-    return save(frame).rows
+    return _write(frame)[0]
+
+
+def measured(aggregate: DataFrame) -> DataFrame:
+    """An aggregate with a size that joins can go by.
+
+    Spark takes an aggregate to be about as large as its input. If that is too large to broadcast,
+    the aggregate is written out so that its true size decides.
+    """
+    return aggregate if fits_broadcast(aggregate) else materialize(aggregate)

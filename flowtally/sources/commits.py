@@ -14,7 +14,7 @@ _COMMITTED_NAME = re.compile(r"(\d{19})-(.*)")
 
 
 class Commits:
-    """The sub-folders ``<number>-<label>`` of a folder that has one writer at a time.
+    """The sub-folders ``<number>-<label>`` of a folder.
 
     Data is written to a hidden draft that is then renamed, so readers see all of it or nothing,
     and the presence of a label tells a rerun that this work is done.

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from flowtally.functions.numbers import or_zero
 from flowtally.operators.ordered import before_row
 from flowtally.operators.skew import lookup
-from flowtally.plans.scratch import materialize
+from flowtally.plans.scratch import materialize, measured
 
 # RFC 4180 quoting, with outer spaces kept.
 CSV_WRITE_OPTIONS = {
@@ -62,14 +62,17 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) ->
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 0, by file path and then by place in the file.
 
-    One pass counts the rows of every file split. The rows themselves are not sorted.
+    The rows are not sorted. They are kept with the file split that they were read from, since the
+    splits change with the number of executors, and the sizes of the splits give the offsets.
     """
     split = ["_file", "_split_start"]
-    placed = scan.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split_start"),
-        F.monotonically_increasing_id().alias("_serial"),
+    placed = materialize(
+        scan.select(
+            "*",
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_split_start"),
+            F.monotonically_increasing_id().alias("_serial"),
+        )
     )
     rows_before = or_zero(F.sum("rows").over(before_row(Window.orderBy(*split))))
     shifts = (
@@ -78,7 +81,7 @@ def with_file_position(scan: DataFrame, name: str) -> DataFrame:
         .select(*split, (rows_before - F.col("first")).alias("_shift"))
     )
     return (
-        lookup(placed, materialize(shifts), split)
+        lookup(placed, measured(shifts), split)
         .withColumn(name, F.col("_serial") + F.col("_shift"))
         .drop(*split, "_serial", "_shift")
     )

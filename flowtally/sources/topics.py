@@ -6,8 +6,10 @@ Every source yields the columns of :data:`flowtally.sources.tables.MESSAGES`, in
 
 import logging
 import posixpath
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +56,10 @@ class SavedLog:
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """A shared folder that stands in for a broker and takes each delivery exactly once."""
+    """A shared folder that stands in for a broker and takes each delivery exactly once.
+
+    A topic may have any number of readers, and one writer at a time.
+    """
 
     spark: SparkSession
     folder: str
@@ -104,22 +109,22 @@ class KafkaBroker:
 
     spark: SparkSession
     servers: str
-    starting_offsets: str = "earliest"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def _connection(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def subscribe(self, *topics: str) -> DataFrame:
         """Stream all partitions of the topics; a job's checkpoint keeps its offsets."""
-        options = {
-            "kafka.bootstrap.servers": self.servers,
-            "subscribe": ",".join(topics),
-            "startingOffsets": self.starting_offsets,
-        }
+        options = {"subscribe": ",".join(topics), "startingOffsets": "earliest"}
+        options |= self._connection()
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, delivery: str) -> int:
         """Send the messages at least once: the connector cannot recognise a repeated delivery."""
         sent = Observation()
         records = to_kafka_records(messages).observe(sent, F.count("*").alias("count"))
-        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+        records.write.format("kafka").options(**self._connection()).save()
         log.info("delivery %s sent to %s", delivery, self.servers)
         return sent.get["count"]
 
@@ -150,10 +155,11 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def open_broker(spark: SparkSession, address: str) -> Broker:
-    """The broker at ``kafka://<servers>[?<starting offsets>]``, or else in that folder."""
+    """The broker at ``kafka://<servers>[?<option>=<value>&...]``, or else in that folder."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderBroker(spark, address)
-    return KafkaBroker(spark, *address.removeprefix(_KAFKA_SCHEME).split("?", 1))
+    servers, _, options = address.removeprefix(_KAFKA_SCHEME).partition("?")
+    return KafkaBroker(spark, servers, dict(parse_qsl(options)))
 
 
 def open_source(spark: SparkSession, address: str) -> MessageSource:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtally.operators.skew import SkewJoin
 from flowtally.plans.actions import run_together
+from flowtally.plans.scratch import measured
 from flowtally.sources.filesystem import fingerprint
 from flowtally.sources.topics import Broker
 from flowtally.streaming.sinks import Outputs
@@ -45,7 +46,7 @@ def final_hours(tables: Outputs) -> DataFrame:
         F.max_by("hourly_avg_volume", "record_count").alias("hourly_avg_volume"),
     )
     peaks = store.DAILY_PEAKS.read(tables).groupBy("date")
-    day_peaks = peaks.agg(F.max("peak_volume").alias("day_peak"))
+    day_peaks = measured(peaks.agg(F.max("peak_volume").alias("day_peak")))
     return SkewJoin(updates, ["date"]).join(hours, day_peaks, "left").drop("date")
 
 

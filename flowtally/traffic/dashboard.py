@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flowtally.operators.ordered import numbered
 from flowtally.operators.ranking import top
 from flowtally.operators.skew import SkewJoin
-from flowtally.plans.scratch import materialize
+from flowtally.plans.scratch import materialize, measured
 from flowtally.traffic.metrics import percent_of_day, sensor_hours
 from flowtally.traffic.readings import DATE, SENSOR_DATE, date_key, hour_key
 
@@ -65,7 +65,7 @@ def availability_ranking(readings: DataFrame) -> DataFrame:
     )
     ranked = numbered(sensors, "position", [share, "sensor_id"], by=["date"])
     return SkewJoin(sensors, ["date"]).join(
-        ranked.select("date", "sensor_id", "position", share), days
+        ranked.select("date", "sensor_id", "position", share), measured(days)
     )
 
 

@@ -6,14 +6,12 @@ parallel by :mod:`flowtally.traffic.changelog`. A batch reads and rewrites only
 touches, and a copy of every sensor's newest hours.
 """
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.times import fixed_now, iso_text, parse_instant
 from flowtally.operators.ranking import top
-from flowtally.plans.actions import cached, run_together
+from flowtally.plans.actions import cached
 from flowtally.sources.keyed_table import KeyedTable
 from flowtally.sources.topics import Broker, MessageSource
 from flowtally.streaming.jobs import StreamJob
@@ -105,17 +103,12 @@ class _Processor:
         if self._state.has_applied(label):
             return
         with cached(triage(messages)) as triaged:
+            quarantine(triaged, self._outputs, batch_id)
             readings = _readings(triaged)
-            _, first, shards = run_together(
-                messages.sparkSession,
-                [
-                    partial(quarantine, triaged, self._outputs, batch_id),
-                    lambda: readings.agg(F.min("sequence_id")).first()[0],
-                    partial(self._shards_touched, readings),
-                ],
-            )
+            first = readings.agg(F.min("sequence_id")).first()[0]
             if first is None:
                 return
+            shards = self._shards_touched(readings)
             history = self._state.read(shards).drop("recent_copy").distinct()
             self._destination.publish(self._updates(readings, history, batch_id, first), label)
             self._state.rewrite(shards, _next_state(readings, history, batch_id), label)

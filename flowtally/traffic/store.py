@@ -131,9 +131,9 @@ def store_batch(
     """Parse a batch of messages once, and append each to its table or to the quarantine."""
     spark = messages.sparkSession
     with settings(spark, COMPILABLE_CODE), cached(route(messages, topics)) as routed:
-        writes = [partial(_append, routed, table, outputs, batch_id) for table in TABLES]
-        writes.append(partial(quarantine, routed, outputs, batch_id))
-        run_together(spark, writes)
+        # This write also fills the cache, before the others would all race to do so.
+        quarantine(routed, outputs, batch_id)
+        run_together(spark, [partial(_append, routed, t, outputs, batch_id) for t in TABLES])
 
 
 def store_metrics(source: MessageSource, outputs: Outputs, topics: Topics = TOPICS) -> StreamJob:

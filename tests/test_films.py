@@ -86,6 +86,13 @@ def test_every_connected_pair_of_namesakes_gets_a_shortest_path(graph):
     )
 
 
+def test_paths_run_from_start_to_end_whichever_name_is_rarer(graph):
+    assert_rows(
+        movies.shortest_paths(graph, "Cy", "Ben", [FRIENDS]).drop("connection_path"),
+        [("u3", "u2", 1, ["u3", "u2"]), ("u4", "u2", 2, ["u4", "u3", "u2"])],
+    )
+
+
 def test_an_unknown_name_reaches_nothing(graph):
     assert_rows(movies.hop_distances(graph, "ada"), [])
     assert_rows(movies.shortest_paths(graph, "Ada", "Nobody"), [])

@@ -27,7 +27,7 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark, no_broadca
     records = [(name, *link) for name, links in graphs.items() for link in links]
     links = frame_of(spark, records, "graph string, source bigint, target bigint")
     found = defaultdict(set)
-    for graph, node, component in rows(connected_components(links, by=["graph"])):
+    for graph, node, component in rows(connected_components(links, by=["graph"], few_links=150)):
         found[graph, component].add((graph, node))
     expected = components_of(((graph, a), (graph, b)) for graph, a, b in records)
     assert set(map(frozenset, found.values())) == expected

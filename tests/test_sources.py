@@ -136,8 +136,8 @@ def test_each_key_goes_to_kafka_in_order(spark):
 
 def test_addresses_select_the_kind_of_source(spark):
     expected = {
-        "kafka://a:9092,b:9092": topics.KafkaBroker(spark, "a:9092,b:9092", "earliest"),
-        "kafka://a:9092?latest": topics.KafkaBroker(spark, "a:9092", "latest"),
+        "kafka://a:9092,b:9092": topics.KafkaBroker(spark, "a:9092,b:9092"),
+        "kafka://a?minPartitions=9": topics.KafkaBroker(spark, "a", {"minPartitions": "9"}),
         "/data/log.parquet/": topics.SavedLog(spark, "/data/log.parquet/"),
         "/data/broker": topics.FolderBroker(spark, "/data/broker"),
     }
