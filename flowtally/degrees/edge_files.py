@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.text import or_empty
-from flowtally.sources.files import with_line_ids
+from flowtally.sources.files import no_rows, with_line_ids
 from flowtally.sources.filesystem import exists, subfolders
+from flowtally.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
@@ -26,16 +27,19 @@ _COMPRESSED = (".gz", ".bz2")
 class EdgeFiles:
     """The readable inputs of a job, as text scans with a ``dataset`` column."""
 
+    spark: SparkSession
     scans: list[DataFrame]
     datasets: list[str]
 
     def lines(self) -> DataFrame:
         """``dataset, line`` for all files."""
-        return reduce(DataFrame.unionByName, self.scans).withColumnRenamed("value", "line")
+        nothing = no_rows(self.spark, "dataset string, value string")
+        return reduce(DataFrame.unionByName, self.scans, nothing).withColumnRenamed("value", "line")
 
     def numbered_lines(self, prefixed: bool = False) -> DataFrame:
         """The lines with their ``line_id``; see :func:`flowtally.sources.files.with_line_ids`."""
-        return reduce(DataFrame.unionByName, (with_line_ids(s, prefixed) for s in self.scans))
+        numbered = (with_line_ids(scan, prefixed) for scan in self.scans)
+        return reduce(DataFrame.unionByName, numbered, no_rows(self.spark, SCHEMAS["edge_lines"]))
 
 
 def _dataset_name(path: str) -> str:
@@ -43,16 +47,12 @@ def _dataset_name(path: str) -> str:
     return posixpath.splitext(stem)[0] if extension in _COMPRESSED else stem
 
 
-def _read_dataset_folders(spark: SparkSession, *paths: str) -> DataFrame:
-    text = spark.read.schema("value string, dataset string").text(list(paths))
-    return text.withColumn("dataset", or_empty("dataset"))
-
-
 def _open(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     folders = [name for name in subfolders(spark, path) if name.startswith(_FOLDER_PREFIX)]
     if folders:
         names = [unquote(folder.removeprefix(_FOLDER_PREFIX)) for folder in folders]
-        return _read_dataset_folders(spark, path), names
+        text = spark.read.schema("value string, dataset string").text(path)
+        return text.withColumn("dataset", or_empty("dataset")), names
     name = _dataset_name(path)
     return spark.read.text(path).withColumn("dataset", F.lit(name)), [name]
 
@@ -63,7 +63,6 @@ def open_edge_files(spark: SparkSession, paths: Sequence[str]) -> EdgeFiles:
     A path is a file or a folder of part files, which is one dataset named after it, or a folder
     of ``dataset=<name>`` folders. Files may be compressed.
     """
-    nothing = spark.read.text([]).withColumn("dataset", F.lit(""))
     scans, datasets = [], []
     for path in paths:
         if not exists(spark, path):
@@ -77,7 +76,7 @@ def open_edge_files(spark: SparkSession, paths: Sequence[str]) -> EdgeFiles:
             continue
         scans.append(scan)
         datasets += names
-    return EdgeFiles(scans or [nothing], datasets)
+    return EdgeFiles(spark, scans, datasets)
 
 
 def write_degree_folders(degrees: DataFrame, folder: str) -> None:

@@ -6,6 +6,7 @@ block is added from a summary with one row per group and block.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ def order_blocks(frame: DataFrame, order: Sequence[str]) -> Column:
 def running(
     frame: DataFrame,
     order: Sequence[str],
-    by: Sequence[str] = (),
+    by: Sequence[str],
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
@@ -96,8 +97,28 @@ def running(
     )
 
 
+def running_totals(frame: DataFrame, order: Sequence[str], sums: Mapping[str, Column]) -> DataFrame:
+    """Like the ``sums`` of :func:`running`, over all rows as one group.
+
+    There is then one summary row per block, at most 32,768, so what the blocks carry over becomes
+    a constant of the plan and needs no join.
+    """
+    blocked = frame.withColumn("_block", order_blocks(frame, order))
+    summary = blocked.groupBy("_block").agg(*[or_zero(F.sum(v)).alias(n) for n, v in sums.items()])
+    blocks = {row["_block"]: row for row in summary.collect()}
+    in_block = up_to_row(Window.partitionBy("_block").orderBy(*order))
+
+    def total(name: str) -> Column:
+        per_block = [blocks[b][name] if b in blocks else 0 for b in range(max(blocks, default=0))]
+        carried = constant([0, *accumulate(per_block)], ArrayType(summary.schema[name].dataType))
+        return F.get(carried, F.col("_block")) + or_zero(F.sum(sums[name]).over(in_block))
+
+    return blocked.withColumns({name: total(name) for name in sums}).drop("_block")
+
+
 def numbered(
     frame: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the column ``name``, which counts the rows of each ``by`` group from 1 in ``order``."""
-    return running(frame, order, by, sums={name: F.lit(1)})
+    """Add the column ``name``, which counts the rows, or those of each ``by`` group, from 1."""
+    ones = {name: F.lit(1)}
+    return running(frame, order, by, sums=ones) if by else running_totals(frame, order, ones)

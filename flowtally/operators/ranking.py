@@ -11,6 +11,7 @@ def top(
 ) -> DataFrame:
     """The first ``k`` rows of each ``by`` group in ``order``, with their ``position`` from 1."""
     if not by:
-        frame = frame.orderBy(*order).limit(k)
+        best = frame.orderBy(*order).limit(k).coalesce(1)
+        return best.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return frame.withColumn("position", position).where(F.col("position") <= k)

@@ -32,6 +32,11 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 def job_session() -> SparkSession:
     """The active session, or a new one. Master, memory and the rest come from ``spark-submit``."""
+    if active := SparkSession.getActiveSession():
+        return active
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **COMPILABLE_CODE}
-    builder = SparkSession.builder.appName("flowtally").config(map=defaults)
-    return SparkSession.getActiveSession() or builder.getOrCreate()
+    spark = SparkSession.builder.appName("flowtally").config(map=defaults).getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and not context.getConf().contains(partitions):
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.text import preview, without_quotes
@@ -76,11 +76,12 @@ def frequent_hashtags(posts: DataFrame, support: float = 0.005) -> DataFrame:
     tags = posts.select(F.explode(rules.hashtags(F.col("hashtags"))).alias("hashtag"))
     tags = tags.where(F.col("hashtag") != "")
     candidates = tags.freqItems(["hashtag"], support).first()[0]
-    share = F.col("approx_occurrences") / F.sum("approx_occurrences").over(Window.partitionBy())
+    candidate = F.when(F.col("hashtag").isin(candidates), F.col("hashtag")).alias("hashtag")
     return (
-        tags.groupBy(F.when(F.col("hashtag").isin(candidates), F.col("hashtag")).alias("hashtag"))
+        tags.groupBy(candidate)
         .agg(F.count("*").alias("approx_occurrences"))
-        .withColumn("frequent", share > support)
-        .where(F.col("frequent") & F.col("hashtag").isNotNull())
-        .drop("frequent")
+        .agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("approx_occurrences").alias("n"))
+        .select(F.inline("counts"), "n")
+        .where(F.col("hashtag").isNotNull() & (F.col("approx_occurrences") / F.col("n") > support))
+        .drop("n")
     )

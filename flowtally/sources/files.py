@@ -1,13 +1,14 @@
-"""Text, CSV and JSON-lines files."""
+"""Text, CSV, JSON-lines and Parquet files."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from flowtally.functions.numbers import or_zero
-from flowtally.operators.ordered import before_row
+from flowtally.operators.ordered import running_totals
 from flowtally.operators.skew import lookup
-from flowtally.plans.scratch import materialize, measured
+from flowtally.plans.scratch import materialize
 
 # RFC 4180 quoting, with outer spaces kept.
 CSV_WRITE_OPTIONS = {
@@ -44,9 +45,23 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(StructType(fields)).options(**_CSV_READ_OPTIONS).csv(path)
 
 
-def conform(frame: DataFrame, schema: str) -> DataFrame:
+def conform(frame: DataFrame, schema: str | StructType) -> DataFrame:
     """Exactly the columns of ``schema``, null where ``frame`` lacks one."""
-    return frame.to(StructType.fromDDL(schema))
+    return frame.to(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return conform(spark.range(0).drop("id").limit(0), schema)
+
+
+def read_parquet(
+    spark: SparkSession, paths: Collection[str], schema: str | StructType, **options
+) -> DataFrame:
+    """Read any number of Parquet folders, none included."""
+    if not paths:
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).parquet(*paths, **options)
 
 
 def write_json_lines(frame: DataFrame, folder: str) -> None:
@@ -74,14 +89,12 @@ def with_file_position(scan: DataFrame, name: str) -> DataFrame:
             F.monotonically_increasing_id().alias("_serial"),
         )
     )
-    rows_before = or_zero(F.sum("rows").over(before_row(Window.orderBy(*split))))
-    shifts = (
-        placed.groupBy(*split)
-        .agg(F.count("*").alias("rows"), F.min("_serial").alias("first"))
-        .select(*split, (rows_before - F.col("first")).alias("_shift"))
+    sizes = placed.groupBy(*split).agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
+    shifts = running_totals(materialize(sizes), split, {"rows_so_far": F.col("rows")}).select(
+        *split, (F.col("rows_so_far") - 1 - F.col("last")).alias("_shift")
     )
     return (
-        lookup(placed, measured(shifts), split)
+        lookup(placed, materialize(shifts), split)
         .withColumn(name, F.col("_serial") + F.col("_shift"))
         .drop(*split, "_serial", "_shift")
     )

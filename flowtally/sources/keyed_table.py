@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowtally.plans.actions import cached
 from flowtally.sources.commits import Commits
+from flowtally.sources.files import read_parquet
 from flowtally.sources.filesystem import OwnFolder, subfolders
 
 _SHARDS = 1024
@@ -48,7 +49,7 @@ class KeyedTable:
     def read(self, shards: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given shards, or of the whole table."""
         wanted = self._current if shards is None else self._current.keys() & shards
-        return self._spark.read.schema(self._schema).parquet(*(self._current[s] for s in wanted))
+        return read_parquet(self._spark, [self._current[shard] for shard in wanted], self._schema)
 
     def rewrite(self, shards: Collection[int], rows: DataFrame, label: str) -> None:
         """Commit ``rows`` as the new content of ``shards``; rows of other shards are ignored."""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.sources.commits import COMMITTED_GLOB, Commits
+from flowtally.sources.files import read_parquet
 from flowtally.sources.tables import MESSAGES, stream_parquet
 
 log = logging.getLogger(__name__)
@@ -72,7 +73,7 @@ class FolderBroker:
     def read(self, *topics: str) -> DataFrame:
         """All messages delivered to the topics so far."""
         deliveries = Commits(self.spark, self.folder).paths()
-        messages = self.spark.read.schema(MESSAGES).parquet(*deliveries, recursiveFileLookup=True)
+        messages = read_parquet(self.spark, deliveries, MESSAGES, recursiveFileLookup=True)
         return messages.where(F.col("topic").isin(*topics))
 
     def publish(self, messages: DataFrame, delivery: str) -> int:

@@ -1,8 +1,10 @@
 """A job made of several streaming queries, and the two ways to run it."""
 
+import signal
+import threading
 from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager, suppress
-from itertools import chain, cycle, zip_longest
+from contextlib import AbstractContextManager, contextmanager
+from itertools import chain, zip_longest
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -57,15 +59,26 @@ class StreamJob:
         return self._running(list(chain(*self._stages)), processingTime=interval)
 
     def run(self, interval: str | None = None) -> None:
-        """Drain; or, given an interval, keep running until a query ends.
-
-        On an interrupt, what has arrived by then is still processed.
-        """
-        if interval is None:
-            self.drain()
-            return
-        with suppress(KeyboardInterrupt), self.live(interval) as queries:
-            for query in cycle(queries):
-                if query.awaitTermination(timeout=1):
-                    return
+        """Drain; or, given an interval, first keep running until the process is told to stop."""
+        if interval is not None:
+            with _stop_request() as stop, self.live(interval) as queries:
+                while not stop.wait(timeout=1):
+                    for query in queries:
+                        if failure := query.exception():
+                            raise failure
         self.drain()
+
+
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    """An event that is set by an interrupt or a termination signal inside the block."""
+    stop = threading.Event()
+    previous = {
+        number: signal.signal(number, lambda *_: stop.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield stop
+    finally:
+        for number, handler in previous.items():
+            signal.signal(number, handler)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from flowtally.functions.numbers import or_zero
 from flowtally.plans.scratch import scratch_folder
+from flowtally.sources.files import read_parquet
 from flowtally.sources.filesystem import exists, make_folder
 
 # Set on the thread that runs a micro-batch. The id is kept in the checkpoint across restarts.
@@ -73,7 +74,7 @@ class Outputs:
     def read(self, name: str, schema: str | StructType) -> DataFrame:
         """What the output ``name`` holds so far."""
         paths = [self.path(name)] if exists(self.spark, self.path(name)) else []
-        return self.spark.read.schema(schema).parquet(*paths)
+        return read_parquet(self.spark, paths, schema)
 
     def latest_totals(self, name: str, schema: str) -> DataFrame:
         """The last row recorded by :meth:`totals`, or zeros if nothing has arrived yet."""

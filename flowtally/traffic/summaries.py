@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.numbers import finite, or_zero
 from flowtally.functions.text import non_empty
 from flowtally.functions.times import parse_instant, utc_text
-from flowtally.operators.ordered import running
+from flowtally.operators.ordered import running_totals
 from flowtally.plans.scratch import materialize
 
 
@@ -41,7 +41,7 @@ def interim_summaries(saved: DataFrame, every: int = 10) -> DataFrame:
         "total_speed": finite(F.col("speed_average")),
     }
     return (
-        running(saved, ["sequence_id"], sums=sums)
+        running_totals(saved, ["sequence_id"], sums)
         .where(F.col("message_count") % every == 0)
         .select("message_count", "sequence_id", "total_volume", *means_per_message())
     )
