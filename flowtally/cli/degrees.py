@@ -26,13 +26,13 @@ def summarise(spark: SparkSession, edge_files: list[str]) -> DataFrame:
 
 
 def load(
-    spark: SparkSession, edge_files: list[str], *, results: str, prefixed: bool = False
+    spark: SparkSession, edge_files: list[str], *, data_dir: str, prefixed: bool = False
 ) -> DataFrame:
-    """Load the files into a typed edge table.
+    """Load the files as the edge table of a data folder, on which the degree queries run.
 
     With --prefixed, every line starts with its number and a tab.
     """
-    return jobs.load_edge_files(spark, edge_files, results, prefixed)
+    return jobs.load_edge_files(spark, edge_files, data_dir, prefixed)
 
 
 def count_tokens(spark: SparkSession, edge_files: list[str], *, output: str) -> DataFrame:
@@ -57,7 +57,7 @@ def tune(
     partitions: int = tuning.DEFAULT_PARTITIONS,
 ) -> DataFrame:
     """Time the analysis of tab-separated files as it is, with caching and with repartitioning."""
-    return tuning.run_experiment(spark, edge_files, experiment_id, partitions)
+    return jobs.tune_tab_files(spark, edge_files, experiment_id, partitions)
 
 
 def maintain(

@@ -16,7 +16,7 @@ from flowtally.films import queries as film_queries
 from flowtally.monitoring import queries as monitoring_queries
 from flowtally.plans.settings import job_session
 from flowtally.social import queries as social_queries
-from flowtally.sources.files import CSV_WRITE_OPTIONS
+from flowtally.sources.files import WRITE_OPTIONS
 from flowtally.traffic import queries as traffic_queries
 
 _GROUPS = {
@@ -71,7 +71,7 @@ def _add_command(commands, name: str, function: Callable) -> None:
     result = parser.add_argument_group("result")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     result.add_argument("--save", metavar="FOLDER", help="write all rows to a new folder instead")
-    result.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+    result.add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
     parser.set_defaults(command=function)
 
 
@@ -94,8 +94,7 @@ def _deliver(result: DataFrame, show: int, folder: str | None, file_format: str)
     if folder is None:
         result.show(show, truncate=False)
     else:
-        options = CSV_WRITE_OPTIONS if file_format == "csv" else {}
-        result.write.format(file_format).options(**options).save(folder)
+        result.write.options(**WRITE_OPTIONS[file_format]).save(folder, file_format)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -1,15 +1,14 @@
 """The batch jobs over raw edge-list files."""
 
 import logging
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtally.degrees import counts, edge_lines, statistics
+from flowtally.degrees import counts, edge_lines, statistics, tuning
 from flowtally.degrees.edge_files import open_edge_files, read_degree_folders, write_degree_folders
 from flowtally.plans.scratch import materialize
-from flowtally.sources.files import CSV_WRITE_OPTIONS, write_csv
+from flowtally.sources.files import replace_table
 
 log = logging.getLogger(__name__)
 
@@ -24,15 +23,9 @@ def analyse_edge_files(spark: SparkSession, paths: Sequence[str], results: str)
     distribution = materialize(edge_lines.typed_distribution(files.lines()))
     summary = materialize(statistics.summary(distribution))
 
-    write_csv(summary, posixpath.join(results, "summary"))
-    (
-        distribution.repartition("dataset")
-        .sortWithinPartitions("dataset", "in_degree")
-        .write.mode("overwrite")
-        .options(**CSV_WRITE_OPTIONS)
-        .partitionBy("dataset")
-        .csv(posixpath.join(results, "distributions"))
-    )
+    ascending = distribution.repartition("dataset").sortWithinPartitions("dataset", "in_degree")
+    replace_table(ascending, results, "distributions", "csv", partition_by=["dataset"])
+    replace_table(summary, results, "summary", "csv")
 
     analysed = {row.dataset for row in summary.select("dataset").collect()}
     for dataset in sorted(set(files.datasets) - analysed):
@@ -41,9 +34,9 @@ def analyse_edge_files(spark: SparkSession, paths: Sequence[str], results: str)
 
 
 def load_edge_files(
-    spark: SparkSession, paths: Sequence[str], results: str, prefixed: bool = False
+    spark: SparkSession, paths: Sequence[str], data_dir: str, prefixed: bool = False
 ) -> DataFrame:
-    """Load files of unknown delimiter into the Parquet table ``<results>/edges`` and return it.
+    """Load files of unknown delimiter as the ``graph_edges`` table of a data folder.
 
     ``prefixed`` says that every line starts with its number and a tab.
     """
@@ -55,11 +48,10 @@ def load_edge_files(
         else:
             log.info("%s: delimiter is %s", row.dataset, row.delimiter)
 
-    table = posixpath.join(results, "edges")
     edges = edge_lines.typed_edges(lines, delimiters).select(
         "line_id", "dataset", "delimiter", "source", "target"
     )
-    edges.write.mode("overwrite").parquet(table)
+    table = replace_table(edges, data_dir, "graph_edges.parquet")
     return spark.read.schema(edges.schema).parquet(table)
 
 
@@ -72,6 +64,18 @@ def summarise_tab_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return statistics.run_totals(counts.in_degrees(edges), "dataset")
 
 
+def tune_tab_files(
+    spark: SparkSession,
+    paths: Sequence[str],
+    experiment_id: int = 1,
+    partitions: int = tuning.DEFAULT_PARTITIONS,
+) -> DataFrame:
+    """Time the analysis of tab-separated files, parsing included, under three configurations."""
+    files = open_edge_files(spark, paths)
+    edges = edge_lines.tab_edges(files.lines())
+    return tuning.tuning_experiment(edges, "+".join(files.datasets), experiment_id, partitions)
+
+
 def count_token_degrees(spark: SparkSession, paths: Sequence[str], output: str) -> DataFrame:
     """Write the in-degrees of text ids as node and count folders, and return what they hold."""
     write_degree_folders(edge_lines.token_degrees(open_edge_files(spark, paths).lines()), output)

@@ -83,6 +83,18 @@ def degree_sample_series(
     return sampling.sample_series(_edges(spark, data_dir), fractions, seed)
 
 
+def degree_scaling_experiment(
+    spark: SparkSession,
+    data_dir: str,
+    experiment_id: int = 1,
+    fractions: tuple[float, ...] = sampling.DEFAULT_FRACTIONS,
+    seed: int = sampling.DEFAULT_SEED,
+) -> DataFrame:
+    """Time and rate of the in-degree analysis on growing samples, for the scaling report."""
+    edges = _edges(spark, data_dir)
+    return tuning.scaling_experiment(edges, "graph_edges", experiment_id, fractions, seed)
+
+
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weakly connected components of each graph, with their sizes."""
     return structure.component_sizes(_edges(spark, data_dir))

@@ -1,25 +1,38 @@
-"""The same degree analysis under three configurations, timed against each other."""
+"""Timed runs of the degree analysis: under different configurations, and on growing samples.
+
+An experiment returns its runs with their rates, in the form of the ``job_runs`` table, so the
+reports of :mod:`flowtally.monitoring.runs` apply to them.
+"""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from flowtally.degrees.counts import in_degrees, out_degrees
-from flowtally.degrees.edge_files import open_edge_files
-from flowtally.degrees.edge_lines import tab_edges
+from flowtally.degrees.sampling import DEFAULT_FRACTIONS, DEFAULT_SEED
 from flowtally.degrees.statistics import run_totals
 from flowtally.functions.literals import constant
-from flowtally.monitoring.runs import rates
+from flowtally.monitoring.runs import BASELINE, SAMPLE, rates
 from flowtally.operators.skew import SkewJoin
 from flowtally.plans.actions import cached
 from flowtally.sources.tables import SCHEMAS
 
 DEFAULT_PARTITIONS = 200
 
+_RUN_IDS_PER_EXPERIMENT = 1000
+
+
+def partitioned_by_target(edges: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """The edges with each target's in one partition; those of hot targets in several."""
+    by_target = SkewJoin(edges, ["dataset", "target"])
+    spread = by_target.salted(edges).repartition(partitions, *by_target.salted_key)
+    return spread.select(*edges.columns)
+
 
 def _analyse(edges: DataFrame) -> dict:
     start = time.perf_counter()
@@ -44,46 +57,47 @@ def _analyse_cached(edges: DataFrame) -> dict:
         }
 
 
-def partitioned_by_target(edges: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """The edges with each target's in one partition; those of hot targets in several."""
-    by_target = SkewJoin(edges, ["dataset", "target"])
-    spread = by_target.salted(edges).repartition(partitions, *by_target.salted_key)
-    return spread.select(*edges.columns)
+def _analyse_sample(edges: DataFrame, fraction: float, seed: int) -> dict:
+    """Draw the sample first, so that the analysis time leaves out the scan of all edges."""
+    with cached(edges.sample(fraction=fraction, seed=seed)) as sample:
+        sample.count()
+        return _analyse(sample) | {"sample_size": fraction}
+
+
+def _timed(config: str, run: Callable[[], dict]) -> dict:
+    started_at, start = datetime.now(UTC).isoformat(), time.perf_counter()
+    measures = {"config": config, "sample_size": 1.0, "started_at": started_at} | run()
+    return measures | {"total_time_seconds": time.perf_counter() - start}
+
 
+def _recorded(spark: SparkSession, runs: list[dict], dataset: str, experiment_id: int) -> DataFrame:
+    rows = [
+        run | {"run_id": run_id, "experiment_id": experiment_id, "dataset": dataset}
+        for run_id, run in enumerate(runs, experiment_id * _RUN_IDS_PER_EXPERIMENT)
+    ]
+    table = constant(rows, ArrayType(StructType.fromDDL(SCHEMAS["job_runs"])))
+    return spark.range(1, numPartitions=1).select(F.inline(table)).select("*", *rates())
 
-def run_experiment(
-    spark: SparkSession,
-    paths: Sequence[str],
+
+def tuning_experiment(
+    edges: DataFrame, dataset: str, experiment_id: int = 1, partitions: int = DEFAULT_PARTITIONS
+) -> DataFrame:
+    """Analyse the edges as ``baseline``, with ``caching`` and with ``repartitioning``."""
+    runs = [
+        _timed(BASELINE, lambda: _analyse(edges)),
+        _timed("caching", lambda: _analyse_cached(edges)),
+        _timed("repartitioning", lambda: _analyse(partitioned_by_target(edges, partitions))),
+    ]
+    return _recorded(edges.sparkSession, runs, dataset, experiment_id)
+
+
+def scaling_experiment(
+    edges: DataFrame,
+    dataset: str,
     experiment_id: int = 1,
-    partitions: int = DEFAULT_PARTITIONS,
+    fractions: Sequence[float] = DEFAULT_FRACTIONS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Analyse tab-separated files as ``baseline``, with ``caching`` and with ``repartitioning``.
-
-    The three runs are returned with their rates, in the form that the ``job_runs`` table has
-    for the reports of :mod:`flowtally.monitoring.runs`.
-    """
-    files = open_edge_files(spark, paths)
-    configurations = {
-        "baseline": _analyse,
-        "caching": _analyse_cached,
-        "repartitioning": lambda edges: _analyse(partitioned_by_target(edges, partitions)),
-    }
-    first_run_id = experiment_id * len(configurations)
-    runs = []
-    for run_id, (config, analyse) in enumerate(configurations.items(), first_run_id):
-        started_at, start = datetime.now(UTC), time.perf_counter()
-        measures = analyse(tab_edges(files.lines()))
-        runs.append(
-            measures
-            | {
-                "run_id": run_id,
-                "experiment_id": experiment_id,
-                "dataset": "+".join(files.datasets),
-                "config": config,
-                "sample_size": 1.0,
-                "started_at": started_at.isoformat(),
-                "total_time_seconds": time.perf_counter() - start,
-            }
-        )
-    recorded = constant(runs, ArrayType(StructType.fromDDL(SCHEMAS["job_runs"])))
-    return spark.range(1, numPartitions=1).select(F.inline(recorded)).select("*", *rates())
+    """Analyse a random sample of the edges at each fraction, one after the other."""
+    runs = [_timed(SAMPLE, partial(_analyse_sample, edges, float(f), seed)) for f in fractions]
+    return _recorded(edges.sparkSession, runs, dataset, experiment_id)

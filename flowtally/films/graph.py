@@ -3,13 +3,12 @@
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.operators.skew import SkewJoin
-from flowtally.plans.actions import run_together
+from flowtally.sources.files import replace_table
 from flowtally.sources.tables import SCHEMAS
 
 USER, MOVIE, ACTOR = "User", "Movie", "Actor"
@@ -61,15 +60,8 @@ def load_graph(graph: FilmGraph, folder: str) -> DataFrame:
     checked = join_ends(graph.links, graph.nodes.select("node_id", "label"), "left").withColumn(
         "status", F.when(complete, "loaded").otherwise("rejected")
     )
-    by_status = checked.write.partitionBy("status").option("partitionOverwriteMode", "static")
-    writers = {"nodes": graph.nodes.write, "links": by_status}
-    run_together(
-        spark,
-        [
-            partial(writer.mode("overwrite").parquet, posixpath.join(folder, name))
-            for name, writer in writers.items()
-        ],
-    )
+    replace_table(graph.nodes, folder, "nodes")
+    replace_table(checked, folder, "links", partition_by=["status"])
     return _stored_links(spark, folder).select(
         "edge_id", "rel_type", "src", "dst", "rating", "src_label", "dst_label", "status"
     )

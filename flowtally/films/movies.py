@@ -74,8 +74,9 @@ def shortest_paths(
     missing = starts.count * ends.count
     for level in breadth_first(_steps(graph, rel_types), searches, by=["origin"], trace=True):
         arrived = lookup(level, goals, ["node"], "semi").select("path")
-        found = found.unionByName(arrived)
-        missing -= arrived.count()
+        if connected := arrived.count():
+            found = found.unionByName(arrived)
+            missing -= connected
         if missing == 0:
             break
     if backward:

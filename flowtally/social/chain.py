@@ -3,33 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.social.counters import comment_counter, post_counter
-from flowtally.social.ingest import COMMENT_EXPORT, POST_EXPORT, publish_exports
+from flowtally.social.counters import TopicCounter, comment_counter, post_counter
+from flowtally.social.ingest import (
+    COMMENT_EXPORT,
+    POST_EXPORT,
+    ExportKind,
+    Published,
+    publish_exports,
+)
 from flowtally.sources.topics import Broker
 from flowtally.streaming.sinks import Outputs
 
 
+def _totals(kind: ExportKind, outcome: Published | None, counter: TopicCounter) -> DataFrame:
+    # A rerun sends nothing, because the broker already holds the export's messages.
+    sent = 0 if outcome is None else outcome.sent or outcome.messages.count()
+    return counter.totals().select(
+        F.lit(kind.source).alias("source"),
+        F.lit(sent).cast("long").alias("sent"),
+        F.col("messages").alias("consumed"),
+        "hits",
+    )
+
+
 def load_and_count(
     posts_csv: str, comments_csv: str, broker: Broker, outputs: Outputs
 ) -> DataFrame:
     """Publish both exports, let both counters catch up, and return one row per ``source``.
 
-    ``sent`` is the number of messages that this run published. ``consumed`` and ``hits`` are the
-    counter's totals over all runs.
+    ``sent`` is the number of messages that the export has put on its topic; ``consumed`` and
+    ``hits`` are the counter's totals. A rerun takes up each step where it stopped.
     """
-    published = publish_exports(
-        outputs.spark, broker, {POST_EXPORT: posts_csv, COMMENT_EXPORT: comments_csv}
-    )
+    paths = {POST_EXPORT: posts_csv, COMMENT_EXPORT: comments_csv}
+    published = publish_exports(outputs.spark, broker, paths)
     posts = post_counter(broker, outputs.within("posts"))
     comments = comment_counter(broker, outputs.within("comments"))
     posts.job().alongside(comments.job()).drain()
-    post_row, comment_row = (
-        counter.totals().select(
-            F.lit(kind.source).alias("source"),
-            F.lit(published[kind].sent if kind in published else 0).cast("long").alias("sent"),
-            F.col("messages").alias("consumed"),
-            "hits",
-        )
-        for kind, counter in ((POST_EXPORT, posts), (COMMENT_EXPORT, comments))
+    return _totals(POST_EXPORT, published.get(POST_EXPORT), posts).unionByName(
+        _totals(COMMENT_EXPORT, published.get(COMMENT_EXPORT), comments)
     )
-    return post_row.unionByName(comment_row)

@@ -18,12 +18,12 @@ _EVENTS, _TOTALS = "events", "totals"
 
 
 @dataclass(frozen=True)
-class Counter:
+class TopicCounter:
     """A job with notices, running totals and any of the counts in :mod:`flowtally.social.windows`.
 
     The topic is read and parsed once, into the narrow ``events`` output, which also carries the
     notices. The totals and each window count are streaming aggregates over that output, so another
-    count costs neither broker traffic nor JSON parsing.
+    count costs neither broker traffic nor JSON parsing. A count's output is named after it.
     """
 
     parsed: DataFrame
@@ -66,9 +66,9 @@ def post_counter(
     counts: Sequence[WindowCount] = (),
     tracked: Sequence[str] = rules.TRACKED_HASHTAGS,
     topic: str = rules.POSTS,
-) -> Counter:
+) -> TopicCounter:
     """Counts the posts with a ``tracked`` hashtag, and gives a notice for each."""
-    return Counter(parse_posts(source.subscribe(topic), tracked), outputs, counts)
+    return TopicCounter(parse_posts(source.subscribe(topic), tracked), outputs, counts)
 
 
 def comment_counter(
@@ -77,6 +77,6 @@ def comment_counter(
     counts: Sequence[WindowCount] = (),
     preview_length: int = rules.COMMENT_PREVIEW,
     topic: str = rules.COMMENTS,
-) -> Counter:
+) -> TopicCounter:
     """Counts all comments and the liked ones, and gives a notice or an error line for each."""
-    return Counter(parse_comments(source.subscribe(topic), preview_length), outputs, counts)
+    return TopicCounter(parse_comments(source.subscribe(topic), preview_length), outputs, counts)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.social import exports, history, messages, rules, windows
-from flowtally.social.counters import Counter, WindowCount, comment_counter, post_counter
+from flowtally.social.counters import TopicCounter, WindowCount, comment_counter, post_counter
 from flowtally.sources.tables import read_table, table_path
 from flowtally.sources.topics import SavedLog
 from flowtally.streaming.sinks import scratch_outputs
@@ -22,7 +22,7 @@ def _log(spark: SparkSession, data_dir: str) -> SavedLog:
     return SavedLog(spark, table_path(data_dir, "social_messages"))
 
 
-def _count_posts(spark: SparkSession, data_dir: str, *counts: WindowCount) -> Counter:
+def _count_posts(spark: SparkSession, data_dir: str, *counts: WindowCount) -> TopicCounter:
     counter = post_counter(_log(spark, data_dir), scratch_outputs(spark, "posts"), counts)
     counter.job().drain()
     return counter
@@ -33,7 +33,7 @@ def _count_comments(
     data_dir: str,
     *counts: WindowCount,
     preview_length: int = rules.COMMENT_PREVIEW,
-) -> Counter:
+) -> TopicCounter:
     outputs = scratch_outputs(spark, "comments")
     counter = comment_counter(_log(spark, data_dir), outputs, counts, preview_length)
     counter.job().drain()

@@ -1,6 +1,7 @@
 """Text, CSV, JSON-lines and Parquet files."""
 
-from collections.abc import Collection
+import posixpath
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,18 @@ from pyspark.sql.types import StringType, StructField, StructType
 from flowtally.operators.ordered import running_totals
 from flowtally.operators.skew import lookup
 from flowtally.plans.scratch import materialize
-
-# RFC 4180 quoting, with outer spaces kept.
-CSV_WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+from flowtally.sources.filesystem import exists, holds_any
+
+# CSV has a header, RFC 4180 quoting and keeps outer spaces. JSON lines leave out null fields.
+WRITE_OPTIONS = {
+    "parquet": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+    "json": {"ignoreNullFields": True},
 }
 
 # With a null marker that no text holds, only an unquoted empty field is null and "" stays empty.
@@ -28,9 +34,20 @@ _CSV_READ_OPTIONS = {
 }
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
-    """Write CSV with header, in place of what an earlier run wrote."""
-    frame.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
+def replace_table(
+    frame: DataFrame,
+    folder: str,
+    name: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+) -> str:
+    """Write a job's table ``<folder>/<name>`` in place of an earlier run's, and return its path."""
+    spark, path = frame.sparkSession, posixpath.join(folder, name)
+    if exists(spark, path) and holds_any(spark, path, frame.inputFiles()):
+        raise ValueError(f"{path} is an input of this job and cannot also be its output")
+    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.options(**WRITE_OPTIONS[file_format]).partitionBy(*partition_by).save(path, file_format)
+    return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -64,11 +81,6 @@ def read_parquet(
     return spark.read.schema(schema).parquet(*paths, **options)
 
 
-def write_json_lines(frame: DataFrame, folder: str) -> None:
-    """Write one JSON object per line without null fields, in place of an earlier run's."""
-    frame.write.mode("overwrite").json(folder, ignoreNullFields=True)
-
-
 def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read one JSON object per line. Blank lines are skipped."""
     return spark.read.schema(schema).json(path)

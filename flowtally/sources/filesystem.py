@@ -3,6 +3,8 @@
 import hashlib
 import posixpath
 import uuid
+from collections.abc import Iterable
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +20,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def holds_any(spark: SparkSession, folder: str, file_uris: Iterable[str]) -> bool:
+    """Whether any of the files lies in ``folder``, at whatever depth."""
+    system, location = _locate(spark, folder)
+    root = urlsplit(system.makeQualified(location).toUri().toString())
+    files = map(urlsplit, file_uris)
+    return any(f.netloc == root.netloc and f.path.startswith(f"{root.path}/") for f in files)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, path)

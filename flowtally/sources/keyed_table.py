@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,9 +43,9 @@ class KeyedTable:
         """Whether the update named ``label`` is part of the table."""
         return label in self._commits
 
-    def shards_of(self, rows: DataFrame) -> set[int]:
-        """The shards that ``rows`` belong in."""
-        return {row[0] for row in rows.select(self._shard).distinct().collect()}
+    def shards_touched(self) -> Column:
+        """An aggregate: the shards, at most 1,024, that a group of rows belongs in."""
+        return F.collect_set(self._shard)
 
     def read(self, shards: Collection[int] | None = None) -> DataFrame:
         """The current rows of the given shards, or of the whole table."""
@@ -65,14 +66,20 @@ class KeyedTable:
                 copies.pop(0).remove(f"{_SHARD_PREFIX}{shard}")
 
     def upsert(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        label: str,
+        shards: Collection[int] | None = None,
     ) -> None:
         """Insert new keys and update known ones, unless ``label`` has been applied already.
 
-        ``combine`` reduces the stored rows and ``changes``, stacked, to one row per key.
+        ``combine`` reduces the stored rows and ``changes``, stacked, to one row per key. Giving
+        the ``shards`` that the changes touch saves a pass over them.
         """
         if self.has_applied(label):
             return
-        with cached(changes):
-            shards = self.shards_of(changes)
+        with cached(changes) if shards is None else nullcontext():
+            if shards is None:
+                shards = changes.agg(self.shards_touched()).first()[0]
             self.rewrite(shards, combine(self.read(shards).unionByName(changes)), label)

@@ -71,4 +71,6 @@ def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Stream a Parquet file, or a folder in which Parquet files keep arriving."""
     # The file source takes a single file only as the match of a glob.
     parent, name = posixpath.split(path.rstrip("/"))
-    return spark.readStream.schema(schema).parquet(posixpath.join(parent, f"{{{name}}}"))
+    # By default it also skips a new file whose time stamp is a week older than the newest one.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.parquet(posixpath.join(parent, f"{{{name}}}"))

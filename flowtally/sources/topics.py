@@ -14,6 +14,7 @@ from urllib.parse import parse_qsl
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.plans.actions import cached
 from flowtally.sources.commits import COMMITTED_GLOB, Commits
 from flowtally.sources.files import read_parquet
 from flowtally.sources.tables import MESSAGES, stream_parquet
@@ -123,11 +124,10 @@ class KafkaBroker:
 
     def publish(self, messages: DataFrame, delivery: str) -> int:
         """Send the messages at least once: the connector cannot recognise a repeated delivery."""
-        sent = Observation()
-        records = to_kafka_records(messages).observe(sent, F.count("*").alias("count"))
-        records.write.format("kafka").options(**self._connection()).save()
-        log.info("delivery %s sent to %s", delivery, self.servers)
-        return sent.get["count"]
+        with cached(to_kafka_records(messages)) as records:
+            records.write.format("kafka").options(**self._connection()).save()
+            log.info("delivery %s sent to %s", delivery, self.servers)
+            return records.count()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

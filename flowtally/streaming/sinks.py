@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from flowtally.functions.numbers import or_zero
 from flowtally.plans.scratch import scratch_folder
-from flowtally.sources.files import read_parquet
+from flowtally.sources.files import WRITE_OPTIONS, read_parquet
 from flowtally.sources.filesystem import exists, make_folder
 
 # Set on the thread that runs a micro-batch. The id is kept in the checkpoint across restarts.
@@ -41,12 +41,10 @@ class Outputs:
         checkpoint = posixpath.join(self.folder, "_checkpoints", name)
         return stream.writeStream.option("checkpointLocation", checkpoint)
 
-    def files(
-        self, name: str, stream: DataFrame, file_format: str = "parquet", **options
-    ) -> DataStreamWriter:
+    def files(self, name: str, stream: DataFrame, file_format: str = "parquet") -> DataStreamWriter:
         """Append the stream's rows to files."""
         writer = self._writer(name, stream).format(file_format)
-        return writer.options(path=self.path(name), **options)
+        return writer.options(path=self.path(name), **WRITE_OPTIONS[file_format])
 
     def batches(
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]

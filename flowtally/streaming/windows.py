@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A watermark starts at 1970, so Spark would drop earlier events, such as those of a reset clock,
-# even from the first batch. Event time is moved ahead by this much while it is aggregated.
+# even from the first batch. Event time is moved ahead by this much while it is aggregated,
+# which also shows in the watermark of a query's progress reports.
 _HEAD_START = timedelta(days=2000 * 365)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from flowtally.functions.json_values import as_string, as_type, field, unquote_number, with_body
 from flowtally.functions.text import non_empty
 from flowtally.functions.times import iso_text
-from flowtally.sources.files import CSV_WRITE_OPTIONS, conform, read_csv
+from flowtally.sources.files import conform, read_csv
 from flowtally.sources.filesystem import exists
 from flowtally.sources.topics import MessageSource
 from flowtally.streaming.jobs import StreamJob
@@ -74,7 +74,7 @@ def keep_archive(
     return StreamJob(
         outputs.spark,
         [
-            outputs.files(READINGS, archive_rows(messages), "csv", **CSV_WRITE_OPTIONS),
+            outputs.files(READINGS, archive_rows(messages), "csv"),
             outputs.files(QUARANTINE, malformed),
         ],
     )

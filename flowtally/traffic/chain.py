@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowtally.operators.skew import SkewJoin
 from flowtally.plans.actions import run_together
 from flowtally.plans.scratch import measured
+from flowtally.sources.files import replace_table
 from flowtally.sources.filesystem import fingerprint
 from flowtally.sources.topics import Broker
 from flowtally.streaming.sinks import Outputs
@@ -58,7 +59,7 @@ def run_batch(download: str, outputs: Outputs) -> DataFrame:
     spark = outputs.spark
     cleaned = export.clean(export.read_download(spark, download))
     cleaned = cleaned.withColumn("sequence_id", F.monotonically_increasing_id())
-    cleaned.write.mode("overwrite").parquet(outputs.path("readings"))
+    replace_table(cleaned, outputs.folder, "readings")
 
     readings = usable(outputs.read("readings", cleaned.schema))
     tables = {
@@ -66,11 +67,6 @@ def run_batch(download: str, outputs: Outputs) -> DataFrame:
         store.DAILY_PEAKS.name: metrics.daily_peaks(readings),
         store.SENSOR_AVAILABILITY.name: metrics.availability(readings),
     }
-    run_together(
-        spark,
-        [
-            partial(table.write.mode("overwrite").parquet, outputs.path(f"final_{name}"))
-            for name, table in tables.items()
-        ],
-    )
+    writes = [partial(replace_table, t, outputs.folder, f"final_{n}") for n, t in tables.items()]
+    run_together(spark, writes)
     return metrics.daily_summary(readings)

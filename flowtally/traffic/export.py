@@ -14,7 +14,7 @@ from flowtally.functions.text import non_empty, tokens
 from flowtally.functions.times import fixed_now
 from flowtally.plans.actions import run_together
 from flowtally.plans.scratch import materialize
-from flowtally.sources.files import conform, read_csv, read_json_lines, write_csv, write_json_lines
+from flowtally.sources.files import conform, read_csv, read_json_lines, replace_table
 from flowtally.sources.tables import SCHEMAS, column_names
 from flowtally.traffic.summaries import reading_summary
 
@@ -109,15 +109,14 @@ def clean_export(download: DataFrame, results: str, limit: int | None = None) ->
     if limit is not None:
         download = materialize(download.limit(limit))
     readings = clean(download)
-    json_lines = posixpath.join(results, "messages")
-    nulls, summary, *_ = run_together(
+    nulls, summary, json_lines, *_ = run_together(
         spark,
         [
             missing_values(download).collect,
             reading_summary(readings).first,
-            partial(write_csv, download, posixpath.join(results, "raw")),
-            partial(write_csv, readings, posixpath.join(results, "cleaned")),
-            partial(write_json_lines, readings, json_lines),
+            partial(replace_table, readings, results, "messages", "json"),
+            partial(replace_table, readings, results, "cleaned", "csv"),
+            partial(replace_table, download, results, "raw", "csv"),
         ],
     )
     missing = {row.column_name: row.missing_values for row in nulls}

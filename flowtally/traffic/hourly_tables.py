@@ -61,7 +61,8 @@ def merge_loads(saved: DataFrame, outputs: Outputs) -> list[str]:
     """Merge the readings into :func:`merged_hours` load by load, and name the loads merged.
 
     A load is all readings sent on one day, whatever hours they belong to. Loads that the table
-    already holds are passed over, so a rerun goes on with the first one that is missing.
+    already holds are passed over, so a rerun goes on with the first one that is missing. A day
+    must therefore be complete when it is handed in.
     """
     load = F.substring("kafka_timestamp", 1, 10).alias("last_load")
     totals = usable(saved).groupBy(load, *SENSOR_HOUR).agg(*volume_totals())
@@ -69,12 +70,12 @@ def merge_loads(saved: DataFrame, outputs: Outputs) -> list[str]:
 
     # One pass over the readings, sorted so that each merge reads little besides its own load.
     staged = save(changes.drop(*CLOCK).sortWithinPartitions("last_load"))
-    names = sorted(row.last_load for row in staged.rows.select("last_load").distinct().collect())
     table = merged_hours(outputs)
-    pending = [name for name in names if not table.has_applied(name)]
+    shards = dict(staged.rows.groupBy("last_load").agg(table.shards_touched()).collect())
+    pending = [name for name in sorted(shards) if not table.has_applied(name)]
     for name in pending:
         rows = staged.rows.where(F.col("last_load") == name).select("*", hourly_average())
-        table.upsert(rows, _add_load, name)
+        table.upsert(rows, _add_load, name, shards[name])
         log.info("merged load %s", name)
     staged.drop()
     return pending

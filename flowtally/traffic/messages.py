@@ -61,11 +61,15 @@ def triage(messages: DataFrame) -> DataFrame:
     )
 
 
+def rejected(messages: DataFrame) -> DataFrame:
+    """The messages whose ``status`` is not ``ok``: raw value, position and ``reason``."""
+    reason = F.col("status").alias("reason")
+    return messages.where(F.col("status") != "ok").select(*column_names(MESSAGES), reason)
+
+
 def quarantine(messages: DataFrame, outputs: Outputs, batch_id: int) -> None:
-    """Keep the messages whose ``status`` is not ``ok``: raw value, position and ``reason``."""
-    rejected = messages.where(F.col("status") != "ok")
-    rows = rejected.select(*column_names(MESSAGES), F.col("status").alias("reason"))
-    write_batch(rows, outputs.path(QUARANTINE), batch_id)
+    """Set the rejected messages of a batch aside."""
+    write_batch(rejected(messages), outputs.path(QUARANTINE), batch_id)
 
 
 def read_quarantine(outputs: Outputs) -> DataFrame:

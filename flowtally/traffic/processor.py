@@ -6,7 +6,7 @@ parallel by :mod:`flowtally.traffic.changelog`. A batch reads and rewrites only
 touches, and a copy of every sensor's newest hours.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowtally.functions.times import fixed_now, iso_text, parse_instant
@@ -105,17 +105,17 @@ class _Processor:
         with cached(triage(messages)) as triaged:
             quarantine(triaged, self._outputs, batch_id)
             readings = _readings(triaged)
-            first = readings.agg(F.min("sequence_id")).first()[0]
+            first, shards = self._extent(readings)
             if first is None:
                 return
-            shards = self._shards_touched(readings)
             history = self._state.read(shards).drop("recent_copy").distinct()
             self._destination.publish(self._updates(readings, history, batch_id, first), label)
             self._state.rewrite(shards, _next_state(readings, history, batch_id), label)
 
-    def _shards_touched(self, readings: DataFrame) -> set[int]:
-        copies = F.explode(F.lit([False, True])).alias("recent_copy")
-        return self._state.shards_of(readings.select(*DATE, copies))
+    def _extent(self, readings: DataFrame) -> Row:
+        """The number of the batch's first reading, and the shards of state that it needs."""
+        copies = readings.withColumn("recent_copy", F.explode(F.lit([False, True])))
+        return copies.agg(F.min("sequence_id"), self._state.shards_touched()).first()
 
     def _updates(
         self, readings: DataFrame, history: DataFrame, batch_id: int, first: int

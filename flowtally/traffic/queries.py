@@ -28,7 +28,7 @@ from flowtally.traffic import (
     summaries,
     totals,
 )
-from flowtally.traffic.messages import TOPICS, triage_report
+from flowtally.traffic.messages import TOPICS, rejected, triage_report
 
 DEFAULT_DAY = date(2019, 12, 5)
 
@@ -210,6 +210,12 @@ def stream_metric_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.all_stored_rows(tables)
 
 
+def rejected_metric_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric and alert messages that no analytics table takes, with the reason."""
+    routed = store.route(_messages(spark, data_dir, TOPICS.metrics, TOPICS.alerts))
+    return rejected(routed).select("message_no", "topic", "reason", "message_value")
+
+
 def traffic_daily_report(spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
     """One day's report, from analytics tables filled with the saved metric and alert messages."""
     tables = scratch_outputs(spark, "analytics")

@@ -351,6 +351,17 @@ FROM (
 )
 """
 
+REJECTED_METRIC_MESSAGES = f"""
+SELECT message_no, topic,
+       CASE WHEN body IS NULL THEN 'malformed'
+            WHEN topic = 'traffic-alerts' OR {string("metric_type")}
+                 IN ('hourly_average', 'daily_peak', 'sensor_availability') THEN 'missing_field'
+            ELSE 'unknown_type' END AS reason,
+       message_value
+FROM ({_MESSAGES}) ANTI JOIN ({STREAM_METRIC_ROUTING}) USING (message_no)
+WHERE topic IN ('iot-processed-data', 'traffic-alerts')
+"""
+
 TRAFFIC_DAILY_REPORT = f"""
 SELECT 'peak' AS section, (row_number() OVER (ORDER BY peak_volume DESC, message_no))::INT
            AS position,

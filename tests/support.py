@@ -23,6 +23,18 @@ from tests.odd_rows import odd_rows
 
 BROKER_TIME = datetime(2024, 1, 15, tzinfo=UTC)
 
+# Small inputs spend most of their time on bookkeeping, which these settings cut down.
+_LOW_OVERHEAD = {
+    "spark.buffer.pageSize": "1m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "500",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def local_session() -> SparkSession:
     """A small local session, in a zone other than UTC to show that no result depends on it."""
@@ -31,9 +43,7 @@ def local_session() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Chicago")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="flowtally-tests-"))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
+        .config(map=_LOW_OVERHEAD)
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from flowtally.degrees import counts, jobs, live, queries, sampling, statistics, tuning
-from flowtally.monitoring.runs import optimization_report
+from flowtally.degrees import counts, jobs, live, queries, sampling, statistics
+from flowtally.monitoring.runs import optimization_report, scaling_report
 from flowtally.plans.settings import settings
 from flowtally.sources.tables import EDGES, read_table
 from tests.brute_force import components_of
@@ -56,6 +56,7 @@ def test_loading_keeps_line_numbers_and_reports_delimiters(spark, edge_files, tm
     untidy = [(1, "untidy", "tab", 1, 2), (2, "untidy", "tab", 3, 2), (4, "untidy", "tab", 7, 8)]
     assert_rows(edges, untidy + [(line, "packed", "comma", line + 1, 5) for line in range(3)])
     assert "packed: delimiter is comma" in caplog.text and "prose: no delimiter" in caplog.text
+    assert queries.in_degree(spark, str(tmp_path / "results")).count() == 3
 
 
 def test_the_lean_run_reads_tabs_only(spark, edge_files):
@@ -75,7 +76,7 @@ def test_token_degrees_survive_their_folders_unchanged(spark, edge_files, tmp_pa
 
 
 def test_tuned_runs_agree_and_feed_the_optimization_report(spark, edge_files):
-    runs = tuning.run_experiment(spark, edge_files[1:2], partitions=4)
+    runs = jobs.tune_tab_files(spark, edge_files[1:2], partitions=4)
     assert_rows(
         runs.select("config", "edges_processed", "nodes_found", runs.edges_per_second > 0),
         [(config, 3, 2, True) for config in ("baseline", "caching", "repartitioning")],
@@ -84,6 +85,16 @@ def test_tuned_runs_agree_and_feed_the_optimization_report(spark, edge_files):
     assert report["caching"] > 0 and report["repartitioning"] is None
 
 
+def test_timed_samples_grow_and_feed_the_scaling_report(spark, odd_tables):
+    edges = edges_in(spark, odd_tables)
+    runs = queries.degree_scaling_experiment(spark, odd_tables, 7, fractions=(0.25, 1))
+    quarter, whole = runs.collect()
+    assert is_plausible(quarter.edges_processed, len(edges) / 4)
+    assert whole.edges_processed == len(edges)
+    assert whole.nodes_found == len({(dataset, target) for dataset, _, target in edges})
+    assert scaling_report(runs).first()[:3] == (7, 2, 4.0)
+
+
 def test_the_power_law_flag_needs_both_shares_strictly(spark):
     shapes = {"yes": (71, 20, 9), "few low": (70, 21, 9), "many high": (71, 19, 10)}
     records = [(name, *bar) for name, nodes in shapes.items() for bar in zip((5, 20, 21), nodes)]

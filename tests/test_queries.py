@@ -15,11 +15,12 @@ QUERIES = {
     for name, query in public_functions(import_module(f"flowtally.{subject}.queries")).items()
 }
 
-# These are random, approximate, learned, time-stamped or iterative; each has a test of its own.
+# These are random, approximate, learned, timed or iterative; each has a test of its own.
 WITHOUT_SQL = {
     "approx_graph_size",
     "edge_sample",
     "degree_sample_series",
+    "degree_scaling_experiment",
     "graph_components",
     "friend_circles",
     "movie_rating_prediction",

@@ -128,10 +128,10 @@ def test_one_export_is_published_although_the_other_fails(spark, broker, csv_fil
 
 
 def test_rerunning_the_chain_sends_and_counts_nothing_twice(broker, outputs, csv_files):
-    first = chain.load_and_count(*csv_files, broker, outputs)
-    assert_rows(first, [("twitter", 2, 2, 1), ("facebook", 2, 2, 1)])
-    again = chain.load_and_count(*csv_files, broker, outputs)
-    assert_rows(again, [("twitter", 0, 2, 1), ("facebook", 0, 2, 1)])
+    for _ in range(2):
+        totals = chain.load_and_count(*csv_files, broker, outputs)
+        assert_rows(totals, [("twitter", 2, 2, 1), ("facebook", 2, 2, 1)])
+        assert broker.read(POSTS, COMMENTS).count() == 4
 
 
 def test_frequent_hashtags_stand_out_from_a_long_tail(spark):

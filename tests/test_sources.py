@@ -1,14 +1,17 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock, call
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flowtally.plans.scratch import save, scratch_folder
 from flowtally.plans.settings import settings
 from flowtally.sources import topics
-from flowtally.sources.files import read_csv, with_line_ids, write_csv
+from flowtally.sources.files import read_csv, replace_table, with_line_ids
 from flowtally.sources.keyed_table import KeyedTable
 from flowtally.sources.tables import MESSAGES, column_names
 from flowtally.streaming.jobs import StreamJob
@@ -23,8 +26,18 @@ def test_csv_keeps_every_text_and_tells_null_from_empty(spark, tmp_path):
     texts = [*TEXTS, '"', '""', "\\", "\r", "\n\n", "#x", "NULL", "x" * 100_000]
     records = [(text, index, text) for index, text in enumerate(texts)]
     schema = "first string, n int, last string"
-    write_csv(frame_of(spark, records, schema), str(tmp_path / "out"))
-    assert_rows(read_csv(spark, str(tmp_path / "out"), schema), records)
+    path = replace_table(frame_of(spark, records, schema), str(tmp_path), "texts", "csv")
+    assert_rows(read_csv(spark, path, schema), records)
+
+
+def test_a_table_is_never_replaced_by_something_read_from_it(spark, tmp_path):
+    folder = str(tmp_path / "with space é")
+    stored = spark.read.parquet(replace_table(spark.range(3), folder, "table"))
+    for _ in range(2):
+        replace_table(stored, folder, "tab")
+    with pytest.raises(ValueError, match="is an input"):
+        replace_table(stored.where("id > 0"), folder, "table")
+    assert stored.count() == 3
 
 
 def test_csv_columns_are_typed_by_name(spark, tmp_path):
@@ -134,6 +147,20 @@ def test_each_key_goes_to_kafka_in_order(spark):
     assert [int(value) for _, key, value in records if key == "0"] == list(range(3, 61, 3))
 
 
+def test_kafka_is_called_with_its_servers_topics_and_options(spark, monkeypatch):
+    # The connector is not part of PySpark, so the calls to it are recorded instead of made.
+    reader, writer = MagicMock(), MagicMock()
+    monkeypatch.setattr(DataStreamReader, "format", reader)
+    monkeypatch.setattr(DataFrameWriter, "format", writer)
+    kafka = topics.KafkaBroker(spark, "a:9092", {"startingOffsets": "latest"})
+    kafka.subscribe("x", "y")
+    assert kafka.publish(frame_of(spark, [("x", 1, "k", "{}")], OUTGOING), "one") == 1
+
+    expected = {"kafka.bootstrap.servers": "a:9092", "startingOffsets": "latest"}
+    assert reader.mock_calls[:2] == call("kafka").options(subscribe="x,y", **expected).call_list()
+    assert writer.mock_calls == call("kafka").options(**expected).save().call_list()
+
+
 def test_addresses_select_the_kind_of_source(spark):
     expected = {
         "kafka://a:9092,b:9092": topics.KafkaBroker(spark, "a:9092,b:9092"),
