@@ -11,15 +11,17 @@ from flowtally.streaming.sinks import Outputs
 
 _TABLE = "in_degrees"
 _NODE_RANGE_BITS = 20
+_SHARDS_PER_DATASET = 32
 
 
 def degree_table(outputs: Outputs) -> KeyedTable:
     """The stored in-degrees, sharded by dataset and range of node ids."""
+    node_range = F.shiftright("node_id", _NODE_RANGE_BITS)
     return KeyedTable(
         outputs.spark,
         outputs.path(_TABLE),
         "dataset string, node_id bigint, in_degree bigint",
-        locality=F.struct("dataset", F.shiftright("node_id", _NODE_RANGE_BITS)),
+        locality=F.struct("dataset", F.pmod(node_range, F.lit(_SHARDS_PER_DATASET))),
     )
 
 

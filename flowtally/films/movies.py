@@ -1,6 +1,7 @@
 """How movies connect viewers and actors."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from flowtally.films.graph import ACTED_IN, ACTOR, MOVIE, USER, VIEWED, FilmGraph
 from flowtally.operators.ranking import top
 from flowtally.operators.skew import lookup
-from flowtally.operators.traversal import both_ways, breadth_first
-from flowtally.plans.scratch import materialize, save
+from flowtally.operators.traversal import both_ways, breadth_first, connect
+from flowtally.plans.scratch import temporary
 
 MOVIE_LINKS = (VIEWED, ACTED_IN)
 
@@ -37,8 +38,8 @@ def most_connected(graph: FilmGraph, k: int = 3) -> DataFrame:
     return top(movies, k, order).select("position", *movies.columns)
 
 
-def _steps(graph: FilmGraph, rel_types: Sequence[str]) -> DataFrame:
-    return materialize(both_ways(graph.complete_links(rel_types)))
+def _steps(graph: FilmGraph, rel_types: Sequence[str]) -> AbstractContextManager[DataFrame]:
+    return temporary(both_ways(graph.complete_links(rel_types)))
 
 
 def _user_ids(graph: FilmGraph, name: str) -> DataFrame:
@@ -49,13 +50,10 @@ def hop_distances(graph: FilmGraph, name: str, rel_types: Sequence[str] = MOVIE_
     """The least number of ``hops`` from any user called ``name`` to every node it can reach."""
     starts = _user_ids(graph, name)
     nothing = starts.withColumn("hops", F.lit(0)).limit(0)
-    levels = breadth_first(_steps(graph, rel_types), starts)
-    return (
-        reduce(DataFrame.unionByName, levels, nothing)
-        .withColumnRenamed("node", "node_id")
-        .join(graph.nodes, "node_id")
-        .select("node_id", "label", "hops")
-    )
+    with _steps(graph, rel_types) as steps:
+        reached = reduce(DataFrame.unionByName, breadth_first(steps, starts), nothing)
+    labelled = reached.withColumnRenamed("node", "node_id").join(graph.nodes, "node_id")
+    return labelled.select("node_id", "label", "hops")
 
 
 def shortest_paths(
@@ -63,25 +61,11 @@ def shortest_paths(
 ) -> DataFrame:
     """One shortest path for every connected pair of users with the two names.
 
-    The search starts at the rarer name and ends as soon as every pair is connected. Of equally
-    short paths it takes the one with the smallest sequence of node ids, seen from there.
+    ``node_ids`` lists the nodes from start to end, and ``connection_path`` describes them.
     """
-    starts, ends = save(_user_ids(graph, start_name)), save(_user_ids(graph, end_name))
-    backward = ends.count < starts.count
-    origins, goals = (ends.rows, starts.rows) if backward else (starts.rows, ends.rows)
-    searches = origins.withColumn("origin", F.col("node"))
-    found = origins.select(F.array("node").alias("path")).limit(0)
-    missing = starts.count * ends.count
-    for level in breadth_first(_steps(graph, rel_types), searches, by=["origin"], trace=True):
-        arrived = lookup(level, goals, ["node"], "semi").select("path")
-        if connected := arrived.count():
-            found = found.unionByName(arrived)
-            missing -= connected
-        if missing == 0:
-            break
-    if backward:
-        found = found.withColumn("path", F.reverse("path"))
-    return _describe_paths(materialize(found), graph.nodes)
+    with _steps(graph, rel_types) as steps:
+        paths = connect(steps, _user_ids(graph, start_name), _user_ids(graph, end_name))
+    return _describe_paths(paths, graph.nodes)
 
 
 def _describe_paths(paths: DataFrame, nodes: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ class SkewJoin:
         """The large side, each row with one of the salts of its key."""
         # The partition id separates exact copies of a row. Unlike a random number it does not
         # depend on the order of rows, so a retried task gives every row the same salt.
-        spread = F.hash(*rows.columns, F.spark_partition_id())
+        spread = F.hash("*", F.spark_partition_id())
         return rows.withColumn(_SALT, F.pmod(spread, self._salts_of_key))
 
     def replicated(self, table: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """Walking an undirected graph from a set of start nodes."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.operators.skew import RepeatedJoin, SkewJoin
+from flowtally.operators.skew import RepeatedJoin, SkewJoin, lookup
 from flowtally.plans.scratch import materialize, save
 
 
@@ -55,6 +56,30 @@ def breadth_first(
             )
 
 
+def connect(steps: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
+    """One shortest ``path`` from each ``node`` of ``starts`` to each of ``ends`` that it reaches.
+
+    The search sets out from the side with fewer nodes and stops once every pair is connected. Of
+    equally short paths it takes the smallest sequence of nodes, as seen from that side.
+    """
+    start_count, end_count = starts.count(), ends.count()
+    if end_count < start_count:
+        return connect(steps, ends, starts).withColumn("path", F.reverse("path"))
+
+    goals, missing = materialize(ends), start_count * end_count
+    searches = starts.withColumn("start", F.col("node"))
+    found = starts.select(F.array("node").alias("path")).limit(0)
+    with closing(breadth_first(steps, searches, by=["start"], trace=True)) as levels:
+        for level in levels:
+            arrived = lookup(level, goals, ["node"], "semi").select("path")
+            if connected := arrived.count():
+                found = found.unionByName(arrived)
+                missing -= connected
+            if missing == 0:
+                break
+    return materialize(found)
+
+
 def trails(steps: DataFrame, starts: DataFrame, max_length: int) -> DataFrame:
     """Every walk of 1 to ``max_length`` steps from a start that uses no link twice.
 

@@ -5,6 +5,8 @@ also gives the optimizer a true size and lets later steps read only the columns
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -64,6 +66,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return _write(frame)[0]
 
 
+@contextmanager
+def temporary(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for rows that nothing needs after the ``with`` block."""
+    rows, folder = _write(frame)
+    try:
+        yield rows
+    finally:
+        folder.remove()
+
+
 def measured(aggregate: DataFrame) -> DataFrame:
     """An aggregate with a size that joins can go by.
 

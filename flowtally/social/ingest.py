@@ -24,19 +24,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ExportKind:
-    """A kind of export: its columns, the one that keys a message, and where messages go."""
+    """A kind of export: the network it comes from, its topic, and the types of its columns."""
 
     source: str
     topic: str
     schema: str
-    key: str
-    date: str
 
 
-POST_EXPORT = ExportKind(rules.POSTS, rules.POSTS, SCHEMAS["social_posts"], "id", "date_posted")
-COMMENT_EXPORT = ExportKind(
-    rules.COMMENTS, rules.COMMENTS, SCHEMAS["social_comments"], "post_id", "date_created"
-)
+POST_EXPORT = ExportKind(rules.POSTS, rules.POSTS, SCHEMAS["social_posts"])
+COMMENT_EXPORT = ExportKind(rules.COMMENTS, rules.COMMENTS, SCHEMAS["social_comments"])
+
+# The columns that can key a message, best first, and those that hold its date.
+KEY_COLUMNS = ("id", "post_id")
+DATE_COLUMNS = ("date_posted", "date_created")
 
 
 @dataclass(frozen=True)
@@ -53,9 +53,13 @@ def read_export(spark: SparkSession, path: str, kind: ExportKind) -> DataFrame:
     return rows if "row_no" in rows.columns else with_file_position(rows, "row_no")
 
 
+def _fields(rows: DataFrame) -> list[str]:
+    return [f"`{name}`" for name in rows.columns if name != "row_no"]
+
+
 def without_empty_rows(rows: DataFrame) -> DataFrame:
     """The rows that hold any value besides their ``row_no``."""
-    return rows.dropna(how="all", subset=[name for name in rows.columns if name != "row_no"])
+    return rows.dropna(how="all", subset=_fields(rows))
 
 
 def export_messages(rows: DataFrame, kind: ExportKind) -> DataFrame:
@@ -63,10 +67,11 @@ def export_messages(rows: DataFrame, kind: ExportKind) -> DataFrame:
 
     Missing text becomes empty and missing counts 0. A row without a key is keyed by its position.
     """
-    fields = [name for name in rows.columns if name != "row_no"]
-    cleaned = without_empty_rows(rows).fillna("").fillna(0)
-    cleaned = cleaned.withColumn(kind.date, without_quotes(F.col(kind.date)))
-    key = F.coalesce(non_empty(F.col(kind.key)), F.concat(F.lit("record_"), F.col("position") - 1))
+    fields = _fields(rows)
+    dates = {name: without_quotes(F.col(name)) for name in DATE_COLUMNS if name in rows.columns}
+    keys = [non_empty(F.col(name)) for name in KEY_COLUMNS if name in rows.columns]
+    cleaned = without_empty_rows(rows).fillna("").fillna(0).withColumns(dates)
+    key = F.coalesce(*keys, F.concat(F.lit("record_"), F.col("position") - 1))
     body = F.struct(*fields, fixed_now().alias("_processed_timestamp"), "_source", "_record_id")
     return (
         numbered(materialize(cleaned), "position", ["row_no"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.json_values import as_double, as_long, as_string, field, with_body
 from flowtally.functions.times import parse_instant
-from flowtally.plans.scratch import save
+from flowtally.plans.scratch import temporary
 from flowtally.sources.keyed_table import KeyedTable
 from flowtally.sources.topics import MessageSource
 from flowtally.streaming.jobs import StreamJob
@@ -69,15 +69,14 @@ def merge_loads(saved: DataFrame, outputs: Outputs) -> list[str]:
     changes = totals.withColumns({"hour_key": hour_key(), "loads": F.lit(1).cast("long")})
 
     # One pass over the readings, sorted so that each merge reads little besides its own load.
-    staged = save(changes.drop(*CLOCK).sortWithinPartitions("last_load"))
-    table = merged_hours(outputs)
-    shards = dict(staged.rows.groupBy("last_load").agg(table.shards_touched()).collect())
-    pending = [name for name in sorted(shards) if not table.has_applied(name)]
-    for name in pending:
-        rows = staged.rows.where(F.col("last_load") == name).select("*", hourly_average())
-        table.upsert(rows, _add_load, name, shards[name])
-        log.info("merged load %s", name)
-    staged.drop()
+    with temporary(changes.drop(*CLOCK).sortWithinPartitions("last_load")) as loads:
+        table = merged_hours(outputs)
+        shards = dict(loads.groupBy("last_load").agg(table.shards_touched()).collect())
+        pending = [name for name in sorted(shards) if not table.has_applied(name)]
+        for name in pending:
+            rows = loads.where(F.col("last_load") == name).select("*", hourly_average())
+            table.upsert(rows, _add_load, name, shards[name])
+            log.info("merged load %s", name)
     return pending
 
 

@@ -14,7 +14,7 @@ START = datetime(2024, 3, 9, 22)
 
 # All posts and comments in this file are made up for the tests.
 POSTS_CSV = '''\
-id,description,date_posted,hashtags,views
+id,description,date_posted,hashtags,stats.views
 7,"two
 lines, é 🥊","""2024-03-09T22:00:00Z""","[""UFC""]",12
 ,,,,
@@ -121,7 +121,7 @@ def test_one_export_is_published_although_the_other_fails(spark, broker, csv_fil
         "description": "two\nlines, é 🥊",
         "date_posted": "2024-03-09T22:00:00Z",
         "hashtags": '["UFC"]',
-        "views": "12",
+        "stats.views": "12",
         "_source": "twitter",
         "_record_id": 0,
     }
