@@ -56,6 +56,15 @@ def order_blocks(frame: DataFrame, order: Sequence[str]) -> Column:
     return F.coalesce(F.aggregate(F.lit(strides), F.lit(0), advance), F.lit(0))
 
 
+def join_carries(rows: DataFrame, carries: DataFrame, block_key: Sequence[str]) -> DataFrame:
+    """Join rows that a window has partitioned by ``block_key`` to what their block carries over.
+
+    A merge join reuses that partitioning and order. Left to itself, Spark may broadcast the rows
+    to the carries instead, which would bring each group together in one task again.
+    """
+    return rows.join(carries.hint("merge"), list(block_key))
+
+
 def running(
     frame: DataFrame,
     order: Sequence[str],
@@ -86,14 +95,11 @@ def running(
     )
 
     in_block = up_to_row(Window.partitionBy(*block_key).orderBy(*order))
-    return (
-        blocked.withColumns({n: fold(value).over(in_block) for n, (fold, value) in folds.items()})
-        .join(carries, block_key)
-        .select(
-            *frame.columns,
-            *[(or_zero(name) + or_zero(carried[name])).alias(name) for name in sums],
-            *[F.greatest(name, carried[name]).alias(name) for name in maxima],
-        )
+    local = blocked.withColumns({n: fold(v).over(in_block) for n, (fold, v) in folds.items()})
+    return join_carries(local, carries, block_key).select(
+        *frame.columns,
+        *[(or_zero(name) + or_zero(carried[name])).alias(name) for name in sums],
+        *[F.greatest(name, carried[name]).alias(name) for name in maxima],
     )
 
 

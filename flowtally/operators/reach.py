@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flowtally.operators.ranking import top
 from flowtally.operators.skew import SkewJoin, lookup
 from flowtally.plans.scratch import materialize
+from flowtally.plans.sizing import parallelism
 
 _MAX_HUBS = 4096
 _MEETINGS_PER_TILE = 4_000_000
@@ -26,8 +27,11 @@ def _reached_through_hubs(hub_sets: DataFrame) -> DataFrame:
         "member", "hub", F.slice("hubs", 1, F.col("index")).alias("earlier")
     )
     classes = materialize(visits.groupBy("hub", "earlier").agg(F.count("*").alias("members")))
+    # The table is small for the work it causes, so it is spread by hand rather than by size.
+    ours = classes.drop("members").repartition(parallelism(classes.sparkSession), "hub", "earlier")
     first_met = (
-        lookup(classes.drop("members"), classes.withColumnRenamed("earlier", "theirs"), ["hub"])
+        SkewJoin(classes, ["hub"])
+        .join(ours, classes.withColumnRenamed("earlier", "theirs"))
         .where(~F.arrays_overlap("earlier", "theirs"))
         .groupBy("hub", "earlier")
         .agg(F.sum("members").alias("members"))
@@ -50,7 +54,7 @@ def _meetings(spokes: DataFrame) -> DataFrame:
         F.col("hubs").alias("other_hubs"),
     )
     return (
-        ours.join(theirs, ["middle", "tile"])
+        ours.join(theirs.hint("merge"), ["middle", "tile"])
         .where(F.col("member") < F.col("other"))
         .drop("middle", "tile")
     )

@@ -41,7 +41,7 @@ def hashtags(json_array: Column) -> Column:
 
 
 def tracked_tags(json_array: Column, tracked: Sequence[str] = TRACKED_HASHTAGS) -> Column:
-    """Those of :func:`hashtags` that are tracked. Tags are not trimmed, and ``#`` is a letter."""
+    """Those of :func:`hashtags` that are tracked. Neither spaces nor a ``#`` are stripped."""
     return F.filter(hashtags(json_array), lambda tag: tag.isin([t.lower() for t in tracked]))
 
 

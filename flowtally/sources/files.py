@@ -117,8 +117,14 @@ def with_line_ids(text: DataFrame, prefixed: bool = False) -> DataFrame:
 
     Lines are numbered by their place in the files. With ``prefixed``, each line instead starts
     with its own number and a tab, as from ``cat -n``, and the files may be split in any order.
+    A line that lacks this prefix is passed over.
     """
     if not prefixed:
         return with_file_position(text, "line_id").withColumnRenamed("value", "line")
-    parts = F.split("value", "\t", 2)
-    return text.withColumns({"line_id": parts[0].cast("long"), "line": parts[1]}).drop("value")
+    tab = F.instr("value", "\t")
+    return (
+        text.withColumn("line_id", F.left("value", tab - 1).try_cast("long"))
+        .withColumn("line", F.substr("value", tab + 1))
+        .where(F.col("line_id").isNotNull())
+        .drop("value")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowtally.functions.numbers import or_zero
-from flowtally.operators.ordered import before_row, order_blocks, up_to_row
+from flowtally.operators.ordered import before_row, join_carries, order_blocks, up_to_row
 from flowtally.traffic.metrics import (
     HIGH_VOLUME,
     availability_columns,
@@ -102,9 +102,14 @@ def with_progress(readings: DataFrame, history: DataFrame | None = None) -> Data
     if history is not None:
         cells = cells.unionByName(history.select(*cells.columns))
 
+    local = blocked.select(
+        "*",
+        F.sum("volume").over(_in_block(*SENSOR_HOUR)).alias("total_in_block"),
+        F.count("*").over(_in_block(*SENSOR_HOUR)).alias("count_in_block"),
+    )
     totals = {
-        "total_volume": F.col("total_before") + F.sum("volume").over(_in_block(*SENSOR_HOUR)),
-        "record_count": F.col("count_before") + F.count("*").over(_in_block(*SENSOR_HOUR)),
+        "total_volume": F.col("total_before") + F.col("total_in_block"),
+        "record_count": F.col("count_before") + F.col("count_in_block"),
     }
     means = {
         slot: F.greatest(f"{slot}_before", F.max(entry).over(_in_block("sensor_id")))["mean"]
@@ -113,7 +118,7 @@ def with_progress(readings: DataFrame, history: DataFrame | None = None) -> Data
     slots_in_use = sum(F.col(slot).isNotNull().cast("int") for slot in _SLOTS)
     hours_in_block = F.max("hour_no_in_date").over(_in_block(*SENSOR_DATE))
     return (
-        blocked.join(_state_before_blocks(cells), [*SENSOR_HOUR, "block"])
+        join_carries(local, _state_before_blocks(cells), [*SENSOR_HOUR, "block"])
         .withColumns(totals)
         .withColumns(means)
         .select(

@@ -101,19 +101,16 @@ def daily_summary(readings: DataFrame) -> DataFrame:
         F.count_if(F.col("volume") > HIGH_VOLUME).alias("high_volume_alerts"),
         (F.sum("volume") / F.count("*")).alias("max_hourly_avg"),
     )
-    readings_sum, *rolled_up = (
-        fold(name).alias(name)
-        for name, fold in (
-            ("readings", F.sum),
-            ("total_volume", F.sum),
-            ("peak_volume", F.max),
-            ("high_volume_alerts", F.sum),
-            ("max_hourly_avg", F.max),
-        )
-    )
-    sensors = hours.groupBy(*SENSOR_DATE).agg(readings_sum, *rolled_up, F.count("*").alias("hours"))
+    all_readings = F.sum("readings").alias("readings")
+    rolled_up = [
+        F.sum("total_volume").alias("total_volume"),
+        F.max("peak_volume").alias("peak_volume"),
+        F.sum("high_volume_alerts").alias("high_volume_alerts"),
+        F.max("max_hourly_avg").alias("max_hourly_avg"),
+    ]
+    sensors = hours.groupBy(*SENSOR_DATE).agg(all_readings, *rolled_up, F.count("*").alias("hours"))
     return sensors.groupBy(date_key()).agg(
-        readings_sum,
+        all_readings,
         F.count("*").alias("sensors"),
         *rolled_up,
         (F.avg("hours") / WINDOWS_PER_DAY * 100).alias("avg_availability"),

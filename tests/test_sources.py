@@ -57,6 +57,12 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
         assert_rows(numbered.where(F.col("line") == "line 755"), [(755, "line 755")])
 
 
+def test_prefixed_lines_bring_their_own_numbers(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("    70\té\tb\n3\t\nno prefix\n12\n\n")
+    lines = with_line_ids(spark.read.text(str(tmp_path)), prefixed=True)
+    assert_rows(lines, [(70, "é\tb"), (3, "")])
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     table = save(spark.range(5))
     folder = Path(table.folder.path)
