@@ -5,6 +5,8 @@ delimiter. The token reading wants exactly two words between white space and kee
 They disagree on lines with a third field or a leading blank, and on ids such as ``007``.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,36 +21,32 @@ DELIMITERS = {"tab": "\t", "space": " ", "comma": ","}
 _BYTES_PER_MB = 1024 * 1024
 
 
-def candidate_edges(lines: DataFrame) -> DataFrame:
+def _edge_under(name: str) -> Column:
+    line, delimiter = F.col("line"), DELIMITERS[name]
+    shape = rf"\A[+-]?[0-9]++{delimiter}[+-]?[0-9]++(?:{delimiter}|\z)"
+    first_two = F.substring_index(line, delimiter, 2)
+    edge = F.struct(
+        F.substring_index(line, delimiter, 1).try_cast("long").alias("source"),
+        F.substring_index(first_two, delimiter, -1).try_cast("long").alias("target"),
+        F.lit(list(DELIMITERS).index(name)).alias("choice"),
+    )
+    return F.when(line.contains(delimiter) & line.rlike(shape), edge)
+
+
+def candidate_edges(lines: DataFrame, delimiters: Iterable[str] = tuple(DELIMITERS)) -> DataFrame:
     """The lines that are an edge under some delimiter, with ``source``, ``target`` and ``choice``.
 
     The character after the first number is the only delimiter that can fit a line, so one pass
-    tries them all. ``choice`` is its place in :data:`DELIMITERS`, from 1.
+    tries them all. ``choice`` is its index in :data:`DELIMITERS`.
     """
-    characters = "".join(DELIMITERS.values())
-    shape = rf"\A[+-]?[0-9]+([{characters}])[+-]?[0-9]+(?:\1|\z)"
-    line, delimiter = F.col("line"), F.col("delimiter")
-
-    def fields(text: Column, count: int) -> Column:
-        return F.call_function("substring_index", text, delimiter, F.lit(count))
-
-    edge = F.struct(
-        fields(line, 1).try_cast("long").alias("source"),
-        fields(fields(line, 2), -1).try_cast("long").alias("target"),
-        F.instr(F.lit(characters), delimiter).alias("choice"),
-    )
-    # Both steps are generators, so that no filter is pushed below them to parse the line again.
-    return complete_edges(
-        lines.withColumn("delimiter", F.explode(F.regexp_extract_all(line, F.lit(shape), 1)))
-        .select("*", F.inline(F.array(edge)))
-        .drop("line", "delimiter")
-    )
+    # The edge comes out of a generator, so that no filter is pushed below it to parse again.
+    edge = F.inline(F.array(F.coalesce(*map(_edge_under, delimiters))))
+    return complete_edges(lines.select("*", edge).drop("line"))
 
 
 def tab_edges(lines: DataFrame) -> DataFrame:
     """The edges of files that are known to be tab-separated."""
-    tab = list(DELIMITERS).index("tab") + 1
-    return candidate_edges(lines).where(F.col("choice") == tab).drop("choice")
+    return candidate_edges(lines, ["tab"]).drop("choice")
 
 
 def choose_delimiters(lines: DataFrame) -> DataFrame:
@@ -58,7 +56,7 @@ def choose_delimiters(lines: DataFrame) -> DataFrame:
         fitting.unionByName(lines.select("dataset"), allowMissingColumns=True)
         .groupBy("dataset")
         .agg(F.min("choice").alias("choice"))
-        .withColumn("delimiter", F.get(F.lit(list(DELIMITERS)), F.col("choice") - 1))
+        .withColumn("delimiter", F.get(F.lit(list(DELIMITERS)), F.col("choice")))
     )
 
 

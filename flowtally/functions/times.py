@@ -20,7 +20,8 @@ def parse_instant(text: Column) -> Column:
     """
     sign = F.substring(text, -6, 1)
     has_offset = sign.isin("+", "-")
-    minutes = F.substring(text, -5, 2).cast("long") * 60 + F.substring(text, -2, 2).cast("long")
+    offset_hours, offset_minutes = (F.substring(text, at, 2).try_cast("long") for at in (-5, -2))
+    minutes = offset_hours * 60 + offset_minutes
     offset = F.when(sign == "+", minutes).when(sign == "-", -minutes).otherwise(0)
     zone_length = F.when(has_offset, 6).when(text.endswith("Z"), 1).otherwise(0)
     clock = F.concat(F.left(text, F.length(text) - zone_length), F.lit("Z"))

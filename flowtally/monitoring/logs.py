@@ -44,13 +44,13 @@ def _of_tool(lines: DataFrame, tool: str) -> DataFrame:
 
 def network_readings(lines: DataFrame) -> DataFrame:
     """The ifstat lines of a time and two rates, with ``clock``, ``kb_in`` and ``kb_out``."""
-    tokens = F.col("tokens")
-    rates = {"kb_in": tokens[1].cast("double"), "kb_out": tokens[2].cast("double")}
+    clock, inbound, outbound = (F.get("tokens", index) for index in range(3))
+    rates = {"kb_in": inbound.try_cast("double"), "kb_out": outbound.try_cast("double")}
     return (
         _of_tool(lines, "ifstat")
         .where(F.col("line").rlike(_NETWORK_SAMPLE))
         .withColumn("tokens", _tokens())
-        .withColumns({"clock": tokens[0], **rates})
+        .withColumns({"clock": clock, **rates})
         .drop("line", "tokens")
     )
 
@@ -75,7 +75,7 @@ def disk_readings(lines: DataFrame) -> DataFrame:
 
     def measure(name: str) -> Column:
         token = F.get("tokens", F.col("layout")[name] - 1)
-        return F.when(token.rlike(rf"\A{_NUMBER}\z"), token.cast("double")).alias(name)
+        return F.when(token.rlike(rf"\A{_NUMBER}\z"), token.try_cast("double")).alias(name)
 
     sample = F.struct(F.col("tokens")[0].alias("device"), *map(measure, DISK_HEADINGS))
     fits = F.size("tokens") == F.col("layout.width")

@@ -14,6 +14,17 @@ COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 PROMPT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
+def local_partitions(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core, for a local session in which nobody has chosen a number.
+
+    A stream writes state files for every partition in every batch, and Spark's default is 200.
+    """
+    context, name = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(name, None) is None:
+        return {name: str(context.defaultParallelism)}
+    return {}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings inside the block."""
@@ -36,7 +47,6 @@ def job_session() -> SparkSession:
         return active
     defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **COMPILABLE_CODE}
     spark = SparkSession.builder.appName("flowtally").config(map=defaults).getOrCreate()
-    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
-    if context.master.startswith("local") and not context.getConf().contains(partitions):
-        spark.conf.set(partitions, context.defaultParallelism)
+    for name, value in local_partitions(spark).items():
+        spark.conf.set(name, value)
     return spark

@@ -9,7 +9,7 @@ from itertools import chain, zip_longest
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flowtally.plans.settings import COMPILABLE_CODE, PROMPT_WATERMARK, settings
+from flowtally.plans.settings import COMPILABLE_CODE, PROMPT_WATERMARK, local_partitions, settings
 
 Stage = Sequence[DataStreamWriter]
 
@@ -39,7 +39,8 @@ class StreamJob:
         queries = []
         try:
             # A query copies the session's settings as it starts.
-            with settings(self._spark, PROMPT_WATERMARK | COMPILABLE_CODE):
+            wanted = PROMPT_WATERMARK | COMPILABLE_CODE | local_partitions(self._spark)
+            with settings(self._spark, wanted):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             yield queries
