@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtally.degrees.statistics import run_totals
 
+# The seed, and the shares of the edges that a scaling series is run on.
 DEFAULT_SEED = 42
 DEFAULT_FRACTIONS = (0.001, 0.01, 0.1, 1.0)
 

@@ -1,7 +1,8 @@
 """Timed runs of the degree analysis: under different configurations, and on growing samples.
 
 An experiment returns its runs with their rates, in the form of the ``job_runs`` table, so the
-reports of :mod:`flowtally.monitoring.runs` apply to them.
+reports of :mod:`flowtally.monitoring.runs` apply to them. In a fresh application the first run also
+pays for warming up the JVM, so on small inputs repeat the experiment.
 """
 
 import time

@@ -27,10 +27,11 @@ def paths_from(graph: FilmGraph, name: str, max_depth: int = 2) -> DataFrame:
         F.col("name").alias("starting_user"),
         F.col("node_id").alias("node"),
     )
-    walks = trails(materialize(friendship_steps(graph)), starts, max_depth)
-    users = graph.labelled(USER).select(F.col("node_id").alias("node"), "name")
+    steps = both_ways(graph.links.where(F.col("rel_type") == FRIENDS), "edge_id")
+    nodes = graph.nodes.select(F.col("node_id").alias("node"), "label", "name")
     return (
-        lookup(walks.where(F.col("node") != F.col("start_id")), users, ["node"])
+        trails(steps, nodes, starts, max_depth)
+        .where((F.col("label") == USER) & (F.col("node") != F.col("start_id")))
         .select(
             "start_id",
             F.element_at("edge_ids", 1).alias("first_edge_id"),

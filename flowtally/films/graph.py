@@ -11,6 +11,7 @@ from flowtally.operators.skew import SkewJoin
 from flowtally.sources.files import replace_table
 from flowtally.sources.tables import SCHEMAS
 
+# The labels of nodes and the types of links. Case matters.
 USER, MOVIE, ACTOR = "User", "Movie", "Actor"
 VIEWED, FRIENDS, ACTED_IN = "VIEWED", "IS_FRIENDS_WITH", "ACTED_IN"
 

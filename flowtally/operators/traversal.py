@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.operators.skew import RepeatedJoin, SkewJoin, lookup
-from flowtally.plans.scratch import materialize, save
+from flowtally.plans.scratch import materialize, measured, save
 
 
 def both_ways(links: DataFrame, *keep: str) -> DataFrame:
@@ -80,23 +80,24 @@ def connect(steps: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
     return materialize(found)
 
 
-def trails(steps: DataFrame, starts: DataFrame, max_length: int) -> DataFrame:
-    """Every walk of 1 to ``max_length`` steps from a start that uses no link twice.
+def trails(steps: DataFrame, nodes: DataFrame, starts: DataFrame, max_length: int) -> DataFrame:
+    """Every walk of 1 to ``max_length`` steps that stays on ``nodes`` and uses no link twice.
 
-    The columns of ``starts`` are kept, with ``node`` now the end of the walk, and ``edge_ids``
-    lists the links taken.
+    A walk has the columns of its start and of the ``node`` it ends at, and ``edge_ids`` lists the
+    links taken. While the walks are few, the steps and nodes are only scanned, never shuffled.
     """
     if max_length < 1:
         raise ValueError("a trail has at least one step")
     by_node = SkewJoin(steps, ["node"])
-    walks = [starts.withColumn("edge_ids", F.array().cast("array<bigint>"))]
+    walks = starts.withColumn("edge_ids", F.array().cast("array<bigint>"))
+    columns, by_length = walks.columns, []
     for _ in range(max_length):
-        walks[-1] = materialize(walks[-1])
-        walks.append(
-            by_node.join(steps, walks[-1])
+        extended = (
+            by_node.join(steps, measured(walks.select(*columns)))
             .where(~F.array_contains("edge_ids", F.col("edge_id")))
             .withColumn("edge_ids", F.array_append("edge_ids", F.col("edge_id")))
             .withColumn("node", F.col("neighbour"))
-            .select(*walks[0].columns)
         )
-    return reduce(DataFrame.unionByName, walks[1:])
+        walks = lookup(materialize(extended.select(*columns)), nodes, ["node"])
+        by_length.append(walks)
+    return reduce(DataFrame.unionByName, by_length)

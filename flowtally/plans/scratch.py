@@ -76,10 +76,10 @@ def temporary(frame: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-def measured(aggregate: DataFrame) -> DataFrame:
-    """An aggregate with a size that joins can go by.
+def measured(frame: DataFrame) -> DataFrame:
+    """``frame`` with a size that joins can go by.
 
-    Spark takes an aggregate to be about as large as its input. If that is too large to broadcast,
-    the aggregate is written out so that its true size decides.
+    Spark takes a filter or an aggregate to be about as large as its input. If that is too large
+    to broadcast, the rows are written out so that their true size decides.
     """
-    return aggregate if fits_broadcast(aggregate) else materialize(aggregate)
+    return frame if fits_broadcast(frame) else materialize(frame)

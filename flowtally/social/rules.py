@@ -10,8 +10,10 @@ from flowtally.functions.json_values import string_elements
 from flowtally.functions.numbers import or_zero
 from flowtally.functions.text import or_empty, preview, without_quotes
 
+# The networks that posts and comments come from, which also name their topics.
 POSTS, COMMENTS = "twitter", "facebook"
 
+# The hashtags that are followed unless a job is given others.
 TRACKED_HASHTAGS = ("ufctampa", "ufc", "espn", "mma")
 
 # The lengths of the counting windows, and how far out of order a message may arrive.

@@ -13,7 +13,7 @@ from flowtally.functions.numbers import parse_double, parse_int
 from flowtally.functions.text import non_empty, tokens
 from flowtally.functions.times import fixed_now
 from flowtally.plans.actions import run_together
-from flowtally.plans.scratch import materialize
+from flowtally.plans.scratch import materialize, temporary
 from flowtally.sources.files import conform, read_csv, read_json_lines, replace_table
 from flowtally.sources.tables import SCHEMAS, column_names
 from flowtally.traffic.summaries import reading_summary
@@ -108,19 +108,20 @@ def clean_export(download: DataFrame, results: str, limit: int | None = None) ->
     spark = download.sparkSession
     if limit is not None:
         download = materialize(download.limit(limit))
-    readings = clean(download)
-    nulls, summary, json_lines, *_ = run_together(
-        spark,
-        [
-            missing_values(download).collect,
-            reading_summary(readings).first,
-            partial(replace_table, readings, results, "messages", "json"),
-            partial(replace_table, readings, results, "cleaned", "csv"),
-            partial(replace_table, download, results, "raw", "csv"),
-        ],
-    )
+    raw_copy = partial(replace_table, download, results, "raw", "csv")
+    nulls, _ = run_together(spark, [missing_values(download).collect, raw_copy])
     missing = {row.column_name: row.missing_values for row in nulls}
     log.info("missing values per column: %s", missing)
+
+    with temporary(clean(download)) as readings:
+        summary, json_lines, _ = run_together(
+            spark,
+            [
+                reading_summary(readings).first,
+                partial(replace_table, readings, results, "messages", "json"),
+                partial(replace_table, readings, results, "cleaned", "csv"),
+            ],
+        )
     log.info("cleaned readings: %s", summary.asDict())
     saved = read_json_lines(spark, json_lines, readings.schema)
     return CleanedExport(json_lines, saved, missing, summary)

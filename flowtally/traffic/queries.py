@@ -30,6 +30,7 @@ from flowtally.traffic import (
 )
 from flowtally.traffic.messages import TOPICS, rejected, triage_report
 
+# The day of the daily report, and the first day to be forecast, unless another is given.
 DEFAULT_DAY = date(2019, 12, 5)
 
 

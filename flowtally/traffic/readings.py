@@ -15,6 +15,7 @@ CLOCK = (*DATE, "hour")
 SENSOR_DATE = ("sensor_id", *DATE)
 SENSOR_HOUR = ("sensor_id", *CLOCK)
 
+# The names of the values of ``day_of_week``, from 0.
 DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 

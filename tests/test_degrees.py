@@ -1,6 +1,6 @@
 import gzip
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
@@ -117,6 +117,12 @@ def test_a_sample_draws_copies_separately_and_ignores_how_files_are_split(spark,
         assert sample(42) == kept != sample(43)
 
 
+def test_no_edge_is_sampled_more_often_than_it_occurs(spark, odd_tables):
+    edges = Counter(edges_in(spark, odd_tables))
+    kept = Counter(rows(queries.edge_sample(spark, odd_tables)))
+    assert kept <= edges and is_plausible(kept.total(), edges.total() / 10)
+
+
 def test_fractions_must_be_probabilities(spark, odd_tables):
     with pytest.raises(ValueError, match="between 0 and 1"):
         queries.edge_sample(spark, odd_tables, fraction=10)
@@ -145,6 +151,18 @@ def test_size_estimates_are_close_and_ignore_repeats(spark):
     assert_rows(doubled, [(name, 2 * total, *rest) for name, total, *rest in estimates])
 
 
+def test_size_estimates_are_exact_for_small_graphs(spark, odd_tables):
+    graphs = defaultdict(list)
+    for dataset, source, target in edges_in(spark, odd_tables):
+        graphs[dataset].append((source, target))
+    expected = []
+    for dataset, edges in graphs.items():
+        sources, targets = map(set, zip(*edges))
+        sizes = map(len, (edges, sources, targets, sources | targets, set(edges)))
+        expected.append((dataset, *sizes))
+    assert_rows(queries.approx_graph_size(spark, odd_tables), expected)
+
+
 def test_component_sizes_equal_a_sequential_search(spark, odd_tables):
     links = [((name, a), (name, b)) for name, a, b in edges_in(spark, odd_tables)]
     degree = Counter(target for _, target in links)

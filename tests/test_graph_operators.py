@@ -44,18 +44,19 @@ def test_a_search_finds_the_smallest_shortest_path_to_each_node(spark, no_broadc
     assert levels == [[(0, 0, [0])], [(1, 1, [0, 1]), (2, 1, [0, 2])], [(3, 2, [0, 1, 3])]]
 
 
-def test_trails_use_no_link_twice_at_any_depth(spark):
-    links = [(0, 1), (1, 0), (1, 1), (1, 2), (2, 0)]
+def test_trails_use_no_link_twice_and_no_unknown_node(spark):
+    links = [(0, 1), (1, 0), (1, 1), (1, 2), (2, 0), (0, 9), (9, 2)]
     walks, expected = [(0, [])], []
     for _ in range(3):
         walks = [
             (a + b - node, [*taken, index])
             for node, taken in walks
             for index, (a, b) in enumerate(links)
-            if node in (a, b) and index not in taken
+            if node in (a, b) and index not in taken and 9 not in (a, b)
         ]
         expected += walks
-    assert_rows(trails(steps_of(spark, links), frame_of(spark, [(0,)], "node int"), 3), expected)
+    nodes = frame_of(spark, [(0,), (1,), (2,)], "node int")
+    assert_rows(trails(steps_of(spark, links), nodes, nodes.where("node = 0"), 3), expected)
 
 
 @pytest.mark.parametrize("hub_degree", [0, 6])
