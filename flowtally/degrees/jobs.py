@@ -1,4 +1,4 @@
-"""The batch jobs over raw edge-list files."""
+"""The batch jobs over raw edge-list files. Their reports fetch one row per input dataset."""
 
 import logging
 from collections.abc import Sequence

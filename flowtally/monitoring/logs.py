@@ -5,13 +5,19 @@ The input has one row per line: ``line_id`` in file order, ``run_id``, ``dataset
 the log of one very long run is parsed by many tasks.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.text import or_empty
 from flowtally.operators.ordered import numbered, order_blocks, running
 from flowtally.plans.scratch import materialize
-from flowtally.sources.files import with_line_ids
+from flowtally.sources.files import no_rows, with_line_ids
+from flowtally.sources.filesystem import subfolders
+from flowtally.sources.tables import SCHEMAS
+
+log = logging.getLogger(__name__)
 
 LABELS = ("dataset", "variant", "run_id", "tool")
 
@@ -28,10 +34,12 @@ def read_logs(spark: SparkSession, folder: str, prefixed: bool = False) -> DataF
 
     ``prefixed`` says that every line starts with its number and a tab.
     """
-    schema = ", ".join(f"{name} string" for name in ("value", *LABELS))
+    if not any(name.startswith("dataset=") for name in subfolders(spark, folder)):
+        log.warning("there are no logs under %s", folder)
+        return no_rows(spark, SCHEMAS["monitor_lines"])
+    schema = "value string, dataset string, variant string, run_id bigint, tool string"
     lines = with_line_ids(spark.read.schema(schema).text(folder), prefixed)
-    names = {name: or_empty(name) for name in ("dataset", "variant")}
-    return lines.withColumns({**names, "run_id": F.col("run_id").cast("long")})
+    return lines.withColumns({name: or_empty(name) for name in ("dataset", "variant")})
 
 
 def _tokens() -> Column:

@@ -64,7 +64,8 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def conform(frame: DataFrame, schema: str | StructType) -> DataFrame:
     """Exactly the columns of ``schema``, null where ``frame`` lacks one."""
-    return frame.to(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return frame.to(columns.toNullable())
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:

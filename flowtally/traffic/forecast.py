@@ -43,6 +43,7 @@ def backtest(saved: DataFrame, cutoff: date) -> DataFrame:
 
     slots = past.groupBy("sensor_id", *_SLOT).agg(*sums)
     levels = past.groupBy("sensor_id").agg(level.alias("level"))
+    # There are 48 slots, which bounds both a sensor's window and the broadcast shapes.
     sensor = Window.partitionBy("sensor_id")
     if_flat = F.col("readings") * F.sum("volume").over(sensor) / F.sum("readings").over(sensor)
     shapes = (

@@ -41,6 +41,11 @@ def test_log_files_are_labelled_by_their_paths_and_pooled(lines):
     )
 
 
+def test_a_folder_without_logs_is_reported(spark, tmp_path, caplog):
+    assert_rows(resources.dataset_summary(logs.read_logs(spark, str(tmp_path))), [])
+    assert "no logs" in caplog.text
+
+
 def test_a_metric_that_one_variant_lacks_is_null_there(lines):
     assert_rows(
         resources.before_and_after(lines).drop("dataset"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowtally.operators.describe import describe
 from flowtally.operators.ordered import numbered, order_blocks, running
 from flowtally.operators.ranking import top
-from flowtally.operators.skew import SkewJoin, lookup
+from flowtally.operators.skew import RepeatedJoin, SkewJoin, lookup
 from tests.support import assert_rows, frame_of, rows
 
 
@@ -65,6 +65,21 @@ def test_only_hot_keys_are_salted_even_if_their_rows_are_copies(spark):
     assert {salt for key, salt in sizes if key != -1} == {0}
 
 
+def test_a_repeated_join_survives_the_loss_of_its_cache_and_shuffle_files(spark, no_broadcast):
+    copies = spark.range(3000).select((F.col("id") % 3).alias("id"))
+    with RepeatedJoin(copies, ["id"]) as large:
+        assert large.join(spark.range(2)).count() == 2000
+
+        # This is what Spark forgets when it loses an executor.
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        blocks = environment.blockManager()
+        environment.mapOutputTracker().removeOutputsOnHost(blocks.blockManagerId().host())
+        for cached_id in list(spark._jsc.getPersistentRDDs()):
+            blocks.master().removeRdd(cached_id, True)
+
+        assert large.join(spark.range(3)).count() == 3000
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, capsys):
     frame = spark.range(1000).select("id", (F.col("id") % 2).alias("parity"))
     best = top(frame, 2, [F.desc("id")], by=["parity"])

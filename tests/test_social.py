@@ -72,6 +72,13 @@ def test_windows_close_once_while_the_total_takes_late_posts_too(log, outputs):
     assert counter.notices().count() == 5
 
 
+def test_a_counter_that_has_never_run_has_empty_results(log, outputs):
+    counter = post_counter(log.source, outputs, windows.POST_COUNTS)
+    assert_rows(counter.closed(windows.throughput), [])
+    assert_rows(counter.notices(), [])
+    assert_rows(counter.totals(), [(0, 0)])
+
+
 def test_a_malformed_comment_counts_at_the_brokers_time_and_gets_an_error_line(log, outputs):
     liked = comment(1, user_name="Kim", num_likes=4.0, num_replies=1, comment_text="lovely")
     arrival = at(31).replace(tzinfo=UTC)
