@@ -10,30 +10,25 @@ XXH64 maps 64-bit integers one to one, so separate components never come to shar
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.operators.skew import SkewJoin, lookup
+from flowtally.operators.skew import SkewJoin
 from flowtally.plans.scratch import materialize, save
 
 _ENDS = ("source", "target")
-_PASSES_PER_JOB = 7
-
-
-def _smaller_hash() -> Column:
-    return F.least(*map(F.xxhash64, _ENDS))
 
 
 def _new_names(links: DataFrame, by: Sequence[str]) -> DataFrame:
     ends = links.withColumn("node", F.explode(F.array(*_ENDS)))
-    return ends.groupBy(*by, "node").agg(F.min(_smaller_hash()).alias("name"))
+    return ends.groupBy(*by, "node").agg(F.min(F.least(*map(F.xxhash64, _ENDS))).alias("name"))
 
 
-def _contract(links: DataFrame, names: DataFrame, by: Sequence[str]) -> DataFrame:
+def _contract(links: DataFrame, count: int | None, names: DataFrame, by: Sequence[str]) -> DataFrame:
     renamed = links
     for end in _ENDS:
         table = names.withColumnsRenamed({"node": end, "name": f"new_{end}"})
-        renamed = SkewJoin(links, [*by, end]).join(renamed, table)
+        renamed = SkewJoin(links, [*by, end], count).join(renamed, table)
     ends = ("new_source", "new_target")
     return (
         renamed.where(F.col("new_source") != F.col("new_target"))
@@ -42,54 +37,29 @@ def _contract(links: DataFrame, names: DataFrame, by: Sequence[str]) -> DataFram
     )
 
 
-def _finish(links: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The components of the last few links, each named by its smallest node.
-
-    At this size a pass costs far less than scheduling it, so several run in one task, as windows.
-    Every node rides along as a self-loop that remembers where it came from.
-    """
-    node = F.col("node")
-    riders = links.select(*by, F.explode(F.array(*_ENDS)).alias("node"))
-    steps = links.union(links.select(*by, *reversed(_ENDS))).unionByName(
-        riders.withColumns(dict.fromkeys(_ENDS, node)), allowMissingColumns=True
-    )
-    while not steps.where(F.col("source") != F.col("target")).isEmpty():
-        steps = steps.coalesce(1)
-        for _ in range(_PASSES_PER_JOB):
-            steps = steps.distinct().withColumns(
-                {end: F.min(_smaller_hash()).over(Window.partitionBy(*by, end)) for end in _ENDS}
-            )
-        steps = materialize(steps)
-    smallest = F.min(node).over(Window.partitionBy(*by, "source"))
-    return steps.where(node.isNotNull()).select(*by, node, smallest.alias("component"))
-
-
-def connected_components(
-    links: DataFrame, by: Sequence[str] = (), few_links: int = 20_000
-) -> DataFrame:
+def connected_components(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per end of a link: the ``by`` columns, ``node`` and ``component``.
 
     ``links`` has non-null BIGINT columns ``source`` and ``target``, whose direction is ignored.
     Each ``by`` group is a graph of its own. ``component`` is an arbitrary number that two nodes of
-    a graph share exactly if a path joins them. Passes are run one by one across the cluster until
-    at most ``few_links`` links are left.
+    a graph share exactly if a path joins them.
     """
     links = links.select(*by, *_ENDS)
-    renamings, remainder = [], None
-    while remainder is None or remainder.count > few_links:
-        renamings.append(materialize(_new_names(links, by)))
-        contracted = save(_contract(links, renamings[-1], by))
+    renamings, remainder, count = [], None, None
+    while count != 0:
+        renamings.append(save(_new_names(links, by)))
+        contracted = save(_contract(links, count, renamings[-1].rows, by))
         if remainder is not None:
             remainder.drop()
-        links, remainder = contracted.rows, contracted
+        links, count, remainder = contracted.rows, contracted.count, contracted
 
     # Follow the renamings from the last pass back to the first. The name of a component that was
     # complete early is hashed once for every pass since, as if it had taken part.
-    components, carried_on = _finish(links, by), F.col("name")
+    components, carried_on = renamings.pop().rows.toDF(*by, "node", "component"), F.col("name")
     for names in reversed(renamings):
-        later = materialize(components).withColumnRenamed("node", "name")
-        components = lookup(names, later, [*by, "name"], "left").select(
-            *by, "node", F.coalesce("component", carried_on).alias("component")
-        )
-        carried_on = F.xxhash64(carried_on)
+        later, carried_on = components.withColumnRenamed("node", "name"), F.xxhash64(carried_on)
+        renamed = SkewJoin(names.rows, [*by, "name"], names.count).join(names.rows, later, "left")
+        component = F.coalesce("component", carried_on).alias("component")
+        components = materialize(renamed.select(*by, "node", component))
+        names.drop()
     return components

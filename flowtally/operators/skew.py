@@ -23,10 +23,12 @@ class SkewJoin:
 
     A key that holds more than a fair share of the rows is split into as many salts as it has
     shares; all other keys are left alone. The profile is sampled once, when it is first needed.
+    ``count`` is its number of rows, if the caller knows it.
     """
 
-    def __init__(self, profile: DataFrame, on: Sequence[str]):
+    def __init__(self, profile: DataFrame, on: Sequence[str], count: int | None = None):
         self._profile = profile
+        self._count = count
         self._on = list(on)
         self.salted_key = [*on, _SALT]
 
@@ -35,7 +37,8 @@ class SkewJoin:
         key = F.xxhash64(*self._on)
         shares = min(_SHARES_PER_TASK * parallelism(self._profile.sparkSession), _MAX_SHARES)
         keys = self._profile.select(key)
-        sample = planning_sample(keys, keys.count(), shares * _SAMPLES_PER_SHARE)
+        count = keys.count() if self._count is None else self._count
+        sample = planning_sample(keys, count, shares * _SAMPLES_PER_SHARE)
         hot = {
             row[0]: math.ceil(seen / _SAMPLES_PER_SHARE)
             for row, seen in Counter(sample).items()
