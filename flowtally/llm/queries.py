@@ -3,10 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.llm.decontamination import contamination, find_leaks
 from flowtally.llm.html_extraction import extract_main_text
 from flowtally.llm.licenses import BASE_PHRASES, find_licenses
+from flowtally.llm.line_templates import drop_recurring_lines
+from flowtally.llm.lm_scoring import score_documents
 from flowtally.llm.mixing import mix_sources
+from flowtally.llm.quality import judge_quality
 from flowtally.llm.secret_scan import BASE_RULES, BlobLedger
+from flowtally.llm.simhash import near_duplicate_groups
+from flowtally.llm.substring_dedup import remove_repeated_substrings
 from flowtally.llm.tables import read_table
 from flowtally.plans.scratch import scratch_folder
 
@@ -18,6 +24,43 @@ def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a model of nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, word for word or nearly so."""
+    docs = read_table(spark, data_dir, "documents")
+    return contamination(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics of every document, and whether they are ordinary for its kind."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_quality(read_table(spark, data_dir, "documents")).select(
+        "row.doc_id", *[f"counts.{name}" for name in counts], "base_failed", "kept", "distance"
+    )
+
+
+def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines whose template recurs in ten documents or more."""
+    cleaned = drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("row.doc_id", "n_lines", "n_dropped", "row.text")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one has."""
+    return remove_repeated_substrings(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
@@ -43,6 +86,15 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document, and the smallest id among its near duplicates."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents")).select(
+        "key.doc_id",
+        F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+        F.col("first.doc_id").alias("component_id"),
+    )
+
+
 def secret_spans(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Where every document holds secrets, as kind:start:end.
 
