@@ -9,17 +9,19 @@ advance together, one window at a time, and each lane's state is carried into it
 import heapq
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
 
-from flowtally.llm.batches import offsets_of, ranges, runs
+from flowtally.llm.batches import offsets_of, ranges
 
 END = 0
 
-_MAX_LANES = 256
+_MAX_LANES = 512
 _MIN_UPDATES = 64
 _MAX_GRADIENT_NORM = 1.0
+_MAX_LOGIT, _BIAS_RANGE = 60.0, (-25.0, 15.0)
 _ADAM_DECAYS = (0.9, 0.99)
 _ADAM_EPSILON = 1e-4
 
@@ -56,8 +58,7 @@ class Network:
             "input": (3 * hidden, hidden),
             "recurrent": (3 * hidden, hidden),
             "gate_bias": (3 * hidden, 1),
-            "output": (outputs, hidden),
-            "output_bias": (outputs, 1),
+            "output": (outputs, hidden + 1),
         }
         self._bounds = offsets_of(np.prod(list(self._shapes.values()), axis=1))
         self.weights = np.zeros(self._bounds[-1], np.float32) if weights is None else weights
@@ -73,13 +74,21 @@ class Network:
         # Update gates start out with memories from one word to some twenty.
         layers.gate_bias[:hidden, 0] = np.linspace(-3, 3, hidden)
         class_counts = np.bincount(network._class_of, counts)
-        layers.output_bias[:, 0] = np.log(np.concatenate([counts, class_counts]))
+        shares = counts / class_counts[network._class_of], class_counts / counts.sum()
+        layers.output[:, -1] = np.log(np.concatenate(shares))
         return network
 
     def with_weights(self, weights: np.ndarray) -> "Network":
         """A network of the same shape."""
         return Network(self.class_sizes, self.hidden, weights)
 
+    def limit_outputs(self) -> None:
+        """Bound the logits, given states within 1, so that a softmax needs no shift to be finite."""
+        output, bound = self._layers(self.weights).output, _MAX_LOGIT / self.hidden
+        biases = output[:, -1].clip(*_BIAS_RANGE)
+        output.clip(-bound, bound, out=output)
+        output[:, -1] = biases
+
     def _layers(self, flat: np.ndarray) -> SimpleNamespace:
         parts = zip(self._shapes.items(), np.split(flat, self._bounds[1:-1]))
         return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in parts})
@@ -135,12 +144,12 @@ class Network:
     def _choices(self, symbols: np.ndarray) -> Iterator[tuple[slice, slice, np.ndarray]]:
         """The softmaxes for symbols sorted by class: their output rows, tokens and outcomes."""
         classes = self._class_of[symbols]
-        yield slice(len(self._class_of), None), slice(None), classes
-        for start, count in zip(*runs(classes)):
-            first, last = self._class_starts[classes[start] : classes[start] + 2]
-            if last - first > 1:
-                tokens = slice(start, start + count)
-                yield slice(first, last), tokens, symbols[tokens] - first
+        yield slice(len(self._class_of), None), slice(None), classes.astype(np.intp)
+        members = symbols - self._class_starts[classes]
+        edges = np.searchsorted(classes, np.arange(len(self._class_starts))).tolist()
+        for (first, last), (start, end) in zip(pairwise(self._class_starts.tolist()), pairwise(edges)):
+            if last - first > 1 and end > start:
+                yield slice(first, last), slice(start, end), members[start:end]
 
     def _predict(self, layers, states: np.ndarray, targets: np.ndarray, slopes=None):
         """The log probabilities of the targets and, given ``slopes``, the loss's slope by state."""
@@ -148,22 +157,23 @@ class Network:
         order = np.argsort(self._class_of[symbols], kind="stable")
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        features = states.transpose(0, 2, 1).reshape(len(symbols), -1).take(order, axis=0)
-        logs, by_features = np.zeros(len(symbols)), np.zeros_like(features)
+        # A last feature of 1 makes the biases part of the product.
+        features = np.ones((*targets.shape, self.hidden + 1), states.dtype)
+        features[..., :-1] = states.transpose(0, 2, 1)
+        features = features.reshape(len(symbols), -1).take(order, axis=0)
+        logs = np.zeros(len(symbols), states.dtype)
+        by_features = np.zeros((len(symbols), self.hidden), states.dtype)
         for rows, tokens, outcomes in self._choices(symbols[order]):
-            chosen = outcomes, np.arange(len(outcomes))
             scores = layers.output[rows] @ features[tokens].T
-            scores += layers.output_bias[rows]
-            scores -= scores.max(axis=0)
-            logs[tokens] += scores[chosen]
-            totals = np.exp(scores, out=scores).sum(axis=0)
-            logs[tokens] -= np.log(totals)
+            flat, chosen = scores.ravel(), outcomes * len(outcomes) + np.arange(len(outcomes))
+            logits = flat[chosen]
+            totals = np.ones(len(scores), scores.dtype) @ np.exp(scores, out=scores)
+            logs[tokens] += logits - np.log(totals)
             if slopes is not None:
                 scores *= 1 / totals
-                scores[chosen] -= 1
+                flat[chosen] -= 1
                 slopes.output[rows] = scores @ features[tokens]
-                slopes.output_bias[rows, 0] = scores.sum(axis=1)
-                by_features[tokens] += scores.T @ layers.output[rows]
+                by_features[tokens] += scores.T @ layers.output[rows, :-1]
         if slopes is None:
             return logs[back].reshape(targets.shape), None
         by_state = by_features.take(back, axis=0).reshape(*targets.shape, -1).transpose(0, 2, 1)
@@ -222,3 +232,4 @@ class Trainer:
         self._square += (1 - slow) * (gradient * gradient - self._square)
         rate = self._rate * math.sqrt(1 - slow**self._updates) / (1 - fast**self._updates)
         self.network.weights -= rate * self._mean / (np.sqrt(self._square) + _ADAM_EPSILON)
+        self.network.limit_outputs()
