@@ -49,7 +49,7 @@ def _user_ids(graph: FilmGraph, name: str) -> DataFrame:
 def hop_distances(graph: FilmGraph, name: str, rel_types: Sequence[str] = MOVIE_LINKS) -> DataFrame:
     """The least number of ``hops`` from any user called ``name`` to every node it can reach."""
     starts = _user_ids(graph, name)
-    nothing = starts.withColumn("hops", F.lit(0)).limit(0)
+    nothing = starts.withColumns({"hops": F.lit(0), "parent": F.col("node")}).limit(0)
     with _steps(graph, rel_types) as steps:
         reached = reduce(DataFrame.unionByName, breadth_first(steps, starts), nothing)
     labelled = reached.withColumnRenamed("node", "node_id").join(graph.nodes, "node_id")

@@ -1,113 +1,99 @@
 """Exact sizes of all two-step neighbourhoods, without listing the pairs around a hub.
 
-A node with a million neighbours puts half a trillion pairs within two steps of each other. But
-two nodes meet at a hub exactly if their sets of adjacent hubs overlap, so those meetings can be
-counted per set of hubs. Only the meetings at the remaining, quiet nodes are listed one by one.
+What a node reaches is the union of its neighbours' neighbourhoods. Members get dense numbers, and a
+neighbourhood is stored in buckets of 32,768 numbers: as bitmaps if that pays, which makes its node
+a *hub*, and otherwise as lists. Bitmaps are united once for each distinct set of hubs, so a hub with
+a million neighbours costs 31 bitmaps per set that holds it, not half a trillion pairs.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.operators.ranking import top
+from flowtally.functions.numbers import or_zero
+from flowtally.operators.ordered import numbered
 from flowtally.operators.skew import SkewJoin, lookup
 from flowtally.plans.scratch import materialize
 from flowtally.plans.sizing import parallelism
 
-_MAX_HUBS = 4096
-_MEETINGS_PER_TILE = 4_000_000
 
+def _is_set(bitmap: Column, position: Column) -> Column:
+    byte = F.substr(bitmap, F.shiftright(position, 3) + 1, F.lit(1))
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), position % 8).eqNullSafe(1)
 
-def _reached_through_hubs(hub_sets: DataFrame) -> DataFrame:
-    """For each ``member``, the number of others next to one of its hubs.
 
-    Two members are counted at the first hub they share, that is, where their sets of earlier hubs
-    are disjoint. At the largest hub all those sets are empty, so its members form a single class.
-    """
-    visits = hub_sets.select("member", "hubs", F.posexplode("hubs").alias("index", "hub")).select(
-        "member", "hub", F.slice("hubs", 1, F.col("index")).alias("earlier")
-    )
-    classes = materialize(visits.groupBy("hub", "earlier").agg(F.count("*").alias("members")))
-    # The table is small for the work it causes, so it is spread by hand rather than by size.
-    ours = classes.drop("members").repartition(parallelism(classes.sparkSession), "hub", "earlier")
-    first_met = (
-        SkewJoin(classes, ["hub"])
-        .join(ours, classes.withColumnRenamed("earlier", "theirs"))
-        .where(~F.arrays_overlap("earlier", "theirs"))
-        .groupBy("hub", "earlier")
-        .agg(F.sum("members").alias("members"))
-    )
-    return (
-        lookup(visits, materialize(first_met), ["hub", "earlier"])
-        .groupBy("member")
-        .agg((F.sum("members") - 1).alias("reached"))
-    )
+def _hub_sets(hub_visits: DataFrame) -> DataFrame:
+    """For each ``node`` the ``hub_set`` of the hubs that it visits, as a 128-bit signature."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "middle")).alias(half) for half in ("low", "high")]
+    return hub_visits.groupBy("node").agg(F.struct(*halves).alias("hub_set"))
 
 
-def _meetings(spokes: DataFrame) -> DataFrame:
-    """Members that share a quiet middle node. The busier ones are spread over several tasks."""
-    tiles = F.ceil(F.pow("fan", 2) / _MEETINGS_PER_TILE)
-    ours = spokes.select("middle", F.pmod(F.hash("member"), tiles).alias("tile"), "member", "hubs")
-    theirs = spokes.select(
-        "middle",
-        F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"),
-        F.col("member").alias("other"),
-        F.col("hubs").alias("other_hubs"),
-    )
-    return (
-        ours.join(theirs.hint("merge"), ["middle", "tile"])
-        .where(F.col("member") < F.col("other"))
-        .drop("middle", "tile")
-    )
+def _unions(contents: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The united ``bitmap`` of each ``hub_set`` and ``bucket``."""
+    # The rows are few for the work that they cause, so they are spread by hand rather than by size.
+    spread = contents.repartition(parallelism(contents.sparkSession), "hub_set")
+    joined = SkewJoin(contents, ["middle"]).join(spread, bitmaps)
+    return joined.groupBy("hub_set", "bucket").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
 
 
-def two_step_reach(steps: DataFrame, members: DataFrame, hub_degree: int = 32) -> DataFrame:
+def two_step_reach(steps: DataFrame, members: DataFrame, bitmap_from: int = 64) -> DataFrame:
     """For each ``node`` of ``members``, how many others are ``one_step`` and ``two_steps`` away.
 
     ``steps`` holds ``node, neighbour`` in both directions. Any node can be passed through, but
-    only members are counted, each once and at its least distance. ``hub_degree`` is the number of
-    adjacent members above which a node may be treated as a hub; it does not affect the result.
+    only members are counted, each once and at its least distance. A neighbourhood with an average
+    of ``bitmap_from`` members in its buckets is kept as bitmaps; that does not affect the result.
     """
-    members = members.select(F.col("node").alias("member"))
-    steps = steps.select(F.col("node").alias("middle"), F.col("neighbour").alias("member"))
-    steps = steps.where(F.col("middle") != F.col("member"))
-    spokes = materialize(lookup(steps, members, ["member"], "semi").distinct())
-    by_middle, by_member = SkewJoin(spokes, ["middle"]), SkewJoin(spokes, ["member"])
-
-    fans = materialize(spokes.groupBy("middle").agg(F.count("*").alias("fan")))
-    busiest = top(fans.where(F.col("fan") > hub_degree), _MAX_HUBS, [F.desc("fan"), "middle"])
-    hubs = F.broadcast(busiest.select("middle", F.col("position").alias("hub")))
-    hub_sets = materialize(
-        spokes.join(hubs, "middle")
-        .unionByName(members, allowMissingColumns=True)
-        .groupBy("member")
-        .agg(F.array_sort(F.collect_list("hub")).alias("hubs"))
+    members = materialize(numbered(members.select("node"), "number", ["node"]))
+    steps = steps.select("node", F.col("neighbour").alias("middle")).where("node != middle")
+    spokes = materialize(lookup(steps, members, ["node"]).distinct())
+    position = F.bitmap_bit_position("number").cast("int")
+    buckets = materialize(
+        spokes.groupBy("middle", F.bitmap_bucket_number("number").alias("bucket")).agg(
+            F.collect_list(position).alias("positions")
+        )
+    )
+    size = F.size("positions")
+    is_hub = (F.avg(size) >= bitmap_from).alias("hub")
+    fans = materialize(buckets.groupBy("middle").agg(F.sum(size).alias("fan"), is_hub))
+    hubs = fans.where("hub").select("middle")
+    bitmaps = materialize(
+        lookup(spokes, hubs, ["middle"], "semi")
+        .groupBy("middle", F.bitmap_bucket_number("number").alias("bucket"))
+        .agg(F.bitmap_construct_agg(position).alias("bitmap"))
     )
 
-    marked = by_member.join(spokes, hub_sets)
-    quiet = by_middle.join(marked.join(hubs, "middle", "anti"), fans)
-    adjacent = by_middle.join(
-        marked.where(F.col("member") < F.col("middle")), hub_sets.toDF("middle", "other_hubs")
-    ).withColumnRenamed("middle", "other")
-    reached_otherwise = (
-        _meetings(quiet)
-        .unionByName(adjacent)
-        .where(~F.arrays_overlap("hubs", "other_hubs"))
-        .select("member", "other")
-        .distinct()
-        .select(F.explode(F.array("member", "other")).alias("member"), F.lit(1).alias("reached"))
+    # A member visits the neighbourhood of each neighbour, and its own.
+    visits = spokes.select("node", "middle").union(members.select("node", "node"))
+    by_middle = SkewJoin(visits, ["middle"])
+    hub_visits = by_middle.join(visits, hubs, "semi")
+    hub_sets = materialize(_hub_sets(hub_visits))
+    examples = hub_sets.groupBy("hub_set").agg(F.min("node").alias("node"))
+    contents = materialize(SkewJoin(visits, ["node"]).join(hub_visits, examples).drop("node"))
+    set_sizes = _unions(contents, bitmaps).groupBy("hub_set").agg(F.sum(F.bitmap_count("bitmap")))
+    through_hubs = lookup(hub_sets, materialize(set_sizes.toDF("hub_set", "reached")), ["hub_set"])
+
+    spread = visits.repartition(parallelism(visits.sparkSession), "node", "middle")
+    listed = materialize(
+        by_middle.join(spread, buckets.join(hubs, "middle", "anti"))
+        .select("node", "bucket", F.explode("positions").alias("position"))
+        .groupBy("node", "bucket")
+        .agg(F.collect_set("position").alias("positions"))
+        .join(hub_sets, "node", "left")
     )
+    needed = contents.join(listed.select("hub_set").distinct(), "hub_set", "semi")
+    unseen = F.filter("positions", lambda place: ~_is_set(F.col("bitmap"), place))
+    # However few the rows of the unions seem, their bitmaps are too large to broadcast.
+    by_set = SkewJoin(listed, ["hub_set", "bucket"])
+    unions = by_set.replicated(_unions(needed, bitmaps)).hint("merge")
+    otherwise = by_set.salted(listed).join(unions, by_set.salted_key, "left")
 
     reach = (
-        members.withColumn("reached", F.lit(0))
-        .unionByName(reached_otherwise)
-        .unionByName(_reached_through_hubs(hub_sets))
-        .groupBy("member")
+        through_hubs.select("node", "reached")
+        .union(otherwise.select("node", F.size(unseen)))
+        .union(members.select("node", F.lit(0)))
+        .groupBy("node")
         .agg(F.sum("reached").alias("reached"))
-        .join(fans.toDF("member", "one_step"), "member", "left")
-        .fillna(0, "one_step")
-    )
-    return reach.select(
-        F.col("member").alias("node"),
-        "one_step",
-        (F.col("reached") - F.col("one_step")).alias("two_steps"),
+        .join(fans.withColumnRenamed("middle", "node"), "node", "left")
     )
+    # Whoever has a neighbour also reaches itself.
+    two_steps = F.greatest(F.col("reached") - 1 - or_zero("fan"), F.lit(0))
+    return reach.select("node", or_zero("fan").alias("one_step"), two_steps.alias("two_steps"))

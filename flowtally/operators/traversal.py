@@ -1,15 +1,14 @@
 """Walking an undirected graph from a set of start nodes."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import closing
-from functools import reduce
-from itertools import count
+from collections.abc import Iterator
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.operators.skew import RepeatedJoin, SkewJoin, lookup
-from flowtally.plans.scratch import materialize, measured, save
+from flowtally.plans.actions import run_together
+from flowtally.plans.scratch import ScratchTable, materialize, measured, save
 
 
 def both_ways(links: DataFrame, *keep: str) -> DataFrame:
@@ -24,60 +23,90 @@ def both_ways(links: DataFrame, *keep: str) -> DataFrame:
     return links.select(*keep, F.inline(steps))
 
 
-def breadth_first(
-    steps: DataFrame, starts: DataFrame, by: Sequence[str] = (), trace: bool = False
-) -> Iterator[DataFrame]:
-    """Yield the nodes at 0, 1, 2, ... ``hops`` from ``starts``, until there are no more.
+class _Search:
+    """A breadth-first search from each ``origin``, as levels of ``origin, node, parent``."""
+
+    def __init__(self, starts: DataFrame):
+        self.levels = [save(starts.select("origin", "node", F.col("node").alias("parent")))]
+
+    @property
+    def frontier(self) -> ScratchTable:
+        return self.levels[-1]
+
+    def advance(self, steps_from: RepeatedJoin, retired: DataFrame | None = None) -> None:
+        """Add a level for all origins but the ``retired``. Of several parents the least is kept."""
+        active = self.frontier.rows
+        if retired is not None:
+            active = lookup(active, retired, ["origin"], "anti")
+        reached = steps_from.join(active).select("origin", "neighbour", "node", F.lit(True))
+        # In an undirected graph, a step can only lead back into the last two levels.
+        recent = [level.rows.withColumn("is_new", F.lit(False)) for level in self.levels[-2:]]
+        level = (
+            reduce(DataFrame.union, [*recent, reached])
+            .groupBy("origin", "node")
+            .agg(F.min("parent").alias("parent"), F.every("is_new").alias("is_new"))
+        )
+        self.levels.append(save(level.where("is_new").drop("is_new")))
 
-    Each ``by`` group of ``starts`` is a search of its own. With ``trace``, ``path`` holds the
-    smallest of the shortest node sequences that lead to the node. A level is only computed when
-    it is asked for, and ``steps`` must hold every step in both directions.
-    """
-    first = {"hops": F.lit(0)}
-    onward = {"hops": F.col("hops") + 1, "node": F.col("neighbour")}
-    if trace:
-        first["path"] = F.array("node")
-        onward["path"] = F.array_append("path", F.col("neighbour"))
+    def trace(self, rows: DataFrame, origin: str, way: str) -> DataFrame:
+        """Add the array ``way`` that leads from each row's frontier ``node`` back to its origin."""
+        rows = rows.withColumn(way, F.array("node"))
+        for level in self.levels[:0:-1]:
+            parents = level.rows.toDF(origin, "last", "parent")
+            rows = rows.withColumn("last", F.element_at(way, -1)).join(parents, [origin, "last"])
+            rows = rows.withColumn(way, F.array_append(way, F.col("parent"))).drop("last", "parent")
+        return rows
+
+
+def breadth_first(steps: DataFrame, starts: DataFrame) -> Iterator[DataFrame]:
+    """Yield each ``node`` at 0, 1, 2, ... ``hops`` from the nearest of ``starts``, with a ``parent``.
 
-    level, recent = save(starts.select(*by, "node").withColumns(first)), []
+    A level is only computed when it is asked for. ``steps`` must hold both directions.
+    """
+    search = _Search(starts.withColumn("origin", F.lit(0)))
     with RepeatedJoin(steps, ["node"]) as steps_from:
-        for hops in count(1):
-            if level.count == 0:
-                return
-            yield level.rows
-            # In an undirected graph, a step can only lead back into the last two levels.
-            recent = [*recent[-1:], level.rows]
-            reached = steps_from.join(level.rows).withColumns(onward).select(*level.rows.columns)
-            level = save(
-                reduce(DataFrame.unionByName, recent, reached)
-                .groupBy(*by, "node")
-                .agg(*[F.min(name).alias(name) for name in first])
-                .where(F.col("hops") == hops)
-            )
+        while search.frontier.count:
+            hops = F.lit(len(search.levels) - 1).alias("hops")
+            yield search.frontier.rows.select("node", hops, "parent")
+            search.advance(steps_from)
+
+
+def _finished(side: str, other_side: str, other: _Search, found: DataFrame) -> DataFrame:
+    """The origins on ``side`` that are connected to all from which ``other`` is still searching."""
+    open_origins = other.frontier.rows.select(F.col("origin").alias(other_side)).distinct()
+    met = found.join(open_origins, other_side, "semi").groupBy(F.col(side).alias("origin")).count()
+    return materialize(met.where(F.col("count") == open_origins.count()).drop("count"))
 
 
 def connect(steps: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
     """One shortest ``path`` from each ``node`` of ``starts`` to each of ``ends`` that it reaches.
 
-    The search sets out from the side with fewer nodes and stops once every pair is connected. Of
-    equally short paths it takes the smallest sequence of nodes, as seen from that side.
+    Both sides search, and the one that has reached fewer nodes takes the next step. A pair is
+    connected where its frontiers first touch. A search ends when it runs out of nodes or has met all
+    that are still under way on the other side, so an isolated node keeps no other search going.
     """
-    start_count, end_count = starts.count(), ends.count()
-    if end_count < start_count:
-        return connect(steps, ends, starts).withColumn("path", F.reverse("path"))
-
-    goals, missing = materialize(ends), start_count * end_count
-    searches = starts.withColumn("start", F.col("node"))
-    found = starts.select(F.array("node").alias("path")).limit(0)
-    with closing(breadth_first(steps, searches, by=["start"], trace=True)) as levels:
-        for level in levels:
-            arrived = lookup(level, goals, ["node"], "semi").select("path")
-            if connected := arrived.count():
-                found = found.unionByName(arrived)
-                missing -= connected
-            if missing == 0:
+    origins = [nodes.withColumn("origin", F.col("node")) for nodes in (starts, ends)]
+    forward, backward = run_together(steps.sparkSession, [partial(_Search, o) for o in origins])
+    pairs = missing = forward.frontier.count * backward.frontier.count
+    found = starts.select("node", "node", F.array("node")).toDF("start", "end", "path").limit(0)
+    sides = [("start", forward), ("end", backward)]
+    with RepeatedJoin(steps, ["node"]) as steps_from:
+        while forward.frontier.count and backward.frontier.count:
+            sides.sort(key=lambda side: sum(level.count for level in side[1].levels))
+            (side, smaller), (other_side, larger) = sides
+            few, many = (s.frontier.rows.select(F.col("origin").alias(n), "node") for n, s in sides)
+            touching = lookup(many, few, ["node"]).groupBy("start", "end").agg(F.min("node"))
+            met = save(touching.join(found, ["start", "end"], "anti").toDF("start", "end", "node"))
+            if met.count:
+                traced = backward.trace(forward.trace(met.rows, "start", "back"), "end", "onward")
+                path = F.concat(F.reverse("back"), F.slice("onward", 2, F.size("onward")))
+                found = found.union(materialize(traced.select("start", "end", path.alias("path"))))
+            missing -= met.count
+            if not missing:
                 break
-    return materialize(found)
+            retired = _finished(side, other_side, larger, found) if missing < pairs else None
+            smaller.advance(steps_from, retired)
+    return found.select("path")
 
 
 def trails(steps: DataFrame, nodes: DataFrame, starts: DataFrame, max_length: int) -> DataFrame:

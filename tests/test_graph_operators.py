@@ -1,13 +1,15 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
+from flowtally.operators import traversal
 from flowtally.operators.components import connected_components
 from flowtally.operators.reach import two_step_reach
-from flowtally.operators.traversal import both_ways, breadth_first, trails
+from flowtally.operators.traversal import both_ways, breadth_first, connect, trails
 from tests.brute_force import components_of, distances_from, neighbours_of
 from tests.support import assert_rows, frame_of, rows
 
@@ -37,11 +39,31 @@ def test_no_links_give_no_components(spark):
     assert_rows(connected_components(frame_of(spark, [], "source bigint, target bigint")), [])
 
 
-def test_a_search_finds_the_smallest_shortest_path_to_each_node(spark, no_broadcast):
+def test_a_search_finds_each_node_once_with_its_least_parent(spark, no_broadcast):
     steps = steps_of(spark, [(0, 2), (1, 0), (1, 2), (2, 3), (3, 1), (3, 3), (0, 1), (7, 8)])
     starts = frame_of(spark, [(0,)], "node int")
-    levels = [sorted(rows(level)) for level in breadth_first(steps, starts, trace=True)]
-    assert levels == [[(0, 0, [0])], [(1, 1, [0, 1]), (2, 1, [0, 2])], [(3, 2, [0, 1, 3])]]
+    levels = [sorted(rows(level)) for level in breadth_first(steps, starts)]
+    assert levels == [[(0, 0, 0)], [(1, 1, 0), (2, 1, 0)], [(3, 2, 1)]]
+
+
+def test_every_connected_pair_gets_one_shortest_path(spark):
+    draw = random.Random(6)
+    links = [(draw.randrange(40), draw.randrange(40)) for _ in range(60)] + [(50, 51)]
+    neighbours, starts, ends = neighbours_of(links), [1, 2, 50, 60], [2, 3, 4, 5, 51, 61]
+    sides = [frame_of(spark, zip(nodes), "node int") for nodes in (starts, ends)]
+    paths = [path for (path,) in rows(connect(steps_of(spark, links), *sides))]
+    assert all(b in neighbours[a] for path in paths for a, b in pairwise(path))
+    distances = {start: distances_from(start, neighbours) for start in starts}
+    expected = [(a, b, distances[a][b]) for a in starts for b in ends if b in distances[a]]
+    assert sorted((path[0], path[-1], len(path) - 1) for path in paths) == expected
+
+
+def test_an_isolated_goal_does_not_make_the_search_walk_the_whole_graph(spark, monkeypatch):
+    saves = Mock(wraps=traversal.save)
+    monkeypatch.setattr(traversal, "save", saves)
+    sides = [frame_of(spark, zip(nodes), "node int") for nodes in ([500], [502, -1])]
+    assert_rows(connect(steps_of(spark, pairwise(range(1000))), *sides), [([500, 501, 502],)])
+    assert saves.call_count < 15
 
 
 def test_trails_use_no_link_twice_and_no_unknown_node(spark):
@@ -59,8 +81,8 @@ def test_trails_use_no_link_twice_and_no_unknown_node(spark):
     assert_rows(trails(steps_of(spark, links), nodes, nodes.where("node = 0"), 3), expected)
 
 
-@pytest.mark.parametrize("hub_degree", [0, 6])
-def test_two_step_reach_equals_a_search_from_every_member(spark, no_broadcast, hub_degree):
+@pytest.mark.parametrize("bitmap_from", [0, 6])
+def test_two_step_reach_equals_a_search_from_every_member(spark, no_broadcast, bitmap_from):
     draw = random.Random(4)
     links = [(draw.randrange(120), int(draw.paretovariate(0.5)) % 120) for _ in range(260)]
     members = [node for node in range(130) if node % 5 != 2]
@@ -69,7 +91,7 @@ def test_two_step_reach_equals_a_search_from_every_member(spark, no_broadcast, h
         distances = [d for node, d in distances_from(member, neighbours).items() if node in members]
         expected.append((member, distances.count(1), distances.count(2)))
     nodes = frame_of(spark, [(member,) for member in members], "node int")
-    assert_rows(two_step_reach(steps_of(spark, links), nodes, hub_degree), expected)
+    assert_rows(two_step_reach(steps_of(spark, links), nodes, bitmap_from), expected)
 
 
 def test_the_ten_billion_pairs_around_a_hub_are_counted_without_listing_them(spark):
@@ -79,3 +101,13 @@ def test_the_ten_billion_pairs_around_a_hub_are_counted_without_listing_them(spa
     assert_rows(
         reach.groupBy("one_step", "two_steps").count(), [(leaves, 0, 1), (1, leaves - 1, leaves)]
     )
+
+
+def test_reach_is_exact_with_thousands_of_overlapping_hubs(spark):
+    draw, members = random.Random(5), range(0, 40_000, 10)
+    links = [(member, -draw.randrange(1, hubs)) for member in members for hubs in (40, 40, 9000, 9000)]
+    near = neighbours_of(links)
+    assert len(near) - len(members) > 5000
+    expected = [(m, 0, len(set().union(*(near[hub] for hub in near[m]))) - 1) for m in members]
+    reach = two_step_reach(steps_of(spark, links), spark.range(40_000).toDF("node"), bitmap_from=1)
+    assert_rows(reach.where("node % 10 = 0 or two_steps > 0"), expected)
