@@ -5,14 +5,14 @@ An edge file is a text file, a folder of part files, or a folder of ``dataset=<n
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtally.degrees import edge_lines, jobs, live, tuning
+from flowtally.degrees import edge_lines, jobs, live, sampling, tuning
 from flowtally.degrees.edge_files import open_edge_files
 from flowtally.streaming.sinks import Outputs
 
 
 def profile(spark: SparkSession, edge_files: list[str]) -> DataFrame:
     """Count the lines, edge lines and bytes of each file."""
-    return edge_lines.file_profile(open_edge_files(spark, edge_files).lines())
+    return open_edge_files(spark, edge_files).compute(edge_lines.file_profile)
 
 
 def analyse(spark: SparkSession, edge_files: list[str], *, results: str) -> DataFrame:
@@ -47,17 +47,27 @@ def frequencies(spark: SparkSession, folders: str) -> DataFrame:
 
 def reconcile(spark: SparkSession, edge_files: list[str]) -> DataFrame:
     """List the nodes on which analyse and count-tokens disagree."""
-    return edge_lines.disagreements(open_edge_files(spark, edge_files).lines())
+    return open_edge_files(spark, edge_files).compute(edge_lines.disagreements)
 
 
 def tune(
     spark: SparkSession,
     edge_files: list[str],
-    experiment_id: int = 1,
+    first_experiment_id: int = 1,
     partitions: int = tuning.DEFAULT_PARTITIONS,
 ) -> DataFrame:
-    """Time the analysis of tab-separated files as it is, with caching and with repartitioning."""
-    return jobs.tune_tab_files(spark, edge_files, experiment_id, partitions)
+    """Time the analysis of each file as it is, with caching and with repartitioning."""
+    return jobs.tune_edge_files(spark, edge_files, first_experiment_id, partitions)
+
+
+def study(
+    spark: SparkSession,
+    edge_files: list[str],
+    fractions: tuple[float, ...] = sampling.DEFAULT_FRACTIONS,
+    seed: int = sampling.DEFAULT_SEED,
+) -> DataFrame:
+    """Time the analysis on growing samples of each file, and judge how it scales."""
+    return jobs.study_scalability(spark, edge_files, fractions, seed)
 
 
 def maintain(

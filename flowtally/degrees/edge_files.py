@@ -2,9 +2,11 @@
 
 import logging
 import posixpath
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from typing import TypeVar
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -13,33 +15,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowtally.functions.text import or_empty
-from flowtally.sources.files import no_rows, with_line_ids
+from flowtally.plans.actions import run_together
+from flowtally.plans.scratch import materialize
+from flowtally.sources.files import no_rows
 from flowtally.sources.filesystem import exists, subfolders
-from flowtally.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
+
 _FOLDER_PREFIX = "dataset="
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 _COMPRESSED = (".gz", ".bz2")
+_READ_FAILURES = ("FAILED_READ_FILE", "PATH_NOT_FOUND", "AccessDenied", "Permission denied")
+
+
+def _unless_unreadable(name: str, work: Callable[[], Result]) -> list[Result]:
+    """The one result of ``work``, or none if it could not read. Any other failure is raised."""
+    try:
+        return [work()]
+    except (PySparkException, Py4JJavaError) as error:
+        reasons = [line for line in str(error).splitlines() if any(f in line for f in _READ_FAILURES)]
+        if not reasons:
+            raise
+        log.warning("%s is unreadable and is left out: %s", name, reasons[0])
+        return []
 
 
 @dataclass(frozen=True)
 class EdgeFiles:
-    """The readable inputs of a job, as text scans with a ``dataset`` column."""
+    """The ``paths`` of each dataset. Datasets are worked on apart, so a damaged one costs no other."""
 
     spark: SparkSession
-    scans: list[DataFrame]
-    datasets: list[str]
+    paths: Mapping[str, Sequence[str]]
+
+    def each(
+        self, work: Callable[[DataFrame], Result], in_turn: bool = False
+    ) -> dict[str, Result]:
+        """Apply ``work`` to the ``dataset, line`` rows of every dataset, at once or ``in_turn``.
+
+        ``work`` must do all its reading before it returns. A dataset of which any part cannot be
+        read is reported and has no result.
+        """
+
+        def apply(name: str) -> tuple[str, Result]:
+            text = self.spark.read.text(list(self.paths[name]))
+            return name, work(text.select(F.lit(name).alias("dataset"), F.col("value").alias("line")))
 
-    def lines(self) -> DataFrame:
-        """``dataset, line`` for all files."""
-        nothing = no_rows(self.spark, "dataset string, value string")
-        return reduce(DataFrame.unionByName, self.scans, nothing).withColumnRenamed("value", "line")
+        attempts = [partial(_unless_unreadable, name, partial(apply, name)) for name in self.paths]
+        outcomes = [run() for run in attempts] if in_turn else run_together(self.spark, attempts)
+        return dict(result for outcome in outcomes for result in outcome)
 
-    def numbered_lines(self, prefixed: bool = False) -> DataFrame:
-        """The lines with their ``line_id``; see :func:`flowtally.sources.files.with_line_ids`."""
-        numbered = (with_line_ids(scan, prefixed) for scan in self.scans)
-        return reduce(DataFrame.unionByName, numbered, no_rows(self.spark, SCHEMAS["edge_lines"]))
+    def compute(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that ``step`` makes of the lines of all readable datasets."""
+        parts = list(self.each(lambda lines: materialize(step(lines))).values())
+        parts = parts or [step(no_rows(self.spark, "dataset string, line string"))]
+        return reduce(DataFrame.union, parts)
 
 
 def _dataset_name(path: str) -> str:
@@ -47,36 +78,28 @@ def _dataset_name(path: str) -> str:
     return posixpath.splitext(stem)[0] if extension in _COMPRESSED else stem
 
 
-def _open(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+def _datasets_in(spark: SparkSession, path: str) -> dict[str, str]:
+    if not exists(spark, path):
+        log.warning("edge file %s is missing", path)
+        return {}
     folders = [name for name in subfolders(spark, path) if name.startswith(_FOLDER_PREFIX)]
-    if folders:
-        names = [unquote(folder.removeprefix(_FOLDER_PREFIX)) for folder in folders]
-        text = spark.read.schema("value string, dataset string").text(path)
-        return text.withColumn("dataset", or_empty("dataset")), names
-    name = _dataset_name(path)
-    return spark.read.text(path).withColumn("dataset", F.lit(name)), [name]
+    names = (unquote(name.removeprefix(_FOLDER_PREFIX)).replace(_EMPTY_NAME, "") for name in folders)
+    found = {name: posixpath.join(path, folder) for name, folder in zip(names, folders)}
+    return found or {_dataset_name(path): path}
 
 
 def open_edge_files(spark: SparkSession, paths: Sequence[str]) -> EdgeFiles:
-    """Open the inputs, reporting and passing over those that are missing or unreadable.
+    """Find the datasets in the inputs, reporting and passing over those that are missing.
 
     A path is a file or a folder of part files, which is one dataset named after it, or a folder
     of ``dataset=<name>`` folders. Files may be compressed.
     """
-    scans, datasets = [], []
+    datasets = defaultdict(list)
     for path in paths:
-        if not exists(spark, path):
-            log.warning("edge file %s is missing", path)
-            continue
-        try:
-            scan, names = _open(spark, path)
-            scan.first()
-        except (PySparkException, Py4JJavaError) as error:
-            log.warning("edge file %s is unreadable: %s", path, str(error).splitlines()[0])
-            continue
-        scans.append(scan)
-        datasets += names
-    return EdgeFiles(spark, scans, datasets)
+        for found in _unless_unreadable(path, partial(_datasets_in, spark, path)):
+            for name, location in found.items():
+                datasets[name].append(location)
+    return EdgeFiles(spark, dict(datasets))
 
 
 def write_degree_folders(degrees: DataFrame, folder: str) -> None:

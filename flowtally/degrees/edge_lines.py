@@ -33,36 +33,47 @@ def _edge_under(name: str) -> Column:
     return F.when(line.contains(delimiter) & line.rlike(shape), edge)
 
 
+def _with_edge(lines: DataFrame, delimiters: Iterable[str]) -> DataFrame:
+    # The edge comes out of a generator, so that no filter is pushed below it to parse again.
+    return lines.select("*", F.inline(F.array(F.coalesce(*map(_edge_under, delimiters)))))
+
+
 def candidate_edges(lines: DataFrame, delimiters: Iterable[str] = tuple(DELIMITERS)) -> DataFrame:
     """The lines that are an edge under some delimiter, with ``source``, ``target`` and ``choice``.
 
     The character after the first number is the only delimiter that can fit a line, so one pass
     tries them all. ``choice`` is its index in :data:`DELIMITERS`.
     """
-    # The edge comes out of a generator, so that no filter is pushed below it to parse again.
-    edge = F.inline(F.array(F.coalesce(*map(_edge_under, delimiters))))
-    return complete_edges(lines.select("*", edge).drop("line"))
+    return complete_edges(_with_edge(lines, delimiters).drop("line"))
 
 
-def tab_edges(lines: DataFrame) -> DataFrame:
-    """The edges of files that are known to be tab-separated."""
-    return candidate_edges(lines, ["tab"]).drop("choice")
+def edges_under(lines: DataFrame, delimiter: str) -> DataFrame:
+    """The edges of files whose delimiter is known by name."""
+    return candidate_edges(lines, [delimiter]).drop("choice")
 
 
 def choose_delimiters(lines: DataFrame) -> DataFrame:
-    """Per dataset, the ``choice`` and name of its ``delimiter``; both are null if none fits."""
-    fitting = candidate_edges(lines).select("dataset", "choice")
+    """Per dataset: its size, and the ``choice`` and name of its ``delimiter``, null if none fits."""
+    is_edge = F.col("source").isNotNull() & F.col("target").isNotNull()
     return (
-        fitting.unionByName(lines.select("dataset"), allowMissingColumns=True)
+        _with_edge(lines, DELIMITERS)
         .groupBy("dataset")
-        .agg(F.min("choice").alias("choice"))
+        .agg(
+            F.min(F.when(is_edge, F.col("choice"))).alias("choice"),
+            F.count("*").alias("total_lines"),
+            _size_bytes().alias("size_bytes"),
+        )
         .withColumn("delimiter", F.get(F.lit(list(DELIMITERS)), F.col("choice")))
     )
 
 
+def _size_bytes() -> Column:
+    return F.sum(F.octet_length("line") + 1)
+
+
 def typed_edges(lines: DataFrame, delimiters: DataFrame) -> DataFrame:
     """The edges under the delimiter that :func:`choose_delimiters` found for their dataset."""
-    chosen = delimiters.withColumnRenamed("choice", "chosen")
+    chosen = delimiters.select("dataset", F.col("choice").alias("chosen"))
     return (
         SkewJoin(lines, ["dataset"])
         .join(candidate_edges(lines), chosen)
@@ -123,8 +134,7 @@ def disagreements(lines: DataFrame) -> DataFrame:
 
 def file_profile(lines: DataFrame) -> DataFrame:
     """Per dataset: its lines, those that are neither comment nor blank, and its size as a file."""
-    line = F.col("line")
-    size = F.sum(F.octet_length(line) + 1)
+    line, size = F.col("line"), _size_bytes()
     return lines.groupBy("dataset").agg(
         F.count("*").alias("total_lines"),
         F.count_if(~line.startswith("#") & line.rlike(r"\P{IsWhite_Space}")).alias("edges"),

@@ -1,17 +1,21 @@
 """The batch jobs over raw edge-list files. Their reports fetch one row per input dataset."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from flowtally.degrees import counts, edge_lines, statistics, tuning
+from flowtally.degrees import counts, edge_lines, sampling, statistics, tuning
 from flowtally.degrees.edge_files import open_edge_files, read_degree_folders, write_degree_folders
 from flowtally.plans.scratch import materialize
-from flowtally.sources.files import replace_table
+from flowtally.sources.files import no_rows, replace_table, with_line_ids
 
 log = logging.getLogger(__name__)
 
+_LOADED = "line_id bigint, dataset string, delimiter string, source bigint, target bigint"
+
 
 def analyse_edge_files(spark: SparkSession, paths: Sequence[str], results: str) -> DataFrame:
     """Summarise the in-degrees of files of unknown delimiter, and return the summary.
@@ -20,7 +24,7 @@ def analyse_edge_files(spark: SparkSession, paths: Sequence[str], results: str)
     with one file per dataset in ascending order of in-degree.
     """
     files = open_edge_files(spark, paths)
-    distribution = materialize(edge_lines.typed_distribution(files.lines()))
+    distribution = files.compute(edge_lines.typed_distribution)
     summary = materialize(statistics.summary(distribution))
 
     ascending = distribution.repartition("dataset").sortWithinPartitions("dataset", "in_degree")
@@ -28,57 +32,96 @@ def analyse_edge_files(spark: SparkSession, paths: Sequence[str], results: str)
     replace_table(summary, results, "summary", "csv")
 
     analysed = {row.dataset for row in summary.select("dataset").collect()}
-    for dataset in sorted(set(files.datasets) - analysed):
+    for dataset in sorted(files.paths.keys() - analysed):
         log.warning("%s: no edges under any delimiter", dataset)
     return summary
 
 
+def _inspect(lines: DataFrame) -> Row | None:
+    """Report the size and delimiter of one dataset, and return them unless it has no edges."""
+    found = edge_lines.choose_delimiters(lines).first()
+    if found is None:
+        return None
+    if found.delimiter is None:
+        log.warning("%s: no delimiter fits its %d bytes", found.dataset, found.size_bytes)
+        return None
+    log.info("%s: delimiter is %s, %d bytes", found.dataset, found.delimiter, found.size_bytes)
+    return found
+
+
 def load_edge_files(
     spark: SparkSession, paths: Sequence[str], data_dir: str, prefixed: bool = False
 ) -> DataFrame:
     """Load files of unknown delimiter as the ``graph_edges`` table of a data folder.
 
-    ``prefixed`` says that every line starts with its number and a tab.
+    ``line_id`` numbers the lines of all loaded datasets, one after the other. ``prefixed`` says
+    that every line instead starts with its own number and a tab.
     """
-    lines = open_edge_files(spark, paths).numbered_lines(prefixed)
-    delimiters = materialize(edge_lines.choose_delimiters(lines))
-    for row in delimiters.collect():
-        if row.delimiter is None:
-            log.warning("%s: no delimiter fits", row.dataset)
-        else:
-            log.info("%s: delimiter is %s", row.dataset, row.delimiter)
 
-    edges = edge_lines.typed_edges(lines, delimiters).select(
-        "line_id", "dataset", "delimiter", "source", "target"
-    )
-    table = replace_table(edges, data_dir, "graph_edges.parquet")
-    return spark.read.schema(edges.schema).parquet(table)
+    def number(lines: DataFrame) -> tuple[DataFrame, Row | None]:
+        numbered = with_line_ids(lines.withColumnRenamed("line", "value"), prefixed)
+        return numbered, _inspect(numbered)
+
+    parts, first_line = [no_rows(spark, _LOADED)], 0
+    for lines, found in open_edge_files(spark, paths).each(number).values():
+        if found is not None:
+            labels = {"line_id": F.col("line_id") + first_line, "delimiter": F.lit(found.delimiter)}
+            parts.append(edge_lines.edges_under(lines, found.delimiter).withColumns(labels))
+            first_line += 0 if prefixed else found.total_lines
+    table = replace_table(reduce(DataFrame.unionByName, parts), data_dir, "graph_edges.parquet")
+    return spark.read.schema(_LOADED).parquet(table)
 
 
 def summarise_tab_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Edges, nodes, and greatest and mean in-degree of very large tab-separated files.
 
-    This is the lean run: one scan, one shuffle of partial counts, nothing cached or written.
+    This is the lean run: one scan, one shuffle of partial counts, nothing cached.
     """
-    edges = edge_lines.tab_edges(open_edge_files(spark, paths).lines())
-    return statistics.run_totals(counts.in_degrees(edges), "dataset")
 
+    def totals(lines: DataFrame) -> DataFrame:
+        degrees = counts.in_degrees(edge_lines.edges_under(lines, "tab"))
+        return statistics.run_totals(degrees, "dataset")
+
+    return open_edge_files(spark, paths).compute(totals)
+
+
+def _time_each(
+    spark: SparkSession, paths: Sequence[str], experiment: Callable[[DataFrame], list[dict]]
+) -> dict[str, list[dict]]:
+    """The runs on each dataset's edges, parsed anew in every run with the dataset's delimiter."""
+
+    def time_one(lines: DataFrame) -> list[dict]:
+        found = _inspect(lines)
+        return [] if found is None else experiment(edge_lines.edges_under(lines, found.delimiter))
 
-def tune_tab_files(
+    return open_edge_files(spark, paths).each(time_one, in_turn=True)
+
+
+def tune_edge_files(
     spark: SparkSession,
     paths: Sequence[str],
-    experiment_id: int = 1,
+    first_experiment_id: int = 1,
     partitions: int = tuning.DEFAULT_PARTITIONS,
 ) -> DataFrame:
-    """Time the analysis of tab-separated files, parsing included, under three configurations."""
-    files = open_edge_files(spark, paths)
-    edges = edge_lines.tab_edges(files.lines())
-    return tuning.tuning_experiment(edges, "+".join(files.datasets), experiment_id, partitions)
+    """Time the analysis of each dataset, parsing included, under three configurations."""
+    runs = _time_each(spark, paths, partial(tuning.tuning_runs, partitions=partitions))
+    return tuning.as_job_runs(spark, runs, first_experiment_id)
+
+
+def study_scalability(
+    spark: SparkSession,
+    paths: Sequence[str],
+    fractions: Sequence[float] = sampling.DEFAULT_FRACTIONS,
+    seed: int = sampling.DEFAULT_SEED,
+) -> DataFrame:
+    """Time the analysis of growing samples of each dataset's text, and judge how it scales."""
+    runs = _time_each(spark, paths, partial(tuning.sample_runs, fractions=fractions, seed=seed))
+    return tuning.scalability(spark, runs)
 
 
 def count_token_degrees(spark: SparkSession, paths: Sequence[str], output: str) -> DataFrame:
     """Write the in-degrees of text ids as node and count folders, and return what they hold."""
-    write_degree_folders(edge_lines.token_degrees(open_edge_files(spark, paths).lines()), output)
+    write_degree_folders(open_edge_files(spark, paths).compute(edge_lines.token_degrees), output)
     return read_degree_folders(spark, output)
 
 

@@ -23,7 +23,7 @@ def out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def in_degree_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-degrees counted after partitioning the edges by target, to compare with the plain run."""
-    return counts.in_degrees(tuning.partitioned_by_target(_edges(spark, data_dir)))
+    return tuning.partitioned_in_degrees(_edges(spark, data_dir))
 
 
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,13 +86,16 @@ def degree_sample_series(
 def degree_scaling_experiment(
     spark: SparkSession,
     data_dir: str,
-    experiment_id: int = 1,
+    first_experiment_id: int = 1,
     fractions: tuple[float, ...] = sampling.DEFAULT_FRACTIONS,
     seed: int = sampling.DEFAULT_SEED,
 ) -> DataFrame:
-    """Time and rate of the in-degree analysis on growing samples, for the scaling report."""
+    """Time and rate of the in-degree analysis on growing samples of each graph."""
     edges = _edges(spark, data_dir)
-    return tuning.scaling_experiment(edges, "graph_edges", experiment_id, fractions, seed)
+    names = sorted(row.dataset for row in edges.select("dataset").distinct().collect())
+    graphs = {name: edges.where(edges.dataset == name) for name in names}
+    runs = {name: tuning.sample_runs(graph, fractions, seed) for name, graph in graphs.items()}
+    return tuning.as_job_runs(spark, runs, first_experiment_id)
 
 
 def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +108,11 @@ def graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.ranked_nodes(_edges(spark, data_dir))
 
 
+def graph_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The triangles through every node, and its clustering coefficient."""
+    return structure.clustering(_edges(spark, data_dir))
+
+
 def stream_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The in-degree table that results from streaming the edge files into an empty one."""
     outputs = scratch_outputs(spark, "in-degrees")

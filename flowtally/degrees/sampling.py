@@ -6,41 +6,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.degrees.statistics import run_totals
+from flowtally.plans.sizing import parallelism
 
 # The seed, and the shares of the edges that a scaling series is run on.
 DEFAULT_SEED = 42
 DEFAULT_FRACTIONS = (0.001, 0.01, 0.1, 1.0)
 
+_COPIES_PER_TASK = 1_000_000
 
-def _with_draw(edges: DataFrame, seed: int, fractions: Sequence[float]) -> DataFrame:
-    """Add ``draw``, uniform in [0, 1).
 
-    It is a hash of the row's place in its Parquet file. Copies of an edge are thus drawn on their
-    own, and the draw is the same for any number of executors and any retry of a task.
-    """
+def checked_fractions(fractions: Sequence[float]) -> list[float]:
+    """The different fractions in ascending order. Each must be a probability."""
     if not fractions or not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError(f"fractions must lie between 0 and 1, got {list(fractions)}")
-    place = edges.metadataColumn("_metadata")
-    bits = F.xxhash64(F.lit(seed), place["file_name"], place["row_index"], *edges.columns)
-    return edges.withColumn("draw", F.shiftrightunsigned(bits, 11) / float(2**53))
+    return sorted(set(map(float, fractions)))
+
+
+def _with_draw(edges: DataFrame, seed: int) -> DataFrame:
+    """Add ``draw``, uniform in [0, 1).
+
+    It is a hash of the edge and of its number among its copies. Copies are thus drawn on their own,
+    and the draws depend on nothing but the edges: not on their source, order or partitions.
+    """
+    copies, first = F.col("_copies"), F.col("_first")
+    counted = edges.groupBy(*edges.columns).agg(F.count("*").alias("_copies"))
+    chunks = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_TASK)))
+    few = counted.where(copies <= _COPIES_PER_TASK).withColumn("_first", F.lit(0))
+    many = counted.where(copies > _COPIES_PER_TASK).withColumn("_first", chunks)
+    spread = few.union(many.repartition(parallelism(edges.sparkSession), *many.columns))
+    numbers = F.explode(F.sequence(first, F.least(first + _COPIES_PER_TASK, copies) - 1))
+    bits = F.xxhash64(F.lit(seed), *edges.columns, "_copy")
+    draw = F.shiftrightunsigned(bits, 11) / float(2**53)
+    return spread.withColumn("_copy", numbers).select(*edges.columns, draw.alias("draw"))
 
 
 def sample_edges(edges: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep each edge of a Parquet scan independently with probability ``fraction``."""
-    return _with_draw(edges, seed, [fraction]).where(F.col("draw") < fraction).drop("draw")
+    """Keep each edge independently with probability ``fraction``."""
+    (fraction,) = checked_fractions([fraction])
+    return _with_draw(edges, seed).where(F.col("draw") < fraction).drop("draw")
 
 
 def sample_series(
     edges: DataFrame, fractions: Sequence[float] = DEFAULT_FRACTIONS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The in-degree totals of every graph at each ``sample_size``, all from one pass."""
-    drawn = _with_draw(edges, seed, fractions)
+    drawn = _with_draw(edges, seed)
     per_fraction = [
         F.struct(
             F.lit(float(fraction)).alias("sample_size"),
             F.count_if(F.col("draw") < fraction).alias("in_degree"),
         )
-        for fraction in dict.fromkeys(fractions)
+        for fraction in checked_fractions(fractions)
     ]
     degrees = (
         drawn.where(F.col("draw") < max(fractions))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowtally.degrees.counts import both_degrees, in_degrees
 from flowtally.operators.components import connected_components
 from flowtally.operators.pagerank import pagerank
+from flowtally.operators.triangles import count_triangles
 
 
 def component_sizes(edges: DataFrame) -> DataFrame:
@@ -31,3 +32,11 @@ def ranked_nodes(edges: DataFrame, iterations: int = 10, damping: float = 0.85)
     """Every node's in-degree and PageRank ``score``."""
     ranked = pagerank(edges, both_degrees(edges), ["dataset"], iterations, damping)
     return ranked.select("dataset", "node_id", "in_degree", "score")
+
+
+def clustering(edges: DataFrame) -> DataFrame:
+    """Every node's ``neighbours`` and ``triangles``, and the share of neighbour pairs that are linked."""
+    pairs = F.col("neighbours") * (F.col("neighbours").cast("double") - 1)
+    share = F.when(F.col("neighbours") >= 2, 2 * F.col("triangles") / pairs).otherwise(0.0)
+    counted = count_triangles(edges, ["dataset"]).withColumnRenamed("node", "node_id")
+    return counted.withColumn("clustering", share)

@@ -1,50 +1,58 @@
 """Timed runs of the degree analysis: under different configurations, and on growing samples.
 
-An experiment returns its runs with their rates, in the form of the ``job_runs`` table, so the
-reports of :mod:`flowtally.monitoring.runs` apply to them. In a fresh application the first run also
-pays for warming up the JVM, so on small inputs repeat the experiment.
+Each graph is an experiment of its own. Its runs follow an untimed one, so that none of them pays
+for compiling code or for a cold file cache.
 """
 
+import logging
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from flowtally.degrees.counts import in_degrees, out_degrees
-from flowtally.degrees.sampling import DEFAULT_FRACTIONS, DEFAULT_SEED
+from flowtally.degrees.sampling import DEFAULT_FRACTIONS, DEFAULT_SEED, checked_fractions
 from flowtally.degrees.statistics import run_totals
 from flowtally.functions.literals import constant
-from flowtally.monitoring.runs import BASELINE, SAMPLE, rates
+from flowtally.monitoring.runs import BASELINE, SAMPLE, rates, verdict
 from flowtally.operators.skew import SkewJoin
 from flowtally.plans.actions import cached
 from flowtally.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
 DEFAULT_PARTITIONS = 200
 
 _RUN_IDS_PER_EXPERIMENT = 1000
 
 
-def partitioned_by_target(edges: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """The edges with each target's in one partition; those of hot targets in several."""
-    by_target = SkewJoin(edges, ["dataset", "target"])
-    spread = by_target.salted(edges).repartition(partitions, *by_target.salted_key)
-    return spread.select(*edges.columns)
+def partitioned_in_degrees(edges: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """In-degrees counted in place after partitioning the edges by target.
 
+    The edges of a hot target would swamp their partition, so they are counted where they are read.
+    """
+    hot = SkewJoin(edges, ["dataset", "target"]).is_hot()
+    partitioned = edges.where(~hot).repartition(partitions, "dataset", "target")
+    return in_degrees(partitioned).union(in_degrees(edges.where(hot)))
 
-def _analyse(edges: DataFrame) -> dict:
+
+def _measure(degrees: DataFrame) -> dict:
     start = time.perf_counter()
-    totals = run_totals(in_degrees(edges)).first()
-    return {
+    totals = run_totals(degrees).first()
+    return totals.asDict() | {
         "edges_processed": totals.edges_processed or 0,
-        "nodes_found": totals.nodes_found,
         "analysis_time_seconds": time.perf_counter() - start,
     }
 
 
+def _analyse(edges: DataFrame) -> dict:
+    return _measure(in_degrees(edges))
+
+
 def _analyse_cached(edges: DataFrame) -> dict:
     """Load once and count both directions, which is the case in which a cache can pay off."""
     with cached(edges):
@@ -71,34 +79,56 @@ def _timed(config: str, run: Callable[[], dict]) -> dict:
     return measures | {"total_time_seconds": time.perf_counter() - start}
 
 
-def _recorded(spark: SparkSession, runs: list[dict], dataset: str, experiment_id: int) -> DataFrame:
-    rows = [
-        run | {"run_id": run_id, "experiment_id": experiment_id, "dataset": dataset}
-        for run_id, run in enumerate(runs, experiment_id * _RUN_IDS_PER_EXPERIMENT)
+def tuning_runs(edges: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> list[dict]:
+    """Analyse one graph as ``baseline``, with ``caching`` and with ``repartitioning``."""
+    _analyse(edges)
+    partitioned = partitioned_in_degrees(edges, partitions)
+    return [
+        _timed(BASELINE, partial(_analyse, edges)),
+        _timed("caching", partial(_analyse_cached, edges)),
+        _timed("repartitioning", partial(_measure, partitioned)),
     ]
-    table = constant(rows, ArrayType(StructType.fromDDL(SCHEMAS["job_runs"])))
-    return spark.range(1, numPartitions=1).select(F.inline(table)).select("*", *rates())
 
 
-def tuning_experiment(
-    edges: DataFrame, dataset: str, experiment_id: int = 1, partitions: int = DEFAULT_PARTITIONS
-) -> DataFrame:
-    """Analyse the edges as ``baseline``, with ``caching`` and with ``repartitioning``."""
-    runs = [
-        _timed(BASELINE, lambda: _analyse(edges)),
-        _timed("caching", lambda: _analyse_cached(edges)),
-        _timed("repartitioning", lambda: _analyse(partitioned_by_target(edges, partitions))),
-    ]
-    return _recorded(edges.sparkSession, runs, dataset, experiment_id)
+def sample_runs(
+    edges: DataFrame, fractions: Sequence[float] = DEFAULT_FRACTIONS, seed: int = DEFAULT_SEED
+) -> list[dict]:
+    """Analyse a random sample of one graph at each fraction, one after the other."""
+    runs = [partial(_analyse_sample, edges, share, seed) for share in checked_fractions(fractions)]
+    runs[0]()
+    return [_timed(SAMPLE, run) for run in runs]
+
+
+def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    records = constant(rows, ArrayType(StructType.fromDDL(schema)))
+    return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
-def scaling_experiment(
-    edges: DataFrame,
-    dataset: str,
-    experiment_id: int = 1,
-    fractions: Sequence[float] = DEFAULT_FRACTIONS,
-    seed: int = DEFAULT_SEED,
+def as_job_runs(
+    spark: SparkSession, runs: Mapping[str, list[dict]], first_experiment_id: int = 1
 ) -> DataFrame:
-    """Analyse a random sample of the edges at each fraction, one after the other."""
-    runs = [_timed(SAMPLE, partial(_analyse_sample, edges, float(f), seed)) for f in fractions]
-    return _recorded(edges.sparkSession, runs, dataset, experiment_id)
+    """Each dataset's runs with their rates, in the form that :mod:`flowtally.monitoring.runs` reads."""
+    rows = [
+        run | {"run_id": run_id, "experiment_id": experiment_id, "dataset": dataset}
+        for experiment_id, dataset in enumerate(runs, first_experiment_id)
+        for run_id, run in enumerate(runs[dataset], experiment_id * _RUN_IDS_PER_EXPERIMENT)
+    ]
+    return _table(spark, rows, SCHEMAS["job_runs"]).select("*", *rates())
+
+
+def scalability(spark: SparkSession, runs: Mapping[str, list[dict]]) -> DataFrame:
+    """Each non-empty sample's figures, and its ``efficiency`` against the dataset's smallest."""
+    rows = [run | {"dataset": name} for name in runs for run in runs[name] if run["edges_processed"]]
+    for row in rows:
+        log.info(
+            "%(dataset)s at %(sample_size)g: mean in-degree %(avg_in_degree).2f, %(rate).0f edges/s",
+            row | {"rate": row["edges_processed"] / row["analysis_time_seconds"]},
+        )
+    schema = (
+        "dataset string, sample_size double, edges_processed bigint, nodes_found bigint, "
+        "max_in_degree bigint, total_time_seconds double"
+    )
+    by_size = Window.partitionBy("dataset").orderBy("sample_size")
+    pace = F.col("sample_size") / F.col("total_time_seconds")
+    efficiency = F.when(F.row_number().over(by_size) > 1, pace / F.first(pace).over(by_size))
+    return _table(spark, rows, schema).withColumn("efficiency", efficiency).select("*", verdict())

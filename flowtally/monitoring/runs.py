@@ -40,11 +40,17 @@ def throughput(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", "dataset", "config", *rates())
 
 
+def verdict() -> Column:
+    """The ``verdict`` on an ``efficiency``; null for null."""
+    efficiency = F.col("efficiency")
+    reached = [F.when(efficiency > bar, name) for name, bar in VERDICTS.items()]
+    return F.coalesce(*reached, F.when(efficiency.isNotNull(), "poor")).alias("verdict")
+
+
 def scaling_report(runs: DataFrame) -> DataFrame:
     """Per experiment, how run time grew from its smallest to its largest sample."""
     size, time = F.col("sample_size"), F.col("total_time_seconds")
     samples = runs.where((F.col("config") == SAMPLE) & (finite(size) > 0))
-    verdicts = [F.when(F.col("efficiency") > bar, verdict) for verdict, bar in VERDICTS.items()]
     return (
         _latest_timed(samples, "sample_size")
         .groupBy("experiment_id")
@@ -55,7 +61,7 @@ def scaling_report(runs: DataFrame) -> DataFrame:
         )
         .where(F.col("sizes") >= 2)
         .withColumn("efficiency", F.try_divide("size_increase", "time_increase"))
-        .withColumn("verdict", F.coalesce(*verdicts, F.lit("poor")))
+        .withColumn("verdict", F.coalesce(verdict(), F.lit("poor")))
     )
 
 

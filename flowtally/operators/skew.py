@@ -33,19 +33,26 @@ class SkewJoin:
         self.salted_key = [*on, _SALT]
 
     @cached_property
-    def _salts_of_key(self) -> Column:
-        key = F.xxhash64(*self._on)
+    def _hot_keys(self) -> dict[int, int]:
+        """The number of salts for the hash of each hot key."""
         shares = min(_SHARES_PER_TASK * parallelism(self._profile.sparkSession), _MAX_SHARES)
-        keys = self._profile.select(key)
+        keys = self._profile.select(F.xxhash64(*self._on))
         count = keys.count() if self._count is None else self._count
         sample = planning_sample(keys, count, shares * _SAMPLES_PER_SHARE)
-        hot = {
+        return {
             row[0]: math.ceil(seen / _SAMPLES_PER_SHARE)
             for row, seen in Counter(sample).items()
             if seen > _SAMPLES_PER_SHARE
         }
-        salts = constant(hot, "map<string, int>")
-        return F.when(key.isin(list(hot)), salts[key.cast("string")]).otherwise(1)
+
+    def is_hot(self) -> Column:
+        """Whether a row's key holds more than a fair share."""
+        return F.xxhash64(*self._on).isin(list(self._hot_keys))
+
+    @cached_property
+    def _salts_of_key(self) -> Column:
+        salts = constant(self._hot_keys, "map<string, int>")
+        return F.when(self.is_hot(), salts[F.xxhash64(*self._on).cast("string")]).otherwise(1)
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """The large side, each row with one of the salts of its key."""

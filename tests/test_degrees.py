@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from flowtally.degrees import counts, jobs, live, queries, sampling, statistics
+from flowtally.degrees import counts, edge_lines, jobs, live, queries, sampling, statistics
 from flowtally.monitoring.runs import optimization_report, scaling_report
 from flowtally.plans.settings import settings
 from flowtally.sources.tables import EDGES, read_table
-from tests.brute_force import components_of
+from tests.brute_force import components_of, neighbours_of
 from tests.support import add_file, assert_rows, data_folder, forget_last_commit, frame_of, rows
 
 UNTIDY = ["# from\tto", "1\t2", "3\t2", "5", "7\t8\t9", "x\t2", "4\t", " 6\t2"]
@@ -41,7 +41,7 @@ def test_analysis_reports_bad_files_and_saves_the_others(spark, edge_files, tmp_
     results = tmp_path / "results"
     summary = jobs.analyse_edge_files(spark, edge_files, str(results))
     assert_rows(summary, [("untidy", 3, 2, 1, 2, 1.5, 1, 2), ("packed", 3, 1, 3, 3, 3.0, 3, 3)])
-    for report in ("absent.txt is missing", "damaged.txt.gz is unreadable", "prose: no edges"):
+    for report in ("absent.txt is missing", "damaged is unreadable", "prose: no edges"):
         assert report in caplog.text
 
     (distribution,) = results.glob("distributions/dataset=untidy/*.csv")
@@ -50,11 +50,26 @@ def test_analysis_reports_bad_files_and_saves_the_others(spark, edge_files, tmp_
     assert_rows(saved, rows(summary))
 
 
-def test_loading_keeps_line_numbers_and_reports_delimiters(spark, edge_files, tmp_path, caplog):
+@pytest.mark.parametrize("layout", ["{}.txt.gz", "all/dataset={}/part-0.txt.gz"])
+def test_a_file_that_breaks_off_costs_only_its_dataset(spark, tmp_path, caplog, layout):
+    whole = gzip.compress("".join(f"{n}\t{n % 2}\n" for n in range(20_000)).encode())
+    # Damaged for the test: one file is cut in half, and one is not gzip data.
+    for name, content in {"a": b"1\t2\n", "b": whole, "c": whole[: len(whole) // 2]}.items():
+        (tmp_path / "in" / layout.format(name)).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / layout.format(name)).write_bytes(content)
+    paths = sorted(map(str, (tmp_path / "in").iterdir()))
+    summary = jobs.analyse_edge_files(spark, paths, str(tmp_path / "results"))
+    assert_rows(summary.select("dataset", "total_edges"), [("b", 20_000)])
+    assert "a is unreadable" in caplog.text and "c is unreadable" in caplog.text
+    loaded = jobs.load_edge_files(spark, paths, str(tmp_path / "tables"))
+    assert_rows(loaded.groupBy("dataset").count(), [("b", 20_000)])
+
+
+def test_loading_numbers_all_lines_and_reports_delimiters(spark, edge_files, tmp_path, caplog):
     caplog.set_level("INFO", "flowtally")
     edges = jobs.load_edge_files(spark, edge_files, str(tmp_path / "results"))
     untidy = [(1, "untidy", "tab", 1, 2), (2, "untidy", "tab", 3, 2), (4, "untidy", "tab", 7, 8)]
-    assert_rows(edges, untidy + [(line, "packed", "comma", line + 1, 5) for line in range(3)])
+    assert_rows(edges, untidy + [(len(UNTIDY) + n, "packed", "comma", n + 1, 5) for n in range(3)])
     assert "packed: delimiter is comma" in caplog.text and "prose: no delimiter" in caplog.text
     assert queries.in_degree(spark, str(tmp_path / "results")).count() == 3
 
@@ -75,24 +90,40 @@ def test_token_degrees_survive_their_folders_unchanged(spark, edge_files, tmp_pa
     assert_rows(jobs.degree_frequencies(spark, output), [("untidy", 4, 1), ("words", 1, 9)])
 
 
-def test_tuned_runs_agree_and_feed_the_optimization_report(spark, edge_files):
-    runs = jobs.tune_tab_files(spark, edge_files[1:2], partitions=4)
+def test_each_file_is_tuned_with_its_own_delimiter(spark, edge_files):
+    runs = jobs.tune_edge_files(spark, edge_files, partitions=4)
+    configs = ("baseline", "caching", "repartitioning")
     assert_rows(
-        runs.select("config", "edges_processed", "nodes_found", runs.edges_per_second > 0),
-        [(config, 3, 2, True) for config in ("baseline", "caching", "repartitioning")],
+        runs.select("dataset", "config", "edges_processed", "nodes_found", runs.edges_per_second > 0),
+        [(name, c, 3, nodes, True) for name, nodes in (("untidy", 2), ("packed", 1)) for c in configs],
     )
-    report = {row.config: row.caching_benefit for row in optimization_report(runs).collect()}
-    assert report["caching"] > 0 and report["repartitioning"] is None
+    report = optimization_report(runs)
+    assert_rows(
+        report.select("experiment_id", "config", report.caching_benefit > 0),
+        [(n, *row) for n in (1, 2) for row in (("caching", True), ("repartitioning", None))],
+    )
+
 
+def test_timed_samples_grow_and_feed_the_scaling_report(spark, tmp_path):
+    sizes = {"a": 4000, "b": 900}
+    edges = [(name, n, n % 30) for name, size in sizes.items() for n in range(size)]
+    add_file(tmp_path / "graph_edges.parquet", edges, EDGES)
+    runs = queries.degree_scaling_experiment(spark, str(tmp_path), 7, fractions=(0.25, 1))
+    for name, size in sizes.items():
+        quarter, whole = runs.where(runs.dataset == name).collect()
+        assert is_plausible(quarter.edges_processed, size / 4)
+        assert (whole.edges_processed, whole.nodes_found) == (size, 30)
+    assert sorted(row[:3] for row in rows(scaling_report(runs))) == [(7, 2, 4.0), (8, 2, 4.0)]
 
-def test_timed_samples_grow_and_feed_the_scaling_report(spark, odd_tables):
-    edges = edges_in(spark, odd_tables)
-    runs = queries.degree_scaling_experiment(spark, odd_tables, 7, fractions=(0.25, 1))
-    quarter, whole = runs.collect()
-    assert is_plausible(quarter.edges_processed, len(edges) / 4)
-    assert whole.edges_processed == len(edges)
-    assert whole.nodes_found == len({(dataset, target) for dataset, _, target in edges})
-    assert scaling_report(runs).first()[:3] == (7, 2, 4.0)
+
+def test_a_study_judges_each_sample_against_the_smallest_with_edges(spark, edge_files, tmp_path):
+    (tmp_path / "big.txt").write_text("".join(f"{n} {n % 40}\n" for n in range(2000)))
+    paths = [str(tmp_path / "big.txt"), *edge_files[3:]]
+    tenth, whole = sorted(rows(jobs.study_scalability(spark, paths, fractions=(1, 0, 0.1))))
+    assert is_plausible(tenth[2], 200) and tenth[6:] == (None, None)
+    efficiency = (1 / whole[5]) / (0.1 / tenth[5])
+    assert whole[:5] == ("big", 1.0, 2000, 40, 50) and whole[6] == pytest.approx(efficiency)
+    assert whole[7] == ("excellent" if efficiency > 0.8 else "good" if efficiency > 0.6 else "poor")
 
 
 def test_the_power_law_flag_needs_both_shares_strictly(spark):
@@ -117,6 +148,16 @@ def test_a_sample_draws_copies_separately_and_ignores_how_files_are_split(spark,
         assert sample(42) == kept != sample(43)
 
 
+def test_text_edges_and_unions_give_the_sample_of_the_same_edges(spark, monkeypatch):
+    pairs = [(n % 50, 1) for n in range(1500)] + [(7, 7)] * 1500
+    lines = frame_of(spark, [("g", f"{a},{b}") for a, b in pairs], "dataset string, line string")
+    kept = rows(sampling.sample_edges(edge_lines.edges_under(lines, "comma"), 0.2))
+    assert is_plausible(kept.count(("g", 7, 7)), 300) and is_plausible(len(kept), 600)
+    monkeypatch.setattr(sampling, "_COPIES_PER_TASK", 64)
+    odd, even = (frame_of(spark, [("g", *pair) for pair in pairs[n::2]], EDGES) for n in (1, 0))
+    assert_rows(sampling.sample_edges(odd.union(even), 0.2), kept)
+
+
 def test_no_edge_is_sampled_more_often_than_it_occurs(spark, odd_tables):
     edges = Counter(edges_in(spark, odd_tables))
     kept = Counter(rows(queries.edge_sample(spark, odd_tables)))
@@ -173,6 +214,16 @@ def test_component_sizes_equal_a_sequential_search(spark, odd_tables):
     assert_rows(queries.graph_components(spark, odd_tables), expected)
 
 
+def test_triangles_equal_a_count_over_all_neighbours(spark, odd_tables, no_broadcast):
+    near = neighbours_of(((name, a), (name, b)) for name, a, b in edges_in(spark, odd_tables))
+    near, expected = {node: others - {node} for node, others in near.items()}, []
+    for node, others in near.items():
+        closed, size = sum(len(others & near[other]) for other in others), len(others)
+        expected.append((*node, size, closed // 2, closed / (size * (size - 1) or 1)))
+    assert any(row[3] for row in expected)
+    assert_rows(queries.graph_triangles(spark, odd_tables), expected)
+
+
 def test_stored_degrees_count_each_file_once_across_restarts(outputs, tmp_path):
     arrivals = tmp_path / "edges"
     add_file(arrivals, [("a", 1, 2), ("a", 1, 2), ("b", 1, 2), ("a", None, 2)], EDGES)
