@@ -15,18 +15,53 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_STRING_BRACKET_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]++'
 
 
-def _parse(text: Column, data_type: str) -> Column:
-    """A one-element array of the parsed text; the element is null unless all of it parses.
+def _parse_whole(text: Column, data_type: str) -> Column:
+    """The text as ``data_type``, or null unless it is one JSON value and all of it fits.
 
     ``from_json`` stops after the first value and ignores whatever follows. The text is therefore
-    placed inside an object whose last field is only reached if nothing follows.
+    placed in an object that must come out with exactly two entries. They are named by a hash of the
+    text, so that it cannot forge them.
     """
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(wrapped, f"value {data_type}, complete boolean, corrupt string", _STRICT)
-    return F.transform(
-        F.array(parsed), lambda it: F.when(it["complete"] & it["corrupt"].isNull(), it["value"])
+    name = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"all":{"'), name, F.lit('":'), text, F.lit(',"'), name, F.lit('":null}}'))
+    parsed = F.from_json(wrapped, f"all map<string, {data_type}>, corrupt string", _STRICT)
+
+    def unwrapped(it: Column) -> Column:
+        intact = it["corrupt"].isNull() & (F.map_keys(it["all"]) == F.array_repeat(name, 2))
+        return F.when(intact, F.map_values(it["all"])[0])
+
+    return F.transform(F.array(parsed), unwrapped)[0]
+
+
+def is_object(text: Column) -> Column:
+    """Whether the text is one JSON object."""
+    return _parse_whole(text, "struct<>").isNotNull()
+
+
+def _hollowed(text: Column) -> Column:
+    """Valid JSON with every array and object below the top level emptied."""
+
+    def add(so_far: Column, token: Column) -> Column:
+        opens, closes = token.isin("{", "[").cast("int"), token.isin("}", "]").cast("int")
+        kept = F.when(so_far["depth"] - closes <= 1, F.concat(so_far["text"], token))
+        depth = so_far["depth"] + opens - closes
+        return F.struct(kept.otherwise(so_far["text"]).alias("text"), depth.alias("depth"))
+
+    tokens = F.regexp_extract_all(text, F.lit(_STRING_BRACKET_OR_REST), 0)
+    return F.aggregate(tokens, F.struct(F.lit("").alias("text"), F.lit(0).alias("depth")), add)["text"]
+
+
+def _parse(text: Column, data_type: str, is_valid: Column) -> Column:
+    """The text as ``data_type``, whose members are VARIANT; null exactly if it is not valid.
+
+    A VARIANT cannot hold an object that repeats a name. Valid text that fails for such a reason is
+    read without its nested content, which leaves the type of every member and all plain values.
+    """
+    return F.coalesce(
+        _parse_whole(text, data_type), F.when(is_valid, F.from_json(_hollowed(text), data_type))
     )
 
 
@@ -37,7 +72,24 @@ def with_body(messages: DataFrame, fields: Iterable[str]) -> DataFrame:
     would parse the message again for every field they mention.
     """
     struct = "struct<" + ", ".join(f"`{name}`: variant" for name in dict.fromkeys(fields)) + ">"
-    return messages.withColumn("body", F.explode(_parse(F.col("message_value"), struct)))
+    text = F.col("message_value")
+    return messages.withColumn("body", F.explode(F.array(_parse(text, struct, is_object(text)))))
+
+
+def other_fields(text: Column, known: Iterable[str]) -> Column:
+    """A map of the top-level fields of a JSON object that are not ``known``; null for other text.
+
+    A string is given as its text and any other value as JSON. Of a repeated name the last counts.
+    """
+
+    def last_of_each(entries: Column) -> Column:
+        names = entries["key"]
+        firsts = F.filter(entries, lambda entry, i: F.array_position(names, entry["key"]) == i + 1)
+        return F.map_from_entries(firsts)
+
+    entries, known = F.map_entries(_parse_whole(text, "map<string, string>")), list(known)
+    others = F.reverse(F.filter(entries, lambda entry: ~entry["key"].isin(known)))
+    return F.transform(F.array(others), last_of_each)[0]
 
 
 def field(name: str) -> Column:
@@ -84,14 +136,19 @@ def as_type(value: Column, data_type: DataType) -> Column:
     return _READERS[data_type](value)
 
 
+def is_number(text: Column) -> Column:
+    """Whether the text is a JSON number."""
+    return text.rlike(r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")
+
+
 def unquote_number(value: Column) -> Column:
     """The number held by a string such as ``"12"``; any other value unchanged."""
     text = as_string(value)
-    holds_number = text.rlike(r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z")
-    return F.when(holds_number, F.try_parse_json(text)).otherwise(value)
+    return F.when(is_number(text), F.try_parse_json(text)).otherwise(value)
 
 
 def string_elements(text: Column) -> Column:
     """The string elements of the JSON array in ``text``, in order; none for any other text."""
-    elements = F.transform(_parse(text, "array<variant>")[0], as_string)
+    is_array = _parse_whole(text, "array<string>").isNotNull()
+    elements = F.transform(_parse(text, "array<variant>", is_array), as_string)
     return F.coalesce(F.array_compact(elements), F.array())

@@ -29,6 +29,11 @@ def parse_int(text: Column) -> Column:
     return _decimal(text).try_cast("int")
 
 
+def parse_whole(text: Column) -> Column:
+    """The exact 64-bit integer in text such as ``3`` or ``3.0`` with optional outer spaces."""
+    return F.regexp_extract(text, r"\A *([+-]?[0-9]+)(?:\.0*)? *\z", 1).try_cast("long")
+
+
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """An integer over a positive integer, to two decimals with halves away from zero.
 

@@ -28,3 +28,8 @@ def preview(text: Column, length: int) -> Column:
 def tokens(text: Column) -> Column:
     """The runs of characters between Unicode white space."""
     return F.regexp_extract_all(text, F.lit(r"\P{IsWhite_Space}+"), 0)
+
+
+def column_named(name: str) -> Column:
+    """The column with exactly this name, whatever dots or quotes it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")

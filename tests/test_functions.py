@@ -69,7 +69,8 @@ def test_tokens_are_split_on_any_unicode_white_space(spark):
 def test_only_whole_standard_json_objects_have_a_body(spark):
     # Broken JSON, made up for the test.
     broken = [*NOT_OBJECTS, '{"a": NaN}', '{"a": 01}', '{"a": 1,}', '{"a": 1} x', '{"b": [1,,2]}']
-    objects = ["{}", ' {"b": {"a": 1}}\n', '{"a": 1, "a": 2}']
+    broken += ['{"a": 1},"x":1', '{"a": 1},"x":null', '{}},"all":{"x":{}', '{"a": {"b":1,"b":2}} x']
+    objects = ["{}", ' {"b": {"a": 1}}\n', '{"a": 1, "a": 2}', '{"a": {"b": 1, "b": 2}}']
     messages = frame_of(spark, [(text,) for text in broken + objects], "message_value string")
     for fields in (["a"], []):
         parsed = js.with_body(messages, fields).where(F.col("body").isNotNull())
@@ -96,7 +97,16 @@ def test_fields_keep_their_json_type(spark):
     assert {row[0]: row[1:] for row in rows(typed)} == expected
 
 
+def test_a_field_that_repeats_a_name_leaves_the_others_readable(spark):
+    text = '{"a": [{"x": {"c": 1, "c": "]\\""}, "b": 0}], "b": "}\\\\", "c": 7}'
+    parsed = js.with_body(frame_of(spark, [(text,)], "message_value string"), "abc")
+    a, b, c = map(js.field, "abc")
+    values = parsed.select(js.as_string(a), js.is_unset(a), js.as_string(b), js.as_int(c))
+    assert rows(values) == [(None, False, "}\\", 7)]
+
+
 def test_string_elements_pass_over_everything_else(spark):
     expected = {json.dumps(["a", 5, None, ["b"], {"c": 1}, "", "a"]): ["a", "", "a"]}
     expected |= {text: [] for text in (None, "", '"a"', '{"a": 1}', '["a"', '["a"] b', "['a']")}
+    expected |= {'["a"],"x":1': [], '["a",{"k":1,"k":2},"b"]': ["a", "b"]}
     assert evaluate(spark, js.string_elements, expected) == expected
