@@ -5,7 +5,7 @@ streaming command processes what has arrived and stops, or keeps running with ``
 "10 seconds". Run again with the same ``--output``, it resumes.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +27,11 @@ def clean(spark: SparkSession, download: str, *, results: str, limit: int | None
     export.clean_export(export.read_download(spark, download), results, limit)
 
 
-def replay(spark: SparkSession, json_lines: str, *, broker: str) -> None:
+def replay(
+    spark: SparkSession, json_lines: str, *, broker: str, quarantine: str | None = None
+) -> None:
     """Send saved readings to the readings topic once, in time order."""
-    replay_readings(spark, json_lines, open_broker(spark, broker))
+    replay_readings(spark, json_lines, open_broker(spark, broker), quarantine=quarantine)
 
 
 def process(
@@ -41,12 +43,20 @@ def process(
     readings_topic: str = TOPICS.readings,
     metrics_topic: str = TOPICS.metrics,
     alerts_topic: str = TOPICS.alerts,
+    retention_hours: int | None = None,
+    max_messages: int | None = None,
     every: str | None = None,
 ) -> None:
-    """Turn the readings of a source into metric updates and alerts on a broker."""
+    """Turn the readings of a source into metric updates and alerts on a broker.
+
+    With --retention-hours, older hours are forgotten. With --max-messages, a backlog is worked off
+    and saved in stretches of that size.
+    """
+    keep_for = None if retention_hours is None else timedelta(hours=retention_hours)
     topics = Topics(readings_topic, metrics_topic, alerts_topic)
     destination, outputs = open_broker(spark, broker), Outputs(spark, output)
-    process_readings(open_source(spark, source), destination, outputs, topics).run(every)
+    readings = open_source(spark, source)
+    process_readings(readings, destination, outputs, topics, keep_for, max_messages).run(every)
 
 
 def store(spark: SparkSession, source: str, *, output: str, every: str | None = None) -> None:
@@ -85,6 +95,15 @@ def archive(
     return archiving.analyse_archive(spark, folder) if analyze else None
 
 
+def archive_all_fields(
+    spark: SparkSession, source: str, *, output: str, every: str | None = None
+) -> DataFrame:
+    """Save the readings as CSV in which every unforeseen field gets a column of its own."""
+    outputs = Outputs(spark, output)
+    archiving.keep_archive(open_source(spark, source), outputs, all_fields=True).run(every)
+    return archiving.read_growing_archive(outputs)
+
+
 def merge_hours(spark: SparkSession, readings: str, *, output: str) -> DataFrame:
     """Merge the daily loads in a Parquet table of readings into the stored hourly table."""
     outputs = Outputs(spark, output)

@@ -10,31 +10,24 @@ from flowtally.streaming.jobs import StreamJob
 from flowtally.streaming.sinks import Outputs
 
 _TABLE = "in_degrees"
-_NODE_RANGE_BITS = 20
-_SHARDS_PER_DATASET = 32
-
-
-def degree_table(outputs: Outputs) -> KeyedTable:
-    """The stored in-degrees, sharded by dataset and range of node ids."""
-    node_range = F.shiftright("node_id", _NODE_RANGE_BITS)
-    return KeyedTable(
-        outputs.spark,
-        outputs.path(_TABLE),
-        "dataset string, node_id bigint, in_degree bigint",
-        locality=F.struct("dataset", F.pmod(node_range, F.lit(_SHARDS_PER_DATASET))),
-    )
+_SCHEMA = "dataset string, node_id bigint, in_degree bigint"
 
 
 def _add_up(degrees: DataFrame) -> DataFrame:
     return degrees.groupBy("dataset", "node_id").agg(F.sum("in_degree").alias("in_degree"))
 
 
+def degree_table(outputs: Outputs) -> KeyedTable:
+    """The stored in-degrees."""
+    return KeyedTable(outputs.spark, outputs.path(_TABLE), _SCHEMA, _add_up)
+
+
 def maintain_in_degrees(edge_folder: str, outputs: Outputs) -> StreamJob:
     """Add the edges of each new Parquet file to :func:`degree_table`; old files are not reread."""
     table = degree_table(outputs)
 
     def add(edges: DataFrame, batch_id: int) -> None:
-        table.upsert(in_degrees(edges), _add_up, outputs.batch_label(batch_id))
+        table.upsert(in_degrees(edges), outputs.batch_label(batch_id))
 
     edges = complete_edges(stream_parquet(outputs.spark, edge_folder, EDGES))
     return StreamJob(outputs.spark, [outputs.batches(_TABLE, edges, add)])

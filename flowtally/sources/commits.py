@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+from itertools import takewhile
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
@@ -36,9 +37,10 @@ class Commits:
         """The greatest number committed so far, 0 if there is none."""
         return max(self._numbers.values(), default=0)
 
-    def paths(self) -> list[str]:
-        """The committed folders, oldest first."""
-        return [self._path(number, label) for label, number in self._numbers.items()]
+    def paths(self, before: str | None = None) -> list[str]:
+        """The committed folders, oldest first, up to the one labelled ``before`` if there is one."""
+        labels = takewhile(lambda label: label != before, self._numbers)
+        return [self._path(self._numbers[label], label) for label in labels]
 
     def draft(self) -> OwnFolder:
         """A place to write to that readers ignore."""

@@ -3,10 +3,13 @@
 import posixpath
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
+from flowtally.functions.json_values import is_object
+from flowtally.functions.numbers import parse_whole
+from flowtally.functions.text import non_empty
 from flowtally.operators.ordered import running_totals
 from flowtally.operators.skew import lookup
 from flowtally.plans.scratch import materialize
@@ -25,14 +28,17 @@ WRITE_OPTIONS = {
 }
 
 # With a null marker that no text holds, only an unquoted empty field is null and "" stays empty.
+# Were the reader left to detect the line end, it would also rewrite those inside quotes.
 _CSV_READ_OPTIONS = {
     "header": True,
     "escape": '"',
     "multiLine": True,
     "nullValue": "\x00null\x00",
-    "enforceSchema": False,
+    "lineSep": "\n",
 }
 
+UNREADABLE = "unreadable"
+
 
 def replace_table(
     frame: DataFrame,
@@ -50,16 +56,47 @@ def replace_table(
     return path
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV with header and quoted multi-line fields.
+def _from_text(text: Column, data_type: DataType) -> Column:
+    return (parse_whole(text) if isinstance(data_type, IntegralType) else text).try_cast(data_type)
+
+
+def _without_carriage_returns(cells: DataFrame) -> DataFrame:
+    """Take the rest of a CRLF line end off the last cell, and drop the lines that are nothing else."""
+    first, last = F.col(cells.columns[0]), F.col(cells.columns[-1])
+    is_blank = first.eqNullSafe("\r") & F.coalesce(F.lit(None), *cells.columns[1:]).isNull()
+    trimmed = F.when(last.endswith("\r"), non_empty(F.left(last, F.length(last) - 1)))
+    return cells.where(~is_blank).withColumn(cells.columns[-1], trimmed.otherwise(last))
+
+
+def read_csv_cells(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The first ``width`` cells of each row as text, by position, whatever the header says."""
+    schema = ", ".join(f"_c{index} string" for index in range(width))
+    return spark.read.schema(schema).options(**_CSV_READ_OPTIONS).csv(path)
+
+
+def typed_cells(cells: DataFrame, columns: StructType) -> list[Column]:
+    """The leading text columns of ``cells`` under the names and types of ``columns``."""
+    pairs = zip(cells.columns, columns)
+    return [_from_text(F.col(cell), column.dataType).alias(column.name) for cell, column in pairs]
+
+
+def read_csv(spark: SparkSession, path: str, schema: str = "") -> DataFrame:
+    """Read CSV with header and quoted multi-line fields, whose line ends stay as they are.
 
     The header decides which columns there are and in what order. ``schema`` gives their types by
-    name; columns it does not know are text, and values that do not fit their type are null.
+    name; columns it does not know are text, and values that do not fit their type are null. All
+    files of a folder must have the same header and end their rows alike, with LF or with CRLF.
     """
-    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    names = spark.read.options(**_CSV_READ_OPTIONS).csv(path).columns or list(types)
-    fields = [StructField(name, types.get(name, StringType())) for name in names]
-    return spark.read.schema(StructType(fields)).options(**_CSV_READ_OPTIONS).csv(path)
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
+    header = spark.read.options(**_CSV_READ_OPTIONS).csv(path).columns or list(types)
+    reader = spark.read.schema(StructType([StructField(name, StringType()) for name in header]))
+    cells = reader.options(**_CSV_READ_OPTIONS, enforceSchema=False).csv(path)
+    cells = cells.toDF(*[f"_c{index}" for index in range(len(header))])
+    if any(line.endswith("\r") for (line,) in spark.read.text(path, lineSep="\n").take(1)):
+        cells = _without_carriage_returns(cells)
+    names = [name.removesuffix("\r") for name in header]
+    columns = StructType([StructField(name, types.get(name, StringType())) for name in names])
+    return cells.select(*typed_cells(cells, columns))
 
 
 def conform(frame: DataFrame, schema: str | StructType) -> DataFrame:
@@ -82,9 +119,19 @@ def read_parquet(
     return spark.read.schema(schema).parquet(*paths, **options)
 
 
+def scan_json_lines(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """Read one JSON object per line; ``unreadable`` holds a line that is none. Blanks are skipped."""
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    marked = StructType([*columns, StructField(UNREADABLE, StringType())])
+    record = F.from_json("value", marked, {"columnNameOfCorruptRecord": UNREADABLE})
+    rows = spark.read.text(path).where(F.col("value").rlike(r"\S")).select(F.inline(F.array(record)))
+    # The parser also marks objects in which only a value has the wrong type.
+    return rows.withColumn(UNREADABLE, F.when(~is_object(F.col(UNREADABLE)), F.col(UNREADABLE)))
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read one JSON object per line. Blank lines are skipped."""
-    return spark.read.schema(schema).json(path)
+    """Read the lines that are JSON objects."""
+    return scan_json_lines(spark, path, schema).where(F.isnull(UNREADABLE)).drop(UNREADABLE)
 
 
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import posixpath
 import uuid
 from collections.abc import Iterable
+from contextlib import closing
 from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,26 @@ def subfolders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def read_small_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a file of bookkeeping."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file of bookkeeping that does not exist yet."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
     system, old = _locate(spark, source)
@@ -55,7 +76,7 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     """A short name for an input that changes with its place, size or modification time."""
     system, location = _locate(spark, path)
     status = system.getFileStatus(location)
-    size = system.getContentSummary(location).getLength()
+    size = total_bytes(spark, path)
     identity = f"{status.getPath().toString()} {size} {status.getModificationTime()}"
     return hashlib.sha256(identity.encode()).hexdigest()[:16]
 

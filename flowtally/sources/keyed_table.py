@@ -1,85 +1,119 @@
-"""Upserts into plain Parquet."""
+"""Upserts into plain Parquet that cost what they change."""
 
+import json
 import posixpath
 from collections.abc import Callable, Collection
-from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.plans.actions import cached
 from flowtally.sources.commits import Commits
-from flowtally.sources.files import read_parquet
-from flowtally.sources.filesystem import OwnFolder, subfolders
+from flowtally.sources.files import conform, read_parquet
+from flowtally.sources.filesystem import (
+    OwnFolder,
+    read_small_file,
+    subfolders,
+    total_bytes,
+    write_small_file,
+)
+
+# For each shard the folders that hold its rows, oldest first, with their sizes.
+Layers = dict[str, dict[str, int]]
 
 _SHARDS = 1024
-_SHARD_PREFIX = "shard="
+_LAYERS_BEFORE_MERGE = 8
+_INDEX = "layers.json"
+
+
+def _worth_merging(sizes: dict[str, int]) -> list[str]:
+    """The newest layers, back to the first that is larger than all after it together."""
+    older = list(sizes)
+    chosen = [older.pop(), older.pop()]
+    while older and sizes[older[-1]] <= sum(sizes[name] for name in chosen):
+        chosen.append(older.pop())
+    return chosen
+
+
+def _folders(layers: Layers) -> set[str]:
+    return {posixpath.join(name, shard) for shard, sizes in layers.items() for name in sizes}
 
 
 class KeyedTable:
-    """A stored table with one row per key, updated by rewriting only the shards that change.
+    """A stored table with one row per key.
+
+    An upsert appends its changes, and reading applies ``combine``, which reduces any stack of rows
+    to one per key and must not depend on how they were grouped before. Now and then the small
+    layers of a shard are merged; a large one is rewritten only when as much again has been added.
 
-    Rows with the same ``locality`` value share a shard. Choose something that a batch of changes
-    has few values of, such as the date, and that is determined by the key.
+    Rows with the same ``locality`` share a shard, which can be read alone. It must follow from the
+    key. A table frees the merged layers that it wrote itself and leaves those of earlier runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, locality: Column):
-        self._spark = spark
-        self._schema = schema
-        self._shard = F.pmod(F.xxhash64(locality), F.lit(_SHARDS)).cast("int")
-        self._commits = Commits(spark, folder)
-        self._current: dict[int, str] = {}
-        self._written_here: dict[int, list[OwnFolder]] = {}
-        for path in self._commits.paths():
-            self._adopt(path)
-
-    def _adopt(self, path: str) -> list[int]:
-        names = subfolders(self._spark, path)
-        shards = {int(n.removeprefix(_SHARD_PREFIX)): posixpath.join(path, n) for n in names}
-        self._current |= shards
-        return list(shards)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame],
+        locality: Column | None = None,
+    ):
+        self._spark, self._schema, self._combine = spark, schema, combine
+        self._data, self._commits = posixpath.join(folder, "data"), Commits(spark, folder)
+        shard = F.lit(0) if locality is None else F.pmod(F.xxhash64(locality), F.lit(_SHARDS))
+        self._shard = shard.cast("int")
+        self._written_here: dict[str, OwnFolder] = {}
 
     def has_applied(self, label: str) -> bool:
         """Whether the update named ``label`` is part of the table."""
         return label in self._commits
 
+    def updates(self) -> int:
+        """How many updates have been applied."""
+        return self._commits.last_number()
+
     def shards_touched(self) -> Column:
         """An aggregate: the shards, at most 1,024, that a group of rows belongs in."""
         return F.collect_set(self._shard)
 
-    def read(self, shards: Collection[int] | None = None) -> DataFrame:
-        """The current rows of the given shards, or of the whole table."""
-        wanted = self._current if shards is None else self._current.keys() & shards
-        return read_parquet(self._spark, [self._current[shard] for shard in wanted], self._schema)
+    def _layers(self, before: str | None = None) -> Layers:
+        commits = self._commits.paths(before)
+        if not commits:
+            return {}
+        return json.loads(read_small_file(self._spark, posixpath.join(commits[-1], _INDEX)))
 
-    def rewrite(self, shards: Collection[int], rows: DataFrame, label: str) -> None:
-        """Commit ``rows`` as the new content of ``shards``; rows of other shards are ignored."""
-        draft = self._commits.draft()
-        sharded = rows.withColumn("shard", self._shard).where(F.col("shard").isin(list(shards)))
-        sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(draft.path)
-        self._commits.commit(draft, self._commits.last_number() + 1, label)
-        for shard in self._adopt(draft.path):
-            # The previous copy of a shard stays for readers that are still at work on it.
-            copies = self._written_here.setdefault(shard, [])
-            copies.append(draft)
-            if len(copies) > 2:
-                copies.pop(0).remove(f"{_SHARD_PREFIX}{shard}")
-
-    def upsert(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        label: str,
-        shards: Collection[int] | None = None,
-    ) -> None:
-        """Insert new keys and update known ones, unless ``label`` has been applied already.
-
-        ``combine`` reduces the stored rows and ``changes``, stacked, to one row per key. Giving
-        the ``shards`` that the changes touch saves a pass over them.
-        """
+    def _rows(self, layers: Layers) -> DataFrame:
+        paths = [posixpath.join(self._data, folder) for folder in _folders(layers)]
+        rows = read_parquet(self._spark, paths, self._schema)
+        return conform(self._combine(rows), self._schema) if len(paths) > len(layers) else rows
+
+    def read(self, shards: Collection[int] | None = None, before: str | None = None) -> DataFrame:
+        """The rows of the given shards or of all, without the last update if it is named ``before``."""
+        layers = self._layers(before)
+        wanted = layers.keys() if shards is None else layers.keys() & map("shard={}".format, shards)
+        return self._rows({shard: layers[shard] for shard in wanted})
+
+    def _add_layer(self, rows: DataFrame, layers: Layers) -> None:
+        folder = OwnFolder(self._spark, self._data, "layer")
+        sharded = conform(rows, self._schema).withColumn("shard", self._shard)
+        sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder.path)
+        name = posixpath.basename(folder.path)
+        for shard in subfolders(self._spark, folder.path):
+            size = total_bytes(self._spark, posixpath.join(folder.path, shard))
+            layers.setdefault(shard, {})[name] = size
+            self._written_here[posixpath.join(name, shard)] = folder
+
+    def upsert(self, changes: DataFrame, label: str) -> None:
+        """Add ``changes``, which have one row per key, unless ``label`` has been applied already."""
         if self.has_applied(label):
             return
-        with cached(changes) if shards is None else nullcontext():
-            if shards is None:
-                shards = changes.agg(self.shards_touched()).first()[0]
-            self.rewrite(shards, combine(self.read(shards).unionByName(changes)), label)
+        layers = self._layers()
+        # What the update before this one merged away was kept for readers still at work on it.
+        for unused in self._written_here.keys() - _folders(layers):
+            self._written_here.pop(unused).remove(posixpath.basename(unused))
+        full = (shard for shard, sizes in layers.items() if len(sizes) >= _LAYERS_BEFORE_MERGE)
+        if merged := {s: {n: layers[s].pop(n) for n in _worth_merging(layers[s])} for s in full}:
+            self._add_layer(self._rows(merged), layers)
+        self._add_layer(changes, layers)
+        draft = self._commits.draft()
+        write_small_file(self._spark, posixpath.join(draft.path, _INDEX), json.dumps(layers).encode())
+        self._commits.commit(draft, self.updates() + 1, label)

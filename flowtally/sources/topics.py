@@ -6,7 +6,8 @@ Every source yields the columns of :data:`flowtally.sources.tables.MESSAGES`, in
 
 import logging
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl
@@ -14,7 +15,9 @@ from urllib.parse import parse_qsl
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flowtally.operators.ordered import numbered, running
 from flowtally.plans.actions import cached
+from flowtally.plans.scratch import temporary
 from flowtally.sources.commits import COMMITTED_GLOB, Commits
 from flowtally.sources.files import read_parquet
 from flowtally.sources.tables import MESSAGES, stream_parquet
@@ -24,6 +27,7 @@ log = logging.getLogger(__name__)
 _FOLDER_PARTITIONS = 3
 _KAFKA_SCHEME = "kafka://"
 _MAX_KAFKA_PARTITIONS = 2**16
+_MAX_BATCH_MESSAGES = 2**36
 
 
 class MessageSource(Protocol):
@@ -32,6 +36,10 @@ class MessageSource(Protocol):
     def subscribe(self, *topics: str) -> DataFrame:
         """One stream of the messages on ``topics``."""
 
+    def ordered(self, batch: DataFrame, batch_id: int) -> AbstractContextManager[DataFrame]:
+        """A micro-batch of that stream, with ``message_no`` in the order of arrival."""
+        return nullcontext(batch)
+
 
 class Broker(MessageSource, Protocol):
     """A source that also accepts messages."""
@@ -45,7 +53,7 @@ class Broker(MessageSource, Protocol):
 
 
 @dataclass(frozen=True)
-class SavedLog:
+class SavedLog(MessageSource):
     """A broker's log kept as a Parquet table, to which files may still be added."""
 
     spark: SparkSession
@@ -57,7 +65,7 @@ class SavedLog:
 
 
 @dataclass(frozen=True)
-class FolderBroker:
+class FolderBroker(Broker):
     """A shared folder that stands in for a broker and takes each delivery exactly once.
 
     A topic may have any number of readers, and one writer at a time.
@@ -106,7 +114,7 @@ class FolderBroker:
 
 
 @dataclass(frozen=True)
-class KafkaBroker:
+class KafkaBroker(Broker):
     """Kafka, through the ``spark-sql-kafka`` connector, which must be on the class path."""
 
     spark: SparkSession
@@ -122,6 +130,13 @@ class KafkaBroker:
         options |= self._connection()
         return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
 
+    @contextmanager
+    def ordered(self, batch: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """The batch fetched once and numbered by arrival, after all earlier batches."""
+        with temporary(batch) as fetched:
+            with temporary(in_arrival_order(fetched, batch_id * _MAX_BATCH_MESSAGES)) as ranked:
+                yield ranked
+
     def publish(self, messages: DataFrame, delivery: str) -> int:
         """Send the messages at least once: the connector cannot recognise a repeated delivery."""
         with cached(to_kafka_records(messages)) as records:
@@ -130,12 +145,23 @@ class KafkaBroker:
             return records.count()
 
 
+def in_arrival_order(messages: DataFrame, first: int = 1) -> DataFrame:
+    """Renumber messages from ``first``: by broker time, but by offset within each partition.
+
+    A message whose time lies before that of an earlier offset counts as arriving with that one.
+    """
+    partition, time = ["topic", "kafka_partition"], F.unix_micros("broker_time")
+    arrived = running(messages, ["kafka_offset"], partition, maxima={"_time": time})
+    ranked = numbered(arrived, "_rank", ["_time", *partition, "kafka_offset"])
+    return ranked.withColumn("message_no", F.col("_rank") + (first - 1)).drop("_time", "_rank")
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Rows of the Kafka source as messages.
+    """Rows of the Kafka source as messages, numbered by :func:`in_arrival_order`.
 
-    Kafka orders messages only within a partition; ``message_no`` interleaves the partitions.
+    A stream can only be ranked batch by batch. Until then ``message_no`` just identifies a message.
     """
-    return records.select(
+    messages = records.select(
         (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("message_no"),
         "topic",
         F.col("partition").alias("kafka_partition"),
@@ -144,6 +170,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("message_value"),
         F.col("timestamp").alias("broker_time"),
     )
+    return messages if records.isStreaming else in_arrival_order(messages)
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The named outputs of a streaming job. Each takes a row exactly once across restarts."""
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 from flowtally.functions.numbers import or_zero
 from flowtally.plans.scratch import scratch_folder
 from flowtally.sources.files import WRITE_OPTIONS, read_parquet
-from flowtally.sources.filesystem import exists, make_folder
+from flowtally.sources.filesystem import exists, make_folder, subfolders
+from flowtally.sources.topics import MessageSource
 
 # Set on the thread that runs a micro-batch. The id is kept in the checkpoint across restarts.
 _QUERY_ID = "sql.streaming.queryId"
@@ -52,6 +53,21 @@ class Outputs:
         """Hand every micro-batch to ``handle``, which may see a batch again after a failure."""
         return self._writer(name, stream).foreachBatch(handle)
 
+    def message_batches(
+        self,
+        name: str,
+        source: MessageSource,
+        topics: Sequence[str],
+        handle: Callable[[DataFrame, int], None],
+    ) -> DataStreamWriter:
+        """Like :meth:`batches`, for a job that depends on the order in which messages arrived."""
+
+        def in_order(batch: DataFrame, batch_id: int) -> None:
+            with source.ordered(batch, batch_id) as messages:
+                handle(messages, batch_id)
+
+        return self.batches(name, source.subscribe(*topics), in_order)
+
     def totals(self, name: str, aggregate: DataFrame) -> DataStreamWriter:
         """Record a one-row streaming aggregate as it stands after every micro-batch."""
 
@@ -76,9 +92,10 @@ class Outputs:
 
     def latest_totals(self, name: str, schema: str) -> DataFrame:
         """The last row recorded by :meth:`totals`, or zeros if nothing has arrived yet."""
-        history = self.read(name, f"{schema}, batch bigint")
-        totals = [column for column in history.columns if column != "batch"]
-        return history.agg(*[or_zero(F.max_by(total, "batch")).alias(total) for total in totals])
+        folders = (folder.partition("=") for folder in subfolders(self.spark, self.path(name)))
+        last = max((int(number) for key, _, number in folders if key == "batch"), default=0)
+        totals = self.read(posixpath.join(name, f"batch={last}"), schema)
+        return totals.agg(*[or_zero(F.max(total)).alias(total) for total in totals.columns])
 
 
 def scratch_outputs(spark: SparkSession, purpose: str) -> Outputs:

@@ -1,36 +1,63 @@
 """The CSV archive of the readings topic."""
 
 import logging
+import posixpath
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
-from flowtally.functions.json_values import as_string, as_type, field, unquote_number, with_body
+from flowtally.functions.json_values import (
+    as_string,
+    as_type,
+    field,
+    is_number,
+    other_fields,
+    unquote_number,
+    with_body,
+)
+from flowtally.functions.literals import constant
+from flowtally.functions.numbers import finite
 from flowtally.functions.text import non_empty
 from flowtally.functions.times import iso_text
-from flowtally.sources.files import conform, read_csv
+from flowtally.plans.actions import cached
+from flowtally.plans.settings import settings
+from flowtally.sources.commits import COMMITTED_GLOB, Commits
+from flowtally.sources.files import (
+    WRITE_OPTIONS,
+    conform,
+    no_rows,
+    read_csv,
+    read_csv_cells,
+    typed_cells,
+)
 from flowtally.sources.filesystem import exists
+from flowtally.sources.tables import column_names
 from flowtally.sources.topics import MessageSource
 from flowtally.streaming.jobs import StreamJob
-from flowtally.streaming.sinks import Outputs
+from flowtally.streaming.sinks import Outputs, write_batch
 from flowtally.traffic import summaries
 from flowtally.traffic.messages import QUARANTINE, TOPICS
 
 log = logging.getLogger(__name__)
 
 READINGS = "readings"
+MAX_FURTHER_COLUMNS = 10_000
+
+_FIELDS = "fields"
 
 # The archive's columns: the main ones first, then the broker position, then the rest.
-COLUMNS = (
+_LEADING_COLUMNS = (
     "record_id string, atd_device_id string, intersection_name string, direction string, "
     "movement string, volume int, speed_average double, speed_stddev double, "
     "seconds_in_zone_average double, heavy_vehicle boolean, read_date string, year int, "
     "month int, day int, hour int, minute int, day_of_week int, bin_duration int, "
     "data_type string, kafka_timestamp string, kafka_consumed_timestamp string, "
-    "kafka_topic string, kafka_partition int, kafka_offset bigint, "
-    "seconds_in_zone_stddev double, sequence_id bigint"
+    "kafka_topic string, kafka_partition int, kafka_offset bigint"
 )
+COLUMNS = f"{_LEADING_COLUMNS}, seconds_in_zone_stddev double, sequence_id bigint"
+MAIN_COLUMNS = f"{_LEADING_COLUMNS}, message_no bigint"
 
 
 def _archived(column: StructField) -> Column:
@@ -44,8 +71,8 @@ def _archived(column: StructField) -> Column:
             return as_type(unquote_number(value), number_type)
 
 
-def archive_rows(messages: DataFrame) -> DataFrame:
-    """The archive's row for every message that is a JSON object. Numbers may come as strings."""
+def _archive_columns() -> list[Column]:
+    """The :data:`COLUMNS` of a message with a ``body``. Numbers may come as strings."""
     envelope = {
         "kafka_consumed_timestamp": iso_text(F.current_timestamp()),
         "kafka_topic": F.col("topic"),
@@ -53,31 +80,53 @@ def archive_rows(messages: DataFrame) -> DataFrame:
         "kafka_offset": F.col("kafka_offset"),
     }
     schema = StructType.fromDDL(COLUMNS)
-    fields = {column.name: _archived(column) for column in schema if column.name not in envelope}
-    return (
-        with_body(messages, fields)
-        .where(F.col("body").isNotNull())
-        .select(*[(fields | envelope)[name].alias(name) for name in schema.names])
-    )
+    return [envelope.get(column.name, _archived(column)).alias(column.name) for column in schema]
+
+
+def _further_names(outputs: Outputs) -> list[str]:
+    """The further columns so far, in the order in which they appeared."""
+    names = outputs.read(_FIELDS, "name string, batch bigint").collect()
+    return [row.name for row in sorted(names, key=lambda row: (row.batch, row.name))]
+
+
+def _append_with_further_fields(outputs: Outputs, messages: DataFrame, batch_id: int) -> None:
+    main = column_names(MAIN_COLUMNS)
+    further = other_fields(F.col("message_value"), main).alias("further")
+    with cached(messages.select(*_archive_columns(), "message_no", further)) as rows:
+        names = _further_names(outputs)
+        found = rows.select(F.explode(F.map_keys("further")).alias("name"))
+        new = found.where(~F.col("name").isin(names)).distinct()
+        if (count := new.count()) + len(names) > MAX_FURTHER_COLUMNS:
+            raise ValueError(f"a CSV archive takes at most {MAX_FURTHER_COLUMNS} further columns")
+        if count:
+            write_batch(new, outputs.path(_FIELDS), batch_id)
+            names = _further_names(outputs)
+        wide = rows.select(*main, *[non_empty(F.col("further")[name]).alias(name) for name in names])
+        commits, label = Commits(outputs.spark, outputs.path(READINGS)), outputs.batch_label(batch_id)
+        if label not in commits:
+            draft = commits.draft()
+            with settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"}):
+                wide.write.options(**WRITE_OPTIONS["csv"]).csv(draft.path)
+            commits.commit(draft, batch_id, label)
 
 
 def keep_archive(
-    source: MessageSource, outputs: Outputs, topic: str = TOPICS.readings
+    source: MessageSource, outputs: Outputs, topic: str = TOPICS.readings, all_fields: bool = False
 ) -> StreamJob:
-    """Append the readings to CSV files as they arrive, and quarantine malformed messages."""
+    """Append the readings to CSV files as they arrive; what is no JSON object is quarantined.
+
+    With ``all_fields`` the files have the :data:`MAIN_COLUMNS` and then one for every other field
+    that any message has had so far; see :func:`read_growing_archive`.
+    """
     messages = source.subscribe(topic)
-    malformed = (
-        with_body(messages, [])
-        .where(F.col("body").isNull())
-        .select(*messages.columns, F.lit("malformed").alias("reason"))
-    )
-    return StreamJob(
-        outputs.spark,
-        [
-            outputs.files(READINGS, archive_rows(messages), "csv"),
-            outputs.files(QUARANTINE, malformed),
-        ],
-    )
+    parsed, is_object = with_body(messages, column_names(COLUMNS)), F.col("body").isNotNull()
+    malformed = parsed.where(~is_object).select(*messages.columns, F.lit("malformed").alias("reason"))
+    if all_fields:
+        append = partial(_append_with_further_fields, outputs)
+        readings = outputs.batches(READINGS, parsed.where(is_object), append)
+    else:
+        readings = outputs.files(READINGS, parsed.where(is_object).select(*_archive_columns()), "csv")
+    return StreamJob(outputs.spark, [readings, outputs.files(QUARANTINE, malformed)])
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -85,6 +134,29 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return conform(read_csv(spark, path, COLUMNS), COLUMNS)
 
 
+def read_growing_archive(outputs: Outputs) -> DataFrame:
+    """The main columns of an archive with all fields, and its ``further`` columns as a map.
+
+    Columns are only ever added at the end, so older files are the same table with fewer cells.
+    """
+    spark, folder, main = outputs.spark, outputs.path(READINGS), StructType.fromDDL(MAIN_COLUMNS)
+    if not Commits(spark, folder).paths():
+        return no_rows(spark, f"{MAIN_COLUMNS}, further map<string, string>")
+    names = _further_names(outputs)
+    cells = read_csv_cells(spark, posixpath.join(folder, COMMITTED_GLOB), len(main) + len(names))
+    values = F.array(*cells.columns[len(main) :]).cast("array<string>")
+    further = F.map_from_arrays(constant(names, "array<string>"), values)
+    return cells.select(*typed_cells(cells, main), further.alias("further"))
+
+
+def further_values(archived: DataFrame) -> DataFrame:
+    """Every value in the further columns of a growing archive, with its ``amount`` if a number."""
+    value = F.col("field_value")
+    values = archived.select("message_no", F.explode("further").alias("field_name", "field_value"))
+    amount = F.when(is_number(value), finite(value.try_cast("double")))
+    return values.where(value.isNotNull()).withColumn("amount", amount)
+
+
 def report_archive(readings: DataFrame) -> Row:
     """Log and return the size, vehicles, mean speed, intersections and time range of an archive."""
     summary = summaries.reading_summary(readings).first()

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.numbers import or_zero
 from flowtally.operators.ordered import before_row, join_carries, order_blocks, up_to_row
+from flowtally.operators.skew import lookup
+from flowtally.plans.scratch import measured
 from flowtally.traffic.metrics import (
     HIGH_VOLUME,
     availability_columns,
@@ -30,7 +32,7 @@ _BEFORE_ALL = -(2**63)
 _SLOTS = [f"slot_{index}" for index in range(RECENT_HOURS)]
 
 
-def _slot_entries() -> dict[str, Column]:
+def slot_entries() -> dict[str, Column]:
     """What a row offers to each of the slots that hold its sensor's most recent hours.
 
     A sensor's n-th hour uses slot n modulo 3. Entries compare by hour and then by number of
@@ -53,7 +55,7 @@ def _in_block(*by: str) -> WindowSpec:
     return up_to_row(Window.partitionBy(*by, "block").orderBy("sequence_id"))
 
 
-def _state_before_blocks(cells: DataFrame) -> DataFrame:
+def state_before_blocks(cells: DataFrame) -> DataFrame:
     """From totals per sensor-hour and block, the state in which each block finds its sensor."""
     hour_so_far = up_to_row(Window.partitionBy(*SENSOR_HOUR).orderBy("block"))
     total, count = F.sum("total_volume").over(hour_so_far), F.sum("record_count").over(hour_so_far)
@@ -75,7 +77,7 @@ def _state_before_blocks(cells: DataFrame) -> DataFrame:
         .withColumns(
             {
                 f"{slot}_before": F.max(entry).over(_earlier_blocks("sensor_id"))
-                for slot, entry in _slot_entries().items()
+                for slot, entry in slot_entries().items()
             }
         )
         .withColumn("hour_no_in_date", hour_number(*SENSOR_DATE))
@@ -84,24 +86,14 @@ def _state_before_blocks(cells: DataFrame) -> DataFrame:
     )
 
 
-def with_progress(readings: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Add its sensor's state to every usable reading, as of just after that reading.
+def block_totals(blocked: DataFrame, *more: Column) -> DataFrame:
+    """The totals and ``first_sequence_id`` of each sensor-hour and block."""
+    first = F.min("sequence_id").alias("first_sequence_id")
+    return blocked.groupBy(*SENSOR_HOUR, "block").agg(*volume_totals(), first, *more)
 
-    ``total_volume`` and ``record_count`` are those of its hour, ``received_windows`` counts the
-    hours seen on its date, and ``recent_average`` is the mean of the means of the sensor's three
-    newest hours, in order of first appearance.
-
-    ``history`` has earlier totals per sensor-hour, with a negative ``block`` and a
-    ``first_sequence_id`` that together tell when the hour first appeared. It must cover the dates
-    of the readings and each sensor's three newest hours.
-    """
-    blocked = readings.withColumn("block", order_blocks(readings, ["sequence_id"]))
-    cells = blocked.groupBy(*SENSOR_HOUR, "block").agg(
-        *volume_totals(), F.min("sequence_id").alias("first_sequence_id")
-    )
-    if history is not None:
-        cells = cells.unionByName(history.select(*cells.columns))
 
+def advance_blocks(blocked: DataFrame, states: DataFrame) -> DataFrame:
+    """Take every block of readings forward from its :func:`state_before_blocks`."""
     local = blocked.select(
         "*",
         F.sum("volume").over(_in_block(*SENSOR_HOUR)).alias("total_in_block"),
@@ -111,25 +103,44 @@ def with_progress(readings: DataFrame, history: DataFrame | None = None) -> Data
         "total_volume": F.col("total_before") + F.col("total_in_block"),
         "record_count": F.col("count_before") + F.col("count_in_block"),
     }
-    means = {
-        slot: F.greatest(f"{slot}_before", F.max(entry).over(_in_block("sensor_id")))["mean"]
-        for slot, entry in _slot_entries().items()
+    slots = {
+        slot: F.greatest(f"{slot}_before", F.max(entry).over(_in_block("sensor_id")))
+        for slot, entry in slot_entries().items()
     }
     slots_in_use = sum(F.col(slot).isNotNull().cast("int") for slot in _SLOTS)
     hours_in_block = F.max("hour_no_in_date").over(_in_block(*SENSOR_DATE))
     return (
-        join_carries(local, _state_before_blocks(cells), [*SENSOR_HOUR, "block"])
+        join_carries(local, states, [*SENSOR_HOUR, "block"])
         .withColumns(totals)
-        .withColumns(means)
+        .withColumns(slots)
         .select(
-            *readings.columns,
+            *blocked.drop("block").columns,
             *totals,
             F.greatest("hours_before", hours_in_block).alias("received_windows"),
-            (sum(map(or_zero, _SLOTS)) / slots_in_use).alias("recent_average"),
+            (sum(or_zero(f"{slot}.mean") for slot in _SLOTS) / slots_in_use).alias("recent_average"),
+            F.greatest(*[f"{slot}.hour_no" for slot in _SLOTS]).alias("hours_held"),
         )
     )
 
 
+def with_progress(readings: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Add its sensor's state to every usable reading, as of just after that reading.
+
+    ``total_volume`` and ``record_count`` are those of its hour, ``received_windows`` counts the
+    hours seen on its date, and ``recent_average`` is the mean of the means of the sensor's three
+    newest hours, in order of first appearance.
+
+    ``history`` has earlier totals per sensor-hour, with a negative ``block`` and a
+    ``first_sequence_id`` that together tell when the hour first appeared. It must cover the dates
+    of the readings and each sensor's three newest hours.
+    """
+    blocked = readings.withColumn("block", order_blocks(readings, ["sequence_id"]))
+    cells = block_totals(blocked)
+    if history is not None:
+        cells = cells.unionByName(history.select(*cells.columns))
+    return advance_blocks(blocked, state_before_blocks(cells)).drop("hours_held")
+
+
 def reports_availability() -> Column:
     """Whether a row of :func:`with_progress` causes an availability update."""
     return F.col("received_windows") % AVAILABILITY_STEP == 0
@@ -159,10 +170,23 @@ def hourly_updates(progress: DataFrame) -> DataFrame:
     )
 
 
-def availability_updates(progress: DataFrame) -> DataFrame:
-    """The availability as it stood after each reading that reports it."""
-    return progress.where(reports_availability()).select(
-        "sequence_id", "sensor_id", date_key(), *availability_columns()
+def availability_updates(readings: DataFrame) -> DataFrame:
+    """The availability as it stood after each usable reading that reports it.
+
+    A sensor reports from the arrival that opens its tenth hour of a date until that of the eleventh.
+    """
+    hours = readings.groupBy(*SENSOR_HOUR).agg(F.min("sequence_id").alias("opened"))
+    in_turn = Window.partitionBy(*SENSOR_DATE).orderBy("opened")
+    stretches = hours.select(
+        *SENSOR_DATE,
+        "opened",
+        F.lead("opened").over(in_turn).alias("closed"),
+        F.row_number().over(in_turn).cast("long").alias("received_windows"),
+    )
+    return (
+        lookup(readings, measured(stretches.where(reports_availability())), SENSOR_DATE)
+        .where("opened <= sequence_id and (closed is null or sequence_id < closed)")
+        .select("sequence_id", "sensor_id", date_key(), *availability_columns())
     )
 
 

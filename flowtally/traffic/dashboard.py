@@ -7,7 +7,7 @@ from flowtally.operators.ordered import numbered
 from flowtally.operators.ranking import top
 from flowtally.operators.skew import SkewJoin
 from flowtally.plans.scratch import materialize, measured
-from flowtally.traffic.metrics import percent_of_day, sensor_hours
+from flowtally.traffic.metrics import named_sensor_hours, percent_of_day, sensor_hours
 from flowtally.traffic.readings import DATE, SENSOR_DATE, date_key, hour_key
 
 # The ranges of the volume histogram: above the first bound, up to and including the second.
@@ -40,7 +40,7 @@ def hour_of_day_profile(readings: DataFrame) -> DataFrame:
 def busiest_intersections(readings: DataFrame, k: int = 5) -> DataFrame:
     """Each date's ``k`` named intersections with the highest hourly average."""
     peaks = (
-        sensor_hours(readings)
+        named_sensor_hours(readings)
         .where(F.col("intersection_name") != "")
         .groupBy(date_key(), "intersection_name")
         .agg(F.max("hourly_avg_volume").alias("max_hourly_volume"))

@@ -36,14 +36,9 @@ _EXPIRED = (
 )
 
 
-def _table_by_date(outputs: Outputs, name: str, schema: str) -> KeyedTable:
-    date = F.substring_index("hour_key", "-", 3)
-    return KeyedTable(outputs.spark, outputs.path(name), schema, locality=date)
-
-
 def merged_hours(outputs: Outputs) -> KeyedTable:
     """The table that :func:`merge_loads` maintains."""
-    return _table_by_date(outputs, "merged_hours", _MERGED)
+    return KeyedTable(outputs.spark, outputs.path("merged_hours"), _MERGED, _add_load)
 
 
 def _add_load(hours: DataFrame) -> DataFrame:
@@ -71,18 +66,18 @@ def merge_loads(saved: DataFrame, outputs: Outputs) -> list[str]:
     # One pass over the readings, sorted so that each merge reads little besides its own load.
     with temporary(changes.drop(*CLOCK).sortWithinPartitions("last_load")) as loads:
         table = merged_hours(outputs)
-        shards = dict(loads.groupBy("last_load").agg(table.shards_touched()).collect())
-        pending = [name for name in sorted(shards) if not table.has_applied(name)]
+        days = sorted(name for (name,) in loads.select("last_load").distinct().collect())
+        pending = [name for name in days if not table.has_applied(name)]
         for name in pending:
             rows = loads.where(F.col("last_load") == name).select("*", hourly_average())
-            table.upsert(rows, _add_load, name, shards[name])
+            table.upsert(rows, name)
             log.info("merged load %s", name)
     return pending
 
 
 def latest_hours(outputs: Outputs) -> KeyedTable:
     """The table that :func:`upsert_updates` maintains."""
-    return _table_by_date(outputs, "latest_hours", _LATEST)
+    return KeyedTable(outputs.spark, outputs.path("latest_hours"), _LATEST, _fullest)
 
 
 def _hourly_updates(messages: DataFrame) -> DataFrame:
@@ -118,11 +113,11 @@ def upsert_updates(
     """
     table = latest_hours(outputs)
 
-    def upsert(updates: DataFrame, batch_id: int) -> None:
-        table.upsert(_fullest(updates), _fullest, outputs.batch_label(batch_id))
+    def upsert(messages: DataFrame, batch_id: int) -> None:
+        table.upsert(_fullest(_hourly_updates(messages)), outputs.batch_label(batch_id))
 
-    updates = _hourly_updates(source.subscribe(topic))
-    return StreamJob(outputs.spark, [outputs.batches("latest_hours", updates, upsert)])
+    writer = outputs.message_batches("latest_hours", source, [topic], upsert)
+    return StreamJob(outputs.spark, [writer])
 
 
 def expire_hours(

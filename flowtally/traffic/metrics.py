@@ -37,14 +37,26 @@ def availability_columns() -> list[Column]:
 
 
 def sensor_hours(readings: DataFrame) -> DataFrame:
-    """Totals and average per sensor and hour, under the intersection name sent last."""
-    name = F.max_by("intersection_name", "sequence_id").alias("intersection_name")
-    return readings.groupBy(*SENSOR_HOUR).agg(name, *volume_totals()).select("*", hourly_average())
+    """Totals and average per sensor and hour."""
+    return readings.groupBy(*SENSOR_HOUR).agg(*volume_totals()).select("*", hourly_average())
+
+
+def named_sensor_hours(readings: DataFrame) -> DataFrame:
+    """:func:`sensor_hours` under the intersection name sent last.
+
+    Picking a text needs a sort, so the name is part of the key until the rows have been reduced.
+    """
+    by_name = readings.groupBy(*SENSOR_HOUR, "intersection_name").agg(
+        F.max("sequence_id").alias("last"), *volume_totals()
+    )
+    name = F.max_by("intersection_name", "last").alias("intersection_name")
+    totals = [F.sum(total).alias(total) for total in ("total_volume", "record_count")]
+    return by_name.groupBy(*SENSOR_HOUR).agg(name, *totals).select("*", hourly_average())
 
 
 def hourly_averages(readings: DataFrame) -> DataFrame:
-    """:func:`sensor_hours` keyed by ``sensor_id`` and ``hour_key``."""
-    return sensor_hours(readings).select(
+    """:func:`named_sensor_hours` keyed by ``sensor_id`` and ``hour_key``."""
+    return named_sensor_hours(readings).select(
         "sensor_id",
         hour_key(),
         "intersection_name",
@@ -64,6 +76,8 @@ def daily_peaks(readings: DataFrame) -> DataFrame:
     )
     return (
         readings.where(F.col("volume") > 0)
+        .groupBy(*DATE, "volume", "intersection_name")
+        .agg(F.min("sequence_id").alias("sequence_id"))
         .groupBy(*DATE)
         .agg(F.min(rank).alias("peak"))
         .select(date_key(), "peak.peak_volume", "peak.peak_intersection", "peak.sequence_id")

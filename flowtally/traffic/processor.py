@@ -1,24 +1,29 @@
 """The live processor: readings in, metric updates and alerts out.
 
 Spark's per-key state would hand all of a sensor's readings, and for the peaks all of a date's, to
-one task. The state is instead a table of sensor-hours, and each micro-batch is evaluated in
-parallel by :mod:`flowtally.traffic.changelog`. A batch reads and rewrites only the dates it
-touches, and a copy of every sensor's newest hours.
+one task. The state is instead kept in tables (see :mod:`flowtally.traffic.state`), and each
+micro-batch is evaluated in parallel by :mod:`flowtally.traffic.changelog`.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from contextlib import ExitStack
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowtally.functions.times import fixed_now, iso_text, parse_instant
-from flowtally.operators.ranking import top
 from flowtally.plans.actions import cached
-from flowtally.sources.keyed_table import KeyedTable
+from flowtally.plans.scratch import temporary
+from flowtally.sources.tables import column_names
 from flowtally.sources.topics import Broker, MessageSource
 from flowtally.streaming.jobs import StreamJob
 from flowtally.streaming.sinks import Outputs
-from flowtally.traffic import changelog, metrics
+from flowtally.traffic import changelog, metrics, retention
 from flowtally.traffic.messages import TOPICS, Topics, quarantine, triage
-from flowtally.traffic.readings import DATE, SENSOR_HOUR, date_key, hour_key, usable
+from flowtally.traffic.readings import SENSOR_HOUR, date_key, hour_key, usable
+from flowtally.traffic.state import ProcessorState, Step
 
 # The messages that one reading can cause, in the order in which they are sent, each with the
 # field that holds its main figure.
@@ -30,12 +35,6 @@ KINDS = {
     "VOLUME_DROP": "recent_average",
 }
 
-_STATE = (
-    "sensor_id string, year int, month int, day int, hour int, total_volume bigint, "
-    "record_count bigint, peak_volume bigint, first_batch bigint, first_sequence_id bigint, "
-    "recent_copy boolean"
-)
-
 
 def _message(topic: str, key: str, kind: str, *fields: Column | str) -> Column:
     body = F.struct(*fields, F.col("sequence_id").alias("source_message_no"))
@@ -61,6 +60,8 @@ def update_messages(progress: DataFrame, peaks: DataFrame, topics: Topics = TOPI
         return _message(topics.alerts, "sensor_id", kind, *fields)
 
     hour = "intersection_name", hour_key(), metrics.hourly_average(), "total_volume", "record_count"
+    if "hours_held" in progress.columns:
+        hour += ("hours_held", "recent_average")
     day = date_key(), *metrics.availability_columns()
     threshold = F.lit(metrics.HIGH_VOLUME).alias("threshold")
     per_reading = F.array(
@@ -78,92 +79,86 @@ def update_messages(progress: DataFrame, peaks: DataFrame, topics: Topics = TOPI
     )
 
 
-def _merge_hours(hours: DataFrame) -> DataFrame:
-    return hours.groupBy(*SENSOR_HOUR).agg(
-        F.sum("total_volume").alias("total_volume"),
-        F.sum("record_count").alias("record_count"),
-        F.max("peak_volume").alias("peak_volume"),
-        F.min("first_batch").alias("first_batch"),
-        F.min_by("first_sequence_id", "first_batch").alias("first_sequence_id"),
+def _readings(triaged: DataFrame) -> DataFrame:
+    """The usable readings, each stamped by its ``read_date`` or failing that by the broker."""
+    read_date, broker_time = F.col("read_date"), F.col("broker_time")
+    timestamp = F.when(parse_instant(read_date).isNotNull(), read_date)
+    return usable(triaged.where(F.col("status") == "ok")).select(
+        F.col("message_no").alias("sequence_id"),
+        *(*SENSOR_HOUR, "intersection_name", "volume", broker_time),
+        timestamp.otherwise(iso_text(broker_time)).alias("timestamp"),
+        F.coalesce(parse_instant(read_date), broker_time).alias("stamp"),
     )
 
 
+@dataclass(frozen=True)
 class _Processor:
-    """Handles micro-batches. The state is committed last, so a batch that fails is redone whole."""
+    """Handles micro-batches. Every write is named after its batch, so a repeat changes nothing."""
 
-    def __init__(self, destination: Broker, outputs: Outputs, topics: Topics):
-        self._destination = destination
-        self._outputs = outputs
-        self._topics = topics
-        locality = F.when(~F.col("recent_copy"), F.struct(*DATE))
-        self._state = KeyedTable(outputs.spark, outputs.path("state"), _STATE, locality)
+    destination: Broker
+    outputs: Outputs
+    state: ProcessorState
+    topics: Topics
+    keep_for: timedelta | None
+    max_messages: int | None
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        label = self._outputs.batch_label(batch_id)
-        if self._state.has_applied(label):
+        label = self.outputs.batch_label(batch_id)
+        with (cached if self.max_messages is None else temporary)(triage(messages)) as triaged:
+            quarantine(triaged, self.outputs, batch_id)
+            readings, number = _readings(triaged), F.col("sequence_id")
+            if self.max_messages is None:
+                return self._process(readings, label)
+            left = readings
+            while (first := left.agg(F.min(number)).first()[0]) is not None:
+                end = first + self.max_messages
+                self._process(left.where(number < end), f"{label}-from-{first}")
+                left = readings.where(number >= end)
+
+    def _process(self, readings: DataFrame, label: str) -> None:
+        if self.state.has_applied(label):
             return
-        with cached(triage(messages)) as triaged:
-            quarantine(triaged, self._outputs, batch_id)
-            readings = _readings(triaged)
-            first, shards = self._extent(readings)
-            if first is None:
-                return
-            history = self._state.read(shards).drop("recent_copy").distinct()
-            self._destination.publish(self._updates(readings, history, batch_id, first), label)
-            self._state.rewrite(shards, _next_state(readings, history, batch_id), label)
-
-    def _extent(self, readings: DataFrame) -> Row:
-        """The number of the batch's first reading, and the shards of state that it needs."""
-        copies = readings.withColumn("recent_copy", F.explode(F.lit([False, True])))
-        return copies.agg(F.min("sequence_id"), self._state.shards_touched()).first()
-
-    def _updates(
-        self, readings: DataFrame, history: DataFrame, batch_id: int, first: int
-    ) -> DataFrame:
-        earlier_hours = history.withColumn("block", (F.col("first_batch") - batch_id).cast("int"))
-        messages = update_messages(
-            changelog.with_progress(readings, earlier_hours),
-            changelog.new_peaks(readings, history.withColumnRenamed("peak_volume", "volume")),
-            self._topics,
-        )
-        position = (F.col("sequence_id") - first) * len(KINDS) + F.col("turn")
-        return messages.withColumn("position", position)
-
-
-def _readings(triaged: DataFrame) -> DataFrame:
-    """The usable readings. An alert is dated by its reading, or failing that by the broker."""
-    read_date = F.col("read_date")
-    timestamp = F.when(parse_instant(read_date).isNotNull(), read_date)
-    return usable(triaged.where(F.col("status") == "ok")).select(
-        F.col("message_no").alias("sequence_id"),
-        *SENSOR_HOUR,
-        "intersection_name",
-        "volume",
-        timestamp.otherwise(iso_text(F.col("broker_time"))).alias("timestamp"),
-    )
-
-
-def _next_state(readings: DataFrame, history: DataFrame, batch_id: int) -> DataFrame:
-    arrived = readings.groupBy(*SENSOR_HOUR).agg(
-        *metrics.volume_totals(),
-        F.max("volume").alias("peak_volume"),
-        F.lit(batch_id).cast("long").alias("first_batch"),
-        F.min("sequence_id").alias("first_sequence_id"),
-    )
-    hours = _merge_hours(arrived.unionByName(history))
-    newest_first = [F.desc("first_batch"), F.desc("first_sequence_id")]
-    recent = top(hours, changelog.RECENT_HOURS, newest_first, by=["sensor_id"]).drop("position")
-    return hours.withColumn("recent_copy", F.lit(False)).unionByName(
-        recent.withColumn("recent_copy", F.lit(True))
-    )
+        step = Step(self.state, readings, label)
+        if step.first is None:
+            return
+        with ExitStack() as tables:
+            if self.keep_for is None:
+                history = step.seen_hours().union(step.held_hours()).distinct()
+                progress = changelog.with_progress(readings, history)
+                save = partial(step.save, step.newest_hours(history), expiring=False)
+            else:
+                clocked = retention.with_clock(readings, self.keep_for, step.clock_before)
+                clocked = tables.enter_context(temporary(clocked))
+                states = retention.hour_states(clocked, step.held_hours())
+                states = tables.enter_context(temporary(states))
+                progress = retention.with_progress(clocked, states, step.seen_hours())
+                save = partial(step.save, retention.still_held(states, step.clock), expiring=True)
+            peaks = changelog.new_peaks(readings, step.earlier_peaks())
+            position = (F.col("sequence_id") - step.first) * len(KINDS) + F.col("turn")
+            updates = update_messages(progress, peaks, self.topics).withColumn("position", position)
+            save(alongside=partial(self.destination.publish, updates, label))
 
 
 def process_readings(
-    source: MessageSource, destination: Broker, outputs: Outputs, topics: Topics = TOPICS
+    source: MessageSource,
+    destination: Broker,
+    outputs: Outputs,
+    topics: Topics = TOPICS,
+    keep_for: timedelta | None = None,
+    max_messages: int | None = None,
 ) -> StreamJob:
-    """Publish the updates and alerts that the readings cause, and quarantine unusable messages."""
-    readings = source.subscribe(topics.readings)
-    writer = outputs.batches("processor", readings, _Processor(destination, outputs, topics))
+    """Publish the updates and alerts that the readings cause, and quarantine unusable messages.
+
+    With ``keep_for``, hours are forgotten after that time (see :mod:`flowtally.traffic.retention`)
+    and hourly updates also give ``hours_held`` and ``recent_average``. With ``max_messages``, a
+    backlog is worked off and saved in stretches of that many message numbers, in order. Neither
+    option may change while ``outputs`` is in use.
+    """
+    if max_messages is not None and max_messages < 1:
+        raise ValueError("a stretch holds at least one message")
+    state = ProcessorState(outputs.within("state"))
+    handle = _Processor(destination, outputs, state, topics, keep_for, max_messages)
+    writer = outputs.message_batches("processor", source, [topics.readings], handle)
     return StreamJob(outputs.spark, [writer])
 
 
@@ -179,3 +174,14 @@ def published_figures(messages: DataFrame) -> DataFrame:
         "sensor_id",
         amount.alias("amount"),
     )
+
+
+def published_hours(messages: DataFrame) -> DataFrame:
+    """For each reading, what a processor that forgets hours sent about its hour and about a drop."""
+    figures = "record_count bigint, total_volume bigint, hours_held bigint, recent_average double"
+    schema = f"source_message_no bigint, sensor_id string, type string, {figures}"
+    sent = messages.select(F.inline(F.array(F.from_json("message_value", schema))))
+    return sent.groupBy(F.col("source_message_no").alias("message_no"), "sensor_id").agg(
+        *[F.max(name).alias(name) for name in column_names(figures)],
+        F.bool_or(F.col("type").eqNullSafe("VOLUME_DROP")).alias("volume_drop"),
+    )

@@ -21,6 +21,7 @@ from flowtally.traffic import (
     forecast,
     hourly_tables,
     metrics,
+    outages,
     processor,
     readings,
     report,
@@ -73,6 +74,11 @@ def sensor_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.availability(_usable(spark, data_dir))
 
 
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's runs of missing quarter hours."""
+    return outages.outages(_usable(spark, data_dir))
+
+
 def hourly_average_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly average as it stood after each reading."""
     return changelog.hourly_updates(_progress(spark, data_dir))
@@ -85,7 +91,7 @@ def daily_peak_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def availability_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The availability updates that the readings caused."""
-    return changelog.availability_updates(_progress(spark, data_dir))
+    return changelog.availability_updates(_usable(spark, data_dir))
 
 
 def recent_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,6 +210,14 @@ def stream_traffic_processor(spark: SparkSession, data_dir: str) -> DataFrame:
     return processor.published_figures(destination.read(TOPICS.metrics, TOPICS.alerts))
 
 
+def stream_processor_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the processor publishes about each reading's hour if it remembers two days."""
+    outputs, log = scratch_outputs(spark, "processor"), _log(spark, data_dir)
+    destination = FolderBroker(spark, outputs.path("broker"))
+    processor.process_readings(log, destination, outputs, keep_for=hourly_tables.RETENTION).drain()
+    return processor.published_hours(destination.read(TOPICS.metrics, TOPICS.alerts))
+
+
 def stream_metric_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the metric and alert topics leave in the four analytics tables."""
     tables = scratch_outputs(spark, "analytics")
@@ -245,3 +259,10 @@ def stream_traffic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     archived = archive.read_archive(spark, outputs.path(archive.READINGS))
     archive.report_archive(archived)
     return archived
+
+
+def stream_archive_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of unforeseen fields, read back from an archive that gives each a column."""
+    outputs = scratch_outputs(spark, "archive")
+    archive.keep_archive(_log(spark, data_dir), outputs, all_fields=True).drain()
+    return archive.further_values(archive.read_growing_archive(outputs))

@@ -10,8 +10,8 @@ from flowtally.functions.numbers import finite, or_zero
 from flowtally.functions.text import non_empty, or_empty
 from flowtally.functions.times import fixed_now
 from flowtally.operators.ordered import numbered
-from flowtally.plans.scratch import materialize
-from flowtally.sources.files import read_json_lines
+from flowtally.plans.scratch import materialize, temporary
+from flowtally.sources.files import UNREADABLE, scan_json_lines
 from flowtally.sources.filesystem import exists, fingerprint
 from flowtally.sources.tables import SCHEMAS
 from flowtally.sources.topics import Broker
@@ -65,16 +65,24 @@ def replay_readings(
     broker: Broker,
     topic: str = TOPICS.readings,
     delivery: str | None = None,
+    quarantine: str | None = None,
 ) -> DataFrame | None:
     """Publish the readings in ``json_lines`` and return the messages, or None if it is missing.
 
     ``delivery`` lets the broker recognise a rerun. By default it is derived from the input files.
+    Lines that are no JSON object are not sent: they are counted, and added to the ``quarantine``
+    folder if one is given.
     """
     if not exists(spark, json_lines):
         log.warning("readings %s are missing; nothing was sent", json_lines)
         return None
-    saved = read_json_lines(spark, json_lines, SCHEMAS["traffic_readings"])
-    messages = replay_messages(saved, topic)
+    with temporary(scan_json_lines(spark, json_lines, SCHEMAS["traffic_readings"])) as lines:
+        set_aside = lines.select(UNREADABLE).dropna()
+        if count := set_aside.count():
+            log.warning("%d unreadable lines of %s are set aside", count, json_lines)
+            if quarantine is not None:
+                set_aside.write.mode("append").text(quarantine)
+        messages = replay_messages(lines.where(F.isnull(UNREADABLE)).drop(UNREADABLE), topic)
     sent = broker.publish(
         messages.withColumnRenamed("replay_id", "position"),
         f"{topic}-{delivery or fingerprint(spark, json_lines)}",

@@ -140,8 +140,8 @@ def store_metrics(source: MessageSource, outputs: Outputs, topics: Topics = TOPI
     """Create the tables if need be, and keep appending the messages of both topics to them."""
     for table in TABLES:
         make_folder(outputs.spark, outputs.path(table.name))
-    messages = source.subscribe(topics.metrics, topics.alerts)
-    writer = outputs.batches("store", messages, partial(store_batch, outputs, topics=topics))
+    store = partial(store_batch, outputs, topics=topics)
+    writer = outputs.message_batches("store", source, [topics.metrics, topics.alerts], store)
     return StreamJob(outputs.spark, [writer])
 
 

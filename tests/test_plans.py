@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowtally.degrees import queries as degree_queries
+from flowtally.degrees.tuning import partitioned_in_degrees
+from flowtally.functions.json_values import with_body
 from flowtally.operators.ordered import numbered
 from flowtally.operators.skew import RepeatedJoin
 from flowtally.plans.settings import settings
 from flowtally.social import queries as social_queries
 from flowtally.traffic import changelog
 from flowtally.traffic import queries as traffic_queries
-from tests.support import rows
+from tests.support import frame_of, rows
 
 
 @pytest.fixture
@@ -48,7 +50,27 @@ def test_a_chart_reads_only_the_columns_it_needs(spark, odd_tables, plan_of):
     "query", [social_queries.hashtag_window_backfill, traffic_queries.rejected_metric_messages]
 )
 def test_json_is_parsed_once_although_it_is_filtered_on(spark, odd_tables, plan_of, query):
-    assert plan_of(query(spark, odd_tables)).count("from_json") == 1
+    messages = frame_of(spark, [("{}",)], "message_value string")
+    one_parse = plan_of(with_body(messages, ["a"])).count("from_json")
+    assert plan_of(query(spark, odd_tables)).count("from_json") == one_parse > 0
+
+
+@pytest.mark.parametrize("query", [traffic_queries.hourly_averages, traffic_queries.daily_peaks])
+def test_raw_readings_are_aggregated_by_hash_and_never_sorted(spark, odd_tables, plan_of, query):
+    before_shuffle = plan_of(query(spark, odd_tables)).rpartition("Exchange")[2]
+    assert "HashAggregate" in before_shuffle and "Sort" not in before_shuffle
+
+
+def test_availability_updates_leave_the_readings_where_they_are(spark, odd_tables, plan_of):
+    plan = plan_of(traffic_queries.availability_changelog(spark, odd_tables))
+    readings, _, ranges = plan.partition("BroadcastExchange")
+    assert "Exchange" not in readings and ranges.count("Exchange") == 2 * ranges.count("Window ") == 2
+
+
+def test_edges_partitioned_by_target_are_not_shuffled_again(spark, plan_of):
+    for target, exchanges in (("id", 1), ("if(id % 3 = 0, 0, id)", 2)):
+        edges = spark.range(9000).selectExpr("string(id % 2) as dataset", f"{target} as target")
+        assert plan_of(partitioned_in_degrees(edges, 4)).count("Exchange") == exchanges
 
 
 def test_a_single_sensor_hour_is_spread_over_all_tasks(spark):

@@ -1,7 +1,9 @@
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import MagicMock, call
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
@@ -46,6 +48,17 @@ def test_csv_columns_are_typed_by_name(spark, tmp_path):
     assert_rows(frame, [("007", 1), ("x", None)])
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("header", ["a,n,b", '"a","n","b"'])
+def test_csv_keeps_quoted_line_ends_and_counts_written_as_decimals(spark, tmp_path, end, header):
+    lines = [header, '"x\r\ny",3.0,plain ', "", 'x,3.5,"p\nq\r\n"', ",-7,", ',,""', ""]
+    (tmp_path / "in.csv").write_bytes(end.join(lines).encode())
+    frame = read_csv(spark, str(tmp_path / "in.csv"), "n bigint")
+    assert frame.columns == ["a", "n", "b"]
+    expected = [("x\r\ny", 3, "plain "), ("x", None, "p\nq\r\n"), (None, -7, None), (None, None, "")]
+    assert_rows(frame, expected)
+
+
 def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
     lines = [f"line {n}" if n % 9 else "" for n in range(900)]
     (tmp_path / "a.txt").write_text("".join(f"{line}\n" for line in lines[:700]))
@@ -83,40 +96,55 @@ def add_up(counts):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: KeyedTable(spark, str(tmp_path), COUNTS, locality=F.col("day"))
+    return lambda: KeyedTable(spark, str(tmp_path), COUNTS, add_up, locality=F.col("day"))
+
 
+def rows_on_disk(folder):
+    return sum(pq.read_metadata(part).num_rows for part in folder.rglob("*.parquet"))
 
-def test_an_upsert_rewrites_only_its_shards_and_only_once(spark, open_table):
+
+def test_an_upsert_is_applied_once_and_shards_can_be_read_alone(spark, open_table):
     assert_rows(open_table().read(), [])
-    open_table().upsert(frame_of(spark, [(1, "a", 1), (2, "a", 1)], COUNTS), add_up, "first/%")
-    files = set(open_table().read().inputFiles())
+    first = frame_of(spark, [(1, "a", 1), (2, "a", 1)], COUNTS)
+    open_table().upsert(first, "first/%")
+    open_table().upsert(frame_of(spark, [], COUNTS), "nothing")
     for label in ("second", "second", "first/%"):
-        open_table().upsert(frame_of(spark, [(2, "a", 5), (2, "b", 7)], COUNTS), add_up, label)
-    open_table().upsert(frame_of(spark, [], COUNTS), add_up, "nothing")
-    assert_rows(open_table().read(), [(1, "a", 1), (2, "a", 6), (2, "b", 7)])
-    assert len(files & set(open_table().read().inputFiles())) == 1
+        open_table().upsert(frame_of(spark, [(2, "a", 5), (2, "b", 7)], COUNTS), label)
+    table = open_table()
+    assert_rows(table.read(), [(1, "a", 1), (2, "a", 6), (2, "b", 7)])
+    assert_rows(table.read(before="second"), rows(first))
+    (shards,) = first.where("day = 1").agg(table.shards_touched()).first()
+    assert_rows(table.read(shards), [(1, "a", 1)])
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, open_table):
     changes = frame_of(spark, [(1, "a", 1)], COUNTS)
-    open_table().upsert(changes, add_up, "first")
+    open_table().upsert(changes, "first")
     with pytest.raises(PySparkException):
-        open_table().upsert(changes, lambda c: c.where(F.raise_error("lost").isNull()), "second")
+        open_table().upsert(changes.where(F.raise_error("lost").isNull()), "second")
     assert not open_table().has_applied("second")
-    open_table().upsert(changes, add_up, "second")
+    open_table().upsert(changes, "second")
     assert_rows(open_table().read(), [(1, "a", 2)])
 
 
-def test_a_table_removes_only_old_shards_that_it_wrote_itself(spark, open_table, tmp_path):
+def test_small_updates_in_separate_runs_never_copy_the_large_table(spark, open_table, tmp_path):
+    open_table().upsert(frame_of(spark, [(1, str(n), n) for n in range(9000)], COUNTS), "all")
+    for run in range(1, 11):
+        open_table().upsert(frame_of(spark, [(1, "0", 1)], COUNTS), str(run))
+        assert 9000 + run <= rows_on_disk(tmp_path) <= 9001 + run
+    assert len(open_table().read().inputFiles()) < 8
+    assert_rows(open_table().read().where("key = '0'"), [(1, "0", 10)])
+
+
+def test_a_table_removes_only_merged_layers_that_it_wrote_itself(spark, open_table, tmp_path):
     changes = frame_of(spark, [(1, "a", 1)], COUNTS)
-    open_table().upsert(changes, add_up, "earlier")
-    table = open_table()
-    for label in "abc":
-        table.upsert(changes, add_up, label)
-    kept = [shard.parent.name.split("-")[1] for shard in sorted(tmp_path.glob("*/shard=*"))]
-    assert kept == ["earlier", "b", "c"]
+    open_table().upsert(changes, "earlier")
+    (earlier,), table = tmp_path.rglob("*.parquet"), open_table()
+    for label in "abcdefghij":
+        table.upsert(changes, label)
+    assert earlier.exists() and rows_on_disk(tmp_path) == 1 + len(table.read().inputFiles()) < 8
     assert open_table().has_applied("a")
-    assert_rows(open_table().read(), [(1, "a", 4)])
+    assert_rows(open_table().read(), [(1, "a", 11)])
 
 
 def test_a_folder_broker_orders_deliveries_and_takes_each_once(spark, broker, outputs):
@@ -132,19 +160,25 @@ def test_a_folder_broker_orders_deliveries_and_takes_each_once(spark, broker, ou
         assert len({message.kafka_partition for message in received}) == 1
 
 
-def test_kafka_records_become_messages_in_partition_order(spark):
+def test_kafka_records_follow_broker_time_but_keep_their_offset_order(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     )
+    # Partition, offset and second, in order of arrival. One partition is busy and one is quiet.
+    arrivals = [(0, 900, 0), (0, 901, 1), (1, 5, 2), (0, 902, 3), (0, 903, 1), (0, 904, 3), (1, 6, 4)]
     records = [
-        (b"k", "é".encode(), "t", 1, 0, BROKER_TIME),
-        (None, None, "t", 0, 1, BROKER_TIME),
-        (b"k", b"{}", "t", 1, 1, BROKER_TIME),
+        (None, f"é{n}".encode(), "t", partition, offset, BROKER_TIME + timedelta(seconds=second))
+        for n, (partition, offset, second) in enumerate(arrivals)
     ]
-    messages = topics.from_kafka_records(frame_of(spark, records, schema))
+    messages = topics.from_kafka_records(frame_of(spark, records[::-1], schema))
     assert messages.columns == column_names(MESSAGES)
-    in_order = messages.orderBy("message_no").select("message_key", "message_value")
-    assert rows(in_order) == [("k", "é"), (None, None), ("k", "{}")]
+    expected = [(n + 1, None, f"é{n}") for n in range(7)]
+    assert_rows(messages.select("message_no", "message_key", "message_value"), expected)
+
+    unranked = messages.withColumn("message_no", F.col("kafka_offset"))
+    with topics.KafkaBroker(spark, "a:9092").ordered(unranked, batch_id=1) as batch:
+        later = rows(batch.orderBy("message_no").select("message_no", "message_value"))
+    assert later[0][0] > 7 and [value for _, value in later] == [row[2] for row in expected]
 
 
 def test_each_key_goes_to_kafka_in_order(spark):

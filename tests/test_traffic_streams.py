@@ -1,20 +1,29 @@
 import json
 import random
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from statistics import fmean
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from flowtally.sources.tables import SCHEMAS, stream_parquet
-from flowtally.traffic import archive, hourly_tables, queries, store, totals
+from flowtally.traffic import archive, chain, hourly_tables, queries, store, totals
 from flowtally.traffic.messages import TOPICS, read_quarantine
-from flowtally.traffic.processor import KINDS, process_readings, published_figures
+from flowtally.traffic.processor import KINDS, process_readings, published_figures, published_hours
 from flowtally.traffic.queries_sql import ARCHIVE_WITHOUT_CONSUMPTION_TIME
 from flowtally.traffic.report import daily_report
-from tests.support import add_file, assert_matches_sql, assert_rows, forget_last_commit, rows
+from flowtally.traffic.state import ProcessorState
+from tests.support import (
+    BROKER_TIME,
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    forget_last_commit,
+    rows,
+)
 
 # Made up for the tests.
 CUT_OFF = '{"atd_device_id": "s", "vol'
@@ -98,6 +107,61 @@ def test_the_processor_equals_a_sequential_one_across_batches_and_failures(log,
     assert set_aside[0].message_value == CUT_OFF
 
 
+def test_a_backlog_in_stretches_gives_the_same_updates(log, broker, outputs):
+    draw = random.Random(6)
+    backlog = [reading(hour=draw.randrange(11), volume=draw.randrange(120)) for _ in range(70)]
+    log.deliver(TOPICS.readings, backlog)
+    process_readings(log.source, broker, outputs, max_messages=25).drain()
+    assert ProcessorState(outputs.within("state")).dates.updates() == 3
+    assert_rows(published_figures(broker.read(TOPICS.metrics, TOPICS.alerts)), one_by_one(backlog))
+
+
+def test_forgetting_hours_equals_a_sequential_clean_up(log, broker, outputs):
+    draw, keep_for = random.Random(7), timedelta(hours=3)
+    held, clock, expected, sent = defaultdict(dict), BROKER_TIME, [], []
+    for turn, hours in enumerate([0, 0.5, 2, 1, 4, 5.5, 5.7, 7, 6, 9, 10, 11.5, 20, 21]):
+        now = BROKER_TIME + timedelta(hours=hours)
+        if now.replace(minute=0) > clock:
+            clock = now.replace(minute=0)
+            for sensor, own in held.items():
+                held[sensor] = {h: kept for h, kept in own.items() if kept[0] >= clock - keep_for}
+        for _ in range(14):
+            sensor = draw.choice("aaab" if turn > 3 else "abc")
+            hour, volume = draw.randrange(11), draw.choice([0, draw.randrange(50)])
+            stamp = draw.choice([None, now - timedelta(hours=draw.randrange(-1, 6))])
+            read_date = stamp.isoformat() if stamp else "unreadable"
+            sent.append(reading(atd_device_id=sensor, hour=hour, volume=volume, read_date=read_date))
+            volumes = [*held[sensor].get(hour, (0, []))[1], volume]
+            held[sensor][hour] = stamp or now, volumes
+            recent = fmean(fmean(kept) for _, kept in list(held[sensor].values())[-3:])
+            figures = len(volumes), sum(volumes), len(held[sensor]), recent
+            expected.append((len(sent), sensor, *figures, volume < 0.3 * recent - 1e-9))
+        log.deliver(TOPICS.readings, sent[-14:], at=now)
+        if turn in (5, 9, 13):
+            process_readings(log.source, broker, outputs, keep_for=keep_for).drain()
+
+    published = broker.read(TOPICS.metrics, TOPICS.alerts)
+    assert_rows(published_hours(published), expected)
+    lasting = ("daily_peak", "sensor_availability")
+    figures = published_figures(published)
+    assert_rows(figures.where(figures.kind.isin(*lasting)), [r for r in one_by_one(sent) if r[1] in lasting])
+    stored = ProcessorState(outputs.within("state")).held.read()
+    assert_rows(
+        stored.selectExpr("sensor_id", "explode(hours.hour)"), [(s, h) for s in held for h in held[s]]
+    )
+
+
+def test_the_whole_chain_resumes_after_a_failure_in_its_last_stage(broker, outputs, tmp_path):
+    header = "record_id,atd_device_id,intersection_name,read_date,year,month,day,hour,volume"
+    lines = [f"{n},s,A,2024-01-15T0{8 + n // 2}:00:00,2024,1,15,{8 + n // 2},{n + 4}" for n in range(3)]
+    (download := tmp_path / "download.csv").write_text("\n".join([header, *lines]))
+    with patch.object(store, "_append", side_effect=ConnectionError("lost while storing")):
+        with pytest.raises(StreamingQueryException, match="lost while storing"):
+            chain.run_streaming(str(download), broker, outputs)
+    hours = chain.final_hours(chain.run_streaming(str(download), broker, outputs))
+    assert_rows(hours, [("s", "2024-01-15-08", 2, 9, 2, 4.5, 6), ("s", "2024-01-15-09", 1, 6, 1, 6.0, 6)])
+
+
 def test_everything_that_the_processor_sends_can_be_stored_and_reported(log, broker, outputs):
     quiet = [reading(hour=hour, volume=0) for hour in range(9)]
     log.deliver(TOPICS.readings, [*quiet, reading(hour=9, volume=300), reading(read_date="soon")])
@@ -169,6 +233,28 @@ def test_the_archive_takes_each_message_once_across_restarts(spark, log, outputs
     assert_rows(read_quarantine(outputs).select("message_value"), [(CUT_OFF,)])
 
 
+def test_every_message_is_either_archived_or_set_aside(spark, log, outputs):
+    # Broken and ambiguous JSON, made up for the test.
+    log.deliver(TOPICS.readings, ['{"intersection_name":{"a":1,"a":2},"volume":4}', '{},"x":1', None])
+    archive.keep_archive(log.source, outputs).drain()
+    archived = archive.read_archive(spark, outputs.path(archive.READINGS))
+    assert_rows(archived.select("kafka_offset", "intersection_name", "volume"), [(1, None, 4)])
+    assert_rows(read_quarantine(outputs).select("message_no"), [(2,), (3,)])
+
+
+def test_a_growing_archive_gives_every_new_field_a_column(log, outputs):
+    log.deliver(TOPICS.readings, ['{"volume":3,"lane":1,"lane":"2e1","note":""}', CUT_OFF])
+    archive.keep_archive(log.source, outputs, all_fields=True).drain()
+    forget_last_commit(outputs, archive.READINGS)
+    log.deliver(TOPICS.readings, [{"Volume": 1.5, "a.`b": ' x,"\r\n', "": [{"k": None}], "z": None}])
+    archive.keep_archive(log.source, outputs, all_fields=True).drain()
+    archived = archive.read_growing_archive(outputs)
+    assert_rows(archived.select("message_no", "volume"), [(1, 3), (3, None)])
+    later = [(3, "Volume", "1.5", 1.5), (3, "a.`b", ' x,"\r\n', None), (3, "", '[{"k":null}]', None)]
+    assert_rows(archive.further_values(archived), [(1, "lane", "2e1", 20.0), *later])
+    assert_rows(read_quarantine(outputs).select("message_no"), [(2,)])
+
+
 def test_an_older_update_never_replaces_a_fuller_one(log, outputs):
     other_day = hourly_update(hour_key="2024-01-16-08")
     log.deliver(TOPICS.metrics, [hourly_update(record_count=5), other_day, CUT_OFF])
