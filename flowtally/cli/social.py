@@ -5,10 +5,13 @@ counter processes what has arrived and stops, or keeps running with ``--every``,
 "10 seconds". Run again with the same ``--output``, it resumes.
 """
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowtally.social import chain, rules, windows
 from flowtally.social.counters import comment_counter, post_counter
+from flowtally.social.discovery import publish_typed
 from flowtally.social.ingest import COMMENT_EXPORT, POST_EXPORT, publish_exports
 from flowtally.sources.topics import open_broker, open_source
 from flowtally.streaming.sinks import Outputs
@@ -27,6 +30,14 @@ def load(
         raise SystemExit(f"not loaded: {', '.join(failed)}")
 
 
+def load_untyped(spark: SparkSession, exports: list[str], *, broker: str) -> DataFrame:
+    """Find the column types of any CSV exports, and publish each on the topic of its file name."""
+    named = {PurePosixPath(path).stem: path for path in exports}
+    if len(named) < len(exports):
+        raise SystemExit("the exports need different names")
+    return publish_typed(spark, open_broker(spark, broker), named)
+
+
 def count_posts(
     spark: SparkSession,
     source: str,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowtally.films import friends, movies, ratings
+from flowtally.films import friends, movies, ratings, recommendations
 from flowtally.films.graph import FilmGraph, load_graph
 from flowtally.plans.scratch import scratch_folder
 from flowtally.sources.tables import read_table
@@ -41,6 +41,11 @@ def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     return friends.circles(_graph(spark, data_dir))
 
 
+def friend_movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every user, the three unseen movies that most of their friends have viewed."""
+    return recommendations.viewed_by_friends(_graph(spark, data_dir))
+
+
 def most_connected_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three movies with the most incoming links."""
     return movies.most_connected(_graph(spark, data_dir))

@@ -9,14 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowtally.functions.text import non_empty, without_quotes
+from flowtally.functions.text import column_named, non_empty, without_quotes
 from flowtally.functions.times import fixed_now
 from flowtally.operators.ordered import numbered
 from flowtally.plans.scratch import materialize
 from flowtally.social import rules
+from flowtally.social.discovery import READERS, discover_types
 from flowtally.sources.files import read_csv, with_file_position
+from flowtally.social.discovery import READERS, discover_types
 from flowtally.sources.filesystem import fingerprint
-from flowtally.sources.tables import SCHEMAS
+from flowtally.sources.tables import SCHEMAS, column_names
 from flowtally.sources.topics import Broker
 
 log = logging.getLogger(__name__)
@@ -48,8 +50,14 @@ class Published:
 
 
 def read_export(spark: SparkSession, path: str, kind: ExportKind) -> DataFrame:
-    """An export with all its columns. Without a ``row_no`` column, rows are numbered from 0."""
+    """An export with all its columns; those that ``kind`` does not declare are typed by their values.
+
+    Without a ``row_no`` column, rows are numbered from 0.
+    """
     rows = read_csv(spark, path, kind.schema)
+    known = {*column_names(kind.schema), *KEY_COLUMNS, *DATE_COLUMNS}
+    types = discover_types(rows, [name for name in rows.columns if name not in known])
+    rows = rows.withColumns({name: READERS[found](column_named(name)) for name, found in types.items()})
     return rows if "row_no" in rows.columns else with_file_position(rows, "row_no")
 
 

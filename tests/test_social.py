@@ -6,6 +6,7 @@ import pytest
 
 from flowtally.social import chain, exports, windows
 from flowtally.social.counters import comment_counter, post_counter
+from flowtally.social.discovery import publish_typed
 from flowtally.social.ingest import COMMENT_EXPORT, POST_EXPORT, publish_exports
 from flowtally.social.rules import COMMENTS, POSTS
 from tests.support import assert_rows, forget_last_commit, frame_of, rows
@@ -128,7 +129,7 @@ def test_one_export_is_published_although_the_other_fails(spark, broker, csv_fil
         "description": "two\nlines, é 🥊",
         "date_posted": "2024-03-09T22:00:00Z",
         "hashtags": '["UFC"]',
-        "stats.views": "12",
+        "stats.views": 12,
         "_source": "twitter",
         "_record_id": 0,
     }
@@ -146,3 +147,22 @@ def test_frequent_hashtags_stand_out_from_a_long_tail(spark):
     posts = frame_of(spark, [(json.dumps(own),) for own in tags], "hashtags string")
     assert_rows(exports.frequent_hashtags(posts), [("été", 100)])
     assert_rows(exports.frequent_hashtags(posts.limit(0)), [])
+
+
+def test_undeclared_columns_take_the_narrowest_type_that_fits(spark, broker, tmp_path):
+    big = 2**63 - 1
+    lines = ["whole,a.b,wide,word,void", f" +7 ,3.0,{big + 1},1,", ',"",,,', f"{big},3,1, 1,", ",,,N/A,"]
+    (tmp_path / "t.csv").write_text("\r\n".join(lines))
+    exports = {"absent": str(tmp_path / "absent.csv"), "t": str(tmp_path / "t.csv")}
+    assert_rows(
+        publish_typed(spark, broker, exports),
+        [
+            ("t", "whole", "integer", 3, 1, 3, 0.0, float(big)),
+            ("t", "a.b", "number", 3, 1, 2, 0.0, 3.0),
+            ("t", "wide", "number", 3, 1, 3, 0.0, float(big)),
+            ("t", "word", "text", 3, 0, 3, None, None),
+            ("t", "void", "integer", 3, 3, 1, 0.0, 0.0),
+        ],
+    )
+    second = broker.read("t").orderBy("message_no").collect()[1].message_value
+    assert json.loads(second) == {"whole": big, "a.b": 3.0, "wide": 1.0, "word": " 1", "void": 0}
