@@ -15,7 +15,7 @@ QUERIES = {
     for name, query in public_functions(import_module(f"flowtally.{subject}.queries")).items()
 }
 
-# These are random, approximate, learned, timed or iterative; each has a test of its own.
+# Each of these has a test of its own, against expectations or a sequential version.
 WITHOUT_SQL = {
     "approx_graph_size",
     "edge_sample",
@@ -26,6 +26,11 @@ WITHOUT_SQL = {
     "movie_rating_prediction",
     "hourly_volume_forecast",
     "stream_traffic_archive",
+    "stream_archive_new_fields",
+    "stream_processor_expiry",
+    "sensor_outages",
+    "graph_triangles",
+    "friend_movie_recommendations",
 }
 
 

@@ -91,6 +91,17 @@ def test_replay_sends_each_reading_once_in_time_order(spark, broker, tmp_path):
     ]
 
 
+def test_replay_sets_cut_lines_aside_without_shifting_the_ids(spark, broker, tmp_path, caplog):
+    # Broken JSON, made up for the test.
+    broken = ['{"sequence_id": 7, "read_da', "[1]"]
+    lines = ['{"sequence_id": 1, "read_date": "a"}', *broken, '{"sequence_id": 2, "volume": "x"}']
+    (path := tmp_path / "readings.jsonl").write_text("\n".join(lines))
+    messages = replay_readings(spark, str(path), broker, quarantine=str(tmp_path / "aside"))
+    assert_rows(messages.select("sequence_id", "replay_id"), [(2, 1), (1, 2)])
+    assert_rows(spark.read.text(str(tmp_path / "aside")), zip(broken))
+    assert "2 unreadable lines" in caplog.text
+
+
 def test_missing_inputs_are_reported_without_failing(spark, broker, tmp_path, caplog):
     assert replay_readings(spark, str(tmp_path / "absent"), broker) is None
     assert analyse_archive(spark, str(tmp_path / "absent")) is None
