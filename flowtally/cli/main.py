@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import ModuleType, UnionType
 from typing import get_args, get_origin
@@ -19,6 +19,9 @@ from flowtally.social import queries as social_queries
 from flowtally.sources.files import WRITE_OPTIONS
 from flowtally.traffic import queries as traffic_queries
 
+# For each group of commands, its description and the modules whose functions they are.
+Groups = Mapping[str, tuple[str, Sequence[ModuleType]]]
+
 _GROUPS = {
     "degrees": (degrees.__doc__, [degrees]),
     "films": (films.__doc__, [films]),
@@ -75,11 +78,11 @@ def _add_command(commands, name: str, function: Callable) -> None:
     parser.set_defaults(command=function)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(command_groups: Groups = _GROUPS) -> argparse.ArgumentParser:
     """The parser for ``flowtally <group> <command> ...``."""
     parser = argparse.ArgumentParser(prog="flowtally")
     groups = parser.add_subparsers(required=True, metavar="GROUP")
-    for group, (text, modules) in _GROUPS.items():
+    for group, (text, modules) in command_groups.items():
         group_parser = groups.add_parser(
             group, help=text.splitlines()[0], description=text.replace("``", "")
         )
@@ -97,9 +100,9 @@ def _deliver(result: DataFrame, show: int, folder: str | None, file_format: str)
         result.write.options(**WRITE_OPTIONS[file_format]).save(folder, file_format)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, command_groups: Groups = _GROUPS) -> None:
     """Run the command that ``argv`` names."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(command_groups).parse_args(argv))
     command, *delivery = (arguments.pop(name) for name in ("command", "show", "save", "format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flowtally").setLevel(logging.INFO)

@@ -5,8 +5,9 @@ also gives the optimizer a true size and lets later steps read only the columns
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from flowtally.plans.sizing import fits_broadcast
 from flowtally.sources.filesystem import OwnFolder
 
+_scope: ContextVar[list[OwnFolder]] = ContextVar("scratch folders")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -31,6 +34,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty, shared folder that lasts until the application ends."""
     folder = OwnFolder(spark, _shared_root(spark), f"flowtally-{purpose}")
     folder.remove_at_exit()
+    _scope.get([]).append(folder)
     return folder
 
 
@@ -61,6 +65,19 @@ def save(frame: DataFrame) -> ScratchTable:
     return ScratchTable(rows, written.get["rows"], folder)
 
 
+def save_step(step: Callable[[], DataFrame]) -> ScratchTable:
+    """:func:`save` the result of ``step``, and free the scratch tables that it made on the way."""
+    token = _scope.set(made := [])
+    try:
+        result = step()
+    finally:
+        _scope.reset(token)
+    table = save(result)
+    for folder in made:
+        folder.remove()
+    return table
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """The rows of ``frame``, computed once however often they are used."""
     return _write(frame)[0]
