@@ -35,7 +35,9 @@ def _unless_unreadable(name: str, work: Callable[[], Result]) -> list[Result]:
     try:
         return [work()]
     except (PySparkException, Py4JJavaError) as error:
-        reasons = [line for line in str(error).splitlines() if any(f in line for f in _READ_FAILURES)]
+        reasons = [
+            line for line in str(error).splitlines() if any(f in line for f in _READ_FAILURES)
+        ]
         if not reasons:
             raise
         log.warning("%s is unreadable and is left out: %s", name, reasons[0])
@@ -44,7 +46,7 @@ def _unless_unreadable(name: str, work: Callable[[], Result]) -> list[Result]:
 
 @dataclass(frozen=True)
 class EdgeFiles:
-    """The ``paths`` of each dataset. Datasets are worked on apart, so a damaged one costs no other."""
+    """The ``paths`` of each dataset. Each is worked on apart, so a damaged one costs no other."""
 
     spark: SparkSession
     paths: Mapping[str, Sequence[str]]
@@ -60,7 +62,9 @@ class EdgeFiles:
 
         def apply(name: str) -> tuple[str, Result]:
             text = self.spark.read.text(list(self.paths[name]))
-            return name, work(text.select(F.lit(name).alias("dataset"), F.col("value").alias("line")))
+            return name, work(
+                text.select(F.lit(name).alias("dataset"), F.col("value").alias("line"))
+            )
 
         attempts = [partial(_unless_unreadable, name, partial(apply, name)) for name in self.paths]
         outcomes = [run() for run in attempts] if in_turn else run_together(self.spark, attempts)
@@ -83,7 +87,9 @@ def _datasets_in(spark: SparkSession, path: str) -> dict[str, str]:
         log.warning("edge file %s is missing", path)
         return {}
     folders = [name for name in subfolders(spark, path) if name.startswith(_FOLDER_PREFIX)]
-    names = (unquote(name.removeprefix(_FOLDER_PREFIX)).replace(_EMPTY_NAME, "") for name in folders)
+    names = (
+        unquote(name.removeprefix(_FOLDER_PREFIX)).replace(_EMPTY_NAME, "") for name in folders
+    )
     found = {name: posixpath.join(path, folder) for name, folder in zip(names, folders)}
     return found or {_dataset_name(path): path}
 

@@ -53,7 +53,7 @@ def edges_under(lines: DataFrame, delimiter: str) -> DataFrame:
 
 
 def choose_delimiters(lines: DataFrame) -> DataFrame:
-    """Per dataset: its size, and the ``choice`` and name of its ``delimiter``, null if none fits."""
+    """Per dataset: its size, and the ``choice`` and name of its ``delimiter``, if one fits."""
     is_edge = F.col("source").isNotNull() & F.col("target").isNotNull()
     return (
         _with_edge(lines, DELIMITERS)

@@ -35,7 +35,7 @@ def ranked_nodes(edges: DataFrame, iterations: int = 10, damping: float = 0.85)
 
 
 def clustering(edges: DataFrame) -> DataFrame:
-    """Every node's ``neighbours`` and ``triangles``, and the share of neighbour pairs that are linked."""
+    """Every node's neighbours and triangles, and the share of neighbour pairs that are linked."""
     pairs = F.col("neighbours") * (F.col("neighbours").cast("double") - 1)
     share = F.when(F.col("neighbours") >= 2, 2 * F.col("triangles") / pairs).otherwise(0.0)
     counted = count_triangles(edges, ["dataset"]).withColumnRenamed("node", "node_id")

@@ -107,7 +107,7 @@ def _table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
 def as_job_runs(
     spark: SparkSession, runs: Mapping[str, list[dict]], first_experiment_id: int = 1
 ) -> DataFrame:
-    """Each dataset's runs with their rates, in the form that :mod:`flowtally.monitoring.runs` reads."""
+    """Each dataset's runs with their rates, in the form of the ``job_runs`` table."""
     rows = [
         run | {"run_id": run_id, "experiment_id": experiment_id, "dataset": dataset}
         for experiment_id, dataset in enumerate(runs, first_experiment_id)
@@ -118,10 +118,12 @@ def as_job_runs(
 
 def scalability(spark: SparkSession, runs: Mapping[str, list[dict]]) -> DataFrame:
     """Each non-empty sample's figures, and its ``efficiency`` against the dataset's smallest."""
-    rows = [run | {"dataset": name} for name in runs for run in runs[name] if run["edges_processed"]]
+    rows = [
+        run | {"dataset": name} for name in runs for run in runs[name] if run["edges_processed"]
+    ]
     for row in rows:
         log.info(
-            "%(dataset)s at %(sample_size)g: mean in-degree %(avg_in_degree).2f, %(rate).0f edges/s",
+            "%(dataset)s at %(sample_size)g: mean degree %(avg_in_degree).2f, %(rate).0f edges/s",
             row | {"rate": row["edges_processed"] / row["analysis_time_seconds"]},
         )
     schema = (

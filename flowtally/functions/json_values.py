@@ -26,7 +26,9 @@ def _parse_whole(text: Column, data_type: str) -> Column:
     text, so that it cannot forge them.
     """
     name = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"all":{"'), name, F.lit('":'), text, F.lit(',"'), name, F.lit('":null}}'))
+    wrapped = F.concat(
+        F.lit('{"all":{"'), name, F.lit('":'), text, F.lit(',"'), name, F.lit('":null}}')
+    )
     parsed = F.from_json(wrapped, f"all map<string, {data_type}>, corrupt string", _STRICT)
 
     def unwrapped(it: Column) -> Column:
@@ -51,7 +53,9 @@ def _hollowed(text: Column) -> Column:
         return F.struct(kept.otherwise(so_far["text"]).alias("text"), depth.alias("depth"))
 
     tokens = F.regexp_extract_all(text, F.lit(_STRING_BRACKET_OR_REST), 0)
-    return F.aggregate(tokens, F.struct(F.lit("").alias("text"), F.lit(0).alias("depth")), add)["text"]
+    return F.aggregate(
+        tokens, F.struct(F.lit("").alias("text"), F.lit(0).alias("depth")), add
+    )["text"]
 
 
 def _parse(text: Column, data_type: str, is_valid: Column) -> Column:

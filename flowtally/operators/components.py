@@ -24,7 +24,9 @@ def _new_names(links: DataFrame, by: Sequence[str]) -> DataFrame:
     return ends.groupBy(*by, "node").agg(F.min(F.least(*map(F.xxhash64, _ENDS))).alias("name"))
 
 
-def _contract(links: DataFrame, count: int | None, names: DataFrame, by: Sequence[str]) -> DataFrame:
+def _contract(
+    links: DataFrame, count: int | None, names: DataFrame, by: Sequence[str]
+) -> DataFrame:
     renamed = links
     for end in _ENDS:
         table = names.withColumnsRenamed({"node": end, "name": f"new_{end}"})

@@ -2,8 +2,8 @@
 
 What a node reaches is the union of its neighbours' neighbourhoods. Members get dense numbers, and a
 neighbourhood is stored in buckets of 32,768 numbers: as bitmaps if that pays, which makes its node
-a *hub*, and otherwise as lists. Bitmaps are united once for each distinct set of hubs, so a hub with
-a million neighbours costs 31 bitmaps per set that holds it, not half a trillion pairs.
+a *hub*, and otherwise as lists. Bitmaps are united once for each distinct set of hubs, so a hub
+with a million neighbours costs 31 bitmaps per set that holds it, not half a trillion pairs.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -59,7 +59,7 @@ class _Search:
 
 
 def breadth_first(steps: DataFrame, starts: DataFrame) -> Iterator[DataFrame]:
-    """Yield each ``node`` at 0, 1, 2, ... ``hops`` from the nearest of ``starts``, with a ``parent``.
+    """Yield ``node`` and ``parent`` at 0, 1, 2, ... ``hops`` from the nearest of ``starts``.
 
     A level is only computed when it is asked for. ``steps`` must hold both directions.
     """
@@ -82,8 +82,8 @@ def connect(steps: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
     """One shortest ``path`` from each ``node`` of ``starts`` to each of ``ends`` that it reaches.
 
     Both sides search, and the one that has reached fewer nodes takes the next step. A pair is
-    connected where its frontiers first touch. A search ends when it runs out of nodes or has met all
-    that are still under way on the other side, so an isolated node keeps no other search going.
+    connected where its frontiers first touch. A search ends when it runs out of nodes or has met
+    all that are still under way on the other side, so an isolated node keeps no other search going.
     """
     origins = [nodes.withColumn("origin", F.col("node")) for nodes in (starts, ends)]
     forward, backward = run_together(steps.sparkSession, [partial(_Search, o) for o in origins])

@@ -22,12 +22,14 @@ log = logging.getLogger(__name__)
 # The types that a column can have, narrowest first, and how a cell is read as each.
 READERS = {"integer": parse_whole, "number": parse_double, "text": non_empty}
 
-_COLUMN = "export_name string, column_name string, column_type string, records bigint, filled bigint"
+_COLUMN = (
+    "export_name string, column_name string, column_type string, records bigint, filled bigint"
+)
 _PROFILE = f"{_COLUMN}, distinct_values bigint, minimum double, maximum double"
 
 
 def discover_types(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """For each named text column, the first of :data:`READERS` that fits all its non-empty cells."""
+    """For each named text column, the first of :data:`READERS` that fits its non-empty cells."""
 
     def widest(cell: Column) -> Column:
         is_integer = parse_whole(cell).isNotNull() & ~cell.contains(".")

@@ -50,14 +50,16 @@ class Published:
 
 
 def read_export(spark: SparkSession, path: str, kind: ExportKind) -> DataFrame:
-    """An export with all its columns; those that ``kind`` does not declare are typed by their values.
+    """An export with all its columns; those unknown to ``kind`` are typed by their values.
 
     Without a ``row_no`` column, rows are numbered from 0.
     """
     rows = read_csv(spark, path, kind.schema)
     known = {*column_names(kind.schema), *KEY_COLUMNS, *DATE_COLUMNS}
     types = discover_types(rows, [name for name in rows.columns if name not in known])
-    rows = rows.withColumns({name: READERS[found](column_named(name)) for name, found in types.items()})
+    rows = rows.withColumns(
+        {name: READERS[found](column_named(name)) for name, found in types.items()}
+    )
     return rows if "row_no" in rows.columns else with_file_position(rows, "row_no")
 
 

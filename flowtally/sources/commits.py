@@ -38,7 +38,7 @@ class Commits:
         return max(self._numbers.values(), default=0)
 
     def paths(self, before: str | None = None) -> list[str]:
-        """The committed folders, oldest first, up to the one labelled ``before`` if there is one."""
+        """The committed folders, oldest first, stopping at one labelled ``before``."""
         labels = takewhile(lambda label: label != before, self._numbers)
         return [self._path(self._numbers[label], label) for label in labels]
 

@@ -61,7 +61,7 @@ def _from_text(text: Column, data_type: DataType) -> Column:
 
 
 def _without_carriage_returns(cells: DataFrame) -> DataFrame:
-    """Take the rest of a CRLF line end off the last cell, and drop the lines that are nothing else."""
+    """Take the CR of a CRLF line end off the last cell, and drop the lines that hold no more."""
     first, last = F.col(cells.columns[0]), F.col(cells.columns[-1])
     is_blank = first.eqNullSafe("\r") & F.coalesce(F.lit(None), *cells.columns[1:]).isNull()
     trimmed = F.when(last.endswith("\r"), non_empty(F.left(last, F.length(last) - 1)))
@@ -120,11 +120,13 @@ def read_parquet(
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
-    """Read one JSON object per line; ``unreadable`` holds a line that is none. Blanks are skipped."""
+    """Read one JSON object per non-blank line; ``unreadable`` holds a line that is none."""
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     marked = StructType([*columns, StructField(UNREADABLE, StringType())])
     record = F.from_json("value", marked, {"columnNameOfCorruptRecord": UNREADABLE})
-    rows = spark.read.text(path).where(F.col("value").rlike(r"\S")).select(F.inline(F.array(record)))
+    rows = spark.read.text(path).where(F.col("value").rlike(r"\S")).select(
+        F.inline(F.array(record))
+    )
     # The parser also marks objects in which only a value has the wrong type.
     return rows.withColumn(UNREADABLE, F.when(~is_object(F.col(UNREADABLE)), F.col(UNREADABLE)))
 

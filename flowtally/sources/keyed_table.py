@@ -87,7 +87,7 @@ class KeyedTable:
         return conform(self._combine(rows), self._schema) if len(paths) > len(layers) else rows
 
     def read(self, shards: Collection[int] | None = None, before: str | None = None) -> DataFrame:
-        """The rows of the given shards or of all, without the last update if it is named ``before``."""
+        """The rows of some or all shards, without the last update if that is named ``before``."""
         layers = self._layers(before)
         wanted = layers.keys() if shards is None else layers.keys() & map("shard={}".format, shards)
         return self._rows({shard: layers[shard] for shard in wanted})
@@ -103,7 +103,7 @@ class KeyedTable:
             self._written_here[posixpath.join(name, shard)] = folder
 
     def upsert(self, changes: DataFrame, label: str) -> None:
-        """Add ``changes``, which have one row per key, unless ``label`` has been applied already."""
+        """Add ``changes``, which have one row per key, unless ``label`` has been applied."""
         if self.has_applied(label):
             return
         layers = self._layers()
@@ -115,5 +115,7 @@ class KeyedTable:
             self._add_layer(self._rows(merged), layers)
         self._add_layer(changes, layers)
         draft = self._commits.draft()
-        write_small_file(self._spark, posixpath.join(draft.path, _INDEX), json.dumps(layers).encode())
+        write_small_file(
+            self._spark, posixpath.join(draft.path, _INDEX), json.dumps(layers).encode()
+        )
         self._commits.commit(draft, self.updates() + 1, label)

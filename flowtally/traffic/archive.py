@@ -101,8 +101,12 @@ def _append_with_further_fields(outputs: Outputs, messages: DataFrame, batch_id:
         if count:
             write_batch(new, outputs.path(_FIELDS), batch_id)
             names = _further_names(outputs)
-        wide = rows.select(*main, *[non_empty(F.col("further")[name]).alias(name) for name in names])
-        commits, label = Commits(outputs.spark, outputs.path(READINGS)), outputs.batch_label(batch_id)
+        wide = rows.select(
+            *main, *[non_empty(F.col("further")[name]).alias(name) for name in names]
+        )
+        commits, label = Commits(
+            outputs.spark, outputs.path(READINGS)
+        ), outputs.batch_label(batch_id)
         if label not in commits:
             draft = commits.draft()
             with settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"}):
@@ -120,12 +124,16 @@ def keep_archive(
     """
     messages = source.subscribe(topic)
     parsed, is_object = with_body(messages, column_names(COLUMNS)), F.col("body").isNotNull()
-    malformed = parsed.where(~is_object).select(*messages.columns, F.lit("malformed").alias("reason"))
+    malformed = parsed.where(~is_object).select(
+        *messages.columns, F.lit("malformed").alias("reason")
+    )
     if all_fields:
         append = partial(_append_with_further_fields, outputs)
         readings = outputs.batches(READINGS, parsed.where(is_object), append)
     else:
-        readings = outputs.files(READINGS, parsed.where(is_object).select(*_archive_columns()), "csv")
+        readings = outputs.files(
+            READINGS, parsed.where(is_object).select(*_archive_columns()), "csv"
+        )
     return StreamJob(outputs.spark, [readings, outputs.files(QUARANTINE, malformed)])
 
 

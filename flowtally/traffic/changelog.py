@@ -117,7 +117,9 @@ def advance_blocks(blocked: DataFrame, states: DataFrame) -> DataFrame:
             *blocked.drop("block").columns,
             *totals,
             F.greatest("hours_before", hours_in_block).alias("received_windows"),
-            (sum(or_zero(f"{slot}.mean") for slot in _SLOTS) / slots_in_use).alias("recent_average"),
+            (
+                sum(or_zero(f"{slot}.mean") for slot in _SLOTS) / slots_in_use
+            ).alias("recent_average"),
             F.greatest(*[f"{slot}.hour_no" for slot in _SLOTS]).alias("hours_held"),
         )
     )
@@ -173,7 +175,8 @@ def hourly_updates(progress: DataFrame) -> DataFrame:
 def availability_updates(readings: DataFrame) -> DataFrame:
     """The availability as it stood after each usable reading that reports it.
 
-    A sensor reports from the arrival that opens its tenth hour of a date until that of the eleventh.
+    A sensor reports from the arrival that opens its tenth hour of a date until that of the
+    eleventh.
     """
     hours = readings.groupBy(*SENSOR_HOUR).agg(F.min("sequence_id").alias("opened"))
     in_turn = Window.partitionBy(*SENSOR_DATE).orderBy("opened")

@@ -23,7 +23,9 @@ def _covered_quarters(readings: DataFrame) -> DataFrame:
     in_range = year.between(1, 9999) & hour.between(0, 23) & minute.between(0, 59)
     day = F.unix_date(F.try_make_timestamp_ntz(*DATE, *[F.lit(0)] * 3).cast("date")).cast("long")
     quarter = day * WINDOWS_PER_DAY + hour.cast("long") * 4 + F.floor(minute / 15)
-    quarters = readings.where(in_range).select("sensor_id", day.alias("day"), quarter.alias("quarter"))
+    quarters = readings.where(in_range).select(
+        "sensor_id", day.alias("day"), quarter.alias("quarter")
+    )
     return quarters.dropna().distinct()
 
 

@@ -177,7 +177,7 @@ def published_figures(messages: DataFrame) -> DataFrame:
 
 
 def published_hours(messages: DataFrame) -> DataFrame:
-    """For each reading, what a processor that forgets hours sent about its hour and about a drop."""
+    """What a processor that forgets hours sent about each reading's hour and about a drop."""
     figures = "record_count bigint, total_volume bigint, hours_held bigint, recent_average double"
     schema = f"source_message_no bigint, sensor_id string, type string, {figures}"
     sent = messages.select(F.inline(F.array(F.from_json("message_value", schema))))

@@ -1,8 +1,8 @@
 """The running state of the processor when old hours are forgotten.
 
-The *clock* is the latest full hour of broker time so far. Whenever it moves, every sensor-hour whose
-last reading is stamped more than the retention before it is forgotten, and starts anew if it is seen
-again. Blocks of readings are cut at those moments too, so nothing expires inside one, and
+The *clock* is the latest full hour of broker time so far. Whenever it moves, every sensor-hour
+whose last reading is stamped more than the retention before it is forgotten, and starts anew if it
+is seen again. Blocks of readings are cut at those moments too, so nothing expires inside one, and
 :mod:`flowtally.traffic.changelog` can take all of them forward in parallel.
 """
 
@@ -31,7 +31,9 @@ def with_clock(readings: DataFrame, retention: timedelta, clock: int) -> DataFra
     blocks = order_blocks(readings, ["sequence_id"])
     hour = F.greatest(F.floor(F.unix_micros("broker_time") / _HOUR_MICROS), F.lit(clock))
     due = F.unix_micros("stamp") + retention // timedelta(microseconds=1)
-    return running(readings, ["sequence_id"], [], maxima={"clock": hour}, blocks=blocks).withColumns(
+    return running(
+        readings, ["sequence_id"], [], maxima={"clock": hour}, blocks=blocks
+    ).withColumns(
         {
             "block": F.col("clock") * _BLOCKS_PER_HOUR + blocks,
             "until": F.greatest("clock", F.call_function("div", due, F.lit(_HOUR_MICROS))),
@@ -74,7 +76,9 @@ def _carried_into_blocks(states: DataFrame) -> DataFrame:
     spans = marks.groupBy("sensor_id", "opened", *_TOTALS).agg(
         F.min("turn").alias("own"), F.max("turn").alias("last")
     )
-    carried = spans.where("own < last").withColumn("turn", F.explode(F.expr("sequence(own + 1, last)")))
+    carried = spans.where("own < last").withColumn(
+        "turn", F.explode(F.expr("sequence(own + 1, last)"))
+    )
 
     visit = ["sensor_id", "turn"]
     counted = carried.withColumn("held", F.count("*").over(Window.partitionBy(*visit)))
@@ -83,7 +87,10 @@ def _carried_into_blocks(states: DataFrame) -> DataFrame:
     return (
         newest.withColumn("hour_no", F.col("held") + 1 - F.col("position"))
         .groupBy(*visit, "held")
-        .agg(*slots, F.map_from_entries(F.collect_list(F.struct("opened", "hour_no"))).alias("newest"))
+        .agg(
+            *slots,
+            F.map_from_entries(F.collect_list(F.struct("opened", "hour_no"))).alias("newest"),
+        )
         .join(turns, visit)
         .drop("turn")
     )

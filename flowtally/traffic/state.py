@@ -76,7 +76,9 @@ class Step:
     def __init__(self, state: ProcessorState, readings: DataFrame, label: str):
         self._state, self._label, self._number = state, label, state.dates.updates()
         self._readings = readings.withColumn("clock", F.floor(F.unix_seconds("broker_time") / 3600))
-        extent = self._readings.agg(F.min("sequence_id"), F.max("clock"), state.seen.shards_touched())
+        extent = self._readings.agg(
+            F.min("sequence_id"), F.max("clock"), state.seen.shards_touched()
+        )
         self.first, self._latest_clock, self._shards = extent.first()
 
     @cached_property
@@ -131,7 +133,9 @@ class Step:
     def save(self, held: DataFrame, expiring: bool, alongside: Callable[[], object]) -> None:
         """Store the readings, and ``held`` as their sensors' lists, while ``alongside`` runs."""
         state, label, seen = self._state, self._label, self._arrived()
-        entries = self._stored(held).select("sensor_id", F.struct(*column_names(_HOUR)).alias("entry"))
+        entries = self._stored(held).select(
+            "sensor_id", F.struct(*column_names(_HOUR)).alias("entry")
+        )
         if expiring:
             seen = seen.drop("total_volume", "record_count")
             entries = entries.unionByName(seen.select("sensor_id"), allowMissingColumns=True)

@@ -94,8 +94,14 @@ def test_each_file_is_tuned_with_its_own_delimiter(spark, edge_files):
     runs = jobs.tune_edge_files(spark, edge_files, partitions=4)
     configs = ("baseline", "caching", "repartitioning")
     assert_rows(
-        runs.select("dataset", "config", "edges_processed", "nodes_found", runs.edges_per_second > 0),
-        [(name, c, 3, nodes, True) for name, nodes in (("untidy", 2), ("packed", 1)) for c in configs],
+        runs.select(
+            "dataset", "config", "edges_processed", "nodes_found", runs.edges_per_second > 0
+        ),
+        [
+            (name, c, 3, nodes, True)
+            for name, nodes in (("untidy", 2), ("packed", 1))
+            for c in configs
+        ],
     )
     report = optimization_report(runs)
     assert_rows(

@@ -105,7 +105,9 @@ def test_the_ten_billion_pairs_around_a_hub_are_counted_without_listing_them(spa
 
 def test_reach_is_exact_with_thousands_of_overlapping_hubs(spark):
     draw, members = random.Random(5), range(0, 40_000, 10)
-    links = [(member, -draw.randrange(1, hubs)) for member in members for hubs in (40, 40, 9000, 9000)]
+    links = [
+        (member, -draw.randrange(1, hubs)) for member in members for hubs in (40, 40, 9000, 9000)
+    ]
     near = neighbours_of(links)
     assert len(near) - len(members) > 5000
     expected = [(m, 0, len(set().union(*(near[hub] for hub in near[m]))) - 1) for m in members]

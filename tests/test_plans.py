@@ -64,7 +64,9 @@ def test_raw_readings_are_aggregated_by_hash_and_never_sorted(spark, odd_tables,
 def test_availability_updates_leave_the_readings_where_they_are(spark, odd_tables, plan_of):
     plan = plan_of(traffic_queries.availability_changelog(spark, odd_tables))
     readings, _, ranges = plan.partition("BroadcastExchange")
-    assert "Exchange" not in readings and ranges.count("Exchange") == 2 * ranges.count("Window ") == 2
+    assert "Exchange" not in readings and ranges.count(
+        "Exchange"
+    ) == 2 * ranges.count("Window ") == 2
 
 
 def test_edges_partitioned_by_target_are_not_shuffled_again(spark, plan_of):

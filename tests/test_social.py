@@ -151,7 +151,9 @@ def test_frequent_hashtags_stand_out_from_a_long_tail(spark):
 
 def test_undeclared_columns_take_the_narrowest_type_that_fits(spark, broker, tmp_path):
     big = 2**63 - 1
-    lines = ["whole,a.b,wide,word,void", f" +7 ,3.0,{big + 1},1,", ',"",,,', f"{big},3,1, 1,", ",,,N/A,"]
+    lines = [
+        "whole,a.b,wide,word,void", f" +7 ,3.0,{big + 1},1,", ',"",,,', f"{big},3,1, 1,", ",,,N/A,"
+    ]
     (tmp_path / "t.csv").write_text("\r\n".join(lines))
     exports = {"absent": str(tmp_path / "absent.csv"), "t": str(tmp_path / "t.csv")}
     assert_rows(

@@ -55,7 +55,9 @@ def test_csv_keeps_quoted_line_ends_and_counts_written_as_decimals(spark, tmp_pa
     (tmp_path / "in.csv").write_bytes(end.join(lines).encode())
     frame = read_csv(spark, str(tmp_path / "in.csv"), "n bigint")
     assert frame.columns == ["a", "n", "b"]
-    expected = [("x\r\ny", 3, "plain "), ("x", None, "p\nq\r\n"), (None, -7, None), (None, None, "")]
+    expected = [
+        ("x\r\ny", 3, "plain "), ("x", None, "p\nq\r\n"), (None, -7, None), (None, None, "")
+    ]
     assert_rows(frame, expected)
 
 
@@ -165,7 +167,9 @@ def test_kafka_records_follow_broker_time_but_keep_their_offset_order(spark):
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     )
     # Partition, offset and second, in order of arrival. One partition is busy and one is quiet.
-    arrivals = [(0, 900, 0), (0, 901, 1), (1, 5, 2), (0, 902, 3), (0, 903, 1), (0, 904, 3), (1, 6, 4)]
+    arrivals = [
+        (0, 900, 0), (0, 901, 1), (1, 5, 2), (0, 902, 3), (0, 903, 1), (0, 904, 3), (1, 6, 4)
+    ]
     records = [
         (None, f"é{n}".encode(), "t", partition, offset, BROKER_TIME + timedelta(seconds=second))
         for n, (partition, offset, second) in enumerate(arrivals)

@@ -130,7 +130,9 @@ def test_forgetting_hours_equals_a_sequential_clean_up(log, broker, outputs):
             hour, volume = draw.randrange(11), draw.choice([0, draw.randrange(50)])
             stamp = draw.choice([None, now - timedelta(hours=draw.randrange(-1, 6))])
             read_date = stamp.isoformat() if stamp else "unreadable"
-            sent.append(reading(atd_device_id=sensor, hour=hour, volume=volume, read_date=read_date))
+            sent.append(
+                reading(atd_device_id=sensor, hour=hour, volume=volume, read_date=read_date)
+            )
             volumes = [*held[sensor].get(hour, (0, []))[1], volume]
             held[sensor][hour] = stamp or now, volumes
             recent = fmean(fmean(kept) for _, kept in list(held[sensor].values())[-3:])
@@ -144,22 +146,29 @@ def test_forgetting_hours_equals_a_sequential_clean_up(log, broker, outputs):
     assert_rows(published_hours(published), expected)
     lasting = ("daily_peak", "sensor_availability")
     figures = published_figures(published)
-    assert_rows(figures.where(figures.kind.isin(*lasting)), [r for r in one_by_one(sent) if r[1] in lasting])
+    assert_rows(
+        figures.where(figures.kind.isin(*lasting)), [r for r in one_by_one(sent) if r[1] in lasting]
+    )
     stored = ProcessorState(outputs.within("state")).held.read()
     assert_rows(
-        stored.selectExpr("sensor_id", "explode(hours.hour)"), [(s, h) for s in held for h in held[s]]
+        stored.selectExpr("sensor_id", "explode(hours.hour)"),
+        [(s, h) for s in held for h in held[s]],
     )
 
 
 def test_the_whole_chain_resumes_after_a_failure_in_its_last_stage(broker, outputs, tmp_path):
     header = "record_id,atd_device_id,intersection_name,read_date,year,month,day,hour,volume"
-    lines = [f"{n},s,A,2024-01-15T0{8 + n // 2}:00:00,2024,1,15,{8 + n // 2},{n + 4}" for n in range(3)]
+    lines = [
+        f"{n},s,A,2024-01-15T0{8 + n // 2}:00:00,2024,1,15,{8 + n // 2},{n + 4}" for n in range(3)
+    ]
     (download := tmp_path / "download.csv").write_text("\n".join([header, *lines]))
     with patch.object(store, "_append", side_effect=ConnectionError("lost while storing")):
         with pytest.raises(StreamingQueryException, match="lost while storing"):
             chain.run_streaming(str(download), broker, outputs)
     hours = chain.final_hours(chain.run_streaming(str(download), broker, outputs))
-    assert_rows(hours, [("s", "2024-01-15-08", 2, 9, 2, 4.5, 6), ("s", "2024-01-15-09", 1, 6, 1, 6.0, 6)])
+    assert_rows(
+        hours, [("s", "2024-01-15-08", 2, 9, 2, 4.5, 6), ("s", "2024-01-15-09", 1, 6, 1, 6.0, 6)]
+    )
 
 
 def test_everything_that_the_processor_sends_can_be_stored_and_reported(log, broker, outputs):
@@ -235,7 +244,9 @@ def test_the_archive_takes_each_message_once_across_restarts(spark, log, outputs
 
 def test_every_message_is_either_archived_or_set_aside(spark, log, outputs):
     # Broken and ambiguous JSON, made up for the test.
-    log.deliver(TOPICS.readings, ['{"intersection_name":{"a":1,"a":2},"volume":4}', '{},"x":1', None])
+    log.deliver(
+        TOPICS.readings, ['{"intersection_name":{"a":1,"a":2},"volume":4}', '{},"x":1', None]
+    )
     archive.keep_archive(log.source, outputs).drain()
     archived = archive.read_archive(spark, outputs.path(archive.READINGS))
     assert_rows(archived.select("kafka_offset", "intersection_name", "volume"), [(1, None, 4)])
@@ -246,11 +257,15 @@ def test_a_growing_archive_gives_every_new_field_a_column(log, outputs):
     log.deliver(TOPICS.readings, ['{"volume":3,"lane":1,"lane":"2e1","note":""}', CUT_OFF])
     archive.keep_archive(log.source, outputs, all_fields=True).drain()
     forget_last_commit(outputs, archive.READINGS)
-    log.deliver(TOPICS.readings, [{"Volume": 1.5, "a.`b": ' x,"\r\n', "": [{"k": None}], "z": None}])
+    log.deliver(
+        TOPICS.readings, [{"Volume": 1.5, "a.`b": ' x,"\r\n', "": [{"k": None}], "z": None}]
+    )
     archive.keep_archive(log.source, outputs, all_fields=True).drain()
     archived = archive.read_growing_archive(outputs)
     assert_rows(archived.select("message_no", "volume"), [(1, 3), (3, None)])
-    later = [(3, "Volume", "1.5", 1.5), (3, "a.`b", ' x,"\r\n', None), (3, "", '[{"k":null}]', None)]
+    later = [
+        (3, "Volume", "1.5", 1.5), (3, "a.`b", ' x,"\r\n', None), (3, "", '[{"k":null}]', None)
+    ]
     assert_rows(archive.further_values(archived), [(1, "lane", "2e1", 20.0), *later])
     assert_rows(read_quarantine(outputs).select("message_no"), [(2,)])
 

@@ -1,4 +1,4 @@
-"""Queries on a few made-up rows whose results are worked out by hand, at their boundaries and ties."""
+"""Queries on a few made-up rows with results worked out by hand, at boundaries and ties."""
 
 import math
 from collections import Counter
@@ -60,7 +60,8 @@ def test_top_degrees_and_quantiles(given):
     top = [(2, 8, 40.0), (4, 5, 25.0), (1, 2, 10.0), (3, 2, 10.0), (5, 1, 5.0)]
     assert_rows(run(degrees.top_degrees), [("g", n, *row) for n, row in enumerate(top, 1)])
     assert_rows(
-        run(degrees.degree_quantiles), [("g", "in", 20, 9, 3.2, 2, 6), ("g", "out", 1, 64, 64.0, 64, 64)]
+        run(degrees.degree_quantiles),
+        [("g", "in", 20, 9, 3.2, 2, 6), ("g", "out", 1, 64, 64.0, 64, 64)],
     )
 
 
@@ -85,7 +86,8 @@ def test_the_two_readings_of_an_edge_file(given):
     run = given(edge_lines=[(n, "g", line) for n, line in enumerate(lines)])
     assert_rows(run(degrees.edge_file_profile), [("g", 7, 5, 30, 30 / 2**20)])
     assert_rows(
-        run(degrees.edge_scan_tokens), [("g", "#", "é"), ("g", "1", "2"), ("g", "1", "02"), ("g", "6", "7")]
+        run(degrees.edge_scan_tokens),
+        [("g", "#", "é"), ("g", "1", "2"), ("g", "1", "02"), ("g", "6", "7")],
     )
     differences = [("2", 2, 1), ("02", 0, 1), ("4", 1, 0), ("7", 0, 1), ("é", 0, 1)]
     assert_rows(run(degrees.edge_parser_reconciliation), [("g", *row) for row in differences])
@@ -140,7 +142,10 @@ def test_the_dashboard_tables(given):
     busiest = [("c", 2, 101.0), ("a", 0, 100.0), ("a", 1, 100.0), ("b", 1, 100.0), ("a", 2, 25.0)]
     assert_rows(
         run(traffic.busiest_hours),
-        [(DAY, n, sensor, f"{DAY}-0{hour}", mean) for n, (sensor, hour, mean) in enumerate(busiest, 1)],
+        [
+            (DAY, n, sensor, f"{DAY}-0{hour}", mean)
+            for n, (sensor, hour, mean) in enumerate(busiest, 1)
+        ],
     )
     assert_rows(
         run(traffic.hour_of_day_profile),
@@ -148,12 +153,15 @@ def test_the_dashboard_tables(given):
     )
     places = [("C", 101.0), ("B", 100.0), ("a", 100.0), ("D", 25.0), ("E", 10.0)]
     assert_rows(
-        run(traffic.top_intersections_by_volume), [(DAY, n, *row) for n, row in enumerate(places, 1)]
+        run(traffic.top_intersections_by_volume),
+        [(DAY, n, *row) for n, row in enumerate(places, 1)],
     )
     bars = [("0-10", 1), ("11-25", 1), ("26-50", 0), ("51-100", 3), ("100+", 1)]
     assert_rows(run(traffic.volume_histogram), [(DAY, n, *bar) for n, bar in enumerate(bars, 1)])
     shares = [("b", 1, 2.08), ("c", 2, 2.08), ("a", 3, 3.13)]
-    assert_rows(run(traffic.availability_ranking), [(DAY, *row, 2.43, 3.13, 2.08) for row in shares])
+    assert_rows(
+        run(traffic.availability_ranking), [(DAY, *row, 2.43, 3.13, 2.08) for row in shares]
+    )
 
 
 def test_outages_cross_midnight_but_not_a_date_without_readings(given):
@@ -167,7 +175,9 @@ def test_outages_cross_midnight_but_not_a_date_without_readings(given):
             {"day": 7, "minute": -1, "atd_device_id": "never valid"},
         )
     )
-    runs = [("s", 2, 3), ("s", 4, 191), ("s", 384, 480), ("t", 0, 192), ("t", 384, 432), ("t", 433, 480)]
+    runs = [
+        ("s", 2, 3), ("s", 4, 191), ("s", 384, 480), ("t", 0, 192), ("t", 384, 432), ("t", 433, 480)
+    ]
     start, quarter = datetime(2024, 1, 5), timedelta(minutes=15)
     assert_rows(
         run(traffic.sensor_outages),
@@ -227,7 +237,9 @@ def test_exported_posts(given):
 
 def test_exported_comments(given):
     counts = [(0, 9, 1), (1, 0, 9), (2, 5, None), (3, 2, 2), (29.9, None, 1), (30, -1, 1)]
-    comments = [(n, "p", "Kim", "ok", at(s).isoformat(), *rest) for n, (s, *rest) in enumerate(counts)]
+    comments = [
+        (n, "p", "Kim", "ok", at(s).isoformat(), *rest) for n, (s, *rest) in enumerate(counts)
+    ]
     run = given(social_comments=[*comments, (6, None, None, "é" * 101, None, 1), (7,)])
     assert_rows(
         run(social.comment_window_backfill),
@@ -269,7 +281,9 @@ def test_the_social_log_message_by_message(given):
 
 def test_monitor_logs_and_recorded_runs(given):
     logs = {
-        "ifstat": ["HH:MM:SS in out", "23:59:59 7.5 2", "00:00:00 n/a 1", "00:00:01 1,5 2", "00:00:02 3 4"],
+        "ifstat": [
+            "HH:MM:SS in out", "23:59:59 7.5 2", "00:00:00 n/a 1", "00:00:01 1,5 2", "00:00:02 3 4"
+        ],
         "iostat": ["sda 1 2 3", "Device %util wkB/s rkB/s", "vda 1 2 3", "loop0 1 2 3", "sdb 4 5"],
         "top": ["%Cpu(s): 0.0 ni,100.0 id", "%Cpu(s): 40.0 id", "MiB Mem : 9.0 total, 5.5 used"],
     }
@@ -285,7 +299,9 @@ def test_monitor_logs_and_recorded_runs(given):
         [(1, 1, "g", 1, "23:59:59", 7.5, 2.0), (4, 1, "g", 2, "00:00:02", 3.0, 4.0)],
     )
     assert_rows(run(monitoring.disk_log_samples), [(7, 1, "g", 1, "vda", 3.0, 2.0, 1.0)])
-    assert_rows(run(monitoring.run_resource_profile), [(1, "g", "sample", 2.0, 30.0, 60.0, 5.5, 7.5)])
+    assert_rows(
+        run(monitoring.run_resource_profile), [(1, "g", "sample", 2.0, 30.0, 60.0, 5.5, 7.5)]
+    )
     assert_rows(
         run(monitoring.run_throughput).drop("dataset", "config"),
         [(1, 4000.0, 500.0), (2, 2000.0, 500.0), (3, 0.0, 0.0), (4, None, None)],
