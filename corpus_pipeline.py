@@ -7,6 +7,7 @@ that they were given, whatever else is among them, and no rows for an empty tabl
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from flowtally.llm.quality import keep_quality
 from flowtally.llm.queries import SOURCE_WEIGHTS
 from flowtally.llm.simhash import keep_one_per_group
 from flowtally.llm.tables import read_table
-from flowtally.plans.scratch import save
+from flowtally.plans.scratch import save_step
 from flowtally.plans.settings import job_session
 
 
@@ -63,10 +64,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, writing each result to the shared folder."""
+    """Apply the stages to the table ``documents``, writing each result to the shared folder.
+
+    A stage's input and working tables are freed as soon as its result is written.
+    """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        written = save(stage(spark, docs, sf_dir))
+        written = save_step(partial(stage, spark, docs, sf_dir))
         if previous is not None:
             previous.drop()
         docs, previous = written.rows, written
