@@ -6,10 +6,10 @@ from html.parser import HTMLParser
 # Element names of the HTML standard, by the part they play in reading text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INVISIBLE = set("script style title template noscript iframe svg textarea".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = set("body main article section div td center form".split())
 BLOCKS = CONTAINERS.union(
-    _HEADINGS,
+    HEADINGS,
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption".split(),
     "figure footer header hgroup hr legend li menu nav ol p pre summary table th tr ul".split(),
 )
@@ -23,7 +23,7 @@ _IMPLIED_ENDS = {
     "tr": ({"tr"}, {"table"}),
     "td": ({"td", "th"}, {"tr", "table"}),
     "th": ({"td", "th"}, {"tr", "table"}),
-} | dict.fromkeys(_HEADINGS, (_HEADINGS, BLOCKS))
+} | dict.fromkeys(HEADINGS, (HEADINGS, BLOCKS))
 _PAGE_FRAME = {"html", "head", "body"}
 
 
@@ -31,13 +31,14 @@ class Page(HTMLParser):
     """The visible elements and text of a page.
 
     Elements are numbered in page order from the body, which is 0. The descendants of element ``n``
-    are those from ``n + 1`` up to ``ends[n]``. ``texts`` holds pairs of an element and text directly
-    inside it; None in place of the text marks the edge of a block.
+    are those from ``n + 1`` up to ``ends[n]``. ``texts`` holds pairs of an element and text
+    directly inside it; None in place of the text marks the edge of a block.
     """
 
     def __init__(self, html: str):
         super().__init__()
-        self.tags, self.attributes, self.parents, self.ends = ["body"], [{}], [0], [0]
+        self.tags, self.attributes = ["body"], [{}]
+        self.parents, self.depths, self.ends = [0], [0], [0]
         self.texts: list[tuple[int, str | None]] = []
         self._open, self._open_tags, self._invisible = [0], Counter(), None
         # Browsers read a marked section as a comment, whereas the parser may reject it.
@@ -77,6 +78,7 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.attributes.append({name: (value or "") for name, value in attrs})
         self.parents.append(self._open[-1])
+        self.depths.append(len(self._open))
         self.ends.append(node + 1)
         if tag in BLOCKS:
             self.texts.append((node, None))
@@ -88,7 +90,7 @@ class Page(HTMLParser):
         if self._invisible == tag:
             self._invisible = None
         elif not self._invisible:
-            self._close_nearest(_HEADINGS if tag in _HEADINGS else {tag})
+            self._close_nearest(HEADINGS if tag in HEADINGS else {tag})
 
     def handle_data(self, data: str) -> None:
         if not self._invisible:
@@ -115,6 +117,10 @@ class Page(HTMLParser):
             path.append(self.parents[path[-1]])
         return path
 
+    def enclosing(self, node: int, tags: set[str]) -> int:
+        """The innermost element with one of ``tags`` that is or holds ``node``, else the body."""
+        return next((step for step in self.path_to_body(node) if self.tags[step] in tags), 0)
+
     def text_of(self, wanted: list[bool]) -> str:
         """The text directly inside the wanted elements, one block to a line."""
         blocks = [[]]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from flowtally.functions.text import or_empty
 from flowtally.llm.batches import bounded
-from flowtally.llm.dom import BLOCKS, CONTAINERS, Page
+from flowtally.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Page
 
 # Elements, ARIA roles, and words of class names and ids that declare what surrounds an article.
 _FURNITURE_TAGS = set("nav menu aside footer dialog button select label".split())
@@ -29,9 +29,11 @@ _FURNITURE_WORDS = set(
     popup modal newsletter subscribe signup login ad ads advert adverts advertisement advertising
     banner promo sponsor sponsored comment comments reply replies""".split()
 )
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_MAJOR_PART = 0.2
 _MENU_TAGS = {"ul", "ol", "div", "section", "table"}
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.75
@@ -73,11 +75,16 @@ def _furniture(page: Page, own_chars: list[int]) -> list[bool]:
         page.subtree_sums([tag == wanted for tag in page.tags]) for wanted in ("main", "h1", "p")
     )
     in_article = page.inherited([tag in ("article", "main") for tag in page.tags])
+    in_titled_article = page.inherited(
+        [t == "article" and n > 0 for t, n in zip(page.tags, titles)]
+    )
 
     def declared(node: int) -> bool:
         tag, attributes = page.tags[node], page.attributes[node]
         if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
             return True
+        if tag == "article" and in_titled_article[page.parents[node]] and not titles[node]:
+            return True
         if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
             return True
         # The id of a heading or an anchor repeats its wording and says nothing about its part.
@@ -85,11 +92,13 @@ def _furniture(page: Page, own_chars: list[int]) -> list[bool]:
         if tag in CONTAINERS or tag in _MENU_TAGS:
             names += " " + attributes.get("id", "")
         hints = {tag, *map(str.lower, _NAME_WORD.findall(names))}
-        page_header = "header" in hints and not in_article[node]
+        page_header = "header" in hints and not (in_article[node] or hints & _ARTICLE_WORDS)
         if not (page_header or tag == "form" or hints & _FURNITURE_WORDS):
             return False
         # Some sites wrap the whole page in a form, or in a class such as "has-sidebar".
-        has_article = paragraphs[node] and (titles[node] or chars[node] == chars[0])
+        has_article = paragraphs[node] + titles[node] > 1 and (
+            titles[node] or chars[node] == chars[0]
+        )
         return not (mains[node] or has_article and not page_header and 2 * chars[node] > chars[0])
 
     return page.inherited([declared(node) for node in range(len(page.tags))])
@@ -105,33 +114,76 @@ def _count(page: Page, own_chars: list[int], furniture: list[bool]) -> list[Coun
     return [Counts(chars, tags - 1, linked, n) for chars, tags, linked, n in zip(*sums)]
 
 
+class _Densities:
+    """Every element's density, the sum of its children's, and the best element of its subtree."""
+
+    def __init__(self, page: Page, counts: list[Counts]):
+        self.own = [composite_density(node, counts[0]) for node in counts]
+        self.sums, self.best = [0.0] * len(counts), list(range(len(counts)))
+        for node in range(len(counts) - 1, 0, -1):
+            self.sums[page.parents[node]] += self.own[node]
+            if page.tags[node] in CONTAINERS:
+                # Text that no child element holds still makes its container a candidate.
+                self.sums[node] = max(self.sums[node], self.own[node])
+        for node in range(len(counts) - 1, 0, -1):
+            if self.best_sum(node) >= self.best_sum(page.parents[node]) and counts[node].chars:
+                self.best[page.parents[node]] = self.best[node]
+
+    def best_sum(self, node: int) -> float:
+        return self.sums[self.best[node]]
+
+
+def _core(page: Page, counts: list[Counts], densities: _Densities, titles: list[int]) -> int:
+    """The element with the greatest sum. Real text around a title beats a long discussion of it."""
+    holders = []
+    for title in titles:
+        declared = page.enclosing(title, {"article", "main"})
+        holder = declared or page.enclosing(title, CONTAINERS)
+        is_major = declared or densities.best_sum(holder) >= _MAJOR_PART * densities.best_sum(0)
+        if is_major and counts[holder].chars >= 2 * counts[title].chars:
+            holders.append(holder)
+    return densities.best[max(holders, key=densities.best_sum, default=0)]
+
+
+def _further_parts(page: Page, densities: _Densities, core: int, root: int) -> Iterator[int]:
+    """The elements beside ``root`` in which its text goes on.
+
+    They are reached through elements as dense as all on the path from the body to the core. A
+    container must also be built like ``root``, or notices and replies would pass.
+    """
+    with_prose = {parent for tag, parent in zip(page.tags, page.parents) if tag == "p"}
+
+    def kind(node: int) -> tuple:
+        classes = page.attributes[node].get("class")
+        return page.tags[node], classes, page.depths[node], node in with_prose
+
+    threshold, node = min(densities.own[step] for step in page.path_to_body(core)), 0
+    while node < len(page.tags):
+        tag, is_dense = page.tags[node], densities.own[node] >= threshold
+        is_major = densities.sums[node] >= _MAJOR_PART * densities.sums[core]
+        if tag in BLOCKS and tag not in CONTAINERS:
+            goes_on = 0 < page.parents[node] == page.parents[root]
+        else:
+            is_part = tag == "section" or is_dense and (
+                is_major or "class" in page.attributes[node]
+            )
+            goes_on = is_part and kind(node) == kind(root)
+        if goes_on:
+            yield node
+        node = node + 1 if is_dense else page.ends[node]
+
+
 def _select(page: Page, counts: list[Counts]) -> list[bool]:
     """Which elements lie in a subtree that the densities pick as content."""
-    density = [composite_density(node, counts[0]) for node in counts]
-    sums, densest = [0.0] * len(counts), list(range(len(counts)))
-    for node in range(len(counts) - 1, 0, -1):
-        sums[page.parents[node]] += density[node]
-        if page.tags[node] in CONTAINERS:
-            # Text that no child element holds still makes its container a candidate.
-            sums[node] = max(sums[node], density[node])
-    for node in range(len(counts) - 1, 0, -1):
-        if sums[densest[node]] >= sums[densest[page.parents[node]]] and counts[node].chars:
-            densest[page.parents[node]] = densest[node]
-
-    # The best subtree is taken with the container, or the declared article, of which it is a part.
-    path = page.path_to_body(densest[0])
-    article = next((node for node in path if page.tags[node] == "article"), 0)
-    chosen = [False] * len(counts)
-    chosen[article or next(node for node in path if page.tags[node] in CONTAINERS)] = True
-
-    # Further parts must be reached through elements as dense as all on the path to the best one.
-    threshold = min(density[node] for node in path)
-    node = scope = article or next((node for node in path if page.tags[node] == "main"), 0)
-    while node < page.ends[scope]:
-        if density[node] >= threshold and page.tags[node] in BLOCKS:
-            chosen[densest[node] if page.tags[densest[node]] in CONTAINERS else node] = True
-        node = node + 1 if density[node] >= threshold else page.ends[node]
-    return page.inherited(chosen)
+    densities = _Densities(page, counts)
+    titles = [node for node, tag in enumerate(page.tags) if tag == "h1" and counts[node].chars]
+    core = _core(page, counts, densities, titles)
+    article = page.enclosing(core, {"article"})
+    root = article or page.enclosing(core, CONTAINERS)
+    chosen = {root} if article else {root, *_further_parts(page, densities, core, root)}
+    if not HEADINGS.intersection(page.tags[root : root + 3]) or page.tags[root] == "section":
+        chosen.update([title for title in titles if title < root][-1:])
+    return page.inherited([node in chosen for node in range(len(counts))])
 
 
 def _is_menu(tag: str, node: Counts) -> bool:

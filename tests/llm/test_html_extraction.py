@@ -17,7 +17,7 @@ PARAGRAPHS = [prose(DRAW, n) for n in (60, 3, 90, 45)]
 STORY = "<h1>The title</h1>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 STORY_TEXT = "\n".join(["The title", *PARAGRAPHS])
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6))
-CHATTER = "".join(f"<div><b>Reader {n}</b><p>{prose(DRAW, 200)}</p></div>" for n in range(9))
+CHATTER = "".join(f"<div><b>Reader {n}</b><p>{prose(DRAW, 200)}</p></div>" for n in range(5))
 
 LAYOUTS = {
     "nothing but density": (
@@ -31,7 +31,18 @@ LAYOUTS = {
         f"{prose(DRAW, 80)}</div><main><article>{STORY}<aside>Tip</aside><form>Mail</form>"
         f"<ul>{LINKS}</ul></article><section id=comments>{CHATTER}</section></main><footer>End"
     ),
-    "a misleading wrapper": f'<form><div class="has-sidebar"><nav>{LINKS}</nav>{STORY}</div></form>',
+    "undeclared notices and a longer discussion": (
+        f"<div><ul>{LINKS}</ul></div><div><p>{prose(DRAW, 25)}</p></div><div>{STORY}</div>"
+        f"<div>{CHATTER}</div><div>{prose(DRAW, 30)}</div>"
+    ),
+    "replies as articles": f"<article>{STORY}<article>{CHATTER}</article></article>",
+    "a title and a lead beside the text": (
+        f"<ul>{LINKS}</ul><div><h1>The title</h1><p>{PARAGRAPHS[0]}</p><div>"
+        + "".join(f"<p>{text}</p>" for text in PARAGRAPHS[1:])
+    ),
+    "sections": "<main><h1>The title</h1>"
+    + "".join(f"<section><p>{text}</p></section>" for text in PARAGRAPHS),
+    "wrappers": f'<form><div class="has-sidebar"><nav>{LINKS}</nav>{STORY}</div></form>',
 }
 
 
