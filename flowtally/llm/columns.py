@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flowtally.functions.text import or_empty
+from flowtally.functions.text import column_named, or_empty
 
 
 def words(text: Column | str) -> Column:
@@ -25,4 +25,4 @@ def document_key() -> Column:
 
 def packed(names: Iterable[str]) -> Column:
     """A caller's columns as one struct, in which they cannot clash with working columns."""
-    return F.struct(*[F.col("`" + name.replace("`", "``") + "`") for name in names])
+    return F.struct(*map(column_named, names))

@@ -34,7 +34,7 @@ def _in_lanes(symbols: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pack(lengths: np.ndarray) -> tuple[np.ndarray, int, int]:
-    """Deal whole documents to lanes of about equal length: their starts, the lanes and the steps."""
+    """Deal whole documents to lanes of about equal length: their starts, the lanes, the steps."""
     lanes = int(min(lengths.sum() // lengths.max(), _MAX_LANES))
     filled = [(0, lane) for lane in range(lanes)]
     places = np.empty((len(lengths), 2), np.int64)
@@ -83,7 +83,7 @@ class Network:
         return Network(self.class_sizes, self.hidden, weights)
 
     def limit_outputs(self) -> None:
-        """Bound the logits, given states within 1, so that a softmax needs no shift to be finite."""
+        """Bound the logits of all states, so that a softmax needs no shift to be finite."""
         output, bound = self._layers(self.weights).output, _MAX_LOGIT / self.hidden
         biases = output[:, -1].clip(*_BIAS_RANGE)
         output.clip(-bound, bound, out=output)
@@ -147,7 +147,8 @@ class Network:
         yield slice(len(self._class_of), None), slice(None), classes.astype(np.intp)
         members = symbols - self._class_starts[classes]
         edges = np.searchsorted(classes, np.arange(len(self._class_starts))).tolist()
-        for (first, last), (start, end) in zip(pairwise(self._class_starts.tolist()), pairwise(edges)):
+        rows = pairwise(self._class_starts.tolist())
+        for (first, last), (start, end) in zip(rows, pairwise(edges)):
             if last - first > 1 and end > start:
                 yield slice(first, last), slice(start, end), members[start:end]
 

@@ -52,7 +52,9 @@ def _lower_triangle(size: int) -> list[tuple[int, int]]:
 def _moments(features: Sequence[str]) -> dict[str, str]:
     pairs = _lower_triangle(len(features))
     first = {f"sum_{i}": name for i, name in enumerate(features)}
-    return {"n": "1d"} | first | {f"sum_{i}_{j}": f"{features[i]} * {features[j]}" for i, j in pairs}
+    return {"n": "1d"} | first | {
+        f"sum_{i}_{j}": f"{features[i]} * {features[j]}" for i, j in pairs
+    }
 
 
 def _factored(moments: DataFrame, size: int, inflation: float) -> DataFrame:

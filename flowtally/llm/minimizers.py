@@ -1,8 +1,8 @@
 """Gives every window of a text an anchor that depends on the window's bytes alone.
 
 The anchor is the window's minimizer: of its substrings of about half its length, the one with the
-least hash. Equal windows have equal anchors in the same place, and neighbouring windows mostly share
-theirs, so a text has about one anchor per quarter window.
+least hash. Equal windows have equal anchors in the same place, and neighbouring windows mostly
+share theirs, so a text has about one anchor per quarter window.
 """
 
 from dataclasses import dataclass

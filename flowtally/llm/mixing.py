@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.literals import constant
 from flowtally.functions.numbers import or_zero
-from flowtally.functions.text import or_empty
 from flowtally.llm.columns import document_key, let, words
 from flowtally.operators.ordered import numbered, running, running_totals
 from flowtally.operators.skew import lookup
@@ -145,7 +144,7 @@ class Mix:
     _schedule: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per input row: its ``size``, its source's size and ``target``, and the words ``taken``."""
+        """Per input row: its ``size``, its source's size and ``target``, the words ``taken``."""
         taken = self._schedule.groupBy("row").agg(
             F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot")
         )

@@ -108,10 +108,10 @@ def judge_quality(
 
     ``counts`` holds the :func:`text_statistics`. ``base_failed`` marks texts of under 10 words, and
     those with over 20% of their words in repeated five-word windows. Of the others, the tightest
-    ``support`` in each ``lang`` and ``source`` define what is ordinary there. A document is ``kept``
-    if its ``distance``, discounted for short texts, is within the chi-square ``confidence``. A group
-    of fewer than ``min_group`` is judged by its whole language; if that is too small as well, the
-    distance is null and only the base rules apply.
+    ``support`` in each ``lang`` and ``source`` define what is ordinary there. A document is
+    ``kept`` if its ``distance``, discounted for short texts, is within the chi-square
+    ``confidence``. A group of fewer than ``min_group`` is judged by its whole language; if that is
+    too small as well, the distance is null and only the base rules apply.
 
     A null or empty text has no words and fails. A null language or source is a value of its own.
     Repeated rows each count and get the same verdict, rows that tie at the edge of the support
@@ -142,7 +142,9 @@ def judge_quality(
     rows = rows.withColumns({"mean": fit["mean"], "factor": fit["factor"]})
 
     squared = F.col("squared_distance") * n_words / (n_words + _NOISY_WORDS)
-    ordinary = F.coalesce(squared <= mcd.chi_square_quantile(confidence, len(features)), F.lit(True))
+    ordinary = F.coalesce(
+        squared <= mcd.chi_square_quantile(confidence, len(features)), F.lit(True)
+    )
     return mcd.with_squared_distance(rows, list(features)).select(
         *("row", "counts", "base_failed"),
         (~F.col("base_failed") & ordinary).alias("kept"),

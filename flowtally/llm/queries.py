@@ -46,7 +46,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs in ten documents or more."""
-    cleaned = drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = drop_recurring_lines(
+        read_table(spark, data_dir, "documents").select("doc_id", "text")
+    )
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", "row.text")
 
 

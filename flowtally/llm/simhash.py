@@ -53,7 +53,9 @@ def block_masks(max_distance: int, fingerprints: int) -> list[int]:
     as many values as there are fingerprints and chance meetings stay in proportion to the input.
     """
     wanted_bits = min(math.log2(fingerprints + 1), _BITS * 0.6)
-    blocks = next(n for n in count(max_distance + 1) if _BITS * (1 - max_distance / n) >= wanted_bits)
+    blocks = next(
+        n for n in count(max_distance + 1) if _BITS * (1 - max_distance / n) >= wanted_bits
+    )
     edges = [1 << _BITS * block // blocks for block in range(blocks + 1)]
     parts = [high - low for low, high in zip(edges, edges[1:])]
     masks = map(sum, combinations(parts, blocks - max_distance))
@@ -93,7 +95,9 @@ def close_links(distinct: DataFrame, rows: int, max_distance: int, tile: int = 1
     """
     masks, value = block_masks(max_distance, rows), F.col("fingerprint")
     masked = distinct.select(value, F.explode(constant(masks, "array<bigint>")).alias("mask"))
-    keyed = masked.select(value, F.xxhash64("mask", value.bitwiseAND(F.col("mask"))).alias("blocks"))
+    keyed = masked.select(
+        value, F.xxhash64("mask", value.bitwiseAND(F.col("mask"))).alias("blocks")
+    )
     crowded = materialize(keyed.groupBy("blocks").count().where(F.col("count") > tile))
 
     parts = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1))

@@ -45,7 +45,9 @@ def test_the_index_reaches_its_recall_and_reports_only_true_distances():
     for rate, least_recall in ((0, 1), (0.1, 0.99), (0.2, 0.97), (0.5, 0.9)):
         texts = [[7, 8, *edited(draw, item, int(rate * len(item))), 9] for item in items * 5]
         distances = [least_distance(item, text) for item, text in zip(items * 5, texts)]
-        expected = {(n, n % 100, d) for n, d in enumerate(distances) if 5 * d <= len(items[n % 100])}
+        expected = {
+            (n, n % 100, d) for n, d in enumerate(distances) if 5 * d <= len(items[n % 100])
+        }
         matches = index.search(np.concatenate(texts), np.array(list(map(len, texts))))
         found = {match[:3] for match in matches}
         assert found <= expected and len(found) >= int(least_recall * len(expected))

@@ -54,7 +54,11 @@ def test_phrases_are_found_at_every_place(spark):
 def test_a_tag_is_read_to_the_end_of_its_line(spark):
     cases = [
         ("né /* SPDX-License-Identifier: (MIT OR GPL-2.0) */ AND SSPL-1.0", ["gpl", "mit"], 0.2),
-        ("spdx-license-identifier: ISC\nand # SPDX-License-Identifier: MPL-2.0", ["isc", "mpl"], 0.4),
+        (
+            "spdx-license-identifier: ISC\nand # SPDX-License-Identifier: MPL-2.0",
+            ["isc", "mpl"],
+            0.4,
+        ),
         ("All rights reserved. SPDX-License-Identifier", ["proprietary", "unknown"], 1.0),
         ("no notice", [], 0.0),
     ]

@@ -34,18 +34,24 @@ def test_golden_points_fill_every_prefix_evenly(slots):
 def test_targets_are_capped_reshared_and_met(spark, no_broadcast):
     draw = random.Random(1)
     counts = {"": 1, "Z": 60, "a": 9, "b": 11, "é": 30, None: 20}
-    texts = [(prose(draw, draw.randint(5, 90)), name) for name, n in counts.items() for _ in range(n)]
+    texts = [
+        (prose(draw, draw.randint(5, 90)), name) for name, n in counts.items() for _ in range(n)
+    ]
     texts += [(text, "a") for text in ODD_TEXTS] + [(None, "c")]
     records = [(i, text, None, name) for i, (text, name) in enumerate(texts)]
     records += [records[5], (None, "no id", None, "b")]
     sizes = Counter()
     for _, text, _, name in records:
         sizes[name] += len(words_of(text))
-    targets = reshared_targets(sizes, dict(zip(["", "Z", "a", "b", "c", "é", None], cycle([5, 2, 1]))))
+    targets = reshared_targets(
+        sizes, dict(zip(["", "Z", "a", "b", "c", "é", None], cycle([5, 2, 1])))
+    )
     assert targets[""] == 3 * sizes[""] and targets["b"] == 3 * sizes["b"]
 
     usage = rows(mix_sources(documents(spark, records), (5, 2, 1), block_words=16).usage())
-    assert Counter(row[:2] for row in usage) == Counter((r[0], len(words_of(r[1]))) for r in records)
+    assert Counter(row[:2] for row in usage) == Counter(
+        (r[0], len(words_of(r[1]))) for r in records
+    )
     supplied = Counter()
     for _, size, source_size, target, taken, name, _ in usage:
         assert (source_size, target) == pytest.approx((sizes[name], targets[name]))

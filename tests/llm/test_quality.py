@@ -45,7 +45,9 @@ def test_counts_and_base_rules_equal_plain_python(spark):
     draw = random.Random(2)
     noise = ["".join(draw.choices(["a ", "b ", "\n", "<é>\r\n"], k=n)) for n in range(0, 160, 4)]
     at_limit = [f"a b c d e {prose(draw, n)} a b c d e" for n in (39, 40)]
-    texts = [*ODD_TEXTS, *noise, *at_limit, prose(draw, 9), prose(draw, 10), prose(draw, 20_000) * 2]
+    texts = [
+        *ODD_TEXTS, *noise, *at_limit, prose(draw, 9), prose(draw, 10), prose(draw, 20_000) * 2
+    ]
     records = [*enumerate(texts), (None, texts[-2]), (None, texts[-2])]
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = judge_quality(documents(spark, records)).select(

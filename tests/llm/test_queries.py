@@ -42,7 +42,8 @@ def test_reports_digest_what_the_operators_found(spark, tmp_path):
     )
     spans = (1, 0, 1, sha256("assign:41:79,hex:47:79"), "assign:41:79,hex:47:79")
     assert_rows(
-        queries.secret_spans(spark, tables), [(1, *spans), (2, *spans), (3, 0, 0, 0, sha256(""), "")]
+        queries.secret_spans(spark, tables),
+        [(1, *spans), (2, *spans), (3, 0, 0, 0, sha256(""), "")],
     )
     assert_rows(
         queries.repeated_substrings(spark, tables),
@@ -72,5 +73,7 @@ def test_every_stage_removes_its_own_cases_and_no_clean_document(spark, tmp_path
         before, docs = docs, materialize(stage(spark, docs, tables))
         assert docs.columns == before.columns
         assert_rows(before.select("doc_id").exceptAll(docs.select("doc_id")), zip(removed))
-    assert_rows(docs.where("text like 'Visitor%'").select("doc_id", "n_chars"), [(0, len(texts[0]))])
+    assert_rows(
+        docs.where("text like 'Visitor%'").select("doc_id", "n_chars"), [(0, len(texts[0]))]
+    )
     assert sum(piece.n_words for piece in mix(spark, docs, tables).collect()) == 70 * 200 + 3

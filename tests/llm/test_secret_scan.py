@@ -7,7 +7,9 @@ from tests.support import assert_rows, frame_of
 
 # Every credential in this file is made up for the tests.
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)
+]
 VERSIONS = "file string, commit int, text string"
 
 
@@ -43,7 +45,9 @@ def test_the_formats_of_keys_and_tokens_are_known(spark, tmp_path):
         "stripe": "sk_live_" + "X" * 16,
         "google": "AIza" + "X" * 35,
     }
-    versions = frame_of(spark, [(kind, 1, f"a {text} b") for kind, text in samples.items()], VERSIONS)
+    versions = frame_of(
+        spark, [(kind, 1, f"a {text} b") for kind, text in samples.items()], VERSIONS
+    )
     found = BlobLedger(spark, str(tmp_path)).scan(versions, ["file"])
     assert_rows(found.select("path.file", "findings.kind"), [(kind, [kind]) for kind in samples])
 

@@ -82,7 +82,9 @@ def test_groups_equal_brute_force(spark):
 
 
 def test_exactly_one_row_of_a_group_stays(spark):
-    records = [(2, "Same text"), (2, "Same text"), (3, "same\ttext"), (None, "own"), (5, ""), (4, None)]
+    records = [
+        (2, "Same text"), (2, "Same text"), (3, "same\ttext"), (None, "own"), (5, ""), (4, None)
+    ]
     docs = documents(spark, records)
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
