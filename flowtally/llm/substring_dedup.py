@@ -15,6 +15,7 @@ settled where they are read, and the remaining windows by an aggregation on thei
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,8 @@ def _list_anchors(batch: pa.RecordBatch, windows: Windows, buckets: int) -> pa.R
     found = windows.runs(*flat_bytes(batch["text"]))
     order = np.argsort(found.anchor, kind="stable")
     order = order[runs(found.anchor[order], found.text[order])[0]]
-    anchors, doc_ids = found.anchor[order] & ~_CROWDED, batch["doc_id"].to_numpy()[found.text[order]]
+    anchors = found.anchor[order] & ~_CROWDED
+    doc_ids = batch["doc_id"].to_numpy()[found.text[order]]
     bucket = _bucket_of(anchors, buckets)
 
     # One entry tells the anchor's own bucket that it is crowded; any bucket can return the others.
@@ -194,28 +196,54 @@ def _sorted_repeats(bucket: pa.Table, windows: Windows) -> pa.Table:
     return found.append_column("length", pa.array(counts - 1 + windows.length, pa.int32()))
 
 
-def _repeats(frames: DataFrame, windows: Windows) -> DataFrame:
-    """For each document its ``repeats``: ``length`` bytes at ``shift`` past each of ``starts``."""
-
+def _sort_buckets(frames: DataFrame, windows: Windows) -> DataFrame:
     def sort(bucket: pa.Table) -> pa.Table:
         return _sorted_repeats(bucket, windows)
 
-    bucket, length = F.col("bucket"), F.lit(windows.length)
-    ordinary = frames.where(bucket >= 0).groupBy("bucket").applyInArrow(sort, _REPEATS)
-    settled = frames.where(bucket == _SETTLED).select(
-        *_KEY, "starts", "first", F.col("width") - 1 + length
+    return frames.groupBy("bucket").applyInArrow(sort, _REPEATS)
+
+
+def _crowded_repeats(frames: DataFrame, windows: Windows) -> DataFrame:
+    length = F.lit(windows.length)
+    settled = frames.where(F.col("bucket") == _SETTLED).select(
+        *_KEY,
+        "starts",
+        F.col("first").alias("shift"),
+        (F.col("width") - 1 + length).alias("length"),
     )
-    crowded = (
-        frames.where(bucket == _OPEN)
+    undecided = (
+        frames.where(F.col("bucket") == _OPEN)
         .withColumn("shift", F.explode(F.expr("sequence(first, first + width - 1)")))
-        .select(*_KEY, "starts", "shift", F.substr("frame", F.expr("shift + 1"), length).alias("bytes"))
+        .withColumn("bytes", F.substr("frame", F.col("shift") + 1, length))
+        .select(*_KEY, "starts", "shift", "bytes")
+    )
+    spread = undecided.groupBy("bytes").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
     )
-    crowded = materialize(crowded)
-    earliest = crowded.groupBy("bytes").agg(F.min("doc_id").alias("earliest"))
-    later = lookup(crowded, earliest, ["bytes"]).where("doc_id > earliest")
-    repeats = ordinary.union(settled).union(later.select(*_KEY, "starts", "shift", length))
-    by_document = repeats.repartition(*_KEY).groupBy(*_KEY)
-    return by_document.agg(F.collect_list(F.struct("starts", "shift", "length")).alias("repeats"))
+    repeated = materialize(spread.where("low < high").drop("high"))
+    later = lookup(undecided, repeated, ["bytes"]).where("doc_id > low")
+    return settled.union(later.select(*_KEY, "starts", "shift", length))
+
+
+def _find_repeats(texts: DataFrame, windows: Windows, passes: int) -> DataFrame:
+    """For each document its ``repeats``: ``length`` bytes at ``shift`` past each of ``starts``.
+
+    Every step is written out, and its shuffle files and inputs are freed before the next begins.
+    """
+    shared = save(_shared_anchors(texts, windows))
+    frames = save(_shared_frames(texts, shared.rows, windows))
+    shared.drop()
+    ordinary, turn = frames.rows.where("bucket >= 0"), F.col("bucket") % passes
+    found = [save(_sort_buckets(ordinary.where(turn == n), windows)) for n in range(passes)]
+    crowded = save(frames.rows.where("bucket < 0"))
+    frames.drop()
+
+    rows = reduce(DataFrame.union, (t.rows for t in found), _crowded_repeats(crowded.rows, windows))
+    listed = F.collect_list(F.struct("starts", "shift", "length")).alias("repeats")
+    repeats = materialize(rows.repartition(*_KEY).groupBy(*_KEY).agg(listed))
+    for table in (*found, crowded):
+        table.drop()
+    return repeats
 
 
 def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,35 +263,33 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = binary_array(np.delete(data, ranges(begin, end - begin)), offsets - removed)
         edges = [(edge - offsets[owner]).astype(np.int32) for edge in (begin, end)]
         spans = list_array(
-            pa.StructArray.from_arrays(edges, ["start", "end"]), np.bincount(owner, None, len(batch))
+            pa.StructArray.from_arrays(edges, ["start", "end"]),
+            np.bincount(owner, None, len(batch)),
         )
         yield pa.record_batch(
             [batch["doc_id"], np.diff(offsets), kept, spans], ["doc_id", "n_bytes", "kept", "spans"]
         )
 
 
-def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 50, passes: int = 2) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the ``kept`` bytes and the removed ``spans``.
 
     A byte of the UTF-8 ``text`` goes if it is covered by a string of ``min_bytes`` bytes that also
     occurs in a document with a smaller id. That is exact, and judged on the input. Spans are the
     maximal removed runs, in order, with exclusive ends. They can cut through a character; to get
-    text, cast ``kept`` to a string and apply ``make_valid_utf8``.
+    text, cast ``kept`` to a string and apply ``make_valid_utf8``. The buckets are sorted in
+    ``passes`` turns; more of them need less disk at a time.
 
     A null text is empty. Rows with the same id do not count against each other, and neither do
     repeats within a text. A row with a null id has no place in the order: it is left whole and
     removes nothing. Other columns are ignored, and an empty table gives an empty result.
     """
-    if min_bytes < 16:
-        raise ValueError("repeats must have at least 16 bytes")
+    if min_bytes < 16 or passes < 1:
+        raise ValueError("expected repeats of at least 16 bytes and at least one pass")
     windows, text = Windows(min_bytes), or_empty("text").cast("binary")
     texts = docs.select(
         F.col("doc_id").cast("long"), F.hash(text).alias("version"), text.alias("text")
     )
     with settings(docs.sparkSession, _FREE_SHUFFLES):
-        shared = save(_shared_anchors(texts, windows))
-        frames = save(_shared_frames(texts, shared.rows, windows))
-        shared.drop()
-        repeats = materialize(_repeats(frames.rows, windows))
-        frames.drop()
+        repeats = _find_repeats(texts, windows, passes)
     return texts.join(repeats.hint("shuffle_hash"), _KEY, "left").mapInArrow(_remove, _RESULT)
