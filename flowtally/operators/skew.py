@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,16 +85,18 @@ class RepeatedJoin(AbstractContextManager):
         self._on = list(on)
         self._skew = SkewJoin(rows, on)
         self._placed: DataFrame | None = None
+        self._placing = Lock()
 
     def join(self, table: DataFrame) -> DataFrame:
         """The rows joined to ``table``."""
         if fits_broadcast(table):
             return self._rows.join(F.broadcast(table), self._on)
         key = self._skew.salted_key
-        if self._placed is None:
-            tasks = parallelism(table.sparkSession)
-            spread = self._skew.salted(self._rows).repartition(tasks, *key)
-            self._placed = spread.sortWithinPartitions(*key).persist()
+        with self._placing:
+            if self._placed is None:
+                tasks = parallelism(table.sparkSession)
+                spread = self._skew.salted(self._rows).repartition(tasks, *key)
+                self._placed = spread.sortWithinPartitions(*key).persist()
         return self._placed.join(self._skew.replicated(table), key).drop(_SALT)
 
     def __exit__(self, *failure) -> None:

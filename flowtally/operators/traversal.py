@@ -10,6 +10,9 @@ from flowtally.operators.skew import RepeatedJoin, SkewJoin, lookup
 from flowtally.plans.actions import run_together
 from flowtally.plans.scratch import ScratchTable, materialize, measured, save
 
+_PAIR = ["start", "end"]
+_MAX_LEAD = 4
+
 
 def both_ways(links: DataFrame, *keep: str) -> DataFrame:
     """The steps ``node`` to ``neighbour`` that links ``src`` to ``dst`` allow.
@@ -33,29 +36,39 @@ class _Search:
     def frontier(self) -> ScratchTable:
         return self.levels[-1]
 
+    @property
+    def reached(self) -> int:
+        return sum(level.count for level in self.levels)
+
+    def rim(self) -> DataFrame:
+        """The last two levels, with ``behind`` 0 for the frontier and 1 for the other."""
+        last = enumerate(reversed(self.levels[-2:]))
+        return reduce(DataFrame.union, (t.rows.withColumn("behind", F.lit(n)) for n, t in last))
+
     def advance(self, steps_from: RepeatedJoin, retired: DataFrame | None = None) -> None:
         """Add a level for all origins but the ``retired``. Of several parents the least is kept."""
         active = self.frontier.rows
         if retired is not None:
-            active = lookup(active, retired, ["origin"], "anti")
-        reached = steps_from.join(active).select("origin", "neighbour", "node", F.lit(True))
+            active = active.join(retired, "origin", "anti")
+        reached = steps_from.join(active).select("origin", "neighbour", "node", F.lit(-1))
         # In an undirected graph, a step can only lead back into the last two levels.
-        recent = [level.rows.withColumn("is_new", F.lit(False)) for level in self.levels[-2:]]
         level = (
-            reduce(DataFrame.union, [*recent, reached])
+            self.rim()
+            .union(reached)
             .groupBy("origin", "node")
-            .agg(F.min("parent").alias("parent"), F.every("is_new").alias("is_new"))
+            .agg(F.min("parent").alias("parent"), F.max("behind").alias("behind"))
         )
-        self.levels.append(save(level.where("is_new").drop("is_new")))
+        self.levels.append(save(level.where("behind < 0").drop("behind")))
 
     def trace(self, rows: DataFrame, origin: str, way: str) -> DataFrame:
-        """Add the array ``way`` that leads from each row's frontier ``node`` back to its origin."""
-        rows = rows.withColumn(way, F.array("node"))
+        """Add the array ``way`` that leads from each row's ``node`` on the rim to its origin."""
+        rows = rows.withColumns({way: F.array("node"), "last": F.col("node")})
         for level in self.levels[:0:-1]:
-            parents = level.rows.toDF(origin, "last", "parent")
-            rows = rows.withColumn("last", F.element_at(way, -1)).join(parents, [origin, "last"])
-            rows = rows.withColumn(way, F.array_append(way, F.col("parent"))).drop("last", "parent")
-        return rows
+            parent = F.col("parent")
+            rows = rows.join(level.rows.toDF(origin, "last", "parent"), [origin, "last"], "left")
+            onward = {way: F.array_append(way, parent), "last": F.coalesce(parent, "last")}
+            rows = rows.withColumns(onward).drop("parent")
+        return rows.withColumn(way, F.array_compact(way))
 
 
 def breadth_first(steps: DataFrame, starts: DataFrame) -> Iterator[DataFrame]:
@@ -71,42 +84,50 @@ def breadth_first(steps: DataFrame, starts: DataFrame) -> Iterator[DataFrame]:
             search.advance(steps_from)
 
 
-def _finished(side: str, other_side: str, other: _Search, found: DataFrame) -> DataFrame:
-    """The origins on ``side`` that are connected to all from which ``other`` is still searching."""
-    open_origins = other.frontier.rows.select(F.col("origin").alias(other_side)).distinct()
-    met = found.join(open_origins, other_side, "semi").groupBy(F.col(side).alias("origin")).count()
-    return materialize(met.where(F.col("count") == open_origins.count()).drop("count"))
+def _finished(side: str, other_side: str, other: _Search, met: DataFrame) -> DataFrame:
+    """The origins on ``side`` that have met all from which ``other`` is still searching."""
+    still_open = other.frontier.rows.select(F.col("origin").alias(other_side)).distinct()
+    meetings = met.join(still_open, other_side, "semi").groupBy(F.col(side).alias("origin")).count()
+    return meetings.join(still_open.groupBy().count(), "count", "semi").drop("count")
+
+
+def _meetings(forward: _Search, backward: _Search) -> DataFrame:
+    """For each pair whose rims touch, the ``node`` at which they do so in the fewest hops."""
+    ours = forward.rim().drop("parent").toDF("start", "node", "ours")
+    theirs = backward.rim().drop("parent").toDF("end", "node", "theirs")
+    many, few = (ours, theirs) if forward.reached > backward.reached else (theirs, ours)
+    nearest = F.min(F.struct(-F.col("ours") - F.col("theirs"), "node"))["node"].alias("node")
+    return lookup(many, few, ["node"]).groupBy(*_PAIR).agg(nearest)
 
 
 def connect(steps: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
     """One shortest ``path`` from each ``node`` of ``starts`` to each of ``ends`` that it reaches.
 
-    Both sides search, and the one that has reached fewer nodes takes the next step. A pair is
-    connected where its frontiers first touch. A search ends when it runs out of nodes or has met
-    all that are still under way on the other side, so an isolated node keeps no other search going.
+    Both sides search, but one that has reached far more nodes waits for the other. A pair is
+    connected where its searches first touch. A search ends when it runs out of nodes or has met all
+    that are still under way on the other side, so an isolated node keeps no other search going.
     """
-    origins = [nodes.withColumn("origin", F.col("node")) for nodes in (starts, ends)]
-    forward, backward = run_together(steps.sparkSession, [partial(_Search, o) for o in origins])
-    pairs = missing = forward.frontier.count * backward.frontier.count
-    found = starts.select("node", "node", F.array("node")).toDF("start", "end", "path").limit(0)
-    sides = [("start", forward), ("end", backward)]
+    spark, origins = steps.sparkSession, (n.withColumn("origin", n.node) for n in (starts, ends))
+    forward, backward = run_together(spark, [partial(_Search, nodes) for nodes in origins])
+    sides = [("start", forward, "end", backward), ("end", backward, "start", forward)]
+    missing, met = forward.frontier.count * backward.frontier.count, None
+    paths = starts.select(F.array("node").alias("path")).limit(0)
     with RepeatedJoin(steps, ["node"]) as steps_from:
-        while forward.frontier.count and backward.frontier.count:
-            sides.sort(key=lambda side: sum(level.count for level in side[1].levels))
-            (side, smaller), (other_side, larger) = sides
-            few, many = (s.frontier.rows.select(F.col("origin").alias(n), "node") for n, s in sides)
-            touching = lookup(many, few, ["node"]).groupBy("start", "end").agg(F.min("node"))
-            met = save(touching.join(found, ["start", "end"], "anti").toDF("start", "end", "node"))
-            if met.count:
-                traced = backward.trace(forward.trace(met.rows, "start", "back"), "end", "onward")
+        while missing and forward.frontier.count and backward.frontier.count:
+            moves = []
+            for side, search, other_side, other in sides:
+                if search.reached <= _MAX_LEAD * other.reached:
+                    retired = None if met is None else _finished(side, other_side, other, met)
+                    moves.append(partial(search.advance, steps_from, retired))
+            run_together(spark, moves)
+            touching = _meetings(forward, backward)
+            new = save(touching if met is None else touching.join(met, _PAIR, "anti"))
+            if new.count:
+                traced = backward.trace(forward.trace(new.rows, "start", "back"), "end", "onward")
                 path = F.concat(F.reverse("back"), F.slice("onward", 2, F.size("onward")))
-                found = found.union(materialize(traced.select("start", "end", path.alias("path"))))
-            missing -= met.count
-            if not missing:
-                break
-            retired = _finished(side, other_side, larger, found) if missing < pairs else None
-            smaller.advance(steps_from, retired)
-    return found.select("path")
+                paths, missing = paths.union(traced.select(path)), missing - new.count
+                met = new.rows if met is None else met.union(new.rows)
+    return materialize(paths)
 
 
 def trails(steps: DataFrame, nodes: DataFrame, starts: DataFrame, max_length: int) -> DataFrame:
