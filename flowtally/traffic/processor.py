@@ -125,18 +125,19 @@ class _Processor:
             if self.keep_for is None:
                 history = step.seen_hours().union(step.held_hours()).distinct()
                 progress = changelog.with_progress(readings, history)
-                save = partial(step.save, step.newest_hours(history), expiring=False)
+                held = step.newest_hours(history)
             else:
                 clocked = retention.with_clock(readings, self.keep_for, step.clock_before)
                 clocked = tables.enter_context(temporary(clocked))
                 states = retention.hour_states(clocked, step.held_hours())
                 states = tables.enter_context(temporary(states))
                 progress = retention.with_progress(clocked, states, step.seen_hours())
-                save = partial(step.save, retention.still_held(states, step.clock), expiring=True)
+                held = retention.still_held(states, step.clock)
             peaks = changelog.new_peaks(readings, step.earlier_peaks())
             position = (F.col("sequence_id") - step.first) * len(KINDS) + F.col("turn")
             updates = update_messages(progress, peaks, self.topics).withColumn("position", position)
-            save(alongside=partial(self.destination.publish, updates, label))
+            publish = partial(self.destination.publish, updates, label)
+            step.save(held, expiring=self.keep_for is not None, alongside=publish)
 
 
 def process_readings(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from flowtally.plans.scratch import save, scratch_folder
+from flowtally.plans.scratch import materialize, save, save_step, scratch_folder
 from flowtally.plans.settings import settings
 from flowtally.sources import topics
 from flowtally.sources.files import read_csv, replace_table, with_line_ids
@@ -86,6 +86,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_step_leaves_only_its_result_behind(spark):
+    root, earlier = Path(spark.conf.get("spark.checkpoint.dir")), materialize(spark.range(3))
+    before = set(root.iterdir())
+    result = save_step(lambda: materialize(earlier.where("id > 0")))
+    assert set(root.iterdir()) == before | {Path(result.folder.path)}
+    assert_rows(result.rows, [(1,), (2,)])
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
