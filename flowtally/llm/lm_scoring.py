@@ -1,7 +1,7 @@
 """Scores documents with a gated recurrent language model that is trained on the corpus itself.
 
-Training is one pass over all training documents, in rounds. In a round every task trains a replica
-on its share, and Spark averages the replicas. Tasks keep nothing between rounds, so a lost one is
+Training is one pass over all training documents, in phases. In a phase every task trains a replica
+on its share, and Spark averages the replicas. Tasks keep nothing between phases, so a lost one is
 simply run again. The full vocabulary stays a table, to which the rare words are joined.
 """
 
@@ -31,13 +31,13 @@ _MAX_SHORTLIST = 65_000
 class ModelSettings:
     """``hidden`` units, ``shortlist`` words with symbols of their own, and how training runs.
 
-    Gradients reach back ``window`` tokens. The learning ``rate`` falls from round to round.
+    Gradients reach back ``window`` tokens. The learning ``rate`` falls from phase to phase.
     """
 
     hidden: int = 16
     shortlist: int = 4096
     window: int = 16
-    rounds: int = 4
+    phases: int = 4
     rate: float = 0.02
     seed: int = 0
 
@@ -47,7 +47,7 @@ def _symbols(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return data.view(np.uint16), np.diff(offsets) // 2
 
 
-def _train_round(encoded: DataFrame, network: Network, window: int, rate: float) -> Network:
+def _train_phase(encoded: DataFrame, network: Network, window: int, rate: float) -> Network:
     """The mean of the tasks' replicas, each weighted by the tokens that it has seen."""
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +110,7 @@ def score_documents(
     texts = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(held_out, F.lit(True)).alias("held_out"),
-        F.pmod(F.hash("doc_id", F.lit(settings.seed)), F.lit(settings.rounds)).alias("draw"),
+        F.pmod(F.hash("doc_id", F.lit(settings.seed)), F.lit(settings.phases)).alias("draw"),
         or_empty("text").alias("text"),
     )
     counts = materialize(count_words(texts.where(~F.col("held_out"))))
@@ -120,10 +120,10 @@ def score_documents(
     network = Network.from_counts(
         vocabulary.class_sizes, vocabulary.symbol_counts, settings.hidden, settings.seed
     )
-    for number in range(settings.rounds):
+    for number in range(settings.phases):
         share = encoded.where(~F.col("held_out") & (F.col("draw") == number))
-        rate = settings.rate * (1 - number / settings.rounds)
-        network = _train_round(share, network, settings.window, rate)
+        rate = settings.rate * (1 - number / settings.phases)
+        network = _train_phase(share, network, settings.window, rate)
 
     rare = encoded.select("row", F.explode("rare").alias("word"))
     gain = F.log10(1 + F.col("count") / SMOOTHING)

@@ -56,7 +56,7 @@ def test_counts_and_base_scores_are_exact_also_for_joined_words(spark, no_broadc
         + (sum(math.log10((counts[t] + 0.1) / total) for t in found),)
         for i, held_out, found in tokens
     ]
-    untrained = ModelSettings(rate=0, rounds=1)
+    untrained = ModelSettings(rate=0, phases=1)
     scores = score_documents(documents(spark, records), F.col("doc_id") % 4 == 0, untrained)
     assert_rows(scores.drop("score"), expected)
     for base, score in rows(scores.select("base_score", "score")):
@@ -75,5 +75,5 @@ def test_the_model_learns_word_order_from_training_documents_alone(spark):
 
 @pytest.mark.parametrize("records", [[], [(1, "nothing was learned")]])
 def test_scoring_needs_no_training_documents(spark, records):
-    scores = score_documents(documents(spark, records), F.lit(True), ModelSettings(rounds=1))
+    scores = score_documents(documents(spark, records), F.lit(True), ModelSettings(phases=1))
     assert_rows(scores.where("score < 0").drop("score"), [(1, True, 4, 0, 0, 0.0)] * len(records))
