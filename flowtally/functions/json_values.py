@@ -15,7 +15,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
-_STRING_BRACKET_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]++'
+_STRING_BRACE_OR_REST = r'"(?:[^"\\]++|\\.)*+"|[{}]|[^"{}]++'
 
 
 def _parse_whole(text: Column, data_type: str) -> Column:
@@ -44,25 +44,23 @@ def is_object(text: Column) -> Column:
 
 
 def _hollowed(text: Column) -> Column:
-    """Valid JSON with every array and object below the top level emptied."""
+    """A valid JSON object or array with every object inside it emptied."""
 
     def add(so_far: Column, token: Column) -> Column:
-        opens, closes = token.isin("{", "[").cast("int"), token.isin("}", "]").cast("int")
-        kept = F.when(so_far["depth"] - closes <= 1, F.concat(so_far["text"], token))
-        depth = so_far["depth"] + opens - closes
-        return F.struct(kept.otherwise(so_far["text"]).alias("text"), depth.alias("depth"))
+        outside = so_far["depth"] - (token == "}").cast("int")
+        kept = F.when(outside <= 0, F.concat(so_far["text"], token)).otherwise(so_far["text"])
+        return F.struct(kept.alias("text"), (outside + (token == "{").cast("int")).alias("depth"))
 
-    tokens = F.regexp_extract_all(text, F.lit(_STRING_BRACKET_OR_REST), 0)
-    return F.aggregate(
-        tokens, F.struct(F.lit("").alias("text"), F.lit(0).alias("depth")), add
-    )["text"]
+    start = F.struct(F.lit("").alias("text"), (-text.rlike(r"\A\s*\{").cast("int")).alias("depth"))
+    tokens = F.regexp_extract_all(text, F.lit(_STRING_BRACE_OR_REST), 0)
+    return F.aggregate(tokens, start, add)["text"]
 
 
 def _parse(text: Column, data_type: str, is_valid: Column) -> Column:
     """The text as ``data_type``, whose members are VARIANT; null exactly if it is not valid.
 
     A VARIANT cannot hold an object that repeats a name. Valid text that fails for such a reason is
-    read without its nested content, which leaves the type of every member and all plain values.
+    read without the content of its inner objects, which leaves every other value and all types.
     """
     return F.coalesce(
         _parse_whole(text, data_type), F.when(is_valid, F.from_json(_hollowed(text), data_type))

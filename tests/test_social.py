@@ -8,7 +8,9 @@ from flowtally.social import chain, exports, windows
 from flowtally.social.counters import comment_counter, post_counter
 from flowtally.social.discovery import publish_typed
 from flowtally.social.ingest import COMMENT_EXPORT, POST_EXPORT, publish_exports
+from flowtally.social.messages import parse_posts
 from flowtally.social.rules import COMMENTS, POSTS
+from flowtally.sources.tables import MESSAGES
 from tests.support import assert_rows, forget_last_commit, frame_of, rows
 
 START = datetime(2024, 3, 9, 22)
@@ -73,6 +75,14 @@ def test_windows_close_once_while_the_total_takes_late_posts_too(log, outputs):
     assert counter.notices().count() == 5
 
 
+def test_an_odd_element_hides_no_tag_and_trailing_text_adds_none(spark):
+    hits = {'["ufc",{"a":1,"a":2}]': True, json.dumps('["ufc",{"a":1,"a":2}]'): True}
+    hits[json.dumps('["ufc"],"x":1')] = False
+    values = [{"message_no": n, "message_value": f'{{"hashtags":{v}}}'} for n, v in enumerate(hits)]
+    posts = parse_posts(frame_of(spark, values, MESSAGES))
+    assert_rows(posts.select("message_no", "hit"), enumerate(hits.values()))
+
+
 def test_a_counter_that_has_never_run_has_empty_results(log, outputs):
     counter = post_counter(log.source, outputs, windows.POST_COUNTS)
     assert_rows(counter.closed(windows.throughput), [])
