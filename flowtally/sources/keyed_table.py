@@ -60,7 +60,7 @@ class KeyedTable:
         self._spark, self._schema, self._combine = spark, schema, combine
         self._data, self._commits = posixpath.join(folder, "data"), Commits(spark, folder)
         shard = F.lit(0) if locality is None else F.pmod(F.xxhash64(locality), F.lit(_SHARDS))
-        self._shard = shard.cast("int")
+        self._shard, self._spread_by = shard.cast("int"), [] if locality is None else ["shard"]
         self._written_here: dict[str, OwnFolder] = {}
 
     def has_applied(self, label: str) -> bool:
@@ -95,7 +95,7 @@ class KeyedTable:
     def _add_layer(self, rows: DataFrame, layers: Layers) -> None:
         folder = OwnFolder(self._spark, self._data, "layer")
         sharded = conform(rows, self._schema).withColumn("shard", self._shard)
-        sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(folder.path)
+        sharded.hint("rebalance", *self._spread_by).write.partitionBy("shard").parquet(folder.path)
         name = posixpath.basename(folder.path)
         for shard in subfolders(self._spark, folder.path):
             size = total_bytes(self._spark, posixpath.join(folder.path, shard))
