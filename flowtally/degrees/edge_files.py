@@ -30,27 +30,34 @@ _COMPRESSED = (".gz", ".bz2")
 _READ_FAILURES = ("FAILED_READ_FILE", "PATH_NOT_FOUND", "AccessDenied", "Permission denied")
 
 
+def _read_failure(error: Exception) -> str:
+    """Why ``error`` could not read its input. It is raised again if it has another cause."""
+    for line in str(error).splitlines():
+        if any(failure in line for failure in _READ_FAILURES):
+            return line
+    raise error
+
+
 def _unless_unreadable(name: str, work: Callable[[], Result]) -> list[Result]:
-    """The one result of ``work``, or none if it could not read. Any other failure is raised."""
+    """The one result of ``work``, or none if it could not read."""
     try:
         return [work()]
     except (PySparkException, Py4JJavaError) as error:
-        reasons = [
-            line for line in str(error).splitlines() if any(f in line for f in _READ_FAILURES)
-        ]
-        if not reasons:
-            raise
-        log.warning("%s is unreadable and is left out: %s", name, reasons[0])
+        log.warning("%s is unreadable and is left out: %s", name, _read_failure(error))
         return []
 
 
 @dataclass(frozen=True)
 class EdgeFiles:
-    """The ``paths`` of each dataset. Each is worked on apart, so a damaged one costs no other."""
+    """The ``paths`` of each dataset. A damaged dataset is left out whole, and costs no other."""
 
     spark: SparkSession
     paths: Mapping[str, Sequence[str]]
 
+    def _lines(self, name: str) -> DataFrame:
+        text = self.spark.read.text(list(self.paths[name]))
+        return text.select(F.lit(name).alias("dataset"), F.col("value").alias("line"))
+
     def each(
         self, work: Callable[[DataFrame], Result], in_turn: bool = False
     ) -> dict[str, Result]:
@@ -61,20 +68,24 @@ class EdgeFiles:
         """
 
         def apply(name: str) -> tuple[str, Result]:
-            text = self.spark.read.text(list(self.paths[name]))
-            return name, work(
-                text.select(F.lit(name).alias("dataset"), F.col("value").alias("line"))
-            )
+            return name, work(self._lines(name))
 
         attempts = [partial(_unless_unreadable, name, partial(apply, name)) for name in self.paths]
         outcomes = [run() for run in attempts] if in_turn else run_together(self.spark, attempts)
         return dict(result for outcome in outcomes for result in outcome)
 
     def compute(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The rows that ``step`` makes of the lines of all readable datasets."""
-        parts = list(self.each(lambda lines: materialize(step(lines))).values())
-        parts = parts or [step(no_rows(self.spark, "dataset string, line string"))]
-        return reduce(DataFrame.union, parts)
+        """The rows that ``step`` makes of the lines of all readable datasets.
+
+        They go through one job, and through one each only if that meets an unreadable file.
+        """
+        nothing = no_rows(self.spark, "dataset string, line string")
+        try:
+            return materialize(step(reduce(DataFrame.union, map(self._lines, self.paths), nothing)))
+        except (PySparkException, Py4JJavaError) as error:
+            log.info("taking the datasets one by one: %s", _read_failure(error))
+        parts = self.each(lambda lines: materialize(step(lines)))
+        return reduce(DataFrame.union, parts.values(), step(nothing))
 
 
 def _dataset_name(path: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowtally.degrees.statistics import run_totals
 from flowtally.plans.sizing import parallelism
+from flowtally.sources.files import has_row_index
 
 # The seed, and the shares of the edges that a scaling series is run on.
 DEFAULT_SEED = 42
@@ -22,12 +23,8 @@ def checked_fractions(fractions: Sequence[float]) -> list[float]:
     return sorted(set(map(float, fractions)))
 
 
-def _with_draw(edges: DataFrame, seed: int) -> DataFrame:
-    """Add ``draw``, uniform in [0, 1).
-
-    It is a hash of the edge and of its number among its copies. Copies are thus drawn on their own,
-    and the draws depend on nothing but the edges: not on their source, order or partitions.
-    """
+def _with_copy_numbers(edges: DataFrame) -> DataFrame:
+    """Add ``_copy``, which counts the copies of each edge. Those of a hot one span many tasks."""
     copies, first = F.col("_copies"), F.col("_first")
     counted = edges.groupBy(*edges.columns).agg(F.count("*").alias("_copies"))
     chunks = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_TASK)))
@@ -35,9 +32,22 @@ def _with_draw(edges: DataFrame, seed: int) -> DataFrame:
     many = counted.where(copies > _COPIES_PER_TASK).withColumn("_first", chunks)
     spread = few.union(many.repartition(parallelism(edges.sparkSession), *many.columns))
     numbers = F.explode(F.sequence(first, F.least(first + _COPIES_PER_TASK, copies) - 1))
-    bits = F.xxhash64(F.lit(seed), *edges.columns, "_copy")
-    draw = F.shiftrightunsigned(bits, 11) / float(2**53)
-    return spread.withColumn("_copy", numbers).select(*edges.columns, draw.alias("draw"))
+    return spread.withColumn("_copy", numbers)
+
+
+def _with_draw(edges: DataFrame, seed: int) -> DataFrame:
+    """Add ``draw``, uniform in [0, 1) and the same for any partitioning and any retry.
+
+    It is a hash of the edge and of what tells it from its copies. In a Parquet scan that is its
+    place in the file, which needs no shuffle; edges from any other source are counted first.
+    """
+    if has_row_index(edges):
+        place = edges.metadataColumn("_metadata")
+        rows, identity = edges, [place["file_name"], place["row_index"]]
+    else:
+        rows, identity = _with_copy_numbers(edges), ["_copy"]
+    bits = F.xxhash64(F.lit(seed), *identity, *edges.columns)
+    return rows.select(*edges.columns, (F.shiftrightunsigned(bits, 11) / 2.0**53).alias("draw"))
 
 
 def sample_edges(edges: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:

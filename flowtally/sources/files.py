@@ -136,6 +136,12 @@ def read_json_lines(spark: SparkSession, path: str, schema: str | StructType) ->
     return scan_json_lines(spark, path, schema).where(F.isnull(UNREADABLE)).drop(UNREADABLE)
 
 
+def has_row_index(frame: DataFrame) -> bool:
+    """Whether the rows come straight from one Parquet scan, and so know their place in a file."""
+    hidden = frame._jdf.queryExecution().analyzed().metadataOutput()
+    return hidden.size() == 1 and "row_index" in hidden.head().dataType().catalogString()
+
+
 def with_file_position(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 0, by file path and then by place in the file.
 
