@@ -31,6 +31,7 @@ class _Search:
 
     def __init__(self, starts: DataFrame):
         self.levels = [save(starts.select("origin", "node", F.col("node").alias("parent")))]
+        self.retiring: DataFrame | None = None
 
     @property
     def frontier(self) -> ScratchTable:
@@ -45,11 +46,11 @@ class _Search:
         last = enumerate(reversed(self.levels[-2:]))
         return reduce(DataFrame.union, (t.rows.withColumn("behind", F.lit(n)) for n, t in last))
 
-    def advance(self, steps_from: RepeatedJoin, retired: DataFrame | None = None) -> None:
-        """Add a level for all origins but the ``retired``. Of several parents the least is kept."""
+    def advance(self, steps_from: RepeatedJoin) -> None:
+        """Add a level for all origins but the ``retiring``. Of several parents the least stays."""
         active = self.frontier.rows
-        if retired is not None:
-            active = active.join(retired, "origin", "anti")
+        if self.retiring is not None:
+            active, self.retiring = active.join(self.retiring, "origin", "anti"), None
         reached = steps_from.join(active).select("origin", "neighbour", "node", F.lit(-1))
         # In an undirected graph, a step can only lead back into the last two levels.
         level = (
@@ -61,14 +62,14 @@ class _Search:
         self.levels.append(save(level.where("behind < 0").drop("behind")))
 
     def trace(self, rows: DataFrame, origin: str, way: str) -> DataFrame:
-        """Add the array ``way`` that leads from each row's ``node`` on the rim to its origin."""
-        rows = rows.withColumns({way: F.array("node"), "last": F.col("node")})
+        """Add the array ``way`` that leads from each row's reached ``node`` to its origin."""
+        columns, stops = rows.columns, ["node"]
         for level in self.levels[:0:-1]:
-            parent = F.col("parent")
-            rows = rows.join(level.rows.toDF(origin, "last", "parent"), [origin, "last"], "left")
-            onward = {way: F.array_append(way, parent), "last": F.coalesce(parent, "last")}
-            rows = rows.withColumns(onward).drop("parent")
-        return rows.withColumn(way, F.array_compact(way))
+            parents = level.rows.toDF("from", "child", f"parent_{len(stops)}")
+            last = f"coalesce({', '.join(reversed(stops))})"
+            rows = rows.join(parents, F.expr(f"`{origin}` = `from` and {last} = child"), "left")
+            rows, stops = rows.drop("from", "child"), [*stops, parents.columns[-1]]
+        return rows.select(*columns, F.array_compact(F.array(*stops)).alias(way))
 
 
 def breadth_first(steps: DataFrame, starts: DataFrame) -> Iterator[DataFrame]:
@@ -111,23 +112,23 @@ def connect(steps: DataFrame, starts: DataFrame, ends: DataFrame) -> DataFrame:
     forward, backward = run_together(spark, [partial(_Search, nodes) for nodes in origins])
     sides = [("start", forward, "end", backward), ("end", backward, "start", forward)]
     missing, met = forward.frontier.count * backward.frontier.count, None
-    paths = starts.select(F.array("node").alias("path")).limit(0)
     with RepeatedJoin(steps, ["node"]) as steps_from:
         while missing and forward.frontier.count and backward.frontier.count:
-            moves = []
-            for side, search, other_side, other in sides:
-                if search.reached <= _MAX_LEAD * other.reached:
-                    retired = None if met is None else _finished(side, other_side, other, met)
-                    moves.append(partial(search.advance, steps_from, retired))
-            run_together(spark, moves)
+            moving = [s for _, s, _, other in sides if s.reached <= _MAX_LEAD * other.reached]
+            run_together(spark, [partial(search.advance, steps_from) for search in moving])
+            if met is not None and not any(search.frontier.count for search in moving):
+                break
             touching = _meetings(forward, backward)
             new = save(touching if met is None else touching.join(met, _PAIR, "anti"))
             if new.count:
-                traced = backward.trace(forward.trace(new.rows, "start", "back"), "end", "onward")
-                path = F.concat(F.reverse("back"), F.slice("onward", 2, F.size("onward")))
-                paths, missing = paths.union(traced.select(path)), missing - new.count
-                met = new.rows if met is None else met.union(new.rows)
-    return materialize(paths)
+                met, missing = new.rows if met is None else met.union(new.rows), missing - new.count
+                for side, search, other_side, other in sides:
+                    search.retiring = _finished(side, other_side, other, met)
+    if met is None:
+        return starts.select(F.array("node").alias("path")).limit(0)
+    traced = backward.trace(forward.trace(met, "start", "back"), "end", "onward")
+    path = F.concat(F.reverse("back"), F.slice("onward", 2, F.size("onward")))
+    return materialize(traced.select(path.alias("path")))
 
 
 def trails(steps: DataFrame, nodes: DataFrame, starts: DataFrame, max_length: int) -> DataFrame:
