@@ -7,6 +7,8 @@ line; here it follows from counts per leaf, position and token. So no leaf is ev
 task, and the templates do not depend on the order of the input. Everything runs in SQL functions.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,27 @@ _VALUE = r"(?<!\S)\S*?(?:[0-9@]|://)\S*"
 _FILTER_BUCKETS = 1 << 22
 
 
+@dataclass(frozen=True)
+class TreeSettings:
+    """A template recurs if ``min_documents`` have it.
+
+    ``depth`` leading tokens lead to a leaf. Of the tokens after them, lines must share a part of
+    ``similarity`` to have one template.
+    """
+
+    min_documents: int = 10
+    depth: int = 2
+    similarity: float = 0.6
+
+    def __post_init__(self) -> None:
+        if self.min_documents < 2 or self.depth < 1 or not 0 < self.similarity <= 1:
+            raise ValueError("expected 2 documents, 1 leading token and a similarity up to 1")
+
+
+def _digest(text: str) -> Column:
+    return F.unhex(F.md5(text))
+
+
 def _masked(tokens: Column) -> Column:
     return F.regexp_replace(F.array_join(tokens, " "), _VALUE, WILDCARD)
 
@@ -40,10 +63,11 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
 
 def _in_busy_leaves(lines: DataFrame, min_lines: int) -> DataFrame:
     """The masked ``shape`` of the lines whose leaf is large enough for a template to recur."""
-    busy = materialize(lines.groupBy("leaf").count().where(F.col("count") >= min_lines).drop("count"))
-    # A filter of bounded size keeps the mass of one-off lines out of every shuffle.
+    busy = lines.groupBy("leaf").count().where(F.col("count") >= min_lines)
+    # A filter of bounded size keeps the mass of one-off lines out of every shuffle. The small
+    # leaves that slip through it cost work, but cannot reach the threshold.
     bucket = F.coalesce(F.pmod("leaf", F.lit(_FILTER_BUCKETS)), F.lit(0))
-    buckets = F.broadcast(busy.select(bucket.alias("bucket")).distinct())
+    buckets = F.broadcast(materialize(busy.select(bucket.alias("bucket")).distinct()))
     likely = lines.withColumn("bucket", bucket).join(buckets, "bucket", "semi")
 
     # A line of nothing but values, such as a row of figures, only ever matches its exact copies.
@@ -52,8 +76,8 @@ def _in_busy_leaves(lines: DataFrame, min_lines: int) -> DataFrame:
         _masked(tokens),
         lambda masked: F.when(masked.rlike(r"\p{L}"), masked).otherwise(F.array_join(tokens, " ")),
     )
-    shaped = materialize(likely.select("key", "line_no", "leaf", shape.alias("shape")))
-    return lookup(shaped, busy, ["leaf"], "semi")
+    shaped = likely.select("key", "line_no", "leaf", shape.alias("shape"))
+    return materialize(shaped.withColumn("shape_id", _digest("shape")))
 
 
 def _templates(shapes: DataFrame, depth: int, similarity: float) -> DataFrame:
@@ -63,57 +87,62 @@ def _templates(shapes: DataFrame, depth: int, similarity: float) -> DataFrame:
     belongs with as many shapes as support ``similarity`` of its tokens after the leading ones. A
     token that at most half of those have is a variable field.
     """
-    name = F.unhex(F.md5("shape")).alias("name")
-    tokens = shapes.select(name, "leaf", "shape").select(
-        "name", "leaf", F.posexplode(F.split("shape", " ")).alias("position", "token")
+    shapes = materialize(shapes.withColumn("number", F.monotonically_increasing_id()))
+    tokens = F.split("shape", " ")
+    fields = (
+        shapes.select("number", "leaf", F.posexplode(tokens).alias("position", "token"))
+        .where(F.col("position") >= depth)
+        .select("number", "position", F.xxhash64("leaf", "position", "token").alias("field"))
     )
-    fields = tokens.where(F.col("position") >= depth).select(
-        "name", "position", F.xxhash64("leaf", "position", "token").alias("field")
-    )
-    supports = materialize(fields.groupBy("field").count().where("count > 1"))
+    shared = materialize(fields.groupBy("field").count().where("count > 1"))
     entry = F.struct("position", F.coalesce("count", F.lit(1)).alias("support"))
-    profiles = lookup(fields, supports, ["field"], "left").groupBy("name").agg(
-        F.sort_array(F.collect_list(entry))["support"].alias("supports")
-    )
+    supports = F.sort_array(F.collect_list(entry))["support"].alias("supports")
+    profiles = lookup(fields, shared, ["field"], "left").groupBy("number").agg(supports)
 
     def generalised(peers: Column) -> Column:
         def field(token: Column, position: Column) -> Column:
             varies = 2 * F.get("supports", position - depth) <= peers
             return F.when(varies, WILDCARD).otherwise(token)
 
-        return F.array_join(F.transform(F.split("shape", " "), field), " ")
+        return F.array_join(F.transform(tokens, field), " ")
 
     agreeing = F.ceil(similarity * F.size("supports")).cast("int")
     peers = F.get(F.sort_array("supports", asc=False), agreeing - 1)
     template = let(F.when(F.col("shape").rlike(r"\p{L}"), peers), generalised)
-    named = shapes.select(name, "shape").join(profiles, "name", "left")
-    return named.select("shape", template.alias("template"))
+    templates = shapes.join(profiles, "number", "left").select(
+        "shape_id", template.alias("template")
+    )
+    return materialize(templates.withColumn("template_id", _digest("template")))
 
 
-def recurring_lines(
-    docs: DataFrame, min_documents: int = 10, depth: int = 2, similarity: float = 0.6
-) -> DataFrame:
-    """Every line whose template occurs in at least ``min_documents`` documents.
+def _parse(docs: DataFrame, tree: TreeSettings) -> tuple[DataFrame, DataFrame]:
+    """The recurring lines, and the templates. Lines travel as digests, without their text."""
+    lines = _in_busy_leaves(_lines(docs, tree.depth), tree.min_documents)
+    shapes = lines.select("leaf", "shape_id", "shape").distinct()
+    templates = _templates(shapes, tree.depth, tree.similarity)
+    parsed = lookup(lines, templates.drop("template"), ["shape_id"])
+    parsed = materialize(parsed.select("key", "line_no", "shape_id", "template_id"))
+    spread = parsed.select("template_id", "key").distinct().groupBy("template_id")
+    counted = spread.agg(F.count("*").alias("n_documents"), F.min("key").alias("first"))
+    recurring = materialize(counted.where(F.col("n_documents") >= tree.min_documents))
+    found = lookup(parsed, recurring, ["template_id"])
+    return found.withColumn("is_first", F.col("key") == F.col("first")), templates
+
+
+def recurring_lines(docs: DataFrame, tree: TreeSettings = TreeSettings()) -> DataFrame:
+    """Every line whose template recurs.
 
     A row has the document's ``key``, the ``line_no`` from 0, the ``template``, its ``n_documents``
-    and ``is_first``, which marks the document with the smallest id among them. ``depth`` is the
-    number of leading tokens that lead to a leaf.
+    and ``is_first``, which marks the document with the smallest id among them.
     """
-    if min_documents < 2 or depth < 1 or not 0 < similarity <= 1:
-        raise ValueError("expected at least 2 documents, 1 leading token and a similarity up to 1")
-    lines = _in_busy_leaves(_lines(docs, depth), min_documents)
-    shapes = materialize(lines.select("leaf", "shape").distinct())
-    parsed = lookup(lines, materialize(_templates(shapes, depth, similarity)), ["shape"])
-    spread = parsed.select("template", "key").distinct().groupBy("template").agg(
-        F.count("*").alias("n_documents"), F.min("key").alias("first")
-    )
-    recurring = materialize(spread.where(F.col("n_documents") >= min_documents))
-    is_first = (F.col("key") == F.col("first")).alias("is_first")
-    found = lookup(parsed, recurring, ["template"])
-    return found.select("key", "line_no", "template", "n_documents", is_first)
+    lines, templates = _parse(docs, tree)
+    found = lookup(lines, templates.drop("template_id"), ["shape_id"])
+    return found.select("key", "line_no", "template", "n_documents", "is_first")
 
 
-def drop_recurring_lines(docs: DataFrame, keep_first: bool = False, **tree) -> DataFrame:
+def drop_recurring_lines(
+    docs: DataFrame, tree: TreeSettings = TreeSettings(), keep_first: bool = False
+) -> DataFrame:
     """One row per input row: the struct ``row`` of its columns, ``n_lines`` and ``n_dropped``.
 
     ``row.text`` lacks the :func:`recurring_lines`; all else in it is unchanged, blank lines
@@ -124,7 +153,7 @@ def drop_recurring_lines(docs: DataFrame, keep_first: bool = False, **tree) -> D
     text count as one document and get the same result; a null id comes first. Repeats within one
     document do not count, and an empty table gives an empty result.
     """
-    lines = recurring_lines(docs, **tree)
+    lines, _ = _parse(docs, tree)
     lines = lines.where(~F.col("is_first")) if keep_first else lines
     drops = materialize(lines.groupBy("key").agg(F.collect_set("line_no").alias("dropped")))
     # Either hash join spares the texts a sort.

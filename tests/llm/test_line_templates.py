@@ -1,6 +1,8 @@
+import math
 import random
+from collections import defaultdict
 
-from flowtally.llm.line_templates import drop_recurring_lines, recurring_lines
+from flowtally.llm.line_templates import TreeSettings, drop_recurring_lines, recurring_lines
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows
 
@@ -18,7 +20,7 @@ def test_variable_fields_are_generalised_and_counted_by_document(spark, no_broad
         + ("Just four have this" if n < 4 else "")
         for n, name in enumerate(NAMES)
     ]
-    found = recurring_lines(documents(spark, [*enumerate(texts), (0, texts[0])]), min_documents=4)
+    found = recurring_lines(documents(spark, [*enumerate(texts), (0, texts[0])]), TreeSettings(4))
     assert_rows(
         found.where("is_first").select("key.doc_id", "template", "n_documents").distinct(),
         [
@@ -29,6 +31,34 @@ def test_variable_fields_are_generalised_and_counted_by_document(spark, no_broad
     )
 
 
+def test_templates_equal_a_comparison_of_every_line_with_every_other(spark):
+    draw = random.Random(3)
+
+    def line() -> str:
+        return " ".join(draw.choices("abcde", [9, 2, 1, 1, 1], k=draw.randint(1, 8)))
+
+    texts = ["\n".join(line() for _ in range(8)) for _ in range(40)]
+    shapes = {tuple(line.split()) for text in texts for line in text.split("\n")}
+
+    def template(tokens: list[str]) -> str:
+        leaf = [s for s in shapes if len(s) == len(tokens) and list(s[:2]) == tokens[:2]]
+        support = {i: sum(s[i] == tokens[i] for s in leaf) for i in range(2, len(tokens))}
+        peers = sorted(support.values())[-math.ceil(0.6 * len(support))] if support else 0
+        varying = {i for i in support if 2 * support[i] <= peers}
+        return " ".join("<*>" if i in varying else token for i, token in enumerate(tokens))
+
+    places = defaultdict(list)
+    for doc_id, text in enumerate(texts):
+        for number, found in enumerate(text.split("\n")):
+            places[template(found.split())].append((doc_id, number))
+    expected = [
+        (*at, name) for name in places if len(dict(places[name])) >= 3 for at in places[name]
+    ]
+    assert any("<*>" in name for *_, name in expected)
+    found = recurring_lines(documents(spark, list(enumerate(texts))), TreeSettings(3))
+    assert_rows(found.select("key.doc_id", "line_no", "template"), expected)
+
+
 def test_only_recurring_lines_go_and_all_else_is_unchanged(spark, no_broadcast):
     draw = random.Random(2)
     bodies = [f" {prose(draw, 12)}\r\n\n{prose(draw, 9)}" for _ in range(12)]
@@ -47,5 +77,5 @@ def test_only_recurring_lines_go_and_all_else_is_unchanged(spark, no_broadcast):
 
 def test_the_first_of_many_copies_can_be_spared(spark):
     docs = documents(spark, [(i, "a copied\ntext") for i in (5, 3, 4)])
-    cleaned = drop_recurring_lines(docs, keep_first=True, min_documents=3)
+    cleaned = drop_recurring_lines(docs, TreeSettings(min_documents=3), keep_first=True)
     assert_rows(cleaned.select("row.doc_id", "row.text"), [(3, "a copied\ntext"), (4, ""), (5, "")])
