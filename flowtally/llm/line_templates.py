@@ -61,13 +61,11 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S")).withColumn("leaf", let(words("line"), leaf))
 
 
-def _in_busy_leaves(lines: DataFrame, min_lines: int) -> DataFrame:
-    """The masked ``shape`` of the lines whose leaf is large enough for a template to recur."""
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= min_lines)
-    # A filter of bounded size keeps the mass of one-off lines out of every shuffle. The small
-    # leaves that slip through it cost work, but cannot reach the threshold.
+def _shaped(lines: DataFrame, busy: DataFrame) -> DataFrame:
+    """The masked ``shape`` of the lines in the ``busy`` leaves, and of a few others."""
+    # A filter of bounded size keeps the mass of one-off lines out of every shuffle.
     bucket = F.coalesce(F.pmod("leaf", F.lit(_FILTER_BUCKETS)), F.lit(0))
-    buckets = F.broadcast(materialize(busy.select(bucket.alias("bucket")).distinct()))
+    buckets = F.broadcast(busy.select(bucket.alias("bucket")).distinct())
     likely = lines.withColumn("bucket", bucket).join(buckets, "bucket", "semi")
 
     # A line of nothing but values, such as a row of figures, only ever matches its exact copies.
@@ -89,7 +87,7 @@ def _templates(shapes: DataFrame, depth: int, similarity: float) -> DataFrame:
     """
     shapes = materialize(shapes.withColumn("number", F.monotonically_increasing_id()))
     tokens = F.split("shape", " ")
-    fields = (
+    fields = materialize(
         shapes.select("number", "leaf", F.posexplode(tokens).alias("position", "token"))
         .where(F.col("position") >= depth)
         .select("number", "position", F.xxhash64("leaf", "position", "token").alias("field"))
@@ -117,8 +115,11 @@ def _templates(shapes: DataFrame, depth: int, similarity: float) -> DataFrame:
 
 def _parse(docs: DataFrame, tree: TreeSettings) -> tuple[DataFrame, DataFrame]:
     """The recurring lines, and the templates. Lines travel as digests, without their text."""
-    lines = _in_busy_leaves(_lines(docs, tree.depth), tree.min_documents)
-    shapes = lines.select("leaf", "shape_id", "shape").distinct()
+    all_lines = _lines(docs, tree.depth)
+    sizes = all_lines.groupBy("leaf").count()
+    busy = materialize(sizes.where(F.col("count") >= tree.min_documents).drop("count"))
+    lines = _shaped(all_lines, busy)
+    shapes = lookup(lines.select("leaf", "shape_id", "shape"), busy, ["leaf"], "semi").distinct()
     templates = _templates(shapes, tree.depth, tree.similarity)
     parsed = lookup(lines, templates.drop("template"), ["shape_id"])
     parsed = materialize(parsed.select("key", "line_no", "shape_id", "template_id"))
