@@ -20,7 +20,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def document_key() -> Column:
     """A join key for documents that also serves where ``doc_id`` is null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # Stored keys have nullable fields. Were this one's not, a join would cast it and shuffle anew.
+    text_hash = F.when(F.isnotnull("text"), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash"))
 
 
 def packed(names: Iterable[str]) -> Column:

@@ -81,7 +81,7 @@ def test_groups_equal_brute_force(spark):
     )
 
 
-def test_exactly_one_row_of_a_group_stays(spark):
+def test_exactly_one_row_of_a_group_stays(spark, no_broadcast, capsys):
     records = [
         (2, "Same text"), (2, "Same text"), (3, "same\ttext"), (None, "own"), (5, ""), (4, None)
     ]
@@ -89,3 +89,5 @@ def test_exactly_one_row_of_a_group_stays(spark):
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(2, "Same text"), (None, "own"), (4, None)])
+    kept.explain()
+    assert "hashpartitioning(cast(" not in capsys.readouterr().out
