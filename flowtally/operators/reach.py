@@ -6,7 +6,7 @@ a *hub*, and otherwise as lists. Bitmaps are united once for each distinct set o
 with a million neighbours costs 31 bitmaps per set that holds it, not half a trillion pairs.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowtally.functions.numbers import or_zero
@@ -29,9 +29,13 @@ def _hub_sets(hub_visits: DataFrame) -> DataFrame:
 
 def _unions(contents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The united ``bitmap`` of each ``hub_set`` and ``bucket``."""
+    by_middle, in_union = SkewJoin(contents, ["middle"]), Window.partitionBy("hub_set", "bucket")
     # The rows are few for the work that they cause, so they are spread by hand rather than by size.
     spread = contents.repartition(parallelism(contents.sparkSession), "hub_set")
-    joined = SkewJoin(contents, ["middle"]).join(spread, bitmaps)
+    wanted = by_middle.join(spread, bitmaps.select("middle", "bucket"))
+    # The aggregate needs sorted rows. This window sorts them before each gains four kilobytes.
+    in_order = wanted.withColumn("hubs", F.count("*").over(in_union)).where("hubs > 0")
+    joined = lookup(in_order, bitmaps, ["middle", "bucket"])
     return joined.groupBy("hub_set", "bucket").agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
 
 
