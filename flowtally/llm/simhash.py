@@ -4,12 +4,13 @@ If two fingerprints differ in at most d bits and are cut into more than d blocks
 agree. So they meet when fingerprints are joined on every choice of that many blocks (Manku, Jain
 and Das Sarma, WWW 2007), and the Hamming distance is verified there. No link is missed.
 
-Copies are collapsed before the join, crowded buckets are split into tiles, and a task reports one
-link per fingerprint that it has connected, never the pairs.
+Copies are collapsed before the join, and a task reports one link per fingerprint that it has
+connected, never the pairs. A crowded bucket is split into parts, and only the fingerprints that are
+not yet connected to its largest group go on to meet further parts.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, count, islice, repeat
 
 import numpy as np
@@ -23,7 +24,7 @@ from flowtally.functions.text import or_empty
 from flowtally.llm.batches import runs
 from flowtally.llm.columns import document_key
 from flowtally.operators.components import connected_components
-from flowtally.operators.skew import lookup
+from flowtally.operators.skew import SkewJoin, lookup
 from flowtally.plans.scratch import materialize, save
 from flowtally.plans.sizing import parallelism
 
@@ -31,6 +32,7 @@ _BITS = 64
 _SEED = 42
 _SHINGLES_AT_ONCE = 50_000
 _CELL_ROWS = 50_000
+_WIDENING = 8
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -87,33 +89,86 @@ def _spanning_links(cell: pa.Table, max_distance: int) -> pa.Table:
     return pa.table({"source": nodes[roots[linked]], "target": nodes[linked]})
 
 
+def _verified(members: DataFrame, bucket: Sequence[str], rows: int, max_distance: int) -> DataFrame:
+    """Links among the at most ``rows`` members that agree in the ``bucket`` columns."""
+    cells = max(4 * parallelism(members.sparkSession), rows // _CELL_ROWS)
+    placed = members.select("fingerprint", F.xxhash64(*bucket).alias("bucket"))
+    by_cell = placed.withColumn("cell", F.pmod("bucket", F.lit(cells))).groupBy("cell")
+
+    def link(cell: pa.Table) -> pa.Table:
+        return _spanning_links(cell, max_distance)
+
+    return materialize(by_cell.applyInArrow(link, "source bigint, target bigint").distinct())
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links).withColumnRenamed("node", "fingerprint")
+
+
+def _anchors(members: DataFrame, components: DataFrame) -> DataFrame:
+    """For each bucket with a link, one ``fingerprint`` of the group that most of it belongs to."""
+    groups = members.join(components, "fingerprint").groupBy("blocks", "component")
+    sized = groups.agg(F.struct(F.count("*"), F.min("fingerprint").alias("least")).alias("group"))
+    return materialize(sized.groupBy("blocks").agg(F.max("group")["least"].alias("fingerprint")))
+
+
+def _visits(strays: DataFrame, members: DataFrame, parts: range, tile: int) -> DataFrame:
+    """Every ``lot`` of about ``tile`` strays beside each of these ``parts`` of its bucket."""
+    lots = materialize(strays.groupBy("blocks").agg(F.ceil(F.count("*") / tile).alias("lots")))
+    visited = F.sequence(F.lit(parts.start), F.least("parts", F.lit(parts.stop)) - 1)
+    guests = lookup(strays, lots, ["blocks"]).withColumns(
+        {"lot": F.pmod(F.xxhash64("fingerprint"), "lots"), "part": F.explode(visited)}
+    )
+    hosts = lookup(members.where(F.col("part").between(parts[0], parts[-1])), lots, ["blocks"])
+    every_lot = F.explode(F.sequence(F.lit(0), F.col("lots") - 1))
+    return guests.unionByName(hosts.withColumn("lot", every_lot))
+
+
+def _crowd_links(crowds: DataFrame, buckets: int, max_distance: int, tile: int) -> DataFrame:
+    """Links within crowded ``buckets``, whose members come with their bucket's ``count``.
+
+    A member first meets its own part. While it is a *stray*, one not connected to its bucket's
+    anchor, it then visits ever more parts. In the end two members are both connected to the anchor
+    or have met, so nothing is missed, yet a mass of near copies is not compared pair by pair.
+    """
+    parts = F.ceil(F.col("count") / tile)
+    part = F.pmod(F.xxhash64("blocks", "fingerprint"), parts)
+    members = save(crowds.withColumns({"parts": parts, "part": part}).drop("count"))
+    links = _verified(members.rows, ["blocks", "part"], members.count, max_distance)
+    strays, anchors, visited = members.rows, None, range(_WIDENING)
+    while not strays.isEmpty():
+        components = _components(links)
+        anchors = _anchors(members.rows, components) if anchors is None else anchors
+        cores = materialize(anchors.join(components, "fingerprint").drop("fingerprint"))
+        labelled = strays.join(components, "fingerprint", "left")
+        left = save(lookup(labelled, cores, ["blocks", "component"], "anti").drop("component"))
+        visits = _visits(left.rows, members.rows, visited, tile)
+        rows = (2 * left.count + buckets * tile) * len(visited)
+        links = links.union(_verified(visits, ["blocks", "part", "lot"], rows, max_distance))
+        strays = left.rows.where(F.col("parts") > visited.stop)
+        visited = range(visited.stop, visited.stop * _WIDENING)
+    return links
+
+
 def close_links(distinct: DataFrame, rows: int, max_distance: int, tile: int = 1024) -> DataFrame:
     """Links that connect the same fingerprints as all pairs within ``max_distance`` bits do.
 
     ``distinct`` has ``rows`` different values of ``fingerprint``. A bucket of more than ``tile`` is
-    dealt into parts of about that size, and every two parts meet in a bucket of their own.
+    dealt into parts of about that size; the groups do not depend on it.
     """
     masks, value = block_masks(max_distance, rows), F.col("fingerprint")
     masked = distinct.select(value, F.explode(constant(masks, "array<bigint>")).alias("mask"))
     keyed = masked.select(
         value, F.xxhash64("mask", value.bitwiseAND(F.col("mask"))).alias("blocks")
     )
-    crowded = materialize(keyed.groupBy("blocks").count().where(F.col("count") > tile))
-
-    parts = F.coalesce(F.ceil(F.col("count") / tile), F.lit(1))
-    own, other = F.pmod(F.xxhash64(value), parts), F.col("other")
-    bucket = F.xxhash64("blocks", F.least(own, other), F.greatest(own, other))
-    cells = max(4 * parallelism(distinct.sparkSession), rows * len(masks) // _CELL_ROWS)
-    tiled = (
-        lookup(keyed, crowded, ["blocks"], "left")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select(value, bucket.alias("bucket"), F.pmod(bucket, F.lit(cells)).alias("cell"))
-    )
-
-    def link(cell: pa.Table) -> pa.Table:
-        return _spanning_links(cell, max_distance)
-
-    return tiled.groupBy("cell").applyInArrow(link, "source bigint, target bigint").distinct()
+    crowded = save(keyed.groupBy("blocks").count().where(F.col("count") > tile))
+    by_blocks = SkewJoin(keyed, ["blocks"], rows * len(masks))
+    calm = by_blocks.join(keyed, crowded.rows, "anti")
+    links = _verified(calm, ["blocks"], rows * len(masks), max_distance)
+    if not crowded.count:
+        return links
+    crowds = by_blocks.join(keyed, crowded.rows)
+    return links.union(_crowd_links(crowds, crowded.count, max_distance, tile))
 
 
 def near_duplicate_groups(
@@ -142,8 +197,7 @@ def near_duplicate_groups(
     order = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     distinct = save(signed.groupBy("fingerprint").agg(F.min(order).alias("least")))
 
-    links = materialize(close_links(distinct.rows, distinct.count, max_distance))
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    components = _components(close_links(distinct.rows, distinct.count, max_distance))
     linked = materialize(components.join(distinct.rows, "fingerprint"))
     leaders = linked.groupBy("component").agg(F.min("least").alias("leader"))
     led = lookup(linked, leaders, ["component"]).select("fingerprint", "leader")

@@ -60,6 +60,18 @@ def test_tiled_buckets_lose_no_link(spark, no_broadcast):
     assert components_of(links) == components_of(close_pairs(values))
 
 
+def test_a_stray_finds_its_only_partner_in_a_mass_of_near_copies(spark):
+    mass = list(range(2**9))
+    # Each differs from one of the mass in four high bits, and from the other strays in eight.
+    strays = [value | 0b1111 << 12 + 4 * n for n, value in enumerate(mass[::60])]
+    apart = [0b111111 << 50, 0b111111 << 50 | 1]
+    values = [*mass, *strays, *apart]
+    distinct = frame_of(spark, zip(values), "fingerprint bigint")
+    links = rows(close_links(distinct, len(values), 4, tile=6))
+    assert components_of(links) == components_of(close_pairs(values))
+    assert len(components_of(links)) == 2
+
+
 def test_groups_equal_brute_force(spark):
     draw = random.Random(3)
     texts = [*ODD_TEXTS, "ONE", "a b c d e", *["many copies of this"] * 50]
