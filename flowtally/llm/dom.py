@@ -1,6 +1,7 @@
 """A forgiving HTML reader that gives a page as flat lists, so that no depth overflows a stack."""
 
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 # Element names of the HTML standard, by the part they play in reading text.
@@ -26,6 +27,9 @@ _IMPLIED_ENDS = {
 } | dict.fromkeys(HEADINGS, (HEADINGS, BLOCKS))
 _PAGE_FRAME = {"html", "head", "body"}
 
+# Stands for the anonymous box that a browser puts around text lying loose in a container.
+LOOSE_TEXT = "#text"
+
 
 class Page(HTMLParser):
     """The visible elements and text of a page.
@@ -70,6 +74,8 @@ class Page(HTMLParser):
         if tag in _INVISIBLE:
             self._invisible = tag
             return
+        if tag in BLOCKS and self.tags[self._open[-1]] == LOOSE_TEXT:
+            self._close_from(len(self._open) - 1)
         if tag in BLOCKS and tag != "br":
             self._close_nearest({"p"})
         if tag in _IMPLIED_ENDS:
@@ -93,8 +99,18 @@ class Page(HTMLParser):
             self._close_nearest(HEADINGS if tag in HEADINGS else {tag})
 
     def handle_data(self, data: str) -> None:
-        if not self._invisible:
-            self.texts.append((self._open[-1], data))
+        if self._invisible:
+            return
+        if self.tags[self._open[-1]] in CONTAINERS and data.strip():
+            self.handle_starttag(LOOSE_TEXT, [])
+        self.texts.append((self._open[-1], data))
+
+    def children(self, node: int) -> Iterator[int]:
+        """The elements directly inside ``node``, in page order."""
+        child = node + 1
+        while child < self.ends[node]:
+            yield child
+            child = self.ends[child]
 
     def subtree_sums(self, values: list) -> list:
         """For every element, the sum of ``values`` over it and its descendants."""

@@ -3,11 +3,13 @@
 Every element gets its characters per tag, weighted down by its share of links. An article is an
 element whose children's densities have a large sum (Sun, Song and Liao, "DOM based content
 extraction via text density", SIGIR 2011). Density cannot tell prose in an advert or a comment from
-the article, so parts that the markup itself declares to be such count as empty.
+the article, so parts that the markup declares to be such count as empty, and so does a row of signed
+replies that follows the text.
 """
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from flowtally.functions.text import or_empty
 from flowtally.llm.batches import bounded
-from flowtally.llm.dom import BLOCKS, CONTAINERS, HEADINGS, Page
+from flowtally.llm.dom import BLOCKS, CONTAINERS, HEADINGS, LOOSE_TEXT, Page
 
 # Elements, ARIA roles, and words of class names and ids that declare what surrounds an article.
 _FURNITURE_TAGS = set("nav menu aside footer dialog button select label".split())
@@ -37,6 +39,9 @@ _MAJOR_PART = 0.2
 _MENU_TAGS = {"ul", "ol", "div", "section", "table"}
 _MENU_LINKS = 3
 _MENU_LINK_SHARE = 0.75
+_REPLY_TAGS = {"div", "li", "section"}
+_BYLINE_CHARS = 60
+_STORY_CHARS = 100
 _BATCH_BYTES = 4 << 20
 
 
@@ -79,12 +84,17 @@ def _furniture(page: Page, own_chars: list[int]) -> list[bool]:
         [t == "article" and n > 0 for t, n in zip(page.tags, titles)]
     )
 
+    def leads_home(node: int) -> bool:
+        return page.attributes[node].get("href") == "/" and not in_article[node]
+
     def declared(node: int) -> bool:
         tag, attributes = page.tags[node], page.attributes[node]
         if tag in _FURNITURE_TAGS or attributes.get("role") in _FURNITURE_ROLES:
             return True
         if tag == "article" and in_titled_article[page.parents[node]] and not titles[node]:
             return True
+        if tag in HEADINGS and any(map(leads_home, [page.parents[node], *page.children(node)])):
+            return True
         if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
             return True
         # The id of a heading or an anchor repeats its wording and says nothing about its part.
@@ -107,11 +117,51 @@ def _furniture(page: Page, own_chars: list[int]) -> list[bool]:
 def _count(page: Page, own_chars: list[int], furniture: list[bool]) -> list[Counts]:
     links = [tag == "a" and "href" in found for tag, found in zip(page.tags, page.attributes)]
     link_chars = [n * linked for n, linked in zip(own_chars, page.inherited(links))]
+    # Loose text counts as a paragraph where it has blocks beside it, and a line break as nothing.
+    placed = list(zip(page.tags, page.parents))
+    with_blocks = {parent for tag, parent in placed if tag in BLOCKS}
+    tags = [parent in with_blocks if tag == LOOSE_TEXT else tag != "br" for tag, parent in placed]
     sums = (
         page.subtree_sums([0 if skipped else n for n, skipped in zip(values, furniture)])
-        for values in (own_chars, [1] * len(links), link_chars, links)
+        for values in (own_chars, tags, link_chars, links)
+    )
+    return [Counts(chars, n_tags - own, *rest) for own, chars, n_tags, *rest in zip(tags, *sums)]
+
+
+def _reply_lists(page: Page, counts: list[Counts]) -> Iterator[int]:
+    """The elements that hold little but look-alike children, each a byline and then a block."""
+    alike = defaultdict(list)
+    for node in (node for node, tag in enumerate(page.tags) if tag in _REPLY_TAGS):
+        parts = [child for child in page.children(node) if counts[child].chars]
+        tags = tuple(page.tags[part] for part in parts)
+        is_signed = parts and tags[0] not in HEADINGS and counts[parts[0]].chars <= _BYLINE_CHARS
+        if is_signed and BLOCKS.intersection(tags[1:]):
+            alike[page.parents[node], tags].append(counts[node].chars)
+    for (parent, _), sizes in alike.items():
+        if len(sizes) > 1 and counts[parent].chars - sum(sizes) <= _BYLINE_CHARS:
+            yield parent
+
+
+def _discussions(page: Page, counts: list[Counts]) -> set[int]:
+    """The reply lists that follow a text with a heading. One inside such a text belongs to it."""
+    lists = set(_reply_lists(page, counts))
+    if not lists:
+        return lists
+    in_list = page.inherited([node in lists for node in range(len(counts))])
+    listed = page.subtree_sums([c.chars * (node in lists) for node, c in enumerate(counts)])
+    headed = {parent for parent, tag in zip(page.parents, page.tags) if tag in HEADINGS}
+    stories = {
+        node
+        for node in headed
+        if not in_list[node]
+        and counts[node].chars - counts[node].link_chars - listed[node] >= _STORY_CHARS
+    }
+    titled = {parent for parent, tag in zip(page.parents, page.tags) if tag == "h1"}
+    inside = page.inherited(
+        [node in stories or node in titled or t == "article" for node, t in enumerate(page.tags)]
     )
-    return [Counts(chars, tags - 1, linked, n) for chars, tags, linked, n in zip(*sums)]
+    first_end = min((page.ends[node] for node in stories), default=len(counts))
+    return {node for node in lists if node >= first_end and not inside[node]}
 
 
 class _Densities:
@@ -122,9 +172,6 @@ class _Densities:
         self.sums, self.best = [0.0] * len(counts), list(range(len(counts)))
         for node in range(len(counts) - 1, 0, -1):
             self.sums[page.parents[node]] += self.own[node]
-            if page.tags[node] in CONTAINERS:
-                # Text that no child element holds still makes its container a candidate.
-                self.sums[node] = max(self.sums[node], self.own[node])
         for node in range(len(counts) - 1, 0, -1):
             if self.best_sum(node) >= self.best_sum(page.parents[node]) and counts[node].chars:
                 self.best[page.parents[node]] = self.best[node]
@@ -173,6 +220,17 @@ def _further_parts(page: Page, densities: _Densities, core: int, root: int) -> I
         node = node + 1 if is_dense else page.ends[node]
 
 
+def _title_of(page: Page, counts: list[Counts], root: int, titles: list[int]) -> int | None:
+    """The heading that opens ``root``, or else the nearest before it that can be its title."""
+    if page.tags[root] != "section":
+        opening = range(root, min(root + 3, page.ends[root]))
+        if own := [node for node in opening if page.tags[node] in HEADINGS]:
+            return own[0]
+    beside = [n for n in page.children(page.parents[root]) if page.tags[n] == "h2"]
+    earlier = [n for n in titles if n < root] or [n for n in beside if n < root and counts[n].chars]
+    return max(earlier, default=None)
+
+
 def _select(page: Page, counts: list[Counts]) -> list[bool]:
     """Which elements lie in a subtree that the densities pick as content."""
     densities = _Densities(page, counts)
@@ -180,9 +238,11 @@ def _select(page: Page, counts: list[Counts]) -> list[bool]:
     core = _core(page, counts, densities, titles)
     article = page.enclosing(core, {"article"})
     root = article or page.enclosing(core, CONTAINERS)
-    chosen = {root} if article else {root, *_further_parts(page, densities, core, root)}
-    if not HEADINGS.intersection(page.tags[root : root + 3]) or page.tags[root] == "section":
-        chosen.update([title for title in titles if title < root][-1:])
+    parts = {root} if article else {root, *_further_parts(page, densities, core, root)}
+    headings = {_title_of(page, counts, part, titles) for part in (min(parts), root)} - {None}
+    # What precedes the first title is a notice, however much it looks like the text.
+    begin = min(headings, default=0)
+    chosen = headings | {part for part in parts if page.ends[part] > begin}
     return page.inherited([node in chosen for node in range(len(counts))])
 
 
@@ -197,6 +257,9 @@ def main_text(html: str) -> str:
     own_chars = _own_chars(page)
     furniture = _furniture(page, own_chars)
     counts = _count(page, own_chars, furniture)
+    if discussions := _discussions(page, counts):
+        furniture = page.inherited([mark or n in discussions for n, mark in enumerate(furniture)])
+        counts = _count(page, own_chars, furniture)
     menus = page.inherited(list(map(_is_menu, page.tags, counts)))
     verdicts = zip(_select(page, counts), furniture, menus)
     return page.text_of([chosen and not (declared or menu) for chosen, declared, menu in verdicts])

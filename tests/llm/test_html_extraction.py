@@ -42,6 +42,15 @@ LAYOUTS = {
     ),
     "sections": "<main><h1>The title</h1>"
     + "".join(f"<section><p>{text}</p></section>" for text in PARAGRAPHS),
+    "loose text under a second-level title, beside the site's name": (
+        f'<div><h1><a href="/">Site</a></h1><ul>{LINKS}</ul></div><div><h2>The title</h2>'
+        f"{'<br><br>'.join(PARAGRAPHS)}</div><div><p>{prose(DRAW, 40)}</p></div>"
+    ),
+    "a notice built like the text": f"<div><p>{prose(DRAW, 70)}</p></div><div>{STORY}</div>",
+    "a wrapped text under a second-level title, and a longer discussion": (
+        f"<div><h2>The title</h2><div>{STORY.partition('</h1>')[2]}</div></div>"
+        f"<div><h2>Five opinions</h2>{CHATTER}</div>"
+    ),
     "wrappers": f'<form><div class="has-sidebar"><nav>{LINKS}</nav>{STORY}</div></form>',
 }
 
@@ -56,6 +65,13 @@ def test_a_second_dense_part_passes_the_threshold():
     assert main_text(page) == f"{STORY_TEXT}\n{STORY_TEXT}"
 
 
+def test_an_interview_inside_the_story_is_no_discussion():
+    turns = "".join(f"<div><b>Question</b><p>{text}</p></div>" for text in PARAGRAPHS)
+    answers = "".join(f"\nQuestion\n{text}" for text in PARAGRAPHS)
+    page = f"<ul>{LINKS}</ul><div>{STORY}<div>{turns}</div></div>"
+    assert main_text(page) == STORY_TEXT + answers
+
+
 def test_composite_density_follows_the_formula():
     base = math.log(100 / 80 * 20 + 300 / 1000 * 100 + math.e)
     density = composite_density(Counts(100, 4, 20, 2), Counts(1000, 50, 300, 20))
