@@ -59,9 +59,20 @@ def process(
     process_readings(readings, destination, outputs, topics, keep_for, max_messages).run(every)
 
 
-def store(spark: SparkSession, source: str, *, output: str, every: str | None = None) -> None:
-    """Append the metric updates and alerts to the four analytics tables."""
-    store_metrics(open_source(spark, source), Outputs(spark, output)).run(every)
+def store(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str,
+    max_bytes: int | None = None,
+    every: str | None = None,
+) -> None:
+    """Append the metric updates and alerts to the four analytics tables.
+
+    With --max-bytes, a backlog of files is stored in batches of about that size.
+    """
+    messages = open_source(spark, source)
+    store_metrics(messages, Outputs(spark, output), max_bytes=max_bytes).run(every)
 
 
 def report(spark: SparkSession, tables: str, day: date) -> DataFrame:

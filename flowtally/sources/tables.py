@@ -67,10 +67,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Stream a Parquet file, or a folder in which Parquet files keep arriving."""
     # The file source takes a single file only as the match of a glob.
     parent, name = posixpath.split(path.rstrip("/"))
     # By default it also skips a new file whose time stamp is a week older than the newest one.
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", **options)
     return reader.parquet(posixpath.join(parent, f"{{{name}}}"))

@@ -8,7 +8,7 @@ import logging
 import posixpath
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import parse_qsl
 
@@ -58,10 +58,12 @@ class SavedLog(MessageSource):
 
     spark: SparkSession
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, *topics: str) -> DataFrame:
         """Stream the topics from the start of the log."""
-        return stream_parquet(self.spark, self.path, MESSAGES).where(F.col("topic").isin(*topics))
+        messages = stream_parquet(self.spark, self.path, MESSAGES, **self.options)
+        return messages.where(F.col("topic").isin(*topics))
 
 
 @dataclass(frozen=True)
@@ -73,11 +75,13 @@ class FolderBroker(Broker):
 
     spark: SparkSession
     folder: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def subscribe(self, *topics: str) -> DataFrame:
         """Stream the topics from their first delivery on."""
         pattern = posixpath.join(self.folder, COMMITTED_GLOB, "to={" + ",".join(topics) + "}")
-        return self.spark.readStream.schema(MESSAGES).parquet(pattern, recursiveFileLookup=True)
+        reader = self.spark.readStream.schema(MESSAGES).options(**self.options)
+        return reader.parquet(pattern, recursiveFileLookup=True)
 
     def read(self, *topics: str) -> DataFrame:
         """All messages delivered to the topics so far."""
@@ -182,6 +186,16 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     )
 
 
+def throttled(source: MessageSource, max_bytes: int) -> MessageSource:
+    """A file source that hands a backlog over in batches of ``max_bytes``, or of one larger file.
+
+    Files are taken by age, not by message number, so this only suits jobs that ignore the order.
+    """
+    if not isinstance(source, SavedLog | FolderBroker):
+        raise ValueError("give Kafka the option maxOffsetsPerTrigger to bound its batches")
+    return replace(source, options={**source.options, "maxBytesPerTrigger": str(max_bytes)})
+
+
 def open_broker(spark: SparkSession, address: str) -> Broker:
     """The broker at ``kafka://<servers>[?<option>=<value>&...]``, or else in that folder."""
     if not address.startswith(_KAFKA_SCHEME):

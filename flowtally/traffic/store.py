@@ -14,7 +14,7 @@ from flowtally.plans.actions import cached, run_together
 from flowtally.plans.settings import COMPILABLE_CODE, settings
 from flowtally.sources.filesystem import make_folder
 from flowtally.sources.tables import column_names
-from flowtally.sources.topics import MessageSource
+from flowtally.sources.topics import MessageSource, throttled
 from flowtally.streaming.jobs import StreamJob
 from flowtally.streaming.sinks import Outputs, write_batch
 from flowtally.traffic.messages import TOPICS, Topics, quarantine, value_if_rejected
@@ -136,8 +136,16 @@ def store_batch(
         run_together(spark, [partial(_append, routed, t, outputs, batch_id) for t in TABLES])
 
 
-def store_metrics(source: MessageSource, outputs: Outputs, topics: Topics = TOPICS) -> StreamJob:
-    """Create the tables if need be, and keep appending the messages of both topics to them."""
+def store_metrics(
+    source: MessageSource, outputs: Outputs, topics: Topics = TOPICS, max_bytes: int | None = None
+) -> StreamJob:
+    """Create the tables if need be, and keep appending the messages of both topics to them.
+
+    With ``max_bytes``, a backlog of files is stored in batches of about that size, so that a
+    failure repeats only one of them.
+    """
+    if max_bytes is not None:
+        source = throttled(source, max_bytes)
     for table in TABLES:
         make_folder(outputs.spark, outputs.path(table.name))
     store = partial(store_batch, outputs, topics=topics)

@@ -22,6 +22,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     forget_last_commit,
+    frame_of,
     rows,
 )
 
@@ -212,6 +213,20 @@ def test_storing_takes_each_message_once_across_restarts(log, outputs, capsys):
     assert "= 2024-01-15)" in capsys.readouterr().out.split("PartitionFilters")[1]
 
 
+def test_a_backlog_is_stored_whole_in_bounded_batches(spark, log, broker, outputs):
+    columns = "topic string, position bigint, message_key string, message_value string"
+    message = frame_of(spark, [(TOPICS.metrics, 1, None, json.dumps(hourly_update()))], columns)
+    for delivery in "abc":
+        log.deliver(TOPICS.metrics, [hourly_update()])
+        broker.publish(message, delivery)
+    for name, source in {"log": log.source, "broker": broker}.items():
+        tables = outputs.within(name)
+        store.store_metrics(source, tables, max_bytes=1).drain()
+        stored = spark.read.parquet(tables.path(store.HOURLY_AVERAGES.name))
+        assert_rows(stored.select("message_no"), [(1,), (2,), (3,)])
+        assert_rows(stored.select("batch"), [(0,), (1,), (2,)])
+
+
 def test_totals_start_at_zero_and_carry_over_restarts(log, outputs):
     totals.keep_totals(log.source, outputs).drain()
     assert_rows(totals.current_totals(outputs), [(0, 0, None, None)])
