@@ -1,6 +1,6 @@
 """A forgiving HTML reader that gives a page as flat lists, so that no depth overflows a stack."""
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -44,7 +44,7 @@ class Page(HTMLParser):
         self.tags, self.attributes = ["body"], [{}]
         self.parents, self.depths, self.ends = [0], [0], [0]
         self.texts: list[tuple[int, str | None]] = []
-        self._open, self._open_tags, self._invisible = [0], Counter(), None
+        self._open, self._open_depths, self._invisible = [0], defaultdict(list, body=[0]), None
         # Browsers read a marked section as a comment, whereas the parser may reject it.
         self.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
         if not self.rawdata.startswith("<"):
@@ -55,18 +55,17 @@ class Page(HTMLParser):
         while len(self._open) > depth:
             node = self._open.pop()
             self.ends[node] = len(self.tags)
-            self._open_tags[self.tags[node]] -= 1
+            self._open_depths[self.tags[node]].pop()
             if self.tags[node] in BLOCKS:
                 self.texts.append((node, None))
 
+    def _innermost_depth(self, tags: set[str]) -> int:
+        return max([depths[-1] for tag in tags if (depths := self._open_depths[tag])], default=0)
+
     def _close_nearest(self, tags: set[str], barriers: set[str] = frozenset()) -> None:
-        if any(self._open_tags[tag] for tag in tags):
-            for depth in range(len(self._open) - 1, 0, -1):
-                tag = self.tags[self._open[depth]]
-                if tag in tags:
-                    self._close_from(depth)
-                if tag in tags or tag in barriers:
-                    break
+        depth = self._innermost_depth(tags)
+        if depth and depth >= self._innermost_depth(barriers):
+            self._close_from(depth)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self._invisible or tag in _PAGE_FRAME:
@@ -89,8 +88,8 @@ class Page(HTMLParser):
         if tag in BLOCKS:
             self.texts.append((node, None))
         if tag not in _VOID:
+            self._open_depths[tag].append(len(self._open))
             self._open.append(node)
-            self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self._invisible == tag:
@@ -133,9 +132,12 @@ class Page(HTMLParser):
             path.append(self.parents[path[-1]])
         return path
 
-    def enclosing(self, node: int, tags: set[str]) -> int:
-        """The innermost element with one of ``tags`` that is or holds ``node``, else the body."""
-        return next((step for step in self.path_to_body(node) if self.tags[step] in tags), 0)
+    def enclosing(self, tags: set[str]) -> list[int]:
+        """For every element, the innermost with one of ``tags`` that is or holds it, else 0."""
+        found = [0] * len(self.tags)
+        for node, (tag, parent) in enumerate(zip(self.tags, self.parents)):
+            found[node] = node if tag in tags else found[parent]
+        return found
 
     def text_of(self, wanted: list[bool]) -> str:
         """The text directly inside the wanted elements, one block to a line."""

@@ -182,10 +182,10 @@ class _Densities:
 
 def _core(page: Page, counts: list[Counts], densities: _Densities, titles: list[int]) -> int:
     """The element with the greatest sum. Real text around a title beats a long discussion of it."""
-    holders = []
+    holders, articles, boxes = [], page.enclosing({"article", "main"}), page.enclosing(CONTAINERS)
     for title in titles:
-        declared = page.enclosing(title, {"article", "main"})
-        holder = declared or page.enclosing(title, CONTAINERS)
+        declared = articles[title]
+        holder = declared or boxes[title]
         is_major = declared or densities.best_sum(holder) >= _MAJOR_PART * densities.best_sum(0)
         if is_major and counts[holder].chars >= 2 * counts[title].chars:
             holders.append(holder)
@@ -236,8 +236,8 @@ def _select(page: Page, counts: list[Counts]) -> list[bool]:
     densities = _Densities(page, counts)
     titles = [node for node, tag in enumerate(page.tags) if tag == "h1" and counts[node].chars]
     core = _core(page, counts, densities, titles)
-    article = page.enclosing(core, {"article"})
-    root = article or page.enclosing(core, CONTAINERS)
+    article = page.enclosing({"article"})[core]
+    root = article or page.enclosing(CONTAINERS)[core]
     parts = {root} if article else {root, *_further_parts(page, densities, core, root)}
     headings = {_title_of(page, counts, part, titles) for part in (min(parts), root)} - {None}
     # What precedes the first title is a notice, however much it looks like the text.

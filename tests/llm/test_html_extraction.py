@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import time
 from html import unescape
 
 import pytest
@@ -93,6 +94,17 @@ def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    ["<div><h1>word</h1>" * 30_000, "<li><ul>" + "<span>" * 30_000 + "<li>word</li>" * 30_000],
+    ids=["titles", "list items"],
+)
+def test_many_elements_under_many_unclosed_ones_do_not_take_quadratic_time(html):
+    started = time.process_time()
+    assert set(main_text(html).split("\n")) == {"word"}
+    assert time.process_time() - started < 10
+
+
 def test_odd_rows_each_get_a_result(spark):
     deep, long = "<div>" * 5000 + "deep", "<p>many words" * 20_000
     cases = [(None, None, None, ""), (1, "u", "", ""), (1, "u", "", ""), (2, "u", deep, "deep")]
