@@ -5,11 +5,13 @@ cannot drag towards themselves. It is found by concentration steps (Rousseeuw an
 Technometrics 1999): refit on the rows nearest to the last fit until the determinant stops falling.
 
 A step sums moments per group and narrow band of distance, so a hot group is reduced on the map side
-and never sorted. Covariances are factored by column expressions, and the fits stay a table.
+and never sorted. Covariances are factored by column expressions, and the fits stay a table. Each
+fit stops by itself, so it is the same whatever other groups there are.
 """
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +24,8 @@ from flowtally.plans.scratch import materialize
 _BANDS_PER_E = 32
 _MAX_STEPS = 20
 _SETTLED = 0.01
-_RUN = ("group", "start")
+# A run of steps, with the log determinant that it had before the present one.
+_RUN = ("group", "start", "before")
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -95,9 +98,9 @@ def _starts(rows: DataFrame, features: Sequence[str], min_rows: int) -> DataFram
     # Rounding bounds the distinct values that the median has to count.
     medians = F.array(*[F.median(F.round(name, 1)) for name in features]).alias("mean")
     groups = rows.groupBy("group").agg(*_sums(_moments(features)), medians)
-    groups = materialize(groups.where(F.col("n") >= min_rows))
+    groups = materialize(groups.where(F.col("n") >= min_rows)).withColumn("before", F.lit(math.inf))
     identity = F.lit([float(i == j) for i, j in _lower_triangle(len(features))]).alias("factor")
-    balls = groups.select("group", F.lit("median").alias("start"), "mean", identity)
+    balls = groups.select("group", F.lit("median").alias("start"), "before", "mean", identity)
     plain = _factored(groups.drop("mean").withColumn("start", F.lit("all")), len(features), 1.0)
     return balls.union(plain.select(*balls.columns))
 
@@ -117,16 +120,16 @@ def fit(rows: DataFrame, features: Sequence[str], support: float, min_rows: int)
     excess = F.sum("n").over(up_to_row(run.orderBy("band"))) - support * F.sum("n").over(run)
     part = F.greatest(F.least(1 - excess / F.col("n"), F.lit(1.0)), F.lit(0.0))
 
-    by_group = SkewJoin(rows, ["group"])
-    fits, last = _starts(rows, features, min_rows), math.inf
+    by_group, moving, steps = SkewJoin(rows, ["group"]), _starts(rows, features, min_rows), []
     for _ in range(_MAX_STEPS):
-        scored = with_squared_distance(by_group.join(rows, fits), features)
+        scored = with_squared_distance(by_group.join(rows, moving), features)
         bands = scored.groupBy(*_RUN, band).agg(*_sums(moments)).withColumn("part", part)
         nearest = bands.groupBy(*_RUN).agg(*_sums({name: f"part * {name}" for name in moments}))
-        fits = materialize(_factored(nearest, size, inflation))
-        (current,) = fits.agg(F.avg("log_determinant")).first()
-        if current is None or last - current < _SETTLED:
+        steps.append(materialize(_factored(nearest, size, inflation)))
+        falling = steps[-1].where(F.col("before") - F.col("log_determinant") >= _SETTLED)
+        moving = falling.drop("before").withColumnRenamed("log_determinant", "before")
+        if moving.isEmpty():
             break
-        last = current
-    best = F.min_by(F.struct("mean", "factor"), F.struct("log_determinant", "start")).alias("best")
-    return materialize(fits.groupBy("group").agg(best).select("group", "best.*"))
+    best = F.min_by(F.struct("mean", "factor"), F.struct("log_determinant", "start", "before"))
+    fits = reduce(DataFrame.union, steps).groupBy("group").agg(best.alias("best"))
+    return materialize(fits.select("group", "best.*"))

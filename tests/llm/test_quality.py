@@ -41,6 +41,21 @@ def test_the_fit_ignores_a_cluster_of_outliers(spark, no_broadcast):
     assert fits["flat"][0] + fits["flat"][1] == pytest.approx([1, 1, 1, 0, 1])
 
 
+def test_a_fit_does_not_depend_on_the_other_groups(spark):
+    draw = np.random.default_rng(4)
+    slow = np.vstack([draw.normal(0, 10, (800, 2)), draw.exponential(60, (240, 2))])
+    own = [("slow", *point) for point in slow.tolist()]
+    settled_at_once = [(str(group), 1.0, 1.0) for group in range(300)] * 10
+
+    def fit_among(records: list[tuple]) -> list[float]:
+        points = frame_of(spark, records, "group string, x double, y double")
+        fits = mcd.fit(points, ["x", "y"], 0.75, min_rows=10)
+        ((_, mean, factor),) = rows(fits.where("group = 'slow'"))
+        return mean + factor
+
+    assert fit_among(own + settled_at_once) == pytest.approx(fit_among(own))
+
+
 def test_counts_and_base_rules_equal_plain_python(spark):
     draw = random.Random(2)
     noise = ["".join(draw.choices(["a ", "b ", "\n", "<é>\r\n"], k=n)) for n in range(0, 160, 4)]
