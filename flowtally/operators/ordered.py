@@ -5,6 +5,7 @@ about equal size. The window runs inside each block, and what the group had accu
 block is added from a summary with one row per group and block.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -17,6 +18,7 @@ from flowtally.functions.numbers import or_zero
 from flowtally.plans.sizing import parallelism, planning_sample
 
 _ROWS_PER_BLOCK = 2_000_000
+_ROWS_PER_TASK = 100_000
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 16
@@ -39,8 +41,13 @@ def order_blocks(frame: DataFrame, order: Sequence[str]) -> Column:
     become constants of the plan, so a retried task puts every row in the same block again.
     """
     keys = frame.select(*order)
-    rows = keys.count()
-    wanted = max(_BLOCKS_PER_TASK * parallelism(frame.sparkSession), rows // _ROWS_PER_BLOCK)
+    return _even_blocks(keys, keys.count(), _ROWS_PER_BLOCK)
+
+
+def _even_blocks(keys: DataFrame, rows: int, block_rows: int) -> Column:
+    """:func:`order_blocks` of at most about ``block_rows``, for ``rows`` values of the order."""
+    order = keys.columns
+    wanted = max(_BLOCKS_PER_TASK * parallelism(keys.sparkSession), rows // block_rows)
     sample = sorted(planning_sample(keys, rows, min(wanted, _MAX_BLOCKS) * _SAMPLES_PER_BLOCK))
     starts = [row.asDict() for row in sample[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK]]
 
@@ -107,11 +114,19 @@ def running_totals(frame: DataFrame, order: Sequence[str], sums: Mapping[str, Co
     """Like the ``sums`` of :func:`running`, over all rows as one group.
 
     There is then one summary row per block, at most 32,768, so what the blocks carry over becomes
-    a constant of the plan and needs no join.
+    a constant of the plan and needs no join. The number of tasks follows the number of rows, so
+    that what a task sorts, here or in the caller's next step, does not grow with the input.
     """
-    blocked = frame.withColumn("_block", order_blocks(frame, order))
+    keys = frame.select(*order)
+    rows = keys.count()
+    block = _even_blocks(keys, rows, _ROWS_PER_TASK // _BLOCKS_PER_TASK)
+    blocked = frame.withColumn("_block", block)
     summary = blocked.groupBy("_block").agg(*[or_zero(F.sum(v)).alias(n) for n, v in sums.items()])
     blocks = {row["_block"]: row for row in summary.collect()}
+    if rows > _ROWS_PER_TASK:
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        tasks = min(max(math.ceil(rows / _ROWS_PER_TASK), cores), _MAX_BLOCKS)
+        blocked = blocked.repartitionById(tasks, "_block")
     in_block = up_to_row(Window.partitionBy("_block").orderBy(*order))
 
     def total(name: str) -> Column:

@@ -42,6 +42,15 @@ def test_numbering_needs_no_minimum_of_rows(spark, size):
     assert_rows(numbered(spark.range(size), "n", ["id"]), [(0, 1)] * size)
 
 
+@pytest.mark.parametrize("size", [500_000, 2_000_000])
+def test_numbering_more_rows_takes_more_tasks_and_no_larger_ones(spark, size):
+    result = numbered(spark.range(size), "n", ["id"])
+    by_task = result.groupBy(F.spark_partition_id())
+    tasks = rows(by_task.agg(F.count("*"), F.count_if(F.col("n") == F.col("id") + 1)))
+    assert max(count for _, count, _ in tasks) < 200_000
+    assert sum(right for _, _, right in tasks) == size
+
+
 def test_blocks_are_even_when_the_keys_are_not(spark):
     frame = spark.range(100_000).select(F.pow("id", 3).cast("long").alias("key"))
     sizes = [size for _, size in rows(frame.groupBy(order_blocks(frame, ["key"])).count())]
