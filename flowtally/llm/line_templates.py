@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowtally.llm.columns import document_key, let, words
+from flowtally.functions.lambdas import let
+from flowtally.llm.columns import document_key, words
 from flowtally.operators.skew import lookup
 from flowtally.plans.scratch import materialize
 from flowtally.plans.sizing import fits_broadcast

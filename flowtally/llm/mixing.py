@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.functions.lambdas import let
 from flowtally.functions.literals import constant
 from flowtally.functions.numbers import or_zero
-from flowtally.llm.columns import document_key, let, words
+from flowtally.llm.columns import document_key, words
 from flowtally.operators.ordered import numbered, running, running_totals
 from flowtally.operators.skew import lookup
 from flowtally.plans.scratch import materialize

@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowtally.functions.lambdas import let
 from flowtally.functions.text import or_empty
 from flowtally.llm import mcd
-from flowtally.llm.columns import let, packed, words
+from flowtally.llm.columns import packed, words
 from flowtally.operators.skew import lookup
 from flowtally.plans.scratch import materialize
 

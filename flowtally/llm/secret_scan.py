@@ -13,8 +13,9 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowtally.functions.lambdas import let
 from flowtally.functions.text import or_empty
-from flowtally.llm.columns import let, packed
+from flowtally.llm.columns import packed
 from flowtally.operators.ordered import up_to_row
 from flowtally.operators.skew import lookup
 from flowtally.plans.scratch import materialize, save

@@ -1,45 +1,255 @@
-"""PageRank by power iteration, for many graphs at once."""
+"""PageRank by power iteration, for many graphs at once.
 
+An iteration multiplies the scores by a sparse matrix, block by block. Nodes are hashed into blocks
+of bounded size, and the scores of a block are one array. Which scores add up for which node is
+worked out once, so an iteration shuffles bare arrays of sums, without node ids or graph names.
+"""
+
+import math
 from collections.abc import Sequence
+from contextlib import ExitStack
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowtally.operators.skew import RepeatedJoin, SkewJoin
-from flowtally.plans.scratch import measured, save
+from flowtally.functions.lambdas import let
+from flowtally.functions.literals import constant
+from flowtally.operators.skew import SkewJoin
+from flowtally.plans.actions import cached
+from flowtally.plans.scratch import materialize, measured, temporary
+
+_BLOCK_SIZE = 500_000
+_ITERATIONS_PER_WRITE = 5
+# The sender of the base score, which all nodes of a graph get alike.
+_BASE = -1
+
+
+class _Blocks:
+    """Deals ``members`` into blocks that have about ``size`` nodes and edges, one block to a task.
+
+    The edges that leave a block belong to its *sender*. A block with a node of very many outgoing
+    edges has several senders, which share them.
+    """
+
+    def __init__(self, members: DataFrame, size: int):
+        load = F.sum(F.col("row.out_degree") + 1)
+        total = members.agg(load).first()[0] or 0
+        cores = members.sparkSession.sparkContext.defaultParallelism
+        self._count = max(cores, math.ceil(total / size))
+        loads = dict(members.groupBy(self.of("node")).agg(load).collect())
+        senders = (max(loads.get(block, 0) // size, 1) for block in range(self._count))
+        self._firsts = [0, *accumulate(senders)]
+
+    def of(self, node: str) -> Column:
+        """The ``block`` of a node."""
+        return F.pmod(F.xxhash64(node), F.lit(self._count)).cast("int").alias("block")
+
+    def senders(self, block: Column) -> Column:
+        """The senders of a block."""
+        firsts = constant(self._firsts, "array<int>")
+        return F.sequence(firsts[block], firsts[block + 1] - 1)
+
+    def by_block(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the tasks of their ``block``."""
+        return rows.repartitionById(self._count, "block")
+
+    def by_sender(self, rows: DataFrame) -> DataFrame:
+        """``rows`` in the tasks of their ``sender``."""
+        return rows.repartitionById(self._firsts[-1], "sender")
+
+    def to_senders(self, rows: DataFrame) -> DataFrame:
+        """The row of each block for every ``sender`` of it."""
+        if self._firsts[-1] == self._count:
+            return rows.withColumnRenamed("block", "sender")
+        copies = rows.withColumn("sender", F.explode(self.senders(F.col("block"))))
+        return self.by_sender(copies.drop("block"))
+
+
+def _beside(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Join rows that lie in the same task. Spark takes arrays for small and would broadcast."""
+    return left.join(right.hint("merge"), on)
+
+
+def _terms(node: str) -> Column:
+    """Gathers a group's rows, in each of which the value at a ``position`` counts for ``node``."""
+    term = F.struct(F.col(node).alias("node"), "position")
+    return F.sort_array(F.collect_list(term)).alias("terms")
+
+
+def _starts_sum(index: Column) -> Column:
+    return ~F.get("terms", index - 1)["node"].eqNullSafe(F.get("terms", index)["node"])
+
+
+def _matrix() -> Column:
+    """The ``terms`` without their nodes: the positions, and the bounds of each node's run."""
+    bounds = F.filter(F.sequence(F.lit(0), F.size("terms")), _starts_sum).alias("bounds")
+    return F.struct(F.col("terms.position").alias("positions"), bounds).alias("matrix")
+
+
+def _product(matrix: Column, values: Column) -> Column:
+    """For each node of a :func:`_matrix`, the sum of the ``values`` that count for it."""
+    positions, bounds = matrix["positions"], matrix["bounds"]
+
+    def total(node: Column) -> Column:
+        run = F.sequence(bounds[node], bounds[node + 1] - 1)
+        return F.aggregate(run, F.lit(0.0), lambda so_far, term: so_far + values[positions[term]])
+
+    return F.transform(F.sequence(F.lit(0), F.size(bounds) - 2), total)
+
+
+def _positioned(rows: DataFrame, task: str, *order: Column | str) -> DataFrame:
+    in_task = Window.partitionBy(task).orderBy(*order)
+    return rows.withColumn("position", F.dense_rank().over(in_task) - 1)
+
+
+def _routes(links: DataFrame, members: DataFrame, blocks: _Blocks) -> DataFrame:
+    """Per ``sender`` and ``block``: the ``targets`` there, and the ``matrix`` of their sums."""
+    senders = blocks.senders(blocks.of("node"))
+    # The partition id separates exact copies of an edge.
+    draw = F.pmod(F.hash("node", "target", F.spark_partition_id()), F.size(senders))
+    ends = links.withColumn("sender", senders[draw]).unionByName(
+        members.select("node", F.explode(senders).alias("sender")), allowMissingColumns=True
+    )
+    targets = F.filter("terms", lambda _, index: _starts_sum(index))["node"]
+    return (
+        _positioned(blocks.by_sender(ends), "sender", "node")
+        .where(F.isnotnull("target"))
+        .groupBy("sender", blocks.of("target"))
+        .agg(_terms("target"))
+        .select("sender", "block", targets.alias("targets"), _matrix())
+    )
+
+
+def _outgoing(routes: DataFrame, blocks: _Blocks) -> DataFrame:
+    """Per ``sender``: its ``routes``, without their targets."""
+    by_sender = blocks.by_sender(routes.drop("targets")).groupBy("sender")
+    return by_sender.agg(F.collect_list(F.struct("block", "matrix")).alias("routes"))
+
+
+def _incoming(routes: DataFrame, members: DataFrame, blocks: _Blocks) -> DataFrame:
+    """Per ``block``: the ``matrix`` that gives its scores from all it is sent, sender by sender."""
+    arrivals = routes.select("block", "sender", F.explode("targets").alias("node")).union(
+        members.select(blocks.of("node"), F.lit(_BASE), "node")
+    )
+    order = ("sender", F.when(F.col("sender") != _BASE, F.col("node.id")), "node.graph")
+    placed = _positioned(blocks.by_block(arrivals), "block", *order)
+    return placed.groupBy("block").agg(_terms("node")).select("block", _matrix())
+
+
+def _degrees(members: DataFrame, blocks: _Blocks) -> DataFrame:
+    """Per ``block``: its ``out_degrees``, and its ``graphs`` with their nodes that have none."""
+    nodes = blocks.by_block(members.select(blocks.of("node"), "node", "row.out_degree"))
+    graphs = _positioned(nodes, "block", "node").groupBy("block", "node.graph").agg(
+        F.count("*").alias("size"),
+        F.collect_list(F.when(F.col("out_degree") == 0, F.col("position"))).alias("dead_ends"),
+        F.collect_list(F.struct("position", "out_degree")).alias("degrees"),
+    )
+    return graphs.groupBy("block").agg(
+        F.sort_array(F.flatten(F.collect_list("degrees")))["out_degree"].alias("out_degrees"),
+        F.collect_list(F.struct("graph", "size", "dead_ends")).alias("graphs"),
+    )
+
+
+def _shares(scores: DataFrame, degrees: DataFrame, damping: float) -> DataFrame:
+    """Per ``block``: the ``shares`` that its nodes give to each edge, and its ``stranded`` score."""
+
+    def stranded(graph: Column) -> Column:
+        score = F.aggregate(graph["dead_ends"], F.lit(0.0), lambda s, at: s + F.col("scores")[at])
+        return graph.dropFields("dead_ends").withField("score", score)
+
+    shares = F.zip_with("scores", "out_degrees", lambda s, edges: F.try_divide(damping * s, edges))
+    return _beside(scores, degrees, "block").select(
+        "block", shares.alias("shares"), F.transform("graphs", stranded).alias("stranded")
+    )
+
+
+def _bases(shares: DataFrame, damping: float) -> DataFrame:
+    """Per ``block``: the base scores of its graphs, as the ``sums`` of one more ``sender``."""
+    its_blocks = Window.partitionBy("graph")
+    base = 1 - damping + damping * F.sum("score").over(its_blocks) / F.sum("size").over(its_blocks)
+    return (
+        shares.select("block", F.inline("stranded"))
+        .withColumn("base", base)
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(F.struct("graph", "base")))["base"].alias("sums"))
+        .withColumn("sender", F.lit(_BASE))
+    )
+
+
+def _sent(shares: DataFrame, outgoing: DataFrame) -> DataFrame:
+    """The ``sums`` that each ``sender`` has for each ``block``."""
+
+    def parcel(route: Column) -> Column:
+        sums = _product(route["matrix"], F.col("shares"))
+        return F.struct(route["block"].alias("block"), sums.alias("sums"))
+
+    parcels = F.inline(F.transform("routes", parcel))
+    return _beside(shares, outgoing, "sender").select("sender", parcels)
+
+
+def _received(sent: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The new ``scores`` of each ``block``."""
+    arrived = sent.groupBy("block").agg(F.collect_list(F.struct("sender", "sums")).alias("parcels"))
+    sums = F.flatten(F.sort_array("parcels")["sums"])
+    scores = let(sums, lambda values: _product(F.col("matrix"), values))
+    return _beside(arrived, incoming, "block").select("block", scores.alias("scores"))
+
+
+def _iterate(
+    links: DataFrame, members: DataFrame, blocks: _Blocks, iterations: int, damping: float
+) -> DataFrame:
+    """The last ``scores`` of each ``block`` in the order of its nodes, with a mean of 1 a graph."""
+    with ExitStack() as held:
+        routes = held.enter_context(temporary(_routes(links, members, blocks)))
+        outgoing = held.enter_context(cached(_outgoing(routes, blocks)))
+        incoming = held.enter_context(cached(_incoming(routes, members, blocks)))
+        degrees = held.enter_context(cached(_degrees(members, blocks)))
+        ones = F.array_repeat(F.lit(1.0), F.size("out_degrees"))
+        scores, earlier = degrees.select("block", ones.alias("scores")), None
+        for left in reversed(range(iterations)):
+            shares = held.enter_context(cached(_shares(scores, degrees, damping)))
+            # Writing the bases fills the cache of the shares, so the earlier ones can go.
+            bases = held.enter_context(temporary(_bases(shares, damping)))
+            if earlier is not None:
+                earlier.unpersist()
+            sent = _sent(blocks.to_senders(shares), outgoing).unionByName(bases)
+            scores, earlier = _received(blocks.by_block(sent), incoming), shares
+            if left and left % _ITERATIONS_PER_WRITE == 0:
+                scores = blocks.by_block(held.enter_context(temporary(scores)))
+        return materialize(scores)
 
 
 def pagerank(
-    edges: DataFrame, nodes: DataFrame, by: Sequence[str], iterations: int, damping: float
+    edges: DataFrame,
+    nodes: DataFrame,
+    by: Sequence[str],
+    iterations: int,
+    damping: float,
+    block_size: int = _BLOCK_SIZE,
 ) -> DataFrame:
     """Add ``score`` to ``nodes``, which has the ``by`` columns, ``node_id`` and ``out_degree``.
 
-    Scores start equal and sum to 1 in each graph. The score of nodes without outgoing edges is
-    shared among all nodes. The edges are shuffled at most once; an iteration moves only scores.
+    ``nodes`` holds both ends of every edge, each node once. Rows with a null in ``by`` belong to no
+    graph. Scores start equal and sum to 1 in each graph. The score of nodes without outgoing edges
+    is shared among all nodes. A task holds about ``block_size`` nodes and edges.
     """
-    score, out_degree = F.col("score"), F.col("out_degree")
-    kept = [F.max(name).alias(name) for name in nodes.columns if name not in (*by, "node_id")]
-    share = damping * score / out_degree
-    base = 1 - damping + damping * F.avg(F.when(out_degree == 0, score).otherwise(0))
-
-    # Until the end, scores are scaled to a mean of 1, so that no iteration needs the graph's size.
-    first = ranks = save(nodes.withColumn("score", F.lit(1.0)))
-    by_graph = SkewJoin(first.rows, by)
-    with RepeatedJoin(edges.select(*by, "source", "target"), [*by, "source"]) as links:
-        for _ in range(iterations):
-            senders = ranks.rows.where(out_degree > 0).withColumnRenamed("node_id", "source")
-            received = links.join(senders.select(*by, "source", share.alias("score"))).select(
-                *by, F.col("target").alias("node_id"), "score"
-            )
-            bases = measured(ranks.rows.groupBy(*by).agg(base.alias("score")))
-            updated = save(
-                by_graph.join(ranks.rows.drop("score"), bases)
-                .unionByName(received, allowMissingColumns=True)
-                .groupBy(*by, "node_id")
-                .agg(*kept, F.sum(score).alias("score"))
-            )
-            if ranks is not first:
-                ranks.drop()
-            ranks = updated
-    sizes = measured(first.rows.groupBy(*by).agg(F.count("*").alias("size")))
-    return by_graph.join(ranks.rows, sizes).withColumn("score", score / F.col("size")).drop("size")
+    graph = (F.struct(*by) if by else F.lit(0)).alias("graph")
+
+    def node(end: str) -> Column:
+        return F.struct(F.col(end).cast(nodes.schema["node_id"].dataType).alias("id"), graph)
+
+    for name in by:
+        edges, nodes = edges.where(F.isnotnull(name)), nodes.where(F.isnotnull(name))
+    nodes = materialize(nodes)
+    members = nodes.select(node("node_id").alias("node"), F.struct("*").alias("row"))
+    links = edges.select(node("source").alias("node"), node("target").alias("target"))
+    blocks = _Blocks(members, block_size)
+    scores = blocks.by_block(_iterate(links, members, blocks, iterations, damping))
+
+    rows = F.sort_array(F.collect_list(F.struct("node", "row")))["row"].alias("rows")
+    listed = blocks.by_block(members.select(blocks.of("node"), "*")).groupBy("block").agg(rows)
+    ranked = _beside(listed, scores, "block").select(F.inline(F.arrays_zip("rows", "scores")))
+    sizes = measured(nodes.groupBy(*by).agg(F.count("*").alias("size")))
+    sized = SkewJoin(nodes, by).join(ranked.select("rows.*", "scores"), sizes)
+    return sized.select(*nodes.columns, (F.col("scores") / F.col("size")).alias("score"))

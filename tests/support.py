@@ -90,6 +90,14 @@ def assert_rows(frame: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def bytes_moved(spark: SparkSession) -> int:
+    """What the tasks of the local session have shuffled, spilled and written so far."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    counters = metrics.getSourcesByName("executor").head().metricRegistry()
+    names = ("shuffleBytesWritten", "diskBytesSpilled", "bytesWritten")
+    return sum(counters.counter(name).getCount() for name in names)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
