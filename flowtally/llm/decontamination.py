@@ -19,6 +19,7 @@ from flowtally.llm.cgk import FOREIGN_WORD, EditIndex
 from flowtally.llm.columns import document_key
 from flowtally.llm.sharing import Shared
 from flowtally.operators.ordered import numbered
+from flowtally.operators.sieve import without_matches
 from flowtally.plans.scratch import materialize, save
 
 MAX_ITEM_WORDS = 64
@@ -130,7 +131,7 @@ def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have no ``leaks``."""
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.join(leaks.select("key"), "key", "anti").select("row.*")
+    return without_matches(keyed, leaks, "key").select("row.*")
 
 
 def with_line_remnants(benchmark: DataFrame) -> DataFrame:

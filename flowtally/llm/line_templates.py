@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.lambdas import let
 from flowtally.llm.columns import document_key, words
+from flowtally.operators.sieve import with_matches
 from flowtally.operators.skew import lookup
 from flowtally.plans.scratch import materialize
-from flowtally.plans.sizing import fits_broadcast
 
 WILDCARD = "<*>"
 
@@ -158,8 +158,6 @@ def drop_recurring_lines(
     lines, _ = _parse(docs, tree)
     lines = lines.where(~F.col("is_first")) if keep_first else lines
     drops = materialize(lines.groupBy("key").agg(F.collect_set("line_no").alias("dropped")))
-    # Either hash join spares the texts a sort.
-    drops = drops.hint("broadcast" if fits_broadcast(drops) else "shuffle_hash")
 
     def remaining(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "dropped")
@@ -168,7 +166,7 @@ def drop_recurring_lines(
     all_lines, untouched = F.split("row.text", "\n"), F.col("dropped").isNull()
     text = F.when(untouched, F.col("row.text")).otherwise(let(all_lines, remaining))
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.join(drops, "key", "left").select(
+    return with_matches(keyed, drops, "key").select(
         F.col("row").withField("text", text).alias("row"),
         F.coalesce(F.array_size(all_lines), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),

@@ -21,6 +21,7 @@ from flowtally.functions.literals import constant
 from flowtally.functions.numbers import or_zero
 from flowtally.llm.columns import document_key, words
 from flowtally.operators.ordered import numbered, running, running_totals
+from flowtally.operators.sieve import sift
 from flowtally.operators.skew import lookup
 from flowtally.plans.scratch import materialize
 from flowtally.plans.sizing import parallelism
@@ -162,10 +163,10 @@ class Mix:
         as ``text`` with the white space that follows each word. ``epoch`` counts its earlier uses.
         """
         fields = ["slot", "offset", "epoch", "first_word", "n_words"]
-        wanted = self._schedule.groupBy("row", "key", "origin").agg(
-            F.collect_list(F.struct(*fields)).alias("pieces")
-        )
-        texts = self._docs.select(document_key().alias("key"), "text").dropDuplicates(["key"])
+        by_row = self._schedule.groupBy("row", "key", "origin")
+        wanted = materialize(by_row.agg(F.collect_list(F.struct(*fields)).alias("pieces")))
+        likely, _ = sift(self._docs.select(document_key().alias("key"), "text"), wanted, "key")
+        texts = likely.dropDuplicates(["key"])
 
         def cut(spaced_words: Column) -> Column:
             def with_text(piece: Column) -> Column:

@@ -24,6 +24,7 @@ from flowtally.functions.text import or_empty
 from flowtally.llm.batches import runs
 from flowtally.llm.columns import document_key
 from flowtally.operators.components import connected_components
+from flowtally.operators.sieve import sift
 from flowtally.operators.skew import SkewJoin, lookup
 from flowtally.plans.scratch import materialize, save
 from flowtally.plans.sizing import parallelism
@@ -210,6 +211,11 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, **closeness) -> DataFrame:
     """The first row of each of the :func:`near_duplicate_groups`, with all its columns."""
     groups = near_duplicate_groups(docs, **closeness)
-    later = groups.where(F.col("key") != F.col("first")).select("key")
+    is_later = F.bool_or(F.col("key") != F.col("first")).alias("is_later")
+    copies = groups.groupBy("key").agg(is_later, F.count("*").alias("copies"))
+    surplus = materialize(copies.where("is_later or copies > 1"))
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return keyed.dropDuplicates(["key"]).join(later, "key", "anti").select("row.*")
+    likely, others = sift(keyed, surplus, "key")
+    checked = likely.dropDuplicates(["key"]).join(surplus, "key", "left")
+    firsts = checked.where("is_later is not true")
+    return firsts.select("row.*").union(others.select("row.*"))
