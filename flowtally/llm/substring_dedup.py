@@ -4,8 +4,9 @@ Sorted suffixes put equal strings side by side, but the suffixes of a whole corp
 to shuffle. So the suffix array is partitioned by anchor (see :mod:`flowtally.llm.minimizers`), and
 only the partitions that more than one document contributes to are built:
 
-1. The anchors' hashes are exchanged, to learn which are shared.
-2. The bytes around each shared anchor are cut out as a frame and sent to the anchor's bucket.
+1. The anchors' hashes are exchanged, to learn which are shared and where each first occurs.
+2. The bytes around a shared anchor are its frame. Anchors that first occur in the same part of a
+   document have the same bucket, so the overlapping frames of copied text go there as one passage.
 3. A bucket sorts the suffixes of its frames (see :mod:`flowtally.llm.suffix_sort`). Of those that
    agree in the full length, all outside the earliest document are repeats.
 
@@ -25,8 +26,16 @@ from pyspark.sql import functions as F
 
 from flowtally.functions.numbers import or_zero
 from flowtally.functions.text import or_empty
-from flowtally.llm.batches import binary_array, bounded, flat_bytes, list_array, ranges, runs
-from flowtally.llm.minimizers import Windows
+from flowtally.llm.batches import (
+    binary_array,
+    bounded,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    ranges,
+    runs,
+)
+from flowtally.llm.minimizers import Runs, Windows
 from flowtally.llm.suffix_sort import sort_suffixes
 from flowtally.operators.skew import lookup
 from flowtally.plans.scratch import materialize, save
@@ -40,6 +49,8 @@ _FRAMES_PER_BUCKET = 5_000
 _CROWDED_IN_BATCH = 32
 _CROWDED_IN_CORPUS = 256
 _REMEMBERED_FRAMES = 200_000
+# So short that all copies of a part, if too few to be crowded, are about one bucket's frames.
+_PART_BYTES = 256
 
 # The lowest bit of an anchor's hash says that it is crowded.
 _CROWDED = 1
@@ -47,9 +58,9 @@ _CROWDED = 1
 _SETTLED, _OPEN = -1, -2
 
 _KEY = ["doc_id", "version"]
-_FRAMES = (
-    "doc_id bigint, version int, starts array<int>, first int, width int, frame binary, bucket int"
-)
+_LISTED = "bucket int, anchors array<bigint>, doc_ids array<bigint>, parts array<smallint>"
+_SHARED = "doc_id bigint, anchor bigint, first_doc_id bigint, first_part smallint"
+_PASSAGES = "doc_id bigint, version int, starts array<int>, passage binary, bucket int"
 _REPEATS = "doc_id bigint, version int, starts array<int>, shift int, length int"
 _RESULT = "doc_id bigint, n_bytes bigint, kept binary, spans array<struct<start: int, end: int>>"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -60,12 +71,15 @@ def _bucket_of(anchors: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _list_anchors(batch: pa.RecordBatch, windows: Windows, buckets: int) -> pa.RecordBatch:
-    """The distinct anchors of each document, packed into one row per bucket."""
-    found = windows.runs(*flat_bytes(batch["text"]))
+    """The distinct anchors of each document and the parts they lie in, as one row per bucket."""
+    data, offsets = flat_bytes(batch["text"])
+    found = windows.runs(data, offsets)
     order = np.argsort(found.anchor, kind="stable")
     order = order[runs(found.anchor[order], found.text[order])[0]]
     anchors = found.anchor[order] & ~_CROWDED
     doc_ids = batch["doc_id"].to_numpy()[found.text[order]]
+    # In a huge text the numbers wrap around, which only makes distant parts share a bucket.
+    parts = ((found.place - offsets[found.text]) // _PART_BYTES).astype(np.int16)[order]
     bucket = _bucket_of(anchors, buckets)
 
     # One entry tells the anchor's own bucket that it is crowded; any bucket can return the others.
@@ -75,25 +89,42 @@ def _list_anchors(batch: pa.RecordBatch, windows: Windows, buckets: int) -> pa.R
     spread[firsts] = False
     bucket[spread] = (bucket[spread] + doc_ids[spread]) % buckets
 
-    order = pc.sort_indices(bucket).to_numpy()
+    # In the order of the texts, ids and parts repeat and so compress in the shuffle.
+    order = np.argsort(order)
+    order = order[pc.sort_indices(bucket[order]).to_numpy()]
     firsts, sizes = runs(bucket[order])
-    lists = [list_array(values[order], sizes) for values in (anchors, doc_ids)]
-    return pa.record_batch([bucket[order][firsts], *lists], ["bucket", "anchors", "doc_ids"])
+    lists = [list_array(values[order], sizes) for values in (anchors, doc_ids, parts)]
+    names = ["bucket", "anchors", "doc_ids", "parts"]
+    return pa.record_batch([bucket[order][firsts], *lists], names)
 
 
 def _keep_shared(bucket: pa.Table) -> pa.Table:
-    marked, doc_ids = (pc.list_flatten(bucket[name]).to_numpy() for name in ("anchors", "doc_ids"))
+    marked, doc_ids, parts = (
+        pc.list_flatten(bucket[name]).to_numpy() for name in ("anchors", "doc_ids", "parts")
+    )
     order = np.argsort(marked)
     marked = marked[order]
     firsts, sizes = runs(marked & ~_CROWDED)
     anchors = marked[firsts + sizes - 1] | (sizes >= _CROWDED_IN_CORPUS)
     shared = np.flatnonzero((sizes > 1) | anchors & _CROWDED)
-    entries = order[ranges(firsts[shared], sizes[shared])]
-    return pa.table({"doc_id": doc_ids[entries], "anchor": anchors[shared].repeat(sizes[shared])})
+    entries, sizes = order[ranges(firsts[shared], sizes[shared])], sizes[shared]
+    entries = entries[np.lexsort([doc_ids[entries], shared.repeat(sizes)])]
+    earliest = entries[offsets_of(sizes)[:-1]].repeat(sizes)
+    return pa.table(
+        {
+            "doc_id": doc_ids[entries],
+            "anchor": anchors[shared].repeat(sizes),
+            "first_doc_id": doc_ids[earliest],
+            "first_part": parts[earliest],
+        }
+    )
 
 
 def _shared_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
-    """For each ``doc_id`` the ``anchors`` that other documents have too."""
+    """For each ``doc_id`` the ``anchors`` that other documents have too, and their ``homes``.
+
+    An anchor's home is a hash of the document and the part of it in which it first occurs.
+    """
     (size,) = texts.agg(or_zero(F.sum(F.length("text")))).first()
     expected = 2 * size / (windows.reach + 2)
     buckets = max(4 * parallelism(texts.sparkSession), math.ceil(expected / _ANCHORS_PER_BUCKET))
@@ -102,13 +133,22 @@ def _shared_anchors(texts: DataFrame, windows: Windows) -> DataFrame:
         for batch in bounded(batches, "text", _ANCHOR_BATCH_BYTES):
             yield _list_anchors(batch, windows, buckets)
 
-    listed = texts.where(F.col("doc_id").isNotNull()).drop("version").mapInArrow(
-        list_anchors, "bucket int, anchors array<bigint>, doc_ids array<bigint>"
-    )
-    shared = listed.groupBy("bucket").applyInArrow(_keep_shared, "doc_id bigint, anchor bigint")
+    identified = texts.where(F.col("doc_id").isNotNull()).drop("version")
+    listed = identified.mapInArrow(list_anchors, _LISTED)
+    shared = listed.groupBy("bucket").applyInArrow(_keep_shared, _SHARED)
+    shared = shared.select("doc_id", "anchor", F.hash("first_doc_id", "first_part").alias("home"))
     # A bucket seldom has two anchors of one document, so nothing is gained by combining first.
     by_document = shared.repartition("doc_id").groupBy("doc_id")
-    return by_document.agg(F.collect_list("anchor").alias("anchors"))
+    return by_document.agg(
+        F.collect_list("anchor").alias("anchors"), F.collect_list("home").alias("homes")
+    )
+
+
+def _passages(found: Runs, bucket: np.ndarray, alone: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first frame and the number of windows of each row of adjoining frames of one bucket."""
+    skipped = found.start - offsets_of(found.width)[:-1]
+    firsts = runs(skipped, bucket, np.where(alone, found.start, -1))[0]
+    return firsts, np.add.reduceat(found.width, firsts)
 
 
 class _FrameCutter:
@@ -128,7 +168,7 @@ class _FrameCutter:
         return [_SETTLED if first < doc_id else _OPEN for first, doc_id in zip(earliest, doc_ids)]
 
     def cut(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        """A row for each distinct frame of a document, with all ``starts`` at which it lies."""
+        """A row for each passage of a document, with all ``starts`` at which it lies."""
         data, offsets = flat_bytes(batch["text"])
         found, marked = self._windows.runs(data, offsets), batch["anchors"].flatten().to_numpy()
         entry = pc.index_in(found.anchor & ~_CROWDED, pa.array(marked & ~_CROWDED))
@@ -141,18 +181,25 @@ class _FrameCutter:
         codes = contents.dictionary_encode().indices.to_numpy()
         order = np.lexsort([codes, found.text])
         firsts, copies = runs(codes[order], found.text[order])
-
-        rows = order[firsts]
-        owners = batch.select(_KEY).take(found.text[rows])
-        anchors = marked[entry.drop_null().to_numpy()][rows]
-        bucket, crowded = _bucket_of(anchors, self._buckets), np.flatnonzero(anchors & _CROWDED)
+        starts = list_array((found.start - offsets[found.text])[order].astype(np.int32), copies)
+
+        by_place = np.argsort(order[firsts])
+        rows = order[firsts][by_place]
+        found, entry = found.take(rows), entry.drop_null().to_numpy()[rows]
+        owners = batch.select(_KEY).take(found.text).append_column("starts", starts.take(by_place))
+        bucket = batch["homes"].flatten().to_numpy()[entry] % self._buckets
+        crowded = np.flatnonzero(marked[entry] & _CROWDED)
         bucket[crowded] = self._settle(
             contents.take(rows[crowded]).to_pylist(), owners["doc_id"].take(crowded).to_pylist()
         )
-        starts = list_array((origin - offsets[found.text])[order].astype(np.int32), copies)
+
+        # A frame that lies in several places has other neighbours in each.
+        heads, widths = _passages(found, bucket, (copies[by_place] > 1) | (bucket == _OPEN))
+        lengths = widths - 1 + self._windows.length
+        passages = binary_array(data[ranges(found.start[heads], lengths)], offsets_of(lengths))
         yield pa.record_batch(
-            [*owners.columns, starts, *extent[rows].T, _rows_as_binary(frames[rows]), bucket],
-            [*_KEY, "starts", "first", "width", "frame", "bucket"],
+            [*owners.take(heads).columns, passages, bucket[heads]],
+            [*_KEY, "starts", "passage", "bucket"],
         )
 
 
@@ -169,31 +216,32 @@ def _shared_frames(texts: DataFrame, shared: DataFrame, windows: Windows) -> Dat
         for batch in bounded(batches, "text", _FRAME_BATCH_BYTES):
             yield from cutter.cut(batch)
 
-    return texts.join(shared.hint("shuffle_hash"), "doc_id").mapInArrow(cut, _FRAMES)
+    return texts.join(shared.hint("shuffle_hash"), "doc_id").mapInArrow(cut, _PASSAGES)
 
 
 def _sorted_repeats(bucket: pa.Table, windows: Windows) -> pa.Table:
-    """The stretches of a bucket's frames whose windows also start in an earlier document."""
-    text, offsets = flat_bytes(bucket["frame"].combine_chunks())
-    first, width, doc_ids = (bucket[name].to_numpy() for name in ("first", "width", "doc_id"))
-    hashes = windows.anchor_hashes(text.reshape(len(bucket), -1))
+    """The stretches of a bucket's passages whose windows also start in an earlier document."""
+    text, offsets = flat_bytes(bucket["passage"].combine_chunks())
+    found = windows.runs(text, offsets)
+    hashes = windows.anchor_hashes(windows.frames(text, found))
     anchors = np.unique(hashes, return_inverse=True)[1]
-    frame, column = np.repeat(np.arange(len(bucket)), width), ranges(first, width)
+    frame = np.repeat(np.arange(len(anchors)), found.width)
+    suffixes, passage = ranges(found.start, found.width), found.text[frame]
 
     # Only suffixes that have the same anchor at the same distance can agree.
-    groups = anchors[frame] * windows.frame_bytes + column
+    groups = anchors[frame] * windows.frame_bytes + found.place[frame] - suffixes
     grouped = np.argsort(groups)
-    suffixes = (offsets[frame] + column)[grouped]
-    order, common = sort_suffixes(text, suffixes, runs(groups[grouped])[1], windows.length)
+    order, common = sort_suffixes(text, suffixes[grouped], runs(groups[grouped])[1], windows.length)
     order, begins = grouped[order], np.flatnonzero(common < windows.length)
-    owners = doc_ids[frame[order]]
+    owners = bucket["doc_id"].to_numpy()[passage[order]]
     earliest = np.minimum.reduceat(owners, begins).repeat(np.diff(begins, append=len(order)))
 
     repeats = np.sort(order[owners > earliest])
-    firsts, counts = runs(frame[repeats], repeats - np.arange(len(repeats)))
-    found = bucket.select([*_KEY, "starts"]).take(frame[repeats[firsts]])
-    found = found.append_column("shift", pa.array(column[repeats[firsts]], pa.int32()))
-    return found.append_column("length", pa.array(counts - 1 + windows.length, pa.int32()))
+    firsts, counts = runs(suffixes[repeats] - np.arange(len(repeats)))
+    begin, passage = suffixes[repeats[firsts]], passage[repeats[firsts]]
+    stretches = bucket.select([*_KEY, "starts"]).take(passage)
+    stretches = stretches.append_column("shift", pa.array(begin - offsets[passage], pa.int32()))
+    return stretches.append_column("length", pa.array(counts - 1 + windows.length, pa.int32()))
 
 
 def _sort_buckets(frames: DataFrame, windows: Windows) -> DataFrame:
@@ -206,15 +254,12 @@ def _sort_buckets(frames: DataFrame, windows: Windows) -> DataFrame:
 def _crowded_repeats(frames: DataFrame, windows: Windows) -> DataFrame:
     length = F.lit(windows.length)
     settled = frames.where(F.col("bucket") == _SETTLED).select(
-        *_KEY,
-        "starts",
-        F.col("first").alias("shift"),
-        (F.col("width") - 1 + length).alias("length"),
+        *_KEY, "starts", F.lit(0).alias("shift"), F.length("passage").alias("length")
     )
     undecided = (
         frames.where(F.col("bucket") == _OPEN)
-        .withColumn("shift", F.explode(F.expr("sequence(first, first + width - 1)")))
-        .withColumn("bytes", F.substr("frame", F.col("shift") + 1, length))
+        .withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("passage") - length)))
+        .withColumn("bytes", F.substr("passage", F.col("shift") + 1, length))
         .select(*_KEY, "starts", "shift", "bytes")
     )
     spread = undecided.groupBy("bytes").agg(

@@ -8,7 +8,7 @@ import pytest
 from flowtally.llm.substring_dedup import remove_repeated_substrings
 from flowtally.llm.suffix_sort import exact_extensions, hashed_extensions, sort_suffixes
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, bytes_moved, frame_of
 
 
 def brute_force(records: list[tuple], length: int) -> list[tuple]:
@@ -65,3 +65,19 @@ def test_removal_equals_brute_force(spark, no_broadcast, length):
     records += [records[-3], (-9, "z" * 70), (-9, "z" * 80), (None, source), (10**13, source)]
     result = remove_repeated_substrings(documents(spark, records), length)
     assert_rows(result, brute_force(records, length))
+
+
+def moved_per_byte(spark, records: list[tuple]) -> float:
+    """What a correct removal shuffles and writes, as a multiple of the size of the texts."""
+    docs, before = frame_of(spark, records, "doc_id bigint, text string"), bytes_moved(spark)
+    assert_rows(remove_repeated_substrings(docs), brute_force(records, 50))
+    return (bytes_moved(spark) - before) / sum(len((text or "").encode()) for _, text in records)
+
+
+def test_copied_text_is_not_moved_once_for_every_frame_that_covers_it(spark, no_broadcast):
+    draw = random.Random(3)
+    texts = [prose(draw, 1500) for _ in range(40)]
+    texts += [f"{text[:3000]}!{text[3000:]} {text[500:700]}" for text in texts]
+    records = list(zip(draw.sample(range(1000), len(texts)), texts))
+    records += [records[0], (records[1][0], texts[2][40:]), (None, texts[3]), (-1, None), (-2, "")]
+    assert moved_per_byte(spark, records) < 8
