graph_triangles: bound what each task holds, so that it no longer spills

Symptom: Counting triangles spilled on large graphs, and the memory of one task grew with the number of edges.
Evidence: A fixed number of tasks sorted every link for merge joins, in the last one together with its node's whole neighbour list; that task held 124 MB on 5 million edges and 520 MB on 50 million.
Fix: The number of tasks follows the number of links, joins hash only their side with one row per node, and a link carries only the neighbours that can close its triangle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1884 -> 718 s, shuffle 6.35 -> 6.12 GB, spill 0.13 -> 0.00 GB, read 2.74 -> 3.06 GB, longest task 36 -> 2 s, peak JVM execution memory of a task 604 -> 108 MB; at 6 GB of input CPU 4412 -> 3663 s, shuffle 38.79 -> 42.06 GB, spill 2.72 -> 0.00 GB, read 16.44 -> 18.64 GB, longest task 33 -> 2 s, peak JVM execution memory of a task 1745 -> 185 MB; with hot keys, at 1 GB of input CPU 784 -> 695 s, shuffle 5.09 -> 4.85 GB, spill 0.01 -> 0.00 GB, read 2.30 -> 2.70 GB, longest task 12 -> 2 s, peak JVM execution memory of a task 470 -> 109 MB.

@@ -3,6 +3,9 @@
 Every link is directed towards its end with more neighbours. A node then has at most sqrt(2E) links
 leaving it, whatever its degree, and each triangle is found once: on the link between its two lower
 corners, as a node that both lead to (Suri and Vassilvitskii, WWW 2011).
+
+The number of tasks follows the number of links. A join can therefore hash its side with one row per
+node, while the links, with the lists that they carry, stream past it and are never held.
 """
 
 from collections.abc import Sequence
@@ -12,8 +15,10 @@ from pyspark.sql import functions as F
 
 from flowtally.operators.skew import SkewJoin
 from flowtally.plans.scratch import materialize, save
+from flowtally.plans.settings import bounded_tasks, settings
 
 _ENDS = ("one", "other")
+_LINKS_PER_TASK = 400_000
 
 
 def _credit(node: Column, triangles: Column) -> Column:
@@ -26,23 +31,36 @@ def count_triangles(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``links`` has non-null ``source`` and ``target``. Each ``by`` group is a graph of its own, in
     which direction, repeats and self-loops count for nothing.
     """
+    spark = links.sparkSession
+    with settings(spark, bounded_tasks(spark, links.count(), _LINKS_PER_TASK)):
+        return materialize(_counts(links, by))
+
+
+def _counts(links: DataFrame, by: Sequence[str]) -> DataFrame:
     ends = F.least("source", "target").alias("one"), F.greatest("source", "target").alias("other")
     pairs, proper = save(links.select(*by, *ends).distinct()), F.col("one") != F.col("other")
     visits = pairs.rows.withColumn("node", F.explode(F.array(*_ENDS)))
     nodes = materialize(visits.groupBy(*by, "node").agg(F.count_if(proper).alias("neighbours")))
 
-    ranked = pairs.rows.where(proper)
+    ranked, by_node = pairs.rows.where(proper), SkewJoin(visits, [*by, "node"], 2 * pairs.count)
     for end in _ENDS:
-        degrees = nodes.toDF(*by, end, f"{end}_degree")
-        ranked = SkewJoin(pairs.rows, [*by, end], pairs.count).join(ranked, degrees)
+        degrees = nodes.toDF(*by, "node", f"{end}_degree").hint("shuffle_hash")
+        ranked = by_node.join(ranked.withColumnRenamed(end, "node"), degrees)
+        ranked = ranked.withColumnRenamed("node", end)
     ranks = [F.struct(F.col(f"{e}_degree").alias("degree"), F.col(e).alias("node")) for e in _ENDS]
-    low, high = F.least(*ranks)["node"].alias("low"), F.greatest(*ranks)["node"].alias("high")
-    upward = materialize(
-        ranked.select(*by, low, high).groupBy(*by, "low").agg(F.collect_list("high").alias("ours"))
-    )
+    low, high = F.least(*ranks)["node"].alias("low"), F.greatest(*ranks).alias("high")
+    # No low end is hot, and to combine lists first the join's tasks would have to sort their links.
+    by_low_end = ranked.select(*by, low, high).repartition(*by, "low").groupBy(*by, "low")
+    upward = materialize(by_low_end.agg(F.sort_array(F.collect_list("high"))["node"].alias("ours")))
     pairs.drop()
 
-    steps = upward.where(F.size("ours") > 1).withColumn("high", F.explode("ours"))
+    # The lists ascend in rank, and only the nodes above a link's high end can be its third corner.
+    steps = (
+        upward.select("*", F.posexplode("ours").alias("place", "high"))
+        .where(F.col("place") + 1 < F.size("ours"))
+        .withColumn("ours", F.slice("ours", F.col("place") + 2, F.size("ours")))
+        .drop("place")
+    )
     thirds = F.col("thirds")
     credits = F.concat(
         F.array(*[_credit(F.col(end), F.size(thirds)) for end in ("low", "high")]),
@@ -50,7 +68,7 @@ def count_triangles(links: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     found = (
         SkewJoin(steps, [*by, "high"])
-        .join(steps, upward.toDF(*by, "high", "theirs"))
+        .join(steps, upward.toDF(*by, "high", "theirs").hint("shuffle_hash"))
         .withColumn("thirds", F.array_intersect("ours", "theirs"))
         .select(*by, F.inline(F.when(F.size(thirds) > 0, credits)))
         .groupBy(*by, "node")

@@ -1,5 +1,6 @@
 """Session settings that the jobs rely on."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -25,6 +26,20 @@ def local_partitions(spark: SparkSession) -> dict[str, str]:
     return {}
 
 
+def bounded_tasks(spark: SparkSession, rows: int, rows_per_task: int) -> dict[str, str]:
+    """Scans and shuffles in as many tasks as ``rows`` need, and in one per core at least.
+
+    Spark sizes and merges tasks by compressed bytes, and narrow rows take many times that in a
+    sort or a hash table. Unlike ``repartition``, this still lets aggregates combine hot keys first.
+    """
+    tasks = str(max(math.ceil(rows / rows_per_task), spark.sparkContext.defaultParallelism))
+    return {
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings inside the block."""

@@ -5,7 +5,7 @@ import json
 import math
 import os
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -98,6 +98,18 @@ def bytes_moved(spark: SparkSession) -> int:
     return sum(counters.counter(name).getCount() for name in names)
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's records of the stages that ``action`` runs in the local session."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextJobId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().nextJobId()))
+    stages = sorted({stage for job in jobs for stage in job.stageIds})
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
