@@ -2,10 +2,11 @@
 
 import logging
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StructField, StructType
 
@@ -61,17 +62,30 @@ def clean(download: DataFrame) -> DataFrame:
     )
 
 
-def missing_values(download: DataFrame) -> DataFrame:
-    """The number of nulls in every column, from one scan."""
+def missing_values(
+    download: DataFrame, during: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
+    """The number of nulls in every column, from one scan.
+
+    ``during`` is a write of the whole download. If given, it is run now and its scan is that one.
+    """
+    counts = [
+        F.count_if(F.col(f"`{name}`").isNull()).alias(f"nulls_{index}")
+        for index, name in enumerate(download.columns)
+    ]
+    counts.append(F.count("*").alias("total_rows"))
+    if during is None:
+        counted = download.agg(*counts)
+    else:
+        seen = Observation()
+        during(download.observe(seen, *counts))
+        figures = {name: F.lit(count).cast("long") for name, count in seen.get.items()}
+        counted = download.sparkSession.range(1, numPartitions=1).withColumns(figures)
     nulls = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count_if(F.col(f"`{name}`").isNull()).alias("missing_values"),
-        )
-        for name in download.columns
+        F.struct(F.lit(name).alias("column_name"), F.col(f"nulls_{index}").alias("missing_values"))
+        for index, name in enumerate(download.columns)
     ]
-    counted = download.agg(F.array(*nulls).alias("nulls"), F.count("*").alias("total_rows"))
-    return counted.select(F.inline("nulls"), "total_rows")
+    return counted.select(F.inline(F.array(*nulls)), "total_rows")
 
 
 def coordinates(download: DataFrame) -> DataFrame:
@@ -108,8 +122,8 @@ def clean_export(download: DataFrame, results: str, limit: int | None = None) ->
     spark = download.sparkSession
     if limit is not None:
         download = materialize(download.limit(limit))
-    raw_copy = partial(replace_table, download, results, "raw", "csv")
-    nulls, _ = run_together(spark, [missing_values(download).collect, raw_copy])
+    raw_copy = partial(replace_table, folder=results, name="raw", file_format="csv")
+    nulls = missing_values(download, during=raw_copy).collect()
     missing = {row.column_name: row.missing_values for row in nulls}
     log.info("missing values per column: %s", missing)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from flowtally.functions.times import fixed_now, iso_text, parse_instant
 from flowtally.plans.actions import cached
 from flowtally.plans.scratch import temporary
+from flowtally.plans.settings import settings
 from flowtally.sources.tables import column_names
 from flowtally.sources.topics import Broker, MessageSource
 from flowtally.streaming.jobs import StreamJob
@@ -23,7 +24,7 @@ from flowtally.streaming.sinks import Outputs
 from flowtally.traffic import changelog, metrics, retention
 from flowtally.traffic.messages import TOPICS, Topics, quarantine, triage
 from flowtally.traffic.readings import SENSOR_HOUR, date_key, hour_key, usable
-from flowtally.traffic.state import ProcessorState, Step
+from flowtally.traffic.state import ProcessorState, Step, batch_hours
 
 # The messages that one reading can cause, in the order in which they are sent, each with the
 # field that holds its main figure.
@@ -35,6 +36,9 @@ KINDS = {
     "VOLUME_DROP": "recent_average",
 }
 
+# A cached aggregate otherwise keeps all shuffle partitions, however small the batch.
+_COMPACT_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def _message(topic: str, key: str, kind: str, *fields: Column | str) -> Column:
     body = F.struct(*fields, F.col("sequence_id").alias("source_message_no"))
@@ -118,10 +122,12 @@ class _Processor:
     def _process(self, readings: DataFrame, label: str) -> None:
         if self.state.has_applied(label):
             return
-        step = Step(self.state, readings, label)
-        if step.first is None:
-            return
         with ExitStack() as tables:
+            with settings(readings.sparkSession, _COMPACT_CACHE):
+                hours = tables.enter_context(cached(batch_hours(readings)))
+            step = Step(self.state, hours, label)
+            if step.first is None:
+                return
             if self.keep_for is None:
                 history = step.seen_hours().union(step.held_hours()).distinct()
                 progress = changelog.with_progress(readings, history)

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField
 
@@ -10,8 +10,8 @@ from flowtally.functions.numbers import finite, or_zero
 from flowtally.functions.text import non_empty, or_empty
 from flowtally.functions.times import fixed_now
 from flowtally.operators.ordered import numbered
-from flowtally.plans.scratch import materialize, temporary
-from flowtally.sources.files import UNREADABLE, scan_json_lines
+from flowtally.plans.scratch import materialize
+from flowtally.sources.files import UNREADABLE, has_row_index, scan_json_lines
 from flowtally.sources.filesystem import exists, fingerprint
 from flowtally.sources.tables import SCHEMAS
 from flowtally.sources.topics import Broker
@@ -38,13 +38,16 @@ def replay_messages(saved: DataFrame, topic: str = TOPICS.readings) -> DataFrame
 
     In the message, ``sequence_id`` is the replay id and ``kafka_timestamp`` the sending time.
     """
-    # The last key makes the order total for readings that have no sequence id yet.
+    stored = saved if has_row_index(saved) else materialize(saved)
+    # Readings that have no sequence id yet stay in the order of a scan: larger files come first.
     order = {
         "_time": or_empty("read_date"),
         "_arrival": or_zero("sequence_id"),
-        "_row": F.monotonically_increasing_id(),
+        "_size": -F.col("_metadata.file_size"),
+        "_file": F.xxhash64("_metadata.file_path"),
+        "_row": F.col("_metadata.row_index"),
     }
-    ordered = numbered(materialize(saved.withColumns(order)), "replay_id", list(order))
+    ordered = numbered(stored.withColumns(order), "replay_id", list(order))
 
     fields = {column.name: _worth_sending(column) for column in saved.schema}
     fields |= {"sequence_id": F.col("replay_id"), "kafka_timestamp": fixed_now()}
@@ -76,13 +79,13 @@ def replay_readings(
     if not exists(spark, json_lines):
         log.warning("readings %s are missing; nothing was sent", json_lines)
         return None
-    with temporary(scan_json_lines(spark, json_lines, SCHEMAS["traffic_readings"])) as lines:
-        set_aside = lines.select(UNREADABLE).dropna()
-        if count := set_aside.count():
-            log.warning("%d unreadable lines of %s are set aside", count, json_lines)
-            if quarantine is not None:
-                set_aside.write.mode("append").text(quarantine)
-        messages = replay_messages(lines.where(F.isnull(UNREADABLE)).drop(UNREADABLE), topic)
+    parsed, seen = scan_json_lines(spark, json_lines, SCHEMAS["traffic_readings"]), Observation()
+    lines = materialize(parsed.observe(seen, F.count(UNREADABLE).alias(UNREADABLE)))
+    if count := seen.get[UNREADABLE]:
+        log.warning("%d unreadable lines of %s are set aside", count, json_lines)
+        if quarantine is not None:
+            lines.select(UNREADABLE).dropna().write.mode("append").text(quarantine)
+    messages = replay_messages(lines.where(F.isnull(UNREADABLE)).drop(UNREADABLE), topic)
     sent = broker.publish(
         messages.withColumnRenamed("replay_id", "position"),
         f"{topic}-{delivery or fingerprint(spark, json_lines)}",

@@ -67,18 +67,23 @@ class ProcessorState:
         return self.dates.has_applied(label)
 
 
+def batch_hours(readings: DataFrame) -> DataFrame:
+    """All that the state needs of a batch: each sensor-hour's totals, top volume and last clock."""
+    clock = F.floor(F.unix_seconds("broker_time") / 3600)
+    maxima = F.max("volume").alias("volume"), F.max(clock).alias("clock")
+    return block_totals(readings.withColumn("block", F.lit(0)), *maxima)
+
+
 class Step:
-    """One batch of ``readings`` against the state. ``first`` is their least id, None if none.
+    """The :func:`batch_hours` of one batch against the state. ``first`` is its least id, if any.
 
     Hours pass in and out with a ``block``, which is negative if an earlier step opened them.
     """
 
-    def __init__(self, state: ProcessorState, readings: DataFrame, label: str):
+    def __init__(self, state: ProcessorState, hours: DataFrame, label: str):
         self._state, self._label, self._number = state, label, state.dates.updates()
-        self._readings = readings.withColumn("clock", F.floor(F.unix_seconds("broker_time") / 3600))
-        extent = self._readings.agg(
-            F.min("sequence_id"), F.max("clock"), state.seen.shards_touched()
-        )
+        self._hours = hours
+        extent = hours.agg(F.min("first_sequence_id"), F.max("clock"), state.seen.shards_touched())
         self.first, self._latest_clock, self._shards = extent.first()
 
     @cached_property
@@ -103,10 +108,10 @@ class Step:
         return conform(hours.withColumn("first_step", first_step), _SENSOR_HOURS)
 
     def _own(self, rows: DataFrame, *key: str, how: str = "semi") -> DataFrame:
-        return rows.join(self._readings.select(*key).distinct(), list(key), how)
+        return rows.join(self._hours.select(*key).distinct(), list(key), how)
 
     def _arrived(self) -> DataFrame:
-        return self._stored(block_totals(self._readings.withColumn("block", F.lit(0))))
+        return self._stored(self._hours)
 
     def seen_hours(self) -> DataFrame:
         """The earlier hours of the sensors and dates that have readings."""
@@ -147,4 +152,4 @@ class Step:
             partial(state.held.upsert, lists.withColumn("step", F.lit(self._number)), label),
         ]
         run_together(held.sparkSession, [alongside, *writes])
-        state.dates.upsert(_highest(self._readings), label)
+        state.dates.upsert(_highest(self._hours), label)
