@@ -265,7 +265,10 @@ def _crowded_repeats(frames: DataFrame, windows: Windows) -> DataFrame:
     spread = undecided.groupBy("bytes").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
     )
-    repeated = materialize(spread.where("low < high").drop("high"))
+    # A small file of frames makes many windows, so no task is given several files to aggregate.
+    split = frames.sparkSession.conf.get("spark.sql.files.maxPartitionBytes")
+    with settings(frames.sparkSession, {"spark.sql.files.openCostInBytes": split}):
+        repeated = materialize(spread.where("low < high").drop("high"))
     later = lookup(undecided, repeated, ["bytes"]).where("doc_id > low")
     return settled.union(later.select(*_KEY, "starts", "shift", length))
 
